@@ -34,6 +34,11 @@ def seconds_since(moment: ColumnOrName, base: str = DAY_ZERO) -> Column:
     return (column(moment) - _midnight(base)).cast("long")
 
 
+def microseconds_since(moment: ColumnOrName, base: str = DAY_ZERO) -> Column:
+    """Microseconds from the start of the ``base`` day to a timestamp."""
+    return F.call_function("div", column(moment) - _midnight(base), F.expr("INTERVAL 1 MICROSECOND"))
+
+
 def timestamp_from_offset(day: ColumnOrName, clock: ColumnOrName, base: str = DAY_ZERO) -> Column:
     """``base`` plus ``day`` days plus the clock text taken as a duration; null if either part is unusable."""
     day, text = column(day), F.trim(column(clock))

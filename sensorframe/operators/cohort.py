@@ -50,7 +50,13 @@ class Cohort:
         keys = anchors(self.series, self.target).where((F.col("split") == split) & F.col("y").isNotNull())
         return keys.select("user_key", "anchor_no", "y")
 
-    def samples(self, scaler: Scaler | None = None) -> DataFrame:
-        """The samples that have a target, scaled by the train statistics or by ``scaler``."""
-        scaled = self.series.with_columns((scaler or self.scaler).columns())
-        return make_sequences(scaled, target=self.target, keep=["split"]).where(F.col("y").isNotNull())
+    def samples(self, scaler: Scaler | None = None, per_user: DataFrame | None = None) -> DataFrame:
+        """The samples that have a target, scaled by the train statistics or by ``scaler``.
+
+        ``per_user`` has one row for each user. Its columns are joined on before the samples grow their arrays.
+        """
+        series, keep = self.series, ["split"]
+        if per_user is not None:
+            series, keep = series.lookup(per_user), keep + per_user.drop("user_key").columns
+        scaled = series.with_columns((scaler or self.scaler).columns())
+        return make_sequences(scaled, target=self.target, keep=keep).where(F.col("y").isNotNull())

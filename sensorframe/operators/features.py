@@ -1,16 +1,17 @@
 """The feature table: trends, anomalies, baselines, lags, interactions and the heart-rate event target."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from sensorframe.functions.arithmetic import interactions, smoothed_ratio, value_range
 from sensorframe.functions.clock import day_period
-from sensorframe.functions.columns import column
+from sensorframe.functions.columns import quoted
 from sensorframe.functions.flags import event_flag, spike_flag
 from sensorframe.operators import windows
 from sensorframe.operators.cleaning import fill_missing
 from sensorframe.operators.joins import attach_context
 from sensorframe.operators.series import Series
-from sensorframe.schemas import FEATURE_ORDER, FEATURES
+from sensorframe.schemas import FEATURE_ORDER, FEATURES, declare
 
 
 def mark_events(series: Series, threshold: float = 1.3, n: int = 12) -> Series:
@@ -41,12 +42,16 @@ def derive_features(series: Series) -> Series:
     )
 
 
+def feature_schema(environment: DataFrame) -> StructType:
+    """The schema of the feature table that ``environment`` leads to."""
+    return declare(FEATURES, StructType([field for field in environment.schema if field.name not in FEATURES.names]))
+
+
 def feature_table(buckets: DataFrame, environment: DataFrame, day_mode: str = "day_of_year") -> DataFrame:
     """Join the environment onto stored buckets and derive all features. Further environment columns come last.
 
     Missing numbers become 0 only at the very end, so a filled zero never enters a frame or a comparison.
     """
     joined = attach_context(buckets, environment, day_mode)
-    further = [column(name) for name in joined.columns if name not in FEATURES.names]
     features = derive_features(Series.of(joined, order=FEATURE_ORDER)).table()
-    return fill_missing(features.select(*FEATURES.names, *further))
+    return fill_missing(features.select(*map(quoted, feature_schema(environment).names)))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from sensorframe.operators.scaling import Scaler
 from sensorframe.operators.series import Series
 from sensorframe.schemas import CHANNELS, CONTEXT, HISTORY_STEPS, SPLITS, STRING, declare
 from sensorframe.sources.tables import local_table
@@ -53,6 +54,20 @@ def make_sequences(
     return samples.select(series.key, "anchor_no", "anchor_ts", *keep, "x_time", "x_env", "y")
 
 
+def scale_samples(
+    samples: DataFrame, scaler: Scaler, channels: Sequence[str] = CHANNELS, context: Sequence[str] = CONTEXT
+) -> DataFrame:
+    """Standardise samples that were cut unscaled, so that one cut can serve several scalers."""
+
+    def scaled(array: str, names: Sequence[str]) -> str:
+        moments = [(scaler.mean.get(name, 0.0), scaler.scale.get(name, 1.0)) for name in names]
+        terms = [f"({array}[{i}] - double('{mean}')) / double('{scale}')" for i, (mean, scale) in enumerate(moments)]
+        return f"array({', '.join(terms)})"
+
+    history = f"transform(x_time, step -> {scaled('step', channels)})"
+    return samples.withColumns({"x_time": F.expr(history), "x_env": F.expr(scaled("x_env", context))})
+
+
 def sample_continuity(series: Series, minutes: int, steps: int = HISTORY_STEPS, shift: int = 1) -> Series:
     """Describe the rows that a sample anchored here covers, from its oldest step to its target.
 

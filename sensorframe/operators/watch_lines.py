@@ -4,12 +4,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorframe.functions.clock import is_clock, timestamp_from_offset
 from sensorframe.functions.columns import named
 from sensorframe.functions.parsing import field_text, parse_boolean, parse_decimal, parse_integer
 from sensorframe.operators.cleaning import computed_once
 from sensorframe.schemas import COMBINED_READINGS, MEASURES, READINGS
+from sensorframe.sources.csv_tables import require_columns
 
 MAX_FURTHER_COLUMNS = 200
 
@@ -22,6 +24,13 @@ def _field(name: str) -> Column:
     return field_text(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
 
 
+def require_reading_columns(lines: DataFrame) -> None:
+    """Refuse exports if none of them has one of the columns without which there can be no bucket."""
+    needed = StructType([READINGS[name] for name in ("user_key", "date", "time", "hr")])
+    present = lines.agg(*[F.bool_or(F.array_contains("header", name)).alias(name) for name in needed.names]).first()
+    require_columns([name for name in needed.names if present[name] is not False], needed, "Every watch export")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed columns of a reading to each line, and the ``reason`` to reject it, which is null for a good one.
 

@@ -10,8 +10,6 @@ from sensorframe.plans.inputs import StudyInputs
 from sensorframe.plans.stages import write_readings
 from sensorframe.schemas import COMBINED_READINGS, CONTEXT, DAY_KEY, INHALER, SYMPTOMS
 from sensorframe.sources.output import Output
-from sensorframe.sources.scratch import new_folder
-from sensorframe.sources.shards import scan_shards, unpack_uploads, upload_lines
 
 
 def profile_watch_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,7 +17,7 @@ def profile_watch_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Each file's columns and first five rows are left in ``file_heads`` for a person to look through.
     """
-    lines, out = upload_lines(StudyInputs(spark, data_dir).uploads), Output.at(spark, out_dir)
+    lines, out = StudyInputs(spark, data_dir).lines(), Output.at(spark, out_dir)
     out.parquet("file_heads", watch_lines.file_heads(lines))
     columns = out.parquet("file_columns", watch_lines.file_columns(lines).drop("inferred_type"))
     return watch_lines.column_profile(columns)
@@ -27,19 +25,18 @@ def profile_watch_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type of every column of every watch export, which shows layout changes and spoilt columns."""
-    return watch_lines.file_columns(upload_lines(StudyInputs(spark, data_dir).uploads)).drop("n_rows")
+    return watch_lines.file_columns(StudyInputs(spark, data_dir).lines()).drop("n_rows")
 
 
 def combine_watch_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge watch exports of any layout into one typed, timestamped CSV table, and return it as it reads back."""
-    uploads, exports = StudyInputs(spark, data_dir).uploads, f"{new_folder(spark, 'exports')}/files"
-    unpack_uploads(uploads, exports)
-    return write_readings(scan_shards(spark, exports), Output.at(spark, out_dir)).select(*COMBINED_READINGS.names)
+    lines = StudyInputs(spark, data_dir).export_lines()
+    return write_readings(lines, Output.at(spark, out_dir)).select(*COMBINED_READINGS.names)
 
 
 def quarantine_watch_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the lines that ``combine_watch_files`` leaves out, each with its file and the reason."""
-    parsed = watch_lines.parse_lines(upload_lines(StudyInputs(spark, data_dir).uploads))
+    parsed = watch_lines.parse_lines(StudyInputs(spark, data_dir).lines())
     return Output.at(spark, out_dir).parquet("quarantine", watch_lines.rejected_lines(parsed))
 
 

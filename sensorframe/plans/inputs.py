@@ -14,7 +14,9 @@ from sensorframe.operators.features import feature_table
 from sensorframe.operators.labels import symptom_label, worst_label_per_day
 from sensorframe.operators.resampling import sensor_buckets, timed_readings
 from sensorframe.operators.series import Series
-from sensorframe.sources.scratch import materialize
+from sensorframe.sources import files
+from sensorframe.sources.scratch import materialize, new_folder
+from sensorframe.sources.shards import scan_shards, unpack_uploads, upload_lines
 from sensorframe.sources.tables import read_table
 
 
@@ -43,6 +45,19 @@ class StudyInputs:
         """Uploaded watch exports, one file per row."""
         return self.table("watch_files", schemas.UPLOADS)
 
+    def lines(self) -> DataFrame:
+        """The lines of the watch exports, from the folder ``watch_files`` if there is one, else from the uploads."""
+        folder = f"{self.folder}/watch_files"
+        return scan_shards(self.spark, folder) if files.is_folder(self.spark, folder) else upload_lines(self.uploads)
+
+    def export_lines(self) -> DataFrame:
+        """The same lines, always read from CSV files. Uploads are first unpacked into a scratch folder."""
+        folder = f"{self.folder}/watch_files"
+        if not files.is_folder(self.spark, folder):
+            folder = new_folder(self.spark, "exports")
+            unpack_uploads(self.uploads, folder)
+        return scan_shards(self.spark, folder)
+
     @cached_property
     def environment(self) -> DataFrame:
         """Weather and air quality per user and day."""

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, located = locate(spark, path)
+    return system.exists(located) and system.getFileStatus(located).isDirectory()
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The operating system's name for ``path`` if it lies on a mounted file system, else None."""
     system, located = locate(spark, path)

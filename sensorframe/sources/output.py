@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,7 +26,7 @@ class Output:
     @staticmethod
     def at(spark: SparkSession, folder: str | None = None) -> Output:
         """The output in ``folder``, or in a new scratch folder."""
-        return Output(spark, folder or new_folder(spark, "output"))
+        return Output(spark, str(folder) if folder else new_folder(spark, "output"))
 
     def path(self, name: str) -> str:
         """Where the table or folder called ``name`` lies."""
@@ -42,6 +42,20 @@ class Output:
         writer.parquet(self.path(name), partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def once(self, name: str, write: Callable[[], object], *settings: object) -> None:
+        """Call ``write`` to fill the folder ``name``, unless an earlier run has finished it with the same settings.
+
+        The mark is made last and lies inside the folder, so a half-written or removed folder is never taken as done.
+        """
+        marker, mark = self.path(f"{name}/_FINISHED"), repr(settings).encode()
+        if files.exists(self.spark, marker):
+            if files.read_bytes(self.spark, marker) == mark:
+                logger.info("%s is finished already", name)
+                return
+            files.write_bytes(self.spark, marker, b"being redone")
+        write()
+        files.write_bytes(self.spark, marker, mark)
+
     def report(self, name: str, figures: Mapping | list) -> None:
         """Log a handful of figures and keep them as ``reports/<name>.json``."""
         logger.info("%s: %s", name, figures)

@@ -8,6 +8,7 @@ here turn files into *lines* that carry their file's header:
 A file that has a header and nothing else is kept as one row whose ``line`` is null.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -15,12 +16,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from sensorframe.operators.cleaning import computed_once
 from sensorframe.session import whole_file_bytes
 from sensorframe.sources import files
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
@@ -46,12 +49,35 @@ def scan_shards(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return upload_lines(uploads).unionByName(_split_lines(split))
 
 
+def stream_shards(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The files that arrive below ``folder``, as a stream whose batches ``arrived_lines`` takes.
+
+    A small file comes with its content. A large one comes as its path only, to be read in splits.
+    """
+
+    def reader() -> DataStreamReader:
+        return spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+
+    small = F.col("_metadata.file_size") <= whole_file_bytes(spark)
+    whole = reader().text(folder, wholetext=True).where(small).select(*_file_columns(), F.col("value").alias("content"))
+    large = reader().format("binaryFile").schema(_BINARY_FILE).load(folder).where(~small).select("path")
+    return whole.unionByName(large, allowMissingColumns=True)
+
+
+def arrived_lines(batch: DataFrame) -> DataFrame:
+    """The lines of one batch of ``stream_shards``, which holds no more paths than files per batch."""
+    lines = upload_lines(batch.where(F.col("path").isNull()))
+    large = [row.path for row in batch.select("path").dropna().collect()]
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in large]
+    return lines.unionByName(scan_shards(batch.sparkSession, literal)) if large else lines
+
+
 def unpack_uploads(uploads: DataFrame, folder: str) -> None:
-    """Have the executors write each upload's content below the new ``folder``, where ``scan_shards`` finds it."""
+    """Have the executors write each upload's content below ``folder``, where ``scan_shards`` finds it."""
     spark, contents = uploads.sparkSession, uploads.select("file_id", "content")
     mount = files.mounted_path(spark, folder)
     if mount is None:
-        contents.write.partitionBy("file_id").text(folder)
+        contents.write.mode("append").partitionBy("file_id").text(folder)
         return
 
     # On a mounted file system, plain files in one folder are many times cheaper to write and list than partitions.

@@ -1,7 +1,8 @@
 """A Parquet table that can be updated in place without ever being half-written."""
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,14 @@ from sensorframe.functions.columns import quoted
 from sensorframe.sources import files
 from sensorframe.sources.tables import empty_table
 
+_MAX_FOLDERS = 16
+
 
 class SnapshotTable:
     """A partitioned Parquet table whose updates rewrite only the partitions that they touch.
 
     An update writes its partitions to a new folder and then publishes a small commit file that names the current
-    folder of every partition. Readers follow the newest commit, so a stop at any moment leaves the previous table
+    folders of every partition. Readers follow the newest commit, so a stop at any moment leaves the previous table
     readable. The commit also records the ``position`` in the input that the table has reached, and an update whose
     position has been reached already is ignored. That makes repeated batches harmless. One writer at a time.
 
@@ -46,57 +49,54 @@ class SnapshotTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. The result stays valid through one more update."""
-        folders = self._commit["folders"].items()
-        paths = [f"{self.path}/{folder}" for part, folder in folders if partitions is None or int(part) in partitions]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+        folders = [f for f in self._commit["folders"] if partitions is None or _partition_in(f) in partitions]
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions into which ``rows`` fall."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], position: int | None = None
-    ) -> None:
-        """Replace the partitions that ``changes`` fall into by what ``combine`` makes of their current rows."""
-        if not self.has_reached(position):
-            touched = self.partitions_of(changes)
-            self.rewrite(touched, combine(self.read(touched)), position)
+    def rewrite(self, partitions: Collection[int], rows: DataFrame, position: int | None = None) -> None:
+        """In one commit, empty ``partitions`` and add ``rows``."""
+        if self.has_reached(position):
+            return
+        fresh, previous = self._write(rows), self._commit["folders"]
+        kept = [folder for folder in previous if _partition_in(folder) not in partitions]
+        commit = {"position": self.position if position is None else position, "folders": kept + fresh}
+        files.publish_json(self.spark, f"{self.path}/commits/{self._version:012d}.json", commit)
+        self._version, self._commit = self._version + 1, commit
+        self._expire(still_read=set(previous))
+        self._written.update(fresh)
+
+    def append(self, rows: DataFrame, position: int | None = None) -> None:
+        """Add ``rows``. Stored rows are rewritten only in partitions that have gathered too many folders."""
+        folders = Counter(map(_partition_in, self._commit["folders"]))
+        crowded = {partition for partition, count in folders.items() if count >= _MAX_FOLDERS}
+        self.rewrite(crowded, self.read(crowded).unionByName(rows.select(*self.schema.names)), position)
 
     def replace(self, scope: DataFrame, keys: Sequence[str], rows: DataFrame, position: int | None = None) -> None:
-        """Delete the rows that share non-null ``keys`` with ``scope``, and insert ``rows``, which lie within it."""
-        doomed = scope.select(*keys)
-        self.merge(scope, lambda stored: stored.join(doomed, list(keys), "left_anti").unionByName(rows), position)
+        """Delete the stored rows that share a partition and non-null ``keys`` with ``scope``, and add ``rows``."""
+        if not self.has_reached(position):
+            touched = self.partitions_of(scope)
+            others = self.read(touched).join(scope.select(*keys), list(keys), "left_anti")
+            self.rewrite(touched, others.unionByName(rows), position)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], position: int | None = None) -> None:
         """Insert ``rows``, each in place of any stored row with the same ``keys``."""
         self.replace(rows, keys, rows, position)
 
-    def rewrite(self, partitions: Collection[int], rows: DataFrame, position: int | None = None) -> None:
-        """Make ``rows`` the whole content of ``partitions``."""
-        if self.has_reached(position):
-            return
-        fresh = self._write(rows) if partitions else {}
-        if stray := {int(part) for part in fresh} - set(partitions):
-            raise ValueError(f"Rows fall into partitions that are not being rewritten: {sorted(stray)}")
-        previous = self._commit["folders"]
-        kept = {part: folder for part, folder in previous.items() if int(part) not in partitions}
-        commit = {"position": self.position if position is None else position, "folders": kept | fresh}
-        files.publish_json(self.spark, f"{self.path}/commits/{self._version:012d}.json", commit)
-        self._version, self._commit = self._version + 1, commit
-        self._expire(still_read=set(previous.values()))
-        self._written.update(fresh.values())
-
     def _load(self, name: str) -> dict:
         return files.read_json(self.spark, f"{self.path}/commits/{name}")
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> list[str]:
         folder = f"data/{self._version:012d}-{uuid.uuid4().hex}"
         typed = [f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self.schema]
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         placed = rows.selectExpr(*typed).withColumn("partition", self.partition).hint("rebalance", F.col("partition"))
         placed.write.partitionBy("partition").parquet(f"{self.path}/{folder}")
-        names = files.list_names(self.spark, f"{self.path}/{folder}")
-        return {name.removeprefix("partition="): f"{folder}/{name}" for name in names}
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}")]
 
     def _expire(self, still_read: set[str]) -> None:
         """Remove the folders that this object wrote and that neither of the last two commits names."""
@@ -104,3 +104,7 @@ class SnapshotTable:
             system, located = files.locate(self.spark, f"{self.path}/{folder}")
             system.delete(located, True)
         self._written &= still_read
+
+
+def _partition_in(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

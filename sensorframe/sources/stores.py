@@ -1,11 +1,13 @@
-"""Stores that hand samples and predictions from one job to the next."""
+"""Stores that hand samples, predictions and models from one job to the next."""
 
 from dataclasses import dataclass
 from zlib import crc32
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorframe.operators.scaling import Scaler
 from sensorframe.schemas import SAMPLES, SAVED_SCORES
 from sensorframe.sources.snapshots import SnapshotTable
 
@@ -54,3 +56,20 @@ class PredictionStore:
     def _table(self) -> SnapshotTable:
         # A checksum names the partition because not every model name survives as a folder name.
         return SnapshotTable(self.spark, self.path, SAVED_SCORES, F.crc32(F.col("model").cast("binary")))
+
+
+@dataclass(frozen=True)
+class ModelStore:
+    """A fitted MLlib classifier together with the scaler of its inputs."""
+
+    spark: SparkSession
+    path: str
+
+    def save(self, model: Transformer, scaler: Scaler) -> None:
+        """Replace the stored model and scaler."""
+        PipelineModel([model]).write().overwrite().save(f"{self.path}/classifier")
+        scaler.save(self.spark, f"{self.path}/scalers")
+
+    def load(self) -> tuple[Transformer, Scaler]:
+        """The model and scaler, from the folder alone."""
+        return PipelineModel.load(f"{self.path}/classifier").stages[0], Scaler.load(self.spark, f"{self.path}/scalers")
