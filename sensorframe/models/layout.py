@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,18 @@ def vectorize(samples: DataFrame, inputs: str = "both") -> DataFrame:
     return samples.withColumn("features", array_to_vector(modality(inputs))).drop("x_time", "x_env")
 
 
+def fit(estimator: Estimator, rows: DataFrame, overrides: dict | None = None) -> Transformer:
+    """Fit an MLlib classifier and detach its training summary.
+
+    The summary holds the session, so it would travel to every scoring task with the model. That fails outright once
+    anything in the session has used an ``Observation``.
+    """
+    model = estimator.fit(rows, overrides)
+    if isinstance(model, HasTrainingSummary):
+        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 def score_samples(model: Transformer, samples: DataFrame, inputs: str = "both") -> DataFrame:
     """Replace a sample's arrays by ``score``, the probability of class 1 under an MLlib classifier."""
     vectors = vectorize(samples, inputs)

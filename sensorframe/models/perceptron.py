@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from sensorframe.evaluation.metrics import weighted_log_loss
-from sensorframe.models.layout import spread_samples, vectorize
+from sensorframe.models.layout import fit, spread_samples, vectorize
 from sensorframe.operators.balance import balanced_resample, class_counts
 from sensorframe.schemas import SAMPLE_KEY
 from sensorframe.sources.scratch import cached
@@ -29,7 +29,7 @@ def fit_neural(train: DataFrame, hidden: Sequence[int] = (64,), iterations: int
     draws = balanced_resample(train.select(*SAMPLE_KEY, "y"), seed=seed).drop("y")
     drawn = spread_samples(vectorize(train).join(draws, list(SAMPLE_KEY)), sum(counts), keys=["draw_no"])
     with cached(drawn.select("features", "y")) as rows:
-        return _estimator(rows, hidden, iterations, seed).fit(rows)
+        return fit(_estimator(rows, hidden, iterations, seed), rows)
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class PerceptronLearner:
     def advance(self, model: Perceptron | None, epoch: int) -> tuple[Perceptron, float]:
         """Continue from the model's weights. The loss is the plain log loss over all train samples."""
         start = {self.estimator.initialWeights: model.weights} if model else None
-        fitted = self.estimator.fit(self.train, start)
+        fitted = fit(self.estimator, self.train, start)
         return fitted, _log_loss(fitted, self.train)
 
     def validation_loss(self, model: Perceptron) -> float:

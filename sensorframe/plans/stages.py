@@ -1,10 +1,10 @@
 """The preparation stages of a study. Each takes tables, stores its result with its reports, and returns it as stored."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sensorframe.functions.columns import column
-from sensorframe.operators.cleaning import order_series
+from sensorframe.functions.columns import quoted
+from sensorframe.operators.balance import class_counts
+from sensorframe.operators.cleaning import drop_missing, order_series
 from sensorframe.operators.cohort import Cohort
 from sensorframe.operators.features import feature_table
 from sensorframe.operators.joins import attach_labels
@@ -14,7 +14,7 @@ from sensorframe.operators.sequences import summarise_splits
 from sensorframe.operators.splits import require_disjoint
 from sensorframe.operators.watch_lines import accepted_readings, further_columns, parse_lines
 from sensorframe.schemas import LABELS
-from sensorframe.sources.output import Output, Tally, as_records
+from sensorframe.sources.output import Output, as_records
 from sensorframe.sources.scratch import materialize
 from sensorframe.sources.stores import SampleStore
 
@@ -38,23 +38,24 @@ def write_labels(questionnaire: DataFrame, out: Output) -> DataFrame:
 
 def write_features(buckets: DataFrame, environment: DataFrame, out: Output) -> DataFrame:
     """Derive ``features`` from stored buckets, and report the table's size and the balance of its target."""
-    tally = Tally(n_rows=F.lit(True), n_positive=F.col("event_attack_window") == 1)
-    stored = out.csv("features", tally.watch(feature_table(buckets, environment)))
-    n_rows, n_positive = tally["n_rows"], tally["n_positive"]
-    shares = {"0": 1 - n_positive / n_rows, "1": n_positive / n_rows} if n_rows else {}
+    stored = out.csv("features", feature_table(buckets, environment))
+    counts = class_counts(stored, "event_attack_window")
+    n_rows = sum(counts)
+    shares = {value: count / n_rows for value, count in enumerate(counts) if count}
     out.report("features", {"n_rows": n_rows, "n_columns": len(stored.columns), "event_attack_window": shares})
     return stored
 
 
 def write_labelled(features: DataFrame, labels: DataFrame, out: Output) -> DataFrame:
     """Keep the feature rows whose day has a label, as ``labelled``, and report what that dropped."""
-    label = F.col("asthma_attack")
-    before = Tally(n_rows=F.lit(True), n_missing_labels=label.isNull())
-    after = Tally(n_rows=F.lit(True), n_missing_labels=label.isNull(), n_clear=label == 0, n_attack=label == 1)
-    joined = before.watch(attach_labels(features, labels, keep_unlabelled=True))
+    joined = attach_labels(features, labels, keep_unlabelled=True)
     columns = [*features.columns, "entry_id", "asthma_attack"]
-    stored = out.csv("labelled", after.watch(joined.where(label.isNotNull()).select(*map(column, columns))))
-    out.report("labelled", {"before_drop": before.counts(), "after_drop": after.counts()})
+    stored = out.csv("labelled", drop_missing(joined, ["asthma_attack"]).select(*map(quoted, columns)))
+    counts = dict(joined.groupBy("asthma_attack").count().collect())
+    n_missing, n_kept = counts.pop(None, 0), sum(counts.values())
+    before = {"n_rows": n_kept + n_missing, "n_missing_labels": n_missing}
+    after = {"n_rows": n_kept, "n_missing_labels": 0}
+    out.report("labelled", {"before_drop": before, "after_drop": after, "asthma_attack": counts})
     return stored
 
 
