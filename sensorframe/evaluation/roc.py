@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sensorframe.functions.flags import flag
 from sensorframe.operators.skew import number_copies, running_sums, shuffled_sums
 from sensorframe.session import shuffle_width
+from sensorframe.sources.scratch import materialize
 
 _BLOCKS_PER_TASK = 4
 # Pair counts outgrow 64 bits at a few billion predictions.
@@ -119,3 +120,9 @@ def shuffled_auc(shuffled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ROC area of ``shuffle_labels``' rows against their shuffled labels. Far from 0.5, something leaks."""
     areas = roc_auc(shuffled.withColumn("y", F.col("shuffled_y")), by)
     return areas.select(*by, F.col("auc").alias("shuffled_auc"))
+
+
+def permutation_auc(predictions: DataFrame, by: Sequence[str] = (), seed: int = 42) -> DataFrame:
+    """Shuffle each group's labels and give only the resulting ``shuffled_auc``."""
+    shuffled = shuffle_labels(predictions, by, seed).select(*by, "score", "shuffled_y")
+    return shuffled_auc(materialize(shuffled, "shuffled"), by)

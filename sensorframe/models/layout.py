@@ -48,8 +48,10 @@ def fit(estimator: Estimator, rows: DataFrame, overrides: dict | None = None) ->
     return model
 
 
-def score_samples(model: Transformer, samples: DataFrame, inputs: str = "both") -> DataFrame:
-    """Replace a sample's arrays by ``score``, the probability of class 1 under an MLlib classifier."""
+def score_samples(model: Transformer | None, samples: DataFrame, inputs: str = "both") -> DataFrame:
+    """Replace a sample's arrays by ``score``, the probability of class 1 under an MLlib classifier, or null."""
+    if model is None:
+        return samples.drop("x_time", "x_env").withColumn("score", F.lit(None).cast("double"))
     vectors = vectorize(samples, inputs)
     kept = [name for name in vectors.columns if name != "features"]
     return model.transform(vectors).select(*kept, vector_to_array("probability")[1].alias("score"))

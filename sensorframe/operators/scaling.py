@@ -28,13 +28,17 @@ class Scaler:
         """Replace each fitted column by its standardised value."""
         return rows.withColumns(self.columns())
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Overwrite ``path`` with one row per column. Context columns form the ``env`` scaler, others ``time``."""
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per column. Context columns form the ``env`` scaler, others ``time``."""
         rows = [
             (name, "env" if name in CONTEXT else "time", self.n_rows, self.mean[name], self.scale[name])
             for name in self.mean
         ]
-        local_table(spark, rows, SCALER_STATISTICS).coalesce(1).write.mode("overwrite").parquet(path)
+        return local_table(spark, rows, SCALER_STATISTICS)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Overwrite ``path`` with the scaler's table."""
+        self.table(spark).coalesce(1).write.mode("overwrite").parquet(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> Scaler:
@@ -44,6 +48,9 @@ class Scaler:
         return Scaler(means, scales, rows[0].n_rows if rows else 0)
 
 
+UNSCALED = Scaler({}, {})
+
+
 def saved_statistics(spark: SparkSession, path: str) -> DataFrame:
     """A saved scaler as a table."""
     return spark.read.schema(SCALER_STATISTICS).parquet(path)

@@ -30,9 +30,8 @@ def label_symptom_days(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the buckets with their day's environment and all derived features, including the heart-rate target."""
-    inputs = StudyInputs(spark, data_dir)
-    environment, buckets = inputs.environment, materialize(inputs.buckets, "buckets")
-    return stages.write_features(buckets, environment, Output.at(spark, out_dir)).select(*FEATURES.names)
+    inputs, out = StudyInputs(spark, data_dir), Output.at(spark, out_dir)
+    return stages.write_features(inputs.stored_buckets, inputs.environment, out).select(*FEATURES.names)
 
 
 def build_labelled_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

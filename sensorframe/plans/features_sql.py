@@ -13,6 +13,10 @@ CLEAN_ENVIRONMENT = f"SELECT * REPLACE ({without_nan(*CONTEXT)}) FROM daily_envi
 ATTACK = """(coalesce(daily_night_symp, true) OR coalesce(daily_day_symp, true) OR coalesce(daily_limit_activity, true)
     OR coalesce(daily_relief_inhaler >= 2 AND NOT isnan(daily_relief_inhaler), false))::INTEGER"""
 
+LAGS = ", ".join(
+    f"lag(hr_mean, {k}) OVER w AS hr_mean_lag_{k}, lag(steps_sum, {k}) OVER w AS steps_lag_{k}" for k in (1, 2, 4)
+)
+
 
 def buckets_of(readings: str, minutes: int = 15, further: str = "") -> str:
     """The sensor buckets of a statement that gives timed readings."""
@@ -30,16 +34,13 @@ def day_offset(moment: str) -> str:
 
 def features_of(buckets: str) -> str:
     """The feature table of a statement that gives sensor buckets."""
-    lags = ", ".join(
-        f"lag(hr_mean, {k}) OVER w AS hr_mean_lag_{k}, lag(steps_sum, {k}) OVER w AS steps_lag_{k}" for k in (1, 2, 4)
-    )
     filled = ", ".join(f"coalesce({f.name}, 0)::{f.dataType.simpleString()} AS {f.name}" for f in FEATURES[2:])
     return f"""
 WITH joined AS (
     SELECT * FROM (SELECT *, dayofyear(datetime) AS date, hour(datetime) AS hour FROM ({buckets}))
     LEFT JOIN ({CLEAN_ENVIRONMENT}) USING (user_key, date)),
 framed AS (
-    SELECT *, {lags},
+    SELECT *, {LAGS},
            avg(hr_mean) OVER (w ROWS 2 PRECEDING) AS hr_rolling_mean,
            stddev_samp(hr_mean) OVER (w ROWS 2 PRECEDING) AS hr_rolling_std,
            avg(steps_sum) OVER (w ROWS 2 PRECEDING) AS steps_rolling_mean,

@@ -32,7 +32,7 @@ def _named_value(name: str) -> str:
     return _value(f"list_position(header, '{name}')") + f" AS {name}"
 
 
-_FILES = r"""
+FILES = r"""
 SELECT file_id, file_name, [trim(name, ' ') FOR name IN string_split(lines[1], ',')] AS header, lines[2:] AS body
 FROM (
     SELECT file_id, file_name,
@@ -42,7 +42,7 @@ WHERE len(lines) > 0"""
 
 _LINES = f"""
 SELECT *, string_split(line, ',') AS fields
-FROM (SELECT file_id, file_name, header, unnest(body) AS line FROM ({_FILES}))"""
+FROM (SELECT file_id, file_name, header, unnest(body) AS line FROM ({FILES}))"""
 
 _JUDGED_LINES = f"""
 SELECT *, CASE
@@ -68,7 +68,7 @@ QUARANTINED_LINES = f"SELECT file_id, file_name, line, reason FROM ({_JUDGED_LIN
 FILE_SCHEMAS = f"""
 WITH names AS (
     SELECT file_id, unnest(header) AS column_name, unnest(range(1, len(header) + 1))::INTEGER AS position
-    FROM ({_FILES})),
+    FROM ({FILES})),
 cells AS (
     SELECT file_id, position, column_name, {_value("position")} AS cell
     FROM names LEFT JOIN (SELECT * FROM ({_LINES}) WHERE len(fields) <= len(header)) USING (file_id))

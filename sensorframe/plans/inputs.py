@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from sensorframe import schemas
 from sensorframe.evaluation.metrics import usable
+from sensorframe.models.checkpoints import Checkpoint, load_checkpoint
 from sensorframe.operators.cleaning import select_modalities
 from sensorframe.operators.cohort import Cohort
 from sensorframe.operators.features import feature_table
@@ -78,6 +79,11 @@ class StudyInputs:
         """Saved predictions as they are, faulty ones included."""
         return self.table("model_scores", schemas.PREDICTIONS)
 
+    @cached_property
+    def checkpoint(self) -> Checkpoint:
+        """The saved network with its scalers."""
+        return load_checkpoint(self.table("network_checkpoint", schemas.TENSORS))
+
     def scores(self, split: str | None = None) -> DataFrame:
         """The saved predictions that can be evaluated, of one split or of all."""
         scores = usable(self.predictions)
@@ -93,6 +99,11 @@ class StudyInputs:
         """Quarter-hour sensor buckets, computed from the readings on every use."""
         return sensor_buckets(timed_readings(self.readings))
 
+    @cached_property
+    def stored_buckets(self) -> DataFrame:
+        """The buckets in a scratch table, for jobs that read them more than once."""
+        return materialize(self.buckets, "buckets")
+
     def bucket_series(self, *channels: str) -> Series:
         """Some channels of the buckets as a series per user. The readings are scanned once."""
         return Series.of(materialize(self.buckets.select(*schemas.BUCKET_KEY, *channels), "buckets"))
@@ -100,8 +111,7 @@ class StudyInputs:
     @cached_property
     def features(self) -> DataFrame:
         """The feature table over stored buckets. Only the columns that a job selects are ever computed."""
-        environment = self.environment
-        return feature_table(materialize(self.buckets, "buckets"), environment)
+        return feature_table(environment=self.environment, buckets=self.stored_buckets)
 
     @cached_property
     def cohort(self) -> Cohort:

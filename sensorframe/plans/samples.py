@@ -6,7 +6,7 @@ from sensorframe.functions.arithmetic import flatten_features
 from sensorframe.operators import balance
 from sensorframe.operators.cleaning import drop_missing, union_shards
 from sensorframe.operators.resampling import timed_readings
-from sensorframe.operators.scaling import Scaler, saved_statistics
+from sensorframe.operators.scaling import UNSCALED, saved_statistics
 from sensorframe.operators.sequences import summarise_splits
 from sensorframe.operators.splits import clean_assignment, split_entities, split_overlap
 from sensorframe.plans.inputs import StudyInputs
@@ -62,7 +62,7 @@ def load_flat_samples(spark: SparkSession, data_dir: str, out_dir: str | None =
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, feature rows, samples, positive rate and sample shape of each split."""
     cohort = StudyInputs(spark, data_dir).cohort
-    return summarise_splits(cohort.assignment, cohort.features, cohort.samples(Scaler({}, {})))
+    return summarise_splits(cohort.assignment, cohort.features, cohort.samples(UNSCALED))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,25 +6,39 @@ from sensorframe.schemas import CHANNELS, CONTEXT
 BY_USER = "WINDOW w AS (PARTITION BY user_key ORDER BY datetime, env_id)"
 _INPUTS = CHANNELS + CONTEXT
 
-USER_SPLITS = f"""
+
+def splits_of(rows: str) -> str:
+    """The shuffled 70/15/15 split of the users in a statement's rows."""
+    return f"""
 SELECT user_key, position,
        CASE WHEN position <= floor(n * 0.7::DOUBLE) THEN 'train'
             WHEN position <= floor(n * 0.85::DOUBLE) THEN 'val' ELSE 'test' END AS split
 FROM (SELECT user_key, row_number() OVER (ORDER BY md5('42:' || user_key), user_key) AS position,
              (count(*) OVER ())::DOUBLE AS n
-      FROM (SELECT DISTINCT user_key FROM ({BUCKETS})))"""
+      FROM (SELECT DISTINCT user_key FROM ({rows}) WHERE user_key IS NOT NULL))"""
+
+
+def _listed_in(table: str) -> str:
+    return f"""SELECT DISTINCT user_key, split FROM {table}
+               WHERE user_key IS NOT NULL AND split IN ('train', 'val', 'test')"""
 
-_GIVEN = "SELECT DISTINCT * FROM user_splits WHERE user_key IS NOT NULL AND split IN ('train', 'val', 'test')"
 
-SPLIT_OVERLAP = f"""
-WITH given AS ({_GIVEN})
+def overlap_in(table: str) -> str:
+    """The users that each pair of splits shares in a table."""
+    return f"""
+WITH given AS ({_listed_in(table)})
 SELECT split_a, split_b, (SELECT count(*) FROM given WHERE split = split_a) AS n_users_a,
        (SELECT count(*) FROM given WHERE split = split_b) AS n_users_b,
        (SELECT count(*) FROM given a JOIN given b USING (user_key)
         WHERE a.split = split_a AND b.split = split_b) AS n_shared
 FROM (VALUES ('train', 'val'), ('train', 'test'), ('val', 'test')) pairs(split_a, split_b)"""
 
-GIVEN_SPLIT_BUCKETS = f"SELECT split, b.* FROM ({BUCKETS}) b JOIN ({_GIVEN}) USING (user_key)"
+
+USER_SPLITS = splits_of(BUCKETS)
+
+SPLIT_OVERLAP = overlap_in("user_splits")
+
+GIVEN_SPLIT_BUCKETS = f"SELECT split, b.* FROM ({BUCKETS}) b JOIN ({_listed_in('user_splits')}) USING (user_key)"
 
 _STATISTICS = ", ".join(
     f"avg({c}) AS {c}_mean_, CASE WHEN min({c}) = max({c}) THEN 1 ELSE stddev_pop({c}) END AS {c}_scale_"
@@ -44,11 +58,17 @@ SCALERS = COHORT + " UNION ALL ".join(
     for c in _INPUTS
 )
 
-_DATED_SAMPLES = f"""{COHORT}
+
+def samples_of(rows: str) -> str:
+    """The samples cut from one of the cohort's tables, with the date of their target row."""
+    return f"""{COHORT}
 SELECT user_key, row_number() OVER w AS anchor_no, datetime AS anchor_ts, split,
        list([{", ".join(CHANNELS)}]) OVER (w ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS x_time,
        [{", ".join(CONTEXT)}] AS x_env, lead(event_attack_window) OVER w AS y, lead(date) OVER w AS target_date
-FROM scaled {BY_USER} QUALIFY anchor_no > 20 AND y IS NOT NULL"""
+FROM {rows} {BY_USER} QUALIFY anchor_no > 20 AND y IS NOT NULL"""
+
+
+_DATED_SAMPLES = samples_of("scaled")
 
 SAMPLES = f"SELECT * EXCLUDE (target_date) FROM ({_DATED_SAMPLES})"
 

@@ -51,13 +51,13 @@ WITH points AS (
     QUALIFY fpr IS NOT NULL AND tpr IS NOT NULL)
 SELECT * FROM points UNION ALL SELECT DISTINCT model, split, 0, NULL, 0, 0 FROM points"""
 
-_CURVES = f"""
+CURVES = f"""
 SELECT model, split, threshold_pct, {confusion("score > threshold_pct / 100")}, {ratios(*_RATIOS)}
 FROM (SELECT *, unnest(range(10, 86))::INTEGER AS threshold_pct FROM ({USABLE}))
 GROUP BY model, split, threshold_pct"""
 
 BEST_THRESHOLDS = f"""
-WITH curves AS MATERIALIZED (SELECT * FROM ({_CURVES}) WHERE split = 'val')
+WITH curves AS MATERIALIZED (SELECT * FROM ({CURVES}) WHERE split = 'val')
 SELECT model, metric, CASE WHEN best_value > 0 THEN threshold_pct / 100 ELSE 0.5 END AS threshold, best_value
 FROM (SELECT model, 'f1' AS metric, threshold_pct, f1 AS best_value FROM curves
       WHERE threshold_pct BETWEEN 30 AND 65 AND threshold_pct % 5 = 0
@@ -77,7 +77,7 @@ JOIN ({ROC_AREAS}) USING (model, split)"""
 
 F1_CURVE = f"""
 SELECT model, threshold_pct, tp + fp AS n_predicted, "precision", recall, f1
-FROM ({_CURVES}) WHERE split = 'test' AND threshold_pct % 5 = 0"""
+FROM ({CURVES}) WHERE split = 'test' AND threshold_pct % 5 = 0"""
 
 LOG_LOSSES = f"""
 WITH odds AS (

@@ -15,7 +15,7 @@ from sensorframe.evaluation import roc
 from sensorframe.evaluation.metrics import classification_metrics
 from sensorframe.evaluation.thresholds import BY_ACCURACY, BY_F1, Tuning, best_threshold, threshold_curve
 from sensorframe.functions.flags import apply_threshold
-from sensorframe.models.checkpoints import Checkpoint, load_checkpoint, save_checkpoint
+from sensorframe.models.checkpoints import Checkpoint, save_checkpoint
 from sensorframe.models.early_stopping import Fit, fit_early_stopping
 from sensorframe.models.fusion import FusionSettings, fusion_learner, score_sequences
 from sensorframe.models.layout import score_samples
@@ -26,9 +26,8 @@ from sensorframe.operators.scaling import Scaler
 from sensorframe.plans.inputs import StudyInputs
 from sensorframe.plans.scores import PRIMARY_MODEL, write_comparison
 from sensorframe.plans.stages import write_samples
-from sensorframe.schemas import BOOLEAN, DOUBLE, INT, SAMPLE_KEY, TENSORS, declare
+from sensorframe.schemas import BOOLEAN, DOUBLE, INT, SAMPLE_KEY, declare
 from sensorframe.sources.output import Output, as_records
-from sensorframe.sources.scratch import materialize
 from sensorframe.sources.stores import PredictionStore, SampleStore
 from sensorframe.sources.tables import local_table
 
@@ -92,7 +91,7 @@ def early_stopping_history(
 def score_with_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every sample with the saved network, scaled by the statistics that were saved with it."""
     inputs = StudyInputs(spark, data_dir)
-    checkpoint = load_checkpoint(inputs.table("network_checkpoint", TENSORS))
+    checkpoint = inputs.checkpoint
     return score_sequences(inputs.cohort.samples(checkpoint.scaler), checkpoint.weights)
 
 
@@ -125,8 +124,7 @@ def run_network(samples: SampleStore, out: Output, epochs: int, settings: Fusion
     held_out = _evaluate(PRIMARY_MODEL, scores, BY_ACCURACY, out)
 
     test, by = held_out.where(F.col("split") == "test"), ["split"]
-    shuffled = materialize(roc.shuffle_labels(test, by), "shuffled")
-    out.report(f"{PRIMARY_MODEL}_shuffled", as_records(roc.shuffled_auc(shuffled, by)))
+    out.report(f"{PRIMARY_MODEL}_shuffled", as_records(roc.permutation_auc(test, by)))
     out.parquet(f"{PRIMARY_MODEL}/roc", roc.roc_points(test, by))
     out.parquet(f"{PRIMARY_MODEL}/threshold_curve", threshold_curve(test))
     write_comparison(PredictionStore(spark, out.path("predictions")).load(), out)
@@ -134,10 +132,8 @@ def run_network(samples: SampleStore, out: Output, epochs: int, settings: Fusion
 
 
 def _held_out_scores(model: Transformer | None, samples: SampleStore) -> DataFrame:
-    held_out = samples.load("val", "test")
-    if model is None:
-        return held_out.drop("x_time", "x_env").withColumn("score", F.lit(None).cast("double")).limit(0)
-    return score_samples(model, held_out)
+    scores = score_samples(model, samples.load("val", "test"))
+    return scores if model else scores.limit(0)
 
 
 def _evaluate(name: str, scores: DataFrame, tuning: Tuning, out: Output) -> DataFrame:
