@@ -1,9 +1,9 @@
 """Stage tables as CSV with a header, written so that they read back to exactly the same values."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from sensorframe.schemas import STRING
+from sensorframe.schemas import STRING, TIMESTAMP
 
 _DIALECT = {
     "header": True,
@@ -43,7 +43,9 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     types are inferred, which costs an extra pass over the data.
     """
     if schema is None:
-        return spark.read.options(**_DIALECT, inferSchema=True, multiLine=True).csv(path)
+        inferred = spark.read.options(**_DIALECT, inferSchema=True, multiLine=True).csv(path).schema
+        zoneless = [StructField(f.name, TIMESTAMP) if f.dataType == TimestampType() else f for f in inferred]
+        return _read_as(spark, path, StructType(zoneless))
     header = spark.read.options(**_DIALECT).csv(path).columns
     require_columns(header, schema, path)
     fields = [schema[name] if name in schema.names else StructField(name, STRING) for name in header]

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sensorframe.session import start_session
+from sensorframe.session import MAX_GROUP_ROWS, WHOLE_FILE_BYTES, start_session
 from tests import awkward
 
 
@@ -15,6 +15,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Many tiny jobs finish sooner on a JVM that compiles quickly than on one that compiles well.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -24,13 +27,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cramped_spark(spark: SparkSession) -> SparkSession:
+    """A session that treats tiny tables as huge: groups are split, files are read in pieces, nothing is broadcast."""
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, "17")
+    session.conf.set(WHOLE_FILE_BYTES, "5")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_study() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
 @pytest.fixture(scope="session")
-def study() -> str:
+def real_study() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

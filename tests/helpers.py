@@ -1,6 +1,8 @@
 """Comparing tables, and other things that several test modules need."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -8,7 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -59,19 +61,18 @@ def pairwise_auc(truth, scores) -> float | None:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+def in_background(run: Callable[[str], object], cases: Iterable[str]) -> Iterator[dict[str, Future]]:
+    """Start the cases side by side. On small tables a job mostly waits for planning, which leaves the cores idle."""
+    pool = ThreadPoolExecutor(7)
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, str(value))
-        yield
+        yield {case: pool.submit(run, case) for case in cases}
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        pool.shutdown(cancel_futures=True)
+
+
+def read_report(folder: Path, name: str):
+    """A report that a job left in its output folder."""
+    return json.loads((folder / "reports" / f"{name}.json").read_text())
 
 
 def physical_plan(rows: DataFrame) -> str:
