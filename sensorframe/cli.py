@@ -24,7 +24,20 @@ from sensorframe.plans import (
 )
 from sensorframe.session import start_session
 
-_JOB_MODULES = (study, ingest, features, events, samples, training, experiments, scores, audits, live, steps, model_steps)
+_JOB_MODULES = (
+    study,
+    ingest,
+    features,
+    events,
+    samples,
+    training,
+    experiments,
+    scores,
+    audits,
+    live,
+    steps,
+    model_steps,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -48,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["out_dir"] = arguments.out
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(set(options) - set(accepted)):
-        parser.error(f"{arguments.job} does not take {', '.join(unknown)}; it takes: {', '.join(accepted) or 'nothing'}")
+        parser.error(f"{arguments.job} takes no {', '.join(unknown)}; it takes: {', '.join(accepted) or 'nothing'}")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("sensorframe").setLevel(logging.INFO)

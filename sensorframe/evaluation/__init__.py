@@ -1 +1 @@
-"""Measuring classifiers. Every operator takes predictions, with the truth in ``y`` and a ``score``, and ``by`` columns."""
+"""Measuring classifiers. Operators take predictions, with the truth ``y`` and a ``score``, and ``by`` columns."""

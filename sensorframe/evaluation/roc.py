@@ -40,7 +40,8 @@ def roc_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     def fold(parts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
         lower = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        beaten = parts.withColumn("_beaten", (2 * F.coalesce(F.sum("negatives").over(lower), F.lit(0))).cast(_PAIR_COUNT))
+        below = F.coalesce(F.sum("negatives").over(lower), F.lit(0))
+        beaten = parts.withColumn("_beaten", (2 * below).cast(_PAIR_COUNT))
         return beaten.groupBy(*group).agg(
             F.sum(F.col("_half_pairs") + positives * F.col("_beaten")).alias("_half_pairs"),
             F.sum("positives").alias("positives"),

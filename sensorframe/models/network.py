@@ -188,9 +188,11 @@ class _Pass:
         halving = np.array([0.5, 0.5, 1, 0.5], x.dtype)[:, None, None]
         hidden, cell = np.zeros((2, steps + 1, batch, recurrent.shape[1]), x.dtype)
         gates = np.empty((steps, 4, *hidden.shape[1:]), x.dtype)
+        inputs += self.w[f"{layer}.bias_hh"]
+        per_gate = np.ascontiguousarray(recurrent.reshape(4, -1, recurrent.shape[1]).transpose(0, 2, 1))
         for t in range(steps):
-            drive = inputs[t] + hidden[t] @ recurrent.T + self.w[f"{layer}.bias_hh"]
-            gates[t] = np.tanh(drive.reshape(batch, 4, -1).transpose(1, 0, 2) * halving) * halving + (1 - halving)
+            drive = hidden[t] @ per_gate + inputs[t].reshape(batch, 4, -1).transpose(1, 0, 2)
+            gates[t] = np.tanh(drive * halving) * halving + (1 - halving)
             enter, forget, candidate, leave = gates[t]
             cell[t + 1] = forget * cell[t] + enter * candidate
             hidden[t + 1] = leave * np.tanh(cell[t + 1])
@@ -205,7 +207,7 @@ class _Pass:
                 d_gates *= halving**2 - (gates[t] - (1 - halving)) ** 2
                 d_drive[t] = d_gates.transpose(1, 0, 2).reshape(batch, -1)
                 d_hidden, d_cell = d_drive[t] @ recurrent, d_cell * forget
-            self.g[f"{layer}.weight_hh"][:] = d_drive.reshape(steps * batch, -1).T @ hidden[:-1].reshape(steps * batch, -1)
+            self.g[f"{layer}.weight_hh"][:] = np.tensordot(d_drive, hidden[:-1], axes=([0, 1], [0, 1]))
             self.g[f"{layer}.bias_hh"][:] = d_drive.sum(axis=(0, 1))
             return inputs_back(d_drive)
 

@@ -21,7 +21,9 @@ def _estimator(rows: DataFrame, hidden: Sequence[int], iterations: int, seed: in
     return MultilayerPerceptronClassifier(labelCol="y", layers=layers, maxIter=iterations, seed=seed)
 
 
-def fit_neural(train: DataFrame, hidden: Sequence[int] = (64,), iterations: int = 30, seed: int = 42) -> Perceptron | None:
+def fit_neural(
+    train: DataFrame, hidden: Sequence[int] = (64,), iterations: int = 30, seed: int = 42
+) -> Perceptron | None:
     """Fit a perceptron to a class-balanced draw of the train samples; None if they lack a class."""
     counts = class_counts(train)
     if not all(counts):

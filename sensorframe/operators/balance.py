@@ -15,7 +15,8 @@ _DRAWS_PER_TASK = 5_000_000
 
 
 def _counts(train: DataFrame, label: str) -> DataFrame:
-    return train.agg(F.count_if(F.col(label) == 0).alias("_negatives"), F.count_if(F.col(label) == 1).alias("_positives"))
+    y = F.col(label)
+    return train.agg(F.count_if(y == 0).alias("_negatives"), F.count_if(y == 1).alias("_positives"))
 
 
 def class_counts(train: DataFrame, label: str = "y") -> tuple[int, int]:

@@ -1,6 +1,6 @@
 """Projection, missing values, ordering and union."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,6 +52,11 @@ def union_shards(*shards: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), shards)
 
 
+def union_tagged(tag: str, tables: Mapping[object, DataFrame]) -> DataFrame:
+    """Stack tables, with each one's key in a leading column called ``tag``."""
+    return union_shards(*[rows.select(F.lit(key).alias(tag), "*") for key, rows in tables.items()])
+
+
 def computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add costly columns that later filters will test.
 

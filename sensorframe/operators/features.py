@@ -13,6 +13,9 @@ from sensorframe.operators.joins import attach_context
 from sensorframe.operators.series import Series
 from sensorframe.schemas import FEATURE_ORDER, FEATURES, declare
 
+# The interaction features, and the context column that each multiplies with the heart-rate z-score.
+EXPOSURES = {"pm25_hr": "pm2_5", "humidity_hr": "humidity", "temp_hr": "temperature"}
+
 
 def mark_events(series: Series, threshold: float = 1.3, n: int = 12) -> Series:
     """Turn ``hr_zscore`` into ``event_attack`` and the training target, ``event_attack_window``."""
@@ -29,7 +32,6 @@ def derive_features(series: Series) -> Series:
         "hr_cv": smoothed_ratio("hr_std", "hr_mean"),
         "steps_intensity": smoothed_ratio("steps_sum", "hr_std"),
     }
-    exposures = {"pm25_hr": "pm2_5", "humidity_hr": "humidity", "temp_hr": "temperature"}
     return (
         series.pipe(windows.entity_zscore)
         .pipe(windows.first_difference, {"hr_diff": "hr_mean", "steps_diff": "steps_sum"})
@@ -37,7 +39,7 @@ def derive_features(series: Series) -> Series:
         .pipe(windows.anomaly_flag)
         .pipe(mark_events)
         .pipe(windows.rolling_count, "hr_anomaly", {"anomaly_count_1h": 4, "anomaly_count_3h": 12})
-        .with_columns(day_period("datetime") | within_bucket | interactions("hr_zscore", exposures))
+        .with_columns(day_period("datetime") | within_bucket | interactions("hr_zscore", EXPOSURES))
         .pipe(windows.period_anomalies)
     )
 

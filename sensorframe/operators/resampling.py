@@ -1,16 +1,15 @@
 """From irregular readings to fixed-width buckets. Every step pre-aggregates before it shuffles."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.functions.arithmetic import ratio_or_zero
-from sensorframe.functions.clock import MINUTES_PER_DAY, at_second, seconds_since, timestamp_from_offset
+from sensorframe.functions.clock import MINUTES_PER_DAY, timestamp_from_offset
 from sensorframe.functions.columns import named
 from sensorframe.operators.cleaning import computed_once, drop_missing, fill_missing, nan_to_null
-from sensorframe.schemas import BUCKET_KEY, CHANNELS, DOUBLE, LONG, TIMESTAMP, declare
+from sensorframe.schemas import BUCKET_KEY, DOUBLE, LONG, MEASURES, TIMESTAMP, declare
 
 BUCKET_MINUTES = 15
 
@@ -33,10 +32,11 @@ MOMENTS = declare(
 _ADDITIVE = ("n_readings", "hr_count", "hr_total", "steps_count", "steps_total", "intensity_count", "intensity_total")
 
 
-def require_width(minutes: int) -> None:
-    """Refuse a bucket width that would not start a new bucket at every midnight."""
+def bucket_start(moment: str, minutes: int) -> Column:
+    """The start of the clock interval that holds a timestamp. Refuses a width that would straddle midnight."""
     if not isinstance(minutes, int) or minutes < 1 or MINUTES_PER_DAY % minutes:
         raise ValueError(f"A bucket width must be a whole number of minutes that divides a day, not {minutes!r}")
+    return F.window(moment, f"{minutes} minutes")["start"]
 
 
 def timed_readings(readings: DataFrame) -> DataFrame:
@@ -54,14 +54,12 @@ def resample(
     moment: str = "datetime",
 ) -> DataFrame:
     """Aggregate per key and half-open clock interval, labelled by its start. Empty intervals get no row."""
-    require_width(minutes)
-    started = rows.where(F.col(key).isNotNull()).withColumn(moment, F.window(moment, f"{minutes} minutes")["start"])
+    started = rows.where(F.col(key).isNotNull()).withColumn(moment, bucket_start(moment, minutes))
     return started.groupBy(key, moment).agg(*named(aggregates))
 
 
-def sensor_buckets(readings: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """The seven channel statistics of timed readings, for every bucket that has a heart rate."""
-    statistics = {
+def _channel_statistics() -> dict[str, Column]:
+    return {
         "hr_mean": F.avg("hr"),
         "hr_std": F.stddev_samp("hr"),
         "hr_min": F.min("hr"),
@@ -70,8 +68,27 @@ def sensor_buckets(readings: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFr
         "steps_mean": F.avg("steps"),
         "intensity_mean": F.avg("intensity"),
     }
-    worn = drop_missing(resample(readings, statistics, minutes), ["hr_mean"])
-    return fill_missing(worn, 0, ["hr_std", "steps_sum"])
+
+
+def _worn(buckets: DataFrame) -> DataFrame:
+    return fill_missing(drop_missing(buckets, ["hr_mean"]), 0, ["hr_std", "steps_sum"])
+
+
+def sensor_buckets(readings: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """The seven channel statistics of timed readings, for every bucket that has a heart rate."""
+    return _worn(resample(readings, _channel_statistics(), minutes))
+
+
+def sensor_buckets_at_widths(readings: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Sensor buckets at several widths in minutes, told apart by ``width_minutes``, from one scan and one shuffle."""
+    starts = [
+        F.struct(F.lit(minutes).alias("width_minutes"), F.col(f"_start_{minutes}").alias("datetime"))
+        for minutes in sorted(set(widths))
+    ]
+    for minutes in set(widths):
+        readings = readings.withColumn(f"_start_{minutes}", bucket_start("datetime", minutes))
+    copies = readings.select("user_key", *MEASURES, F.inline(F.array(*starts)))
+    return _worn(copies.groupBy("width_minutes", *BUCKET_KEY).agg(*named(_channel_statistics())))
 
 
 def bucket_moments(readings: DataFrame, minutes: int = BUCKET_MINUTES, latest: Sequence[str] = ()) -> DataFrame:
@@ -122,23 +139,3 @@ def with_channels(moments: DataFrame) -> DataFrame:
             "intensity_mean": F.try_divide("intensity_total", "intensity_count"),
         }
     )
-
-
-def sensor_buckets_at_widths(readings: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Sensor buckets at several widths in minutes, told apart by ``width_minutes``.
-
-    The readings are shuffled once, into the widest buckets that nest in every width. Those are rolled up one
-    user-day at a time, which bounds every group.
-    """
-    for minutes in widths:
-        require_width(minutes)
-    finest = bucket_moments(readings, math.gcd(*widths))
-    days = finest.withColumns({"_day": F.to_date("datetime"), "_second": seconds_since("datetime")})
-    start = F.col("_second") - F.pmod("_second", F.col("width_minutes") * 60)
-    parts = (
-        days.repartition("user_key", "_day")
-        .withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
-        .withColumn("_start", start)
-    )
-    merged = with_channels(merge_moments(parts, ["user_key", "_day", "width_minutes", "_start"]))
-    return merged.select("width_minutes", "user_key", at_second(F.col("_start")).alias("datetime"), *CHANNELS)

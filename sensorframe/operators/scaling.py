@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import column, quoted
 from sensorframe.schemas import CHANNELS, CONTEXT, SCALER_STATISTICS
@@ -61,11 +62,9 @@ def fit_scaler(train: DataFrame, columns: Sequence[str] = CHANNELS + CONTEXT) ->
 
     A constant column gets scale 1. It is recognised by its extremes, since its deviation may be rounding noise.
     """
-    names = [quoted(name) for name in columns]
-    means = ", ".join(f"avg({name})" for name in names)
-    scales = ", ".join(f"if(min({name}) < max({name}), stddev_pop({name}), 0)" for name in names)
-    n_rows, mean, deviation = train.selectExpr("count(*)", f"array({means})", f"array({scales})").first()
-    if not n_rows:
-        return Scaler({}, {}, 0)
-    scale = [value or 1.0 for value in deviation]
-    return Scaler(dict(zip(columns, mean, strict=True)), dict(zip(columns, scale, strict=True)), n_rows)
+    stacked = train.select(F.posexplode(F.array(*map(quoted, columns))).alias("index", "value"))
+    deviation = F.when(F.min("value") < F.max("value"), F.stddev_pop("value"))
+    figures = sorted(stacked.groupBy("index").agg(F.count("*"), F.avg("value"), deviation).collect())
+    means = {columns[index]: mean for index, _, mean, _ in figures}
+    scales = {columns[index]: spread or 1.0 for index, _, _, spread in figures}
+    return Scaler(means, scales, n_rows=max((count for _, count, _, _ in figures), default=0))

@@ -131,7 +131,9 @@ class SegmentedSeries(Series):
         position = F.col("_position")
         first_host = _segment_of(F.greatest(position - self.ahead, F.lit(1)), self.size)
         last_host = _segment_of(position + self.back, self.size)
-        rows = self.rows.withColumn("_host", F.explode(F.sequence(first_host, last_host)))
+        hosted = self.rows.withColumn("_host", F.explode(F.sequence(first_host, last_host)))
+        # Left to itself, the planner would be content with rows that happen to be partitioned by the key alone.
+        rows = hosted.repartition(shuffle_width(hosted.sparkSession), self.key, "_host")
         window = Window.partitionBy(self.key, "_host").orderBy(*self.order)
         for columns in self.queued:
             rows = rows.withColumns(columns(window))

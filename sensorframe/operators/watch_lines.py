@@ -114,7 +114,8 @@ def column_profile(columns: DataFrame) -> DataFrame:
     """Roll ``file_columns`` up by name. A row counts as missing a column that its file does not have."""
     n_rows = columns.where(F.col("position") == 1).agg(F.sum("n_rows")).scalar()
     totals = columns.groupBy("column_name").agg(F.count("*").alias("n_files"), F.sum("n_values").alias("_values"))
-    return totals.select("column_name", "n_files", n_rows.alias("n_rows"), (n_rows - F.col("_values")).alias("n_missing"))
+    n_missing = n_rows - F.col("_values")
+    return totals.select("column_name", "n_files", n_rows.alias("n_rows"), n_missing.alias("n_missing"))
 
 
 def file_heads(lines: DataFrame, n: int = 5) -> DataFrame:

@@ -32,7 +32,9 @@ def target_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows and labels are counted per day and multiplied, which gives the labelled table's counts without building it.
     """
     inputs = StudyInputs(spark, data_dir)
-    answers = inputs.labels.groupBy(*DAY_KEY).agg(F.count("*").alias("entries"), F.sum("asthma_attack").alias("attacks"))
+    answers = inputs.labels.groupBy(*DAY_KEY).agg(
+        F.count("*").alias("entries"), F.sum("asthma_attack").alias("attacks")
+    )
     days = inputs.features.groupBy(*DAY_KEY).agg(
         F.count("*").alias("n"), F.sum("event_attack").alias("events"), F.sum("event_attack_window").alias("targets")
     )

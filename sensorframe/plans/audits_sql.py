@@ -43,7 +43,8 @@ GROUP BY 1, 2"""
 
 MISSING_ANSWERS = f"""
 SELECT user_key, count(*) AS n_entries,
-       count(*) FILTER (daily_night_symp IS NULL OR daily_day_symp IS NULL OR daily_limit_activity IS NULL) AS n_skipped,
+       count(*) FILTER (daily_night_symp IS NULL OR daily_day_symp IS NULL
+                        OR daily_limit_activity IS NULL) AS n_skipped,
        count(*) FILTER (daily_night_symp OR daily_day_symp OR daily_limit_activity
                         OR (daily_relief_inhaler >= 2 AND NOT isnan(daily_relief_inhaler))) AS n_attack_stated,
        sum({ATTACK})::BIGINT AS n_attack_default,

@@ -18,7 +18,9 @@ def resample_readings(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stages.write_buckets(StudyInputs(spark, data_dir).readings, Output.at(spark, out_dir))
 
 
-def resample_several_widths(spark: SparkSession, data_dir: str, widths: tuple[int, ...] = (5, 60, 360, 1440)) -> DataFrame:
+def resample_several_widths(
+    spark: SparkSession, data_dir: str, widths: tuple[int, ...] = (5, 60, 360, 1440)
+) -> DataFrame:
     """The same statistics for buckets of other widths in minutes, from one pass. Each width must divide a day."""
     return sensor_buckets_at_widths(timed_readings(StudyInputs(spark, data_dir).readings), widths)
 

@@ -71,7 +71,8 @@ SELECT user_key, datetime, {filled} FROM derived"""
 BUCKETS = buckets_of(TIMED_READINGS)
 
 BUCKETS_AT_WIDTHS = " UNION ALL ".join(
-    f"SELECT {minutes} AS width_minutes, * FROM ({buckets_of(TIMED_READINGS, minutes)})" for minutes in (5, 60, 360, 1440)
+    f"SELECT {minutes} AS width_minutes, * FROM ({buckets_of(TIMED_READINGS, minutes)})"
+    for minutes in (5, 60, 360, 1440)
 )
 
 LABELS = f"SELECT entry_id, user_key, date, {ATTACK} AS asthma_attack FROM daily_questionnaire"

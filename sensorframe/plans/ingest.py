@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.operators import profiling, watch_lines
-from sensorframe.operators.cleaning import union_shards
+from sensorframe.operators.cleaning import union_tagged
 from sensorframe.operators.sketches import active_users, quantiles_per_key
 from sensorframe.plans.inputs import StudyInputs
 from sensorframe.plans.stages import write_readings
@@ -66,8 +66,7 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "daily_environment": inputs.environment,
         "daily_questionnaire": inputs.questionnaire,
     }
-    counts = [profiling.missing_counts(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]
-    return union_shards(*counts)
+    return union_tagged("table_name", {name: profiling.missing_counts(rows) for name, rows in tables.items()})
 
 
 def repeated_day_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def repeated_day_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "daily_environment": profiling.repeated_keys(inputs.environment, DAY_KEY, CONTEXT, "env_id"),
         "daily_questionnaire": profiling.repeated_keys(inputs.questionnaire, DAY_KEY, [*SYMPTOMS, INHALER], "entry_id"),
     }
-    return union_shards(*[rows.select(F.lit(name).alias("source"), "*") for name, rows in repeats.items()])
+    return union_tagged("source", repeats)
 
 
 def approx_hr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from sensorframe.operators.resampling import sensor_buckets, timed_readings
 from sensorframe.operators.series import Series
 from sensorframe.sources import files
 from sensorframe.sources.scratch import materialize, new_folder
-from sensorframe.sources.shards import scan_shards, unpack_uploads, upload_lines
+from sensorframe.sources.shards import scan_shards, spread_upload_lines, unpack_uploads
 from sensorframe.sources.tables import read_table
 
 
@@ -49,7 +49,9 @@ class StudyInputs:
     def lines(self) -> DataFrame:
         """The lines of the watch exports, from the folder ``watch_files`` if there is one, else from the uploads."""
         folder = f"{self.folder}/watch_files"
-        return scan_shards(self.spark, folder) if files.is_folder(self.spark, folder) else upload_lines(self.uploads)
+        if files.is_folder(self.spark, folder):
+            return scan_shards(self.spark, folder)
+        return spread_upload_lines(self.uploads)
 
     def export_lines(self) -> DataFrame:
         """The same lines, always read from CSV files. Uploads are first unpacked into a scratch folder."""

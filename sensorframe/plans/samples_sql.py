@@ -49,7 +49,8 @@ _SCALED = ", ".join(f"({c} - {c}_mean_) / {c}_scale_ AS {c}" for c in _INPUTS)
 # Feature rows with their split, the train statistics as at most one row, and the rows scaled by them.
 COHORT = f"""
 WITH cohort AS MATERIALIZED (SELECT * FROM ({FEATURE_TABLE}) JOIN ({USER_SPLITS}) USING (user_key)),
-fitted AS MATERIALIZED (SELECT count(*) AS n_fitted, {_STATISTICS} FROM cohort WHERE split = 'train' HAVING count(*) > 0),
+fitted AS MATERIALIZED (
+    SELECT count(*) AS n_fitted, {_STATISTICS} FROM cohort WHERE split = 'train' HAVING count(*) > 0),
 scaled AS MATERIALIZED (SELECT * REPLACE ({_SCALED}) FROM cohort, fitted)"""
 
 SCALERS = COHORT + " UNION ALL ".join(

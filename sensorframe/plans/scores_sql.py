@@ -81,7 +81,8 @@ FROM ({CURVES}) WHERE split = 'test' AND threshold_pct % 5 = 0"""
 
 LOG_LOSSES = f"""
 WITH odds AS (
-    SELECT model, nullif(sum(1 - y), 0) / nullif(sum(y), 0) AS odds FROM ({USABLE}) WHERE split = 'train' GROUP BY model)
+    SELECT model, nullif(sum(1 - y), 0) / nullif(sum(y), 0) AS odds
+    FROM ({USABLE}) WHERE split = 'train' GROUP BY model)
 SELECT model, split, count(*) AS n_rows, pos_weight, avg(-(y * ln(p) + (1 - y) * ln(1 - p))) AS log_loss,
        avg(-(pos_weight * y * ln(p) + (1 - y) * ln(1 - p))) AS weighted_loss
 FROM (SELECT *, coalesce(odds.odds, 1) AS pos_weight, least(greatest(score, 1e-15), 1 - 1e-15) AS p

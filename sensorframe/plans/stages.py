@@ -1,4 +1,4 @@
-"""The preparation stages of a study. Each takes tables, stores its result with its reports, and returns it as stored."""
+"""The preparation stages of a study. Each stores its result with its reports, and returns it as stored."""
 
 from pyspark.sql import DataFrame
 

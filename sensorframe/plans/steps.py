@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorframe.functions import arithmetic, clock, flags
 from sensorframe.functions.columns import named
 from sensorframe.operators import cleaning, joins, profiling, splits, windows
+from sensorframe.operators.features import EXPOSURES
 from sensorframe.operators.labels import symptom_label
 from sensorframe.operators.resampling import sensor_buckets, timed_readings
 from sensorframe.operators.series import Series
@@ -31,7 +32,6 @@ from sensorframe.schemas import (
 )
 from sensorframe.sources.csv_tables import scan_csv, write_csv
 from sensorframe.sources.output import Output
-from sensorframe.sources.scratch import materialize
 
 
 def export_questionnaire(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,8 +62,7 @@ def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the numbers of rows and columns change from the readings to the buckets and to the feature table."""
     inputs = StudyInputs(spark, data_dir)
     tables = {"readings": inputs.readings, "buckets": inputs.stored_buckets, "features": inputs.features}
-    shapes = [profiling.table_shape(rows).select(F.lit(stage).alias("stage"), "*") for stage, rows in tables.items()]
-    return cleaning.union_shards(*shapes)
+    return cleaning.union_tagged("stage", {stage: profiling.table_shape(rows) for stage, rows in tables.items()})
 
 
 def wearers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +107,8 @@ def stored_bucket_times(spark: SparkSession, data_dir: str, out_dir: str | None
     out = Output.at(spark, out_dir)
     write_buckets(StudyInputs(spark, data_dir).readings, out)
     texts = scan_csv(spark, out.path("buckets"), declare(user_key=LONG, datetime=STRING))
-    return texts.select("user_key", F.col("datetime").alias("written"), clock.parse_timestamp("datetime").alias("parsed"))
+    parsed = clock.parse_timestamp("datetime").alias("parsed")
+    return texts.select("user_key", F.col("datetime").alias("written"), parsed)
 
 
 def bucket_day_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,9 +230,10 @@ def filled_environment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heart-rate z-score multiplied by fine dust, humidity and temperature."""
-    inputs, factors = StudyInputs(spark, data_dir), {"pm25_hr": "pm2_5", "humidity_hr": "humidity", "temp_hr": "temperature"}
+    inputs = StudyInputs(spark, data_dir)
     series = Series.of(joins.attach_context(inputs.stored_buckets, inputs.environment), order=FEATURE_ORDER)
-    return windows.entity_zscore(series).table().select(*FEATURE_KEY, *named(arithmetic.interactions("hr_zscore", factors)))
+    products = arithmetic.interactions("hr_zscore", EXPOSURES)
+    return windows.entity_zscore(series).table().select(*FEATURE_KEY, *named(products))
 
 
 def symptom_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +258,8 @@ def buckets_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bucket with the labels of its day of year, or with null where the labelled table would drop it."""
     inputs = StudyInputs(spark, data_dir)
     dated = inputs.buckets.withColumn("date", clock.day_key("datetime"))
-    return joins.attach_labels(dated, inputs.labels, keep_unlabelled=True).select(*BUCKET_KEY, "entry_id", "asthma_attack")
+    labelled = joins.attach_labels(dated, inputs.labels, keep_unlabelled=True)
+    return labelled.select(*BUCKET_KEY, "entry_id", "asthma_attack")
 
 
 def split_respondents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,11 @@ DAY_KEYS = f"""
 SELECT user_key, datetime, dayofyear(datetime)::INTEGER AS day_of_year, {day_offset("datetime")} AS "offset"
 FROM ({BUCKETS})"""
 
-PERIODS = f"SELECT user_key, datetime, hour(datetime)::INTEGER AS hour, is_night, 1 - is_night AS is_day FROM ({ANOMALIES})"
+PERIODS = f"""
+SELECT user_key, datetime, hour(datetime)::INTEGER AS hour, is_night, 1 - is_night AS is_day FROM ({ANOMALIES})"""
 
-SPIKES = f"SELECT user_key, datetime, hr_mean, hr_max, (hr_max > hr_mean + 10 + 1e-9)::INTEGER AS hr_spike FROM ({BUCKETS})"
+SPIKES = f"""
+SELECT user_key, datetime, hr_mean, hr_max, (hr_max > hr_mean + 10 + 1e-9)::INTEGER AS hr_spike FROM ({BUCKETS})"""
 
 RANGES = f"SELECT user_key, datetime, hr_min, hr_max, hr_max - hr_min AS hr_range FROM ({BUCKETS})"
 
@@ -134,6 +136,7 @@ SELECT entry_id, user_key, date,
 FROM daily_questionnaire"""
 
 BUCKETS_WITH_LABELS = f"""
-SELECT user_key, datetime, entry_id, asthma_attack FROM ({_DATED_BUCKETS}) LEFT JOIN ({LABELS}) USING (user_key, date)"""
+SELECT user_key, datetime, entry_id, asthma_attack
+FROM ({_DATED_BUCKETS}) LEFT JOIN ({LABELS}) USING (user_key, date)"""
 
 RESPONDENT_SPLITS = splits_of(QUESTIONNAIRE)

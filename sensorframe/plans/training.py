@@ -67,7 +67,7 @@ def train_perceptron(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def train_fusion_network(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 30) -> DataFrame:
-    """Train the convolutional and recurrent network, and compare it with the baselines saved in the same ``out_dir``."""
+    """Train the convolutional and recurrent network, and compare it with any baselines in the same ``out_dir``."""
     out = Output.at(spark, out_dir)
     return run_network(write_samples(StudyInputs(spark, data_dir).cohort, out), out, epochs)
 

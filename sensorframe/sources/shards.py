@@ -5,7 +5,7 @@ here turn files into *lines* that carry their file's header:
 
     file_id, file_name, header (array of names), place (rises through a file), line
 
-A file that has a header and nothing else is kept as one row whose ``line`` is null.
+A row whose ``line`` is null stands for no line. It keeps the header of a file that may have nothing else.
 """
 
 import re
@@ -23,16 +23,20 @@ from sensorframe.session import whole_file_bytes
 from sensorframe.sources import files
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_PIECE_LINES = 5000
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
     """The lines of files that are held whole in a ``content`` column. Needs no shuffle."""
-    lines = F.array_remove(F.split(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), r"\r?\n"), "")
-    split = computed_once(uploads, {"_lines": lines}).where(F.size("_lines") > 0)
-    headed = split.select("file_id", "file_name", _header(F.col("_lines")[0]).alias("header"), "_lines")
-    body = headed.select("*", F.posexplode_outer(F.slice("_lines", 2, F.size("_lines"))).alias("_row", "line"))
-    return body.select("file_id", "file_name", "header", _place(F.lit(0), F.col("_row")), "line")
+    return _lines_of(_pieces(uploads))
+
+
+def spread_upload_lines(uploads: DataFrame) -> DataFrame:
+    """``upload_lines`` of a stored table, parsed on all cores even if it has few splits or one dominant file."""
+    cores, pieces = uploads.sparkSession.sparkContext.defaultParallelism, _pieces(uploads)
+    few_splits = uploads.rdd.getNumPartitions() <= cores
+    return _lines_of(pieces.repartition(cores, "file_id", "_first") if few_splits else pieces)
 
 
 def scan_shards(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -93,6 +97,25 @@ def unpack_uploads(uploads: DataFrame, folder: str) -> None:
     contents.mapInArrow(write, "file_id long").write.format("noop").mode("append").save()
 
 
+def _pieces(uploads: DataFrame) -> DataFrame:
+    """Cut each file into runs of lines, each with the header and the number of its ``_first`` line."""
+    lines = F.array_remove(F.split(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), r"\r?\n"), "")
+    split = computed_once(uploads, {"_lines": lines}).where(F.size("_lines") > 0)
+    firsts = F.sequence(F.lit(2), F.size("_lines") + 1, F.lit(_PIECE_LINES))
+    return split.withColumn("_first", F.explode(firsts)).select(
+        "file_id",
+        "file_name",
+        _header(F.col("_lines")[0]).alias("header"),
+        "_first",
+        F.slice("_lines", F.col("_first"), F.lit(_PIECE_LINES)).alias("_piece"),
+    )
+
+
+def _lines_of(pieces: DataFrame) -> DataFrame:
+    body = pieces.select("*", F.posexplode_outer("_piece").alias("_row", "line"))
+    return body.select("file_id", "file_name", "header", _place(F.col("_first"), F.col("_row")), "line")
+
+
 def _header(line: Column) -> Column:
     return F.split(F.trim(line), " *, *")
 

@@ -60,7 +60,7 @@ def stream_table(
             pieces.write.mode("overwrite").parquet(replay)
             files.publish_json(spark, marker, name)
     stored = spark.read.parquet(source)
-    per_batch = max(1, -(-len(stored.inputFiles()) // batches))
+    per_batch = max(1, -(-len(stored._jdf.inputFiles()) // batches))
     stream = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", per_batch).parquet(source)
     return conform(stream, schema, source).select(*schema.names)
 

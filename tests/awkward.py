@@ -100,7 +100,8 @@ def _uploads(rng: random.Random) -> list[tuple]:
         "\n\r\n",
         "\N{BYTE ORDER MARK}",
         "hr,lonely\n",
-        "\N{BYTE ORDER MARK}\r\n\r\n hr , time,date,user_key,charging\r\n80,1:00:00,3,5,TRUE\r\n\r\n81,1:05:00,3,5,false",
+        "\N{BYTE ORDER MARK}\r\n\r\n hr , time,date,user_key,charging\r\n"
+        "80,1:00:00,3,5,TRUE\r\n\r\n81,1:05:00,3,5,false",
         'HR,file_id,a.b,,user_key\n1,2,"quoted,4,5\nHR,file_id,a.b\n',
         "note,mood\nnote,mood\nx,y\n",
         "user_key,date\n1,2,3\n",
@@ -116,7 +117,8 @@ def _uploads(rng: random.Random) -> list[tuple]:
 
 
 def _user_days(rng: random.Random) -> list[tuple]:
-    days = [(user, (first + i) % 366) for user, first in FIRST_DAYS.items() for i in range(-2, 7) if rng.random() < 0.85]
+    days = [(user, (first + i) % 366) for user, first in FIRST_DAYS.items() for i in range(-2, 7)]
+    days = [day for day in days if rng.random() < 0.85]
     days += days[::6] + [(BUSY_USER, 1)] * 6 + [(14, 370), (20, 4), (99, 4), (None, 5), (11, None), (None, None)] * 2
     rng.shuffle(days)
     return days
@@ -157,7 +159,8 @@ def _scores(rng: random.Random) -> list[tuple]:
         for i in range(150):
             sample = (BUSY_USER if i % 3 == 0 else i % 17, DAY_ZERO + timedelta(hours=5 * i), int(rng.random() < 0.4))
             signal = min(max(rng.gauss(0.35 + 0.3 * sample[2], 0.2), 0.0), 1.0)
-            by_model = {"network": signal, "forest": round(signal * 20) / 20, "Forest": signal**2, "a/b=ü": signal * 1e-9}
+            by_model = {"network": signal, "forest": round(signal * 20) / 20}
+            by_model |= {"Forest": signal**2, "a/b=ü": signal * 1e-9}
             if i % 4:
                 by_model |= {"forest_small": round(rng.random(), 1), "": 0.0}
             scores += [(model, split, *sample, score) for model, score in by_model.items()]

@@ -51,7 +51,8 @@ def test_log_loss_divides_by_rows_and_not_by_weights(eight):
 
 
 def test_crowded_scores_are_spread_over_blocks_and_agree_with_mllib(spark):
-    crowded = spark.range(20_000).selectExpr("int(id % 3 = 0) AS y", "(pmod(hash(id), 9000) + 2000 * y) * 1e-12 AS score")
+    labels = spark.range(20_000).selectExpr("id", "int(id % 3 = 0) AS y")
+    crowded = labels.selectExpr("y", "(pmod(hash(id), 9000) + 2000 * y) * 1e-12 AS score")
     blocks = roc.score_counts(crowded, []).groupBy("block").count()
     assert blocks.agg(F.max("count")).first()[0] < 1500
     exact = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y", numBins=0).evaluate(crowded)
@@ -127,7 +128,8 @@ def test_calibration_converges_on_hard_cases(spark):
         "reversed and rare": (grid, np.isin(np.arange(400), [0, 9])),
         "one far outlier": (np.r_[grid * 1e-3, 1.0], np.r_[np.arange(400) % 7 < 6 * grid, 1]),
     }
-    rows = pd.concat(pd.DataFrame({"model": name, "score": x, "y": y.astype("int32")}) for name, (x, y) in cases.items())
+    frames = [pd.DataFrame({"model": name, "score": x, "y": y.astype("int32")}) for name, (x, y) in cases.items()]
+    rows = pd.concat(frames)
     for fit in fit_calibration(spark.createDataFrame(rows), ["model"]).collect():
         assert_most_likely(rows[rows.model == fit.model], fit)
 

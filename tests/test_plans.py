@@ -27,7 +27,8 @@ def test_readings_are_pruned_parsed_once_and_aggregated_before_their_only_shuffl
 
 def test_all_feature_windows_share_one_shuffle_and_one_sort(large_spark, small_study):
     inputs = StudyInputs(large_spark, small_study)
-    after_join, _, before_join = physical_plan(feature_table(inputs.stored_buckets, inputs.environment)).partition("SortMergeJoin")
+    plan = physical_plan(feature_table(inputs.stored_buckets, inputs.environment))
+    after_join, _, before_join = plan.partition("SortMergeJoin")
     assert (after_join.count("Exchange"), after_join.count("Sort ")) == (1, 1)
     assert before_join and "Broadcast" not in before_join
 

@@ -22,7 +22,9 @@ def features_for(spark, users, rows_each=25):
     return spark.range(users * rows_each).selectExpr(*keys, *inputs)
 
 
-@pytest.mark.parametrize(("users", "sizes"), [(1, (0, 0, 1)), (3, (2, 0, 1)), (90, (62, 14, 14)), (1500, (1050, 225, 225))])
+@pytest.mark.parametrize(
+    ("users", "sizes"), [(1, (0, 0, 1)), (3, (2, 0, 1)), (90, (62, 14, 14)), (1500, (1050, 225, 225))]
+)
 def test_split_sizes_truncate_in_double_precision(spark, users, sizes):
     split = split_entities(spark.range(2 * users).selectExpr(f"id % {users} AS user_key")).orderBy("position")
     expected = [name for name, size in zip(SPLITS, sizes, strict=True) for _ in range(size)]
@@ -35,7 +37,8 @@ def test_the_stable_split_has_about_the_right_shares(spark):
 
 
 def test_a_user_in_two_splits_is_refused(spark):
-    assignment = spark.createDataFrame([(1, "train"), (1, "train"), (2, "val"), (2, "test")], "user_key long, split string")
+    rows = [(1, "train"), (1, "train"), (2, "val"), (2, "test")]
+    assignment = spark.createDataFrame(rows, "user_key long, split string")
     require_disjoint(assignment.where("split <> 'test'"))
     with pytest.raises(LeakageError, match="val and test share 1"):
         require_disjoint(assignment)

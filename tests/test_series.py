@@ -14,6 +14,7 @@ from sensorframe.operators.series import SegmentedSeries, Series
 from tests.helpers import values
 
 SCHEMA = "user_key long, datetime long, hr_mean double, steps_sum double"
+USER_AND_HEART_RATE = st.tuples(st.sampled_from([0, 0, 0, 1, 2]), st.integers(50, 56))
 SIX_BUCKETS = [(60.0, 10.0), (60.0, 10.0), (90.0, 1.0), (60.0, 10.0), (70.0, 10.0), (80.0, 1.0)]
 
 
@@ -58,7 +59,7 @@ def test_only_a_long_series_is_cut_and_no_window_then_holds_all_of_it(cramped_sp
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.sampled_from([0, 0, 0, 1, 2]), st.integers(50, 56)), min_size=60, max_size=120), st.randoms())
+@given(st.lists(USER_AND_HEART_RATE, min_size=60, max_size=120), st.randoms())
 def test_segmented_windows_equal_plain_loops_in_any_row_order(cramped_spark, buckets, rng):
     rows = [(user, i, float(hr), 0.0) for i, (user, hr) in enumerate(buckets)]
     series = (

@@ -114,7 +114,8 @@ def test_the_profile_leaves_each_files_first_rows(spark, tmp_path):
 
 def test_validation_stores_every_reading_unchanged_in_one_of_two_tables(spark, awkward_study, tmp_path):
     ingest.validate_readings(spark, awkward_study, tmp_path)
-    accepted, rejected = (spark.read.parquet(f"{tmp_path}/validated/table={name}") for name in ("accepted", "quarantine"))
+    accepted = spark.read.parquet(f"{tmp_path}/validated/table=accepted")
+    rejected = spark.read.parquet(f"{tmp_path}/validated/table=quarantine")
     assert set(values(accepted, "status")) == {"ok", "no_hr"}
     assert set(values(rejected, "status")) == {"no_user", "no_date", "bad_time"}
     original = spark.read.parquet(f"{awkward_study}/watch_readings.parquet")

@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from sensorframe.schemas import LONG, SAMPLES, SAVED_SCORES, STRING, declare
+from sensorframe.schemas import LONG, SAMPLES, SAVED_SCORES, SPLITS, STRING, declare
 from sensorframe.sources import snapshots
 from sensorframe.sources.snapshots import SnapshotTable
 from sensorframe.sources.stores import PredictionStore, SampleStore
@@ -81,7 +81,7 @@ def test_saving_a_model_replaces_only_that_model(spark, tmp_path):
 
 
 def test_saving_samples_replaces_all_splits_and_a_split_loads_alone(spark, tmp_path):
-    samples = local_table(spark, [(1, 21, NOON, split, [[1.0]], [2.0], 0) for split in ("train", "val", "test")], SAMPLES)
+    samples = local_table(spark, [(1, 21, NOON, split, [[1.0]], [2.0], 0) for split in SPLITS], SAMPLES)
     store = SampleStore(spark, str(tmp_path))
     store.save(samples)
     store.save(samples.where("split <> 'val'"))

@@ -58,8 +58,9 @@ def test_nothing_is_written_if_an_input_lacks_a_column(spark, csv_study, pattern
 
 
 def test_the_command_line_runs_a_job_with_options(spark, small_study, tmp_path):
-    cli.main(["resample_several_widths", small_study, "--option", "widths=30,120", "--result", str(tmp_path / "result")])
-    assert set(values(spark.read.parquet(str(tmp_path / "result")), "width_minutes")) == {30, 120}
+    result = str(tmp_path / "result")
+    cli.main(["resample_several_widths", small_study, "--option", "widths=30,120", "--result", result])
+    assert set(values(spark.read.parquet(result), "width_minutes")) == {30, 120}
 
 
 def test_the_command_line_names_the_options_that_a_job_takes(capsys):

@@ -87,7 +87,8 @@ def test_the_trained_network_is_saved_with_its_scalers_and_its_charts(spark, fin
     rows, out = finished("network").rows, finished("network").out
     tensors = plain_network.saved_tensors(out / "network")
     for sample in run_sql(UNSCALED_SAMPLES, real_study).to_pandas().merge(rows[::500], on=KEY).itertuples():
-        assert sample.score == pytest.approx(plain_network.score_unscaled(tensors, [*sample.x_time], sample.x_env), abs=1e-4)
+        expected = plain_network.score_unscaled(tensors, [*sample.x_time], sample.x_env)
+        assert sample.score == pytest.approx(expected, abs=1e-4)
     losses = pd.read_parquet(out / "network" / "losses")
     assert losses["round"].tolist() == [1, 2, 3] and losses.train_loss.is_monotonic_decreasing
     assert {figures["split"] for figures in read_report(out, "network")["splits"]} == {"train", "val", "test"}
@@ -174,16 +175,20 @@ def test_the_saved_network_scores_samples_by_its_own_scalers(finished, awkward_s
     rows, tensors = finished("checkpoint").rows, plain_network.saved_tensors(awkward_study)
     assert_covers(rows, SAMPLES, awkward_study)
     for sample in run_sql(UNSCALED_SAMPLES, awkward_study).to_pandas().merge(rows, on=KEY).itertuples():
-        assert sample.score == pytest.approx(plain_network.score_unscaled(tensors, [*sample.x_time], sample.x_env), abs=1e-4)
+        expected = plain_network.score_unscaled(tensors, [*sample.x_time], sample.x_env)
+        assert sample.score == pytest.approx(expected, abs=1e-4)
     peaks = rows.groupby(["user_key", rows.anchor_ts.dt.date]).score.max()
-    assert finished("daily_risk").rows.set_index(["user_key", "day"]).peak_score.to_dict() == pytest.approx(peaks.to_dict())
+    daily = finished("daily_risk").rows.set_index(["user_key", "day"])
+    assert daily.peak_score.to_dict() == pytest.approx(peaks.to_dict())
 
 
 def test_the_streamed_risk_is_the_score_of_each_users_last_row(finished, awkward_study):
     features = run_sql(FEATURE_TABLE, awkward_study).to_pandas().sort_values(["datetime", "env_id"])
     tensors = plain_network.saved_tensors(awkward_study)
     expected = {
-        (user, rows.datetime.iloc[-1]): plain_network.score_unscaled(tensors, rows[[*CHANNELS]][-21:-1], rows[[*CONTEXT]].iloc[-1])
+        (user, rows.datetime.iloc[-1]): plain_network.score_unscaled(
+            tensors, rows[[*CHANNELS]][-21:-1], rows[[*CONTEXT]].iloc[-1]
+        )
         for user, rows in features.groupby("user_key")
         if len(rows) > 20
     }
