@@ -63,7 +63,7 @@ class PerceptronLearner:
 
 @contextmanager
 def perceptron_learner(
-    train: DataFrame, val: DataFrame, hidden: Sequence[int] = (16,), iterations: int = 8, seed: int = 42
+    train: DataFrame, val: DataFrame, hidden: Sequence[int] = (16,), iterations: int = 5, seed: int = 42
 ) -> Iterator[PerceptronLearner]:
     """A learner over scaled samples, which stay cached until the block ends."""
     spread = spread_samples(vectorize(train), train.count())

@@ -9,7 +9,7 @@ from sensorframe.operators.scaling import Scaler, fit_scaler
 from sensorframe.operators.sequences import anchors, make_sequences
 from sensorframe.operators.series import Series
 from sensorframe.operators.splits import rows_for_split, split_entities
-from sensorframe.schemas import FEATURE_ORDER
+from sensorframe.schemas import FEATURE_ORDER, SAMPLE_KEY
 from sensorframe.sources.scratch import materialize
 
 
@@ -45,10 +45,9 @@ class Cohort:
         """The same rows as a series per user."""
         return Series.of(self.features, order=FEATURE_ORDER).lookup(self._splits)
 
-    def sample_keys(self, split: str) -> DataFrame:
-        """The keys and targets of one split's samples, without the cost of their arrays."""
-        keys = anchors(self.series, self.target).where((F.col("split") == split) & F.col("y").isNotNull())
-        return keys.select("user_key", "anchor_no", "y")
+    def sample_keys(self) -> DataFrame:
+        """The samples' keys, splits and targets, without the cost of their arrays."""
+        return anchors(self.series, self.target).where(F.col("y").isNotNull()).select(*SAMPLE_KEY, "split", "y")
 
     def samples(self, scaler: Scaler | None = None, per_user: DataFrame | None = None) -> DataFrame:
         """The samples that have a target, scaled by the train statistics or by ``scaler``.

@@ -92,19 +92,14 @@ def sample_continuity(series: Series, minutes: int, steps: int = HISTORY_STEPS,
 
 
 def summarise_splits(assignment: DataFrame, features: DataFrame, samples: DataFrame) -> DataFrame:
-    """Users, feature rows, samples, positive rate and sample shape per split. Always three rows."""
+    """Users, feature rows, samples, positive rate and sample shape per split. Always three rows.
+
+    Only complete samples are ever cut, so all have the same shape and their arrays need not be read.
+    """
+    shape = {"n_steps": F.lit(HISTORY_STEPS), "n_channels": F.lit(len(CHANNELS)), "n_context": F.lit(len(CONTEXT))}
     users = assignment.join(features.groupBy("user_key").count(), "user_key", "left")
-    per_split = [
-        users.groupBy("split").agg(F.count("*").alias("n_users"), F.sum("count").alias("n_rows")),
-        samples.groupBy("split").agg(
-            F.count("*").alias("n_samples"),
-            F.avg("y").alias("positive_rate"),
-            F.max(F.size("x_time")).alias("n_steps"),
-            F.max(F.size(F.col("x_time")[0])).alias("n_channels"),
-            F.max(F.size("x_env")).alias("n_context"),
-        ),
-    ]
-    summary = local_table(samples.sparkSession, [(name,) for name in SPLITS], declare(split=STRING))
-    for figures in per_split:
-        summary = summary.join(figures, "split", "left")
+    people = users.groupBy("split").agg(F.count("*").alias("n_users"), F.sum("count").alias("n_rows"))
+    cut = samples.groupBy("split").agg(F.count("*").alias("n_samples"), F.avg("y").alias("positive_rate"))
+    splits = local_table(samples.sparkSession, [(name,) for name in SPLITS], declare(split=STRING))
+    summary = splits.join(people, "split", "left").join(cut.withColumns(shape), "split", "left")
     return summary.fillna(0, ["n_users", "n_rows", "n_samples"])

@@ -20,6 +20,10 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return computed_once(lines, {"fields": F.split("line", ",")})
 
 
+def _headers(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line").isNull() | (F.col("place.row") == 0)).select("header")
+
+
 def _field(name: str) -> Column:
     return field_text(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
 
@@ -27,7 +31,8 @@ def _field(name: str) -> Column:
 def require_reading_columns(lines: DataFrame) -> None:
     """Refuse exports if none of them has one of the columns without which there can be no bucket."""
     needed = StructType([READINGS[name] for name in ("user_key", "date", "time", "hr")])
-    present = lines.agg(*[F.bool_or(F.array_contains("header", name)).alias(name) for name in needed.names]).first()
+    named_anywhere = [F.bool_or(F.array_contains("header", name)).alias(name) for name in needed.names]
+    present = _headers(lines).agg(*named_anywhere).first()
     require_columns([name for name in needed.names if present[name] is not False], needed, "Every watch export")
 
 
@@ -70,7 +75,7 @@ def further_columns(lines: DataFrame) -> dict[str, Column]:
     Files without a proper header can name any number of columns. Past ``MAX_FURTHER_COLUMNS`` the values go into one
     JSON column, ``further_columns``.
     """
-    names = lines.select("header").distinct().select(F.explode("header").alias("name")).distinct()
+    names = _headers(lines).select(F.explode("header").alias("name")).distinct()
     found = names.where(~F.col("name").isin(READINGS.names)).limit(MAX_FURTHER_COLUMNS + 1).collect()
     if len(found) > MAX_FURTHER_COLUMNS:
         pairs = F.zip_with("header", "fields", lambda name, field: F.struct(name.alias("name"), field_text(field)))

@@ -6,7 +6,7 @@ from sensorframe.functions.arithmetic import flatten_features
 from sensorframe.operators import balance
 from sensorframe.operators.cleaning import drop_missing, union_shards
 from sensorframe.operators.resampling import timed_readings
-from sensorframe.operators.scaling import UNSCALED, saved_statistics
+from sensorframe.operators.scaling import saved_statistics
 from sensorframe.operators.sequences import summarise_splits
 from sensorframe.operators.splits import clean_assignment, split_entities, split_overlap
 from sensorframe.plans.inputs import StudyInputs
@@ -62,14 +62,18 @@ def load_flat_samples(spark: SparkSession, data_dir: str, out_dir: str | None =
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, feature rows, samples, positive rate and sample shape of each split."""
     cohort = StudyInputs(spark, data_dir).cohort
-    return summarise_splits(cohort.assignment, cohort.features, cohort.samples(UNSCALED))
+    return summarise_splits(cohort.assignment, cohort.features, cohort.sample_keys())
+
+
+def _train_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return StudyInputs(spark, data_dir).cohort.sample_keys().where("split = 'train'").drop("split")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each class of train samples under the schemes that the models use against imbalance."""
-    return balance.class_weights(StudyInputs(spark, data_dir).cohort.sample_keys("train"))
+    return balance.class_weights(_train_keys(spark, data_dir))
 
 
 def balanced_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redraw the train samples with replacement so that both classes are about equally frequent."""
-    return balance.balanced_resample(materialize(StudyInputs(spark, data_dir).cohort.sample_keys("train"), "train"))
+    return balance.balanced_resample(materialize(_train_keys(spark, data_dir), "train"))

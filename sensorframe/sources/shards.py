@@ -36,7 +36,7 @@ def spread_upload_lines(uploads: DataFrame) -> DataFrame:
     """``upload_lines`` of a stored table, parsed on all cores even if it has few splits or one dominant file."""
     cores, pieces = uploads.sparkSession.sparkContext.defaultParallelism, _pieces(uploads)
     few_splits = uploads.rdd.getNumPartitions() <= cores
-    return _lines_of(pieces.repartition(cores, "file_id", "_first") if few_splits else pieces)
+    return _lines_of(pieces.repartition(cores, "file_id", "_number") if few_splits else pieces)
 
 
 def scan_shards(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -98,22 +98,18 @@ def unpack_uploads(uploads: DataFrame, folder: str) -> None:
 
 
 def _pieces(uploads: DataFrame) -> DataFrame:
-    """Cut each file into runs of lines, each with the header and the number of its ``_first`` line."""
+    """Cut the lines below each file's header into numbered pieces, of which even a bare header gets one."""
     lines = F.array_remove(F.split(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), r"\r?\n"), "")
     split = computed_once(uploads, {"_lines": lines}).where(F.size("_lines") > 0)
-    firsts = F.sequence(F.lit(2), F.size("_lines") + 1, F.lit(_PIECE_LINES))
-    return split.withColumn("_first", F.explode(firsts)).select(
-        "file_id",
-        "file_name",
-        _header(F.col("_lines")[0]).alias("header"),
-        "_first",
-        F.slice("_lines", F.col("_first"), F.lit(_PIECE_LINES)).alias("_piece"),
-    )
+    starts = F.sequence(F.lit(2), F.size("_lines") + 1, F.lit(_PIECE_LINES))
+    pieces = F.transform(starts, lambda start: F.slice("_lines", start, _PIECE_LINES))
+    headed = split.select("file_id", "file_name", _header(F.col("_lines")[0]).alias("header"), "_lines")
+    return headed.select("file_id", "file_name", "header", F.posexplode(pieces).alias("_number", "_piece"))
 
 
 def _lines_of(pieces: DataFrame) -> DataFrame:
     body = pieces.select("*", F.posexplode_outer("_piece").alias("_row", "line"))
-    return body.select("file_id", "file_name", "header", _place(F.col("_first"), F.col("_row")), "line")
+    return body.select("file_id", "file_name", "header", _place(F.col("_number"), F.col("_row")), "line")
 
 
 def _header(line: Column) -> Column:

@@ -80,7 +80,7 @@ class SnapshotTable:
         """Delete the stored rows that share a partition and non-null ``keys`` with ``scope``, and add ``rows``."""
         if not self.has_reached(position):
             touched = self.partitions_of(scope)
-            others = self.read(touched).join(scope.select(*keys), list(keys), "left_anti")
+            others = self.read(touched).join(scope.select(*keys).distinct(), list(keys), "left_anti")
             self.rewrite(touched, others.unionByName(rows), position)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], position: int | None = None) -> None:

@@ -47,7 +47,7 @@ class PredictionStore:
     def save_each(self, scores: DataFrame) -> None:
         """Save every model in the ``model`` column of ``scores`` to its own partition, in one pass."""
         rows = scores.select(*SAVED_SCORES.names)
-        self._table().replace(rows.select("model").distinct(), ["model"], rows)
+        self._table().upsert(rows, ["model"])
 
     def load(self) -> DataFrame:
         """The stored rows of all models."""
