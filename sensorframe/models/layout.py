@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.arithmetic import flatten_features
 from sensorframe.schemas import SAMPLE_KEY
-
-# Below the first size a task's overhead outweighs its work; above the second its samples crowd its memory.
-_SMALLEST_SHARD, _LARGEST_SHARD = 2_000, 200_000
+from sensorframe.session import tasks_for
 
 
 def spread_samples(samples: DataFrame, n_samples: int, keys: Sequence[str] = SAMPLE_KEY) -> DataFrame:
@@ -21,9 +19,7 @@ def spread_samples(samples: DataFrame, n_samples: int, keys: Sequence[str] = SAM
     Placement and order follow from the unique ``keys`` alone. Learners draw random numbers by position, so a partition
     that is recomputed after an executor's loss has to come back exactly as it was.
     """
-    cores = samples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, n_samples // _SMALLEST_SHARD), -(-n_samples // _LARGEST_SHARD))
-    return samples.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return samples.repartition(tasks_for(samples.sparkSession, n_samples), *keys).sortWithinPartitions(*keys)
 
 
 def modality(inputs: str) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import named
-from sensorframe.operators.skew import has_group_over, running_sums
-from sensorframe.session import max_group_rows, shuffle_width
+from sensorframe.operators.skew import group_sizes, running_sums
+from sensorframe.session import max_group_rows, shuffle_width, tasks_for
 from sensorframe.sources.scratch import materialize
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
@@ -33,13 +33,16 @@ class Series:
     def of(rows: DataFrame, key: str = "user_key", order: Sequence[str] = ("datetime",)) -> Series:
         """View ``rows`` as series. Keys must not be null, and ``order`` must be unique within a key.
 
-        This counts the rows per key to see whether the series need cutting into segments, so ``rows`` should be
-        cheap to read twice, as a stored table is.
+        This counts the rows per key, so ``rows`` should be cheap to read twice, as a stored table is. The counts say
+        whether the series need cutting into segments, and how many tasks they need. Adaptive execution would size the
+        tasks by their input, which windows can multiply many times over.
         """
-        limit = max_group_rows(rows.sparkSession)
-        if has_group_over(rows, [key], limit):
-            return SegmentedSeries.cut(rows, key, tuple(order), limit)
-        return Series(rows, key, tuple(order), frozenset(rows.columns))
+        spark = rows.sparkSession
+        longest, total = group_sizes(rows, [key])
+        tasks, limit = tasks_for(spark, total), max_group_rows(spark)
+        if longest > limit:
+            return SegmentedSeries.cut(rows, key, tuple(order), limit, tasks)
+        return Series(rows.repartition(tasks, key), key, tuple(order), frozenset(rows.columns))
 
     def slide(self, columns: WindowColumns, back: int = 0, ahead: int = 0) -> Series:
         """Add columns whose frames reach at most ``back`` rows before and ``ahead`` rows after the current one."""
@@ -89,20 +92,22 @@ class SegmentedSeries(Series):
     """
 
     size: int
+    tasks: int
     queued: tuple[WindowColumns, ...] = ()
     back: int = 0
     ahead: int = 0
 
     @classmethod
-    def cut(cls, rows: DataFrame, key: str, order: tuple[str, ...], size: int) -> SegmentedSeries:
+    def cut(cls, rows: DataFrame, key: str, order: tuple[str, ...], size: int, tasks: int) -> SegmentedSeries:
         """Number the rows of every series through a range partitioning, and assign them to segments."""
-        ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), key, *order)
+        tasks = max(tasks, shuffle_width(rows.sparkSession))
+        ranges = rows.repartitionByRange(tasks, key, *order)
         # Range bounds come from a sample, so they are pinned by storing the rows before two branches read them.
         ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()), "ranges")
         numbered = running_sums(ranges, [key], "_range", order, {"_position": F.lit(1)})
         segmented = numbered.withColumn("_segment", _segment_of(F.col("_position"), size))
         stored = materialize(segmented.drop("_range", "_position_total"), "segments")
-        return cls(stored, key, order, frozenset(rows.columns), size)
+        return cls(stored, key, order, frozenset(rows.columns), size, tasks)
 
     def slide(self, columns: WindowColumns, back: int = 0, ahead: int = 0) -> Series:
         return replace(self, queued=(*self.queued, columns), back=self.back + back, ahead=self.ahead + ahead)
@@ -133,7 +138,7 @@ class SegmentedSeries(Series):
         last_host = _segment_of(position + self.back, self.size)
         hosted = self.rows.withColumn("_host", F.explode(F.sequence(first_host, last_host)))
         # Left to itself, the planner would be content with rows that happen to be partitioned by the key alone.
-        rows = hosted.repartition(shuffle_width(hosted.sparkSession), self.key, "_host")
+        rows = hosted.repartition(self.tasks, self.key, "_host")
         window = Window.partitionBy(self.key, "_host").orderBy(*self.order)
         for columns in self.queued:
             rows = rows.withColumns(columns(window))

@@ -9,9 +9,11 @@ from sensorframe.functions.columns import ColumnOrName, column
 from sensorframe.session import max_group_rows, shuffle_width
 
 
-def has_group_over(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    """Whether more than ``limit`` rows share a key. Runs one pre-aggregated count over the key columns."""
-    return not rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).isEmpty()
+def group_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The number of rows in the largest group, and in all. Runs one pre-aggregated count over the key columns."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
+    return largest or 0, total or 0
 
 
 def running_sums(
@@ -71,7 +73,8 @@ def spread_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_
     """
     spark, on = left.sparkSession, list(on)
     right = right.dropna(subset=on)
-    if not has_group_over(right, on, max(1, max_group_rows(spark) // left_rows_per_key)):
+    most_copies, _ = group_sizes(right, on)
+    if most_copies * left_rows_per_key <= max_group_rows(spark):
         return left.join(right, on, "left")
     width = shuffle_width(spark)
     salted = right.withColumn("_salt", F.pmod(F.xxhash64(*map(column, right.columns)), F.lit(width)))

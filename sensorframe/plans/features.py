@@ -30,10 +30,12 @@ def label_symptom_days(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stages.write_labels(StudyInputs(spark, data_dir).questionnaire, Output.at(spark, out_dir))
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day_mode: str = "day_of_year"
+) -> DataFrame:
     """Store the buckets with their day's environment and all derived features, including the heart-rate target."""
     inputs, out = StudyInputs(spark, data_dir), Output.at(spark, out_dir)
-    return stages.write_features(inputs.stored_buckets, inputs.environment, out).select(*FEATURES.names)
+    return stages.write_features(inputs.stored_buckets, inputs.environment, out, day_mode).select(*FEATURES.names)
 
 
 def build_labelled_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

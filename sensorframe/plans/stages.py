@@ -36,9 +36,9 @@ def write_labels(questionnaire: DataFrame, out: Output) -> DataFrame:
     return out.csv("labels", symptom_label(questionnaire).select(*LABELS.names))
 
 
-def write_features(buckets: DataFrame, environment: DataFrame, out: Output) -> DataFrame:
+def write_features(buckets: DataFrame, environment: DataFrame, out: Output, day_mode: str = "day_of_year") -> DataFrame:
     """Derive ``features`` from stored buckets, and report the table's size and the balance of its target."""
-    stored = out.csv("features", feature_table(buckets, environment))
+    stored = out.csv("features", feature_table(buckets, environment, day_mode))
     counts = class_counts(stored, "event_attack_window")
     n_rows = sum(counts)
     shares = {value: count / n_rows for value, count in enumerate(counts) if count}

@@ -1,5 +1,6 @@
 """Starting a session, and the session settings that size the library's work."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -7,11 +8,16 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.sensorframe.maxGroupRows"
 WHOLE_FILE_BYTES = "spark.sensorframe.wholeFileBytes"
 
+# With fewer samples a task's overhead outweighs its work; with more they crowd its memory.
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 2_000, 200_000
+
 # No result depends on these; they only make the jobs faster or quieter.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -38,3 +44,9 @@ def whole_file_bytes(spark: SparkSession) -> int:
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which a split group should be spread."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share rows that are, or may grow to be, as wide as a sample."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, n_rows // _FEWEST_TASK_ROWS), math.ceil(n_rows / _MOST_TASK_ROWS))

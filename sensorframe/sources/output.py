@@ -31,6 +31,10 @@ class Output:
         """Where the table or folder called ``name`` lies."""
         return f"{self.folder}/{name}"
 
+    def within(self, name: str) -> Output:
+        """The output in the subfolder ``name``."""
+        return Output(self.spark, self.path(name))
+
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a CSV table and return it as it reads back."""
         return store_csv(rows, self.path(name))

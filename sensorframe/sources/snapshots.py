@@ -32,7 +32,7 @@ class SnapshotTable:
         self._written: set[str] = set()
         names = files.list_names(spark, f"{path}/commits")
         self._version = len(names)
-        self._commit = self._load(names[-1]) if names else {"position": None, "folders": {}}
+        self._commit = self._load(names[-1]) if names else {"position": None, "folders": []}
 
     @property
     def position(self) -> int | None:

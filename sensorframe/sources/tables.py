@@ -16,8 +16,7 @@ from sensorframe.sources.csv_tables import require_columns
 
 # Columns that only record a row's place in an export, and can therefore be supplied when a CSV file has none.
 _ROW_IDS = ("env_id", "entry_id")
-# Columns that may hold line breaks. Allowing for those keeps a CSV file from being read in parallel splits.
-_FREE_TEXT = {"note", "pollen"}
+_ARRIVAL_TIMES = ("synced_at", "submitted_at")
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
@@ -54,7 +53,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def _read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     rows = spark.read.csv(path, header=True, escape='"')
-    if _FREE_TEXT & set(rows.columns):
+    # An unknown column may hold text with line breaks. Allowing for those keeps a file from being read in splits.
+    if set(rows.columns) - {*schema.names, *_ARRIVAL_TIMES}:
         rows = spark.read.csv(path, rows.schema, header=True, escape='"', multiLine=True)
     absent_ids = [name for name in _ROW_IDS if name in schema.names and name not in rows.columns]
     require_columns(rows.columns + absent_ids, schema, path)

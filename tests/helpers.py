@@ -10,7 +10,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from sensorframe.sources.tables import local_table
+
+
+def table_of(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """A table of the given rows, with its columns written as in SQL."""
+    return local_table(spark, rows, StructType.fromDDL(columns))
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:

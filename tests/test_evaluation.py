@@ -12,13 +12,13 @@ from sensorframe.evaluation.calibration import fit_calibration
 from sensorframe.evaluation.thresholds import BY_ACCURACY, BY_F1, best_threshold
 from sensorframe.plans import scores as score_jobs
 from sensorframe.plans.scores_sql import USABLE
-from tests.helpers import assert_same_rows, pairwise_auc, run_sql, values
+from tests.helpers import assert_same_rows, pairwise_auc, run_sql, table_of, values
 
 
 @pytest.fixture(scope="module")
 def eight(spark):
     rows = [(0.9, 1), (0.8, 1), (0.61, 0), (0.61, 1), (0.5, 0), (0.41, 1), (0.33, 0), (0.1, 0)]
-    return spark.createDataFrame(rows, "score double, y int")
+    return table_of(spark, rows, "score double, y int")
 
 
 @pytest.fixture(scope="module")
@@ -147,15 +147,17 @@ def test_the_bootstrap_interval_agrees_with_plain_resampling(spark, awkward_stud
     assert_same_rows(bootstrap_auc(shuffled, ["model"]), whole)
     in_blocks = bootstrap_auc(shuffled, ["model"], block_units=5).toArrow()
     assert set(whole["model"].to_pylist()) == set(test.model) - {"one_class"}
-    for found in whole.to_pylist() + in_blocks.to_pylist():
-        rows = test[test.model == found["model"]]
+    for model in whole["model"].to_pylist():
+        rows = test[test.model == model]
         users = [user[["y", "score"]].to_numpy() for _, user in rows.groupby("user_key")]
-        assert (found["n_users"], found["auc"]) == (len(users), pytest.approx(pairwise_auc(rows.y, rows.score)))
         picks = rng.integers(len(users), size=(3000, len(users)))
         areas = [pairwise_auc(*np.vstack([users[i] for i in picked]).T) for picked in picks]
         bounds = np.percentile([area for area in areas if area is not None], [0.5, 6, 94, 99.5])
-        assert bounds[0] - 1e-3 <= found["auc_low"] <= bounds[1] + 1e-3
-        assert bounds[2] - 1e-3 <= found["auc_high"] <= bounds[3] + 1e-3
+        for result in (whole, in_blocks):
+            found = result.to_pandas().set_index("model").loc[model]
+            assert (found.n_users, found.auc) == (len(users), pytest.approx(pairwise_auc(rows.y, rows.score)))
+            assert bounds[0] - 1e-3 <= found.auc_low <= bounds[1] + 1e-3
+            assert bounds[2] - 1e-3 <= found.auc_high <= bounds[3] + 1e-3
 
 
 def test_only_compared_models_get_their_curve_stored(spark, awkward_study, tmp_path):

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions import arithmetic, clock, flags, parsing
 from sensorframe.operators.labels import symptom_label
-from tests.helpers import values
+from tests.helpers import table_of, values
 
 
 def evaluate(spark, expression, schema, rows):
-    return values(spark.createDataFrame(rows, schema).select(expression.alias("result")), "result")
+    return values(table_of(spark, rows, schema).select(expression.alias("result")), "result")
 
 
 def test_clock_text_is_a_duration_from_the_days_midnight(spark):
@@ -69,7 +69,7 @@ def test_a_skipped_symptom_counts_unless_told_otherwise(spark):
         (False, False, False, None),
         (False, False, False, float("nan")),
     ]
-    entries = spark.createDataFrame(rows, "night boolean, day boolean, limited boolean, puffs double")
+    entries = table_of(spark, rows, "night boolean, day boolean, limited boolean, puffs double")
     columns = (["night", "day", "limited"], "puffs")
     assert values(symptom_label(entries, *columns), "asthma_attack") == [0, 1, 1, 1, 0, 0]
     assert values(symptom_label(entries, *columns, missing=False), "asthma_attack") == [0, 1, 1, 0, 0, 0]

@@ -13,7 +13,7 @@ from sensorframe.operators.splits import LeakageError, require_disjoint, split_e
 from sensorframe.plans import samples as sample_jobs
 from sensorframe.plans.samples_sql import SAMPLES
 from sensorframe.schemas import CHANNELS, CONTEXT, SPLITS
-from tests.helpers import assert_same_rows, run_sql, values
+from tests.helpers import assert_same_rows, run_sql, table_of, values
 
 
 def features_for(spark, users, rows_each=25):
@@ -38,15 +38,15 @@ def test_the_stable_split_has_about_the_right_shares(spark):
 
 def test_a_user_in_two_splits_is_refused(spark):
     rows = [(1, "train"), (1, "train"), (2, "val"), (2, "test")]
-    assignment = spark.createDataFrame(rows, "user_key long, split string")
+    assignment = table_of(spark, rows, "user_key long, split string")
     require_disjoint(assignment.where("split <> 'test'"))
     with pytest.raises(LeakageError, match="val and test share 1"):
         require_disjoint(assignment)
 
 
 def test_scaling_uses_the_population_deviation_and_one_for_a_constant(spark, tmp_path):
-    scaler = fit_scaler(spark.createDataFrame([(1.0, 0.1), (2.0, 0.1), (3.0, 0.1)], "a double, b double"), ["a", "b"])
-    held_out = scaler.apply(spark.createDataFrame([(4.0, 2.1)], "a double, b double"))
+    scaler = fit_scaler(table_of(spark, [(1.0, 0.1), (2.0, 0.1), (3.0, 0.1)], "a double, b double"), ["a", "b"])
+    held_out = scaler.apply(table_of(spark, [(4.0, 2.1)], "a double, b double"))
     assert tuple(held_out.first()) == pytest.approx((2.449490, 2))
     scaler.save(spark, str(tmp_path / "scaler"))
     assert Scaler.load(spark, str(tmp_path / "scaler")) == scaler

@@ -11,7 +11,7 @@ from sensorframe.operators import windows
 from sensorframe.operators.features import mark_events
 from sensorframe.operators.sequences import make_sequences
 from sensorframe.operators.series import SegmentedSeries, Series
-from tests.helpers import values
+from tests.helpers import table_of, values
 
 SCHEMA = "user_key long, datetime long, hr_mean double, steps_sum double"
 USER_AND_HEART_RATE = st.tuples(st.sampled_from([0, 0, 0, 1, 2]), st.integers(50, 56))
@@ -21,7 +21,7 @@ SIX_BUCKETS = [(60.0, 10.0), (60.0, 10.0), (90.0, 1.0), (60.0, 10.0), (70.0, 10.
 def test_windows_on_a_worked_example_ignore_other_users(spark):
     rows = [(1, i, *bucket) for i, bucket in enumerate(SIX_BUCKETS)] + [(0, i, 200.0, 500.0) for i in range(3)]
     series = (
-        Series.of(spark.createDataFrame(rows, SCHEMA))
+        Series.of(table_of(spark, rows, SCHEMA))
         .pipe(windows.first_difference, {"hr_diff": "hr_mean"})
         .pipe(windows.anomaly_flag)
         .pipe(windows.entity_zscore)
@@ -42,7 +42,7 @@ def test_windows_on_a_worked_example_ignore_other_users(spark):
 @pytest.mark.parametrize("session", ["spark", "cramped_spark"])
 def test_a_sample_is_history_then_context_then_target(request, session):
     rows = [(length, i, float(i), float(i)) for length in (21, 22, 23) for i in range(length)]
-    series = Series.of(request.getfixturevalue(session).createDataFrame(rows, SCHEMA))
+    series = Series.of(table_of(request.getfixturevalue(session), rows, SCHEMA))
     samples = make_sequences(series, ["hr_mean"], ["steps_sum"], target="datetime").orderBy("user_key", "anchor_no")
     assert values(samples, "user_key", "anchor_no", "x_time", "x_env", "y") == [
         (22, 21, [[i] for i in range(20)], [20], 21),
@@ -63,7 +63,7 @@ def test_only_a_long_series_is_cut_and_no_window_then_holds_all_of_it(cramped_sp
 def test_segmented_windows_equal_plain_loops_in_any_row_order(cramped_spark, buckets, rng):
     rows = [(user, i, float(hr), 0.0) for i, (user, hr) in enumerate(buckets)]
     series = (
-        Series.of(cramped_spark.createDataFrame(rng.sample(rows, len(rows)), SCHEMA))
+        Series.of(table_of(cramped_spark, rng.sample(rows, len(rows)), SCHEMA))
         .pipe(windows.rolling_mean, "long_mean", "hr_mean", 40)
         .pipe(windows.lag_features, {"long_mean": "long_mean"}, [19])
         .pipe(windows.entity_baseline)
@@ -85,5 +85,5 @@ def test_segmented_windows_equal_plain_loops_in_any_row_order(cramped_spark, buc
 
 
 def test_a_stuck_sensor_has_a_past_zscore_of_exactly_zero(spark):
-    series = Series.of(spark.createDataFrame([(1, i, 72.1, 0.0) for i in range(30)], SCHEMA))
+    series = Series.of(table_of(spark, [(1, i, 72.1, 0.0) for i in range(30)], SCHEMA))
     assert values(windows.past_zscore(series).table().orderBy("datetime"), "hr_zscore") == [None] + [0.0] * 29

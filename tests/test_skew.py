@@ -4,11 +4,11 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from sensorframe.operators.skew import number_copies, running_sums, shuffled_sums, spread_left_join
-from tests.helpers import assert_same_rows, values
+from tests.helpers import assert_same_rows, table_of, values
 
 
 def test_running_sums_carry_across_blocks_also_for_a_null_group(spark):
-    rows = spark.createDataFrame([(group, i) for group in ("a", None) for i in range(50)], "group string, i long")
+    rows = table_of(spark, [(group, i) for group in ("a", None) for i in range(50)], "group string, i long")
     summed = running_sums(rows, ["group"], F.floor(F.col("i") / 7), ["i"], {"so_far": F.col("i")})
     expected = [(so_far, sum(range(50))) for so_far in accumulate(range(50))]
     assert values(summed.orderBy("group", "i"), "so_far", "so_far_total") == expected * 2
@@ -25,7 +25,7 @@ def test_a_shuffled_numbering_is_a_permutation_that_ignores_partitioning(spark):
 
 
 def test_a_large_group_of_copies_is_numbered_in_several_tasks(cramped_spark):
-    rows = cramped_spark.createDataFrame([("hot",)] * 200 + [(None,)] * 2 + [("edge",)] * 17, "value string")
+    rows = table_of(cramped_spark, [("hot",)] * 200 + [(None,)] * 2 + [("edge",)] * 17, "value string")
     numbered = number_copies(rows, "copy").withColumn("task", F.spark_partition_id()).collect()
     for value, copies in (("hot", 200), (None, 2), ("edge", 17)):
         assert sorted(row.copy for row in numbered if row.value == value) == list(range(1, copies + 1))
@@ -33,7 +33,7 @@ def test_a_large_group_of_copies_is_numbered_in_several_tasks(cramped_spark):
 
 
 def test_a_key_that_repeats_on_the_right_is_joined_in_several_tasks(cramped_spark):
-    left = cramped_spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")], "key long, tag string")
+    left = table_of(cramped_spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")], "key long, tag string")
     right = cramped_spark.range(403).selectExpr("CASE WHEN id < 400 THEN 1L WHEN id = 400 THEN 2L END AS key", "id")
     joined = spread_left_join(left, right, ["key"])
     assert_same_rows(joined, left.join(right, "key", "left"))

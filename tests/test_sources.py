@@ -15,7 +15,7 @@ from sensorframe.sources import files, shards
 from sensorframe.sources.csv_tables import MissingColumnsError, scan_csv, store_csv
 from sensorframe.sources.scratch import materialize, new_folder, scratch_scope, shared_folder
 from sensorframe.sources.tables import read_table
-from tests.helpers import assert_same_rows, read_report, values
+from tests.helpers import assert_same_rows, read_report, table_of, values
 
 
 def readings_in(spark, folder):
@@ -26,7 +26,8 @@ def test_csv_tables_read_back_exactly(spark, tmp_path):
     texts = [None, "", " padded ", 'a "quote", a comma', "two\r\nlines\n", "back\\slash", "#hash", "müde"]
     numbers = [None, float("nan"), 0.1 + 0.2, 1e-300, -0.0, 1e300, 72.0, -9999.0]
     moment = datetime(2020, 3, 8, 2, 30, 0, 123456)
-    rows = spark.createDataFrame(
+    rows = table_of(
+        spark,
         [(text, number, moment) for text, number in zip(texts, numbers, strict=True)],
         "text string, number double, moment timestamp_ntz",
     )

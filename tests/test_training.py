@@ -200,6 +200,6 @@ def test_streamed_training_publishes_exactly_the_improvements(spark, finished):
     log, out = finished("updates").rows.sort_values("batch_no"), finished("updates").out
     assert log.batch_no.tolist() == [0, 1, 2] and log.is_published.any()
     assert (log.is_published == (log.candidate_loss < log.published_loss)).all()
-    published = sorted((out / "published").glob("[0-9]*.parquet"))
+    published = sorted((out / "stream_model_updates" / "published").glob("[0-9]*.parquet"))
     assert [int(path.stem) for path in published] == log.batch_no[log.is_published].tolist()
     load_checkpoint(spark.read.parquet(str(published[-1])))
