@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.arithmetic import flatten_features
 from sensorframe.schemas import SAMPLE_KEY
-from sensorframe.session import tasks_for
+from sensorframe.session import SAMPLES_PER_TASK, tasks_for
 
 
-def spread_samples(samples: DataFrame, n_samples: int, keys: Sequence[str] = SAMPLE_KEY) -> DataFrame:
+def spread_samples(
+    samples: DataFrame, n_samples: int, keys: Sequence[str] = SAMPLE_KEY, most: int = SAMPLES_PER_TASK
+) -> DataFrame:
     """Spread samples evenly over as many partitions as their number warrants.
 
     Placement and order follow from the unique ``keys`` alone. Learners draw random numbers by position, so a partition
     that is recomputed after an executor's loss has to come back exactly as it was.
     """
-    return samples.repartition(tasks_for(samples.sparkSession, n_samples), *keys).sortWithinPartitions(*keys)
+    return samples.repartition(tasks_for(samples.sparkSession, n_samples, most), *keys).sortWithinPartitions(*keys)
 
 
 def modality(inputs: str) -> Column:

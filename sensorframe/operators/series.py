@@ -15,6 +15,9 @@ from sensorframe.sources.scratch import materialize
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
+# Many segments per task even out the load, and at this size the borrowed rows still add less than one percent.
+_SEGMENT_ROWS = 4096
+
 
 @dataclass(frozen=True)
 class Series:
@@ -41,7 +44,7 @@ class Series:
         longest, total = group_sizes(rows, [key])
         tasks, limit = tasks_for(spark, total), max_group_rows(spark)
         if longest > limit:
-            return SegmentedSeries.cut(rows, key, tuple(order), limit, tasks)
+            return SegmentedSeries.cut(rows, key, tuple(order), min(limit, _SEGMENT_ROWS), tasks)
         return Series(rows.repartition(tasks, key), key, tuple(order), frozenset(rows.columns))
 
     def slide(self, columns: WindowColumns, back: int = 0, ahead: int = 0) -> Series:

@@ -124,6 +124,6 @@ class StudyInputs:
     @cached_property
     def symptom_cohort(self) -> Cohort:
         """Stored model inputs whose target is the worst reported label of the row's day, or null."""
-        labels = worst_label_per_day(self.labels)
+        labels = materialize(worst_label_per_day(self.labels), "labels")
         inputs = select_modalities(self.features.join(labels, list(schemas.DAY_KEY), "left"), target="asthma_attack")
         return Cohort(materialize(inputs, "features"), target="asthma_attack")

@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.sensorframe.maxGroupRows"
 WHOLE_FILE_BYTES = "spark.sensorframe.wholeFileBytes"
 
-# With fewer samples a task's overhead outweighs its work; with more they crowd its memory.
-_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 2_000, 200_000
+# With fewer rows than this, a task's overhead outweighs its work.
+_FEWEST_TASK_ROWS = 2_000
+# So many samples, or rows that will grow into samples, fit a task's memory with ease.
+SAMPLES_PER_TASK = 200_000
 
 # No result depends on these; they only make the jobs faster or quieter.
 RECOMMENDED_SETTINGS = {
@@ -46,7 +48,8 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks should share rows that are, or may grow to be, as wide as a sample."""
+def tasks_for(spark: SparkSession, n_rows: int, most: int = SAMPLES_PER_TASK) -> int:
+    """How many tasks should share ``n_rows``: one per core if that is worth it, and more to stay within ``most``."""
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, n_rows // _FEWEST_TASK_ROWS), math.ceil(n_rows / _MOST_TASK_ROWS))
+    # Never one: a single partition satisfies every later grouping, and so would pin the rest of the plan to one task.
+    return max(2, min(cores, n_rows // _FEWEST_TASK_ROWS), math.ceil(n_rows / most))

@@ -55,7 +55,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table.
 
     Besides cutting the lineage, this lets later reads prune columns and tells the planner the table's real size,
-    so that it is broadcast in a join only if it is in fact small.
+    so that it is broadcast in a join only if it is in fact small. Otherwise adaptive execution can split the join's
+    hot keys, which it cannot do when one side is an aggregate over the join key.
     """
     spark = rows.sparkSession
     path = f"{new_folder(spark, label)}/rows"
