@@ -10,6 +10,7 @@ from sensorframe.operators.features import feature_table
 from sensorframe.operators.joins import attach_labels
 from sensorframe.operators.labels import symptom_label
 from sensorframe.operators.resampling import sensor_buckets, timed_readings
+from sensorframe.operators.scaling import Scaler
 from sensorframe.operators.sequences import summarise_splits
 from sensorframe.operators.splits import require_disjoint
 from sensorframe.operators.watch_lines import accepted_readings, further_columns, parse_lines
@@ -68,6 +69,11 @@ def write_samples(cohort: Cohort, out: Output) -> SampleStore:
     return store
 
 
+def stored_scaler(out: Output) -> Scaler:
+    """The scaler of the samples that ``write_samples`` stored."""
+    return Scaler.load(out.spark, out.path("scalers"))
+
+
 def report_splits(cohort: Cohort, store: SampleStore, out: Output) -> None:
     """Report each split's users, samples, sample shape and positive rate."""
     out.report("splits", as_records(summarise_splits(cohort.assignment, cohort.features, store.load())))

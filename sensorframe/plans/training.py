@@ -22,10 +22,9 @@ from sensorframe.models.layout import score_samples
 from sensorframe.models.perceptron import fit_neural, perceptron_learner
 from sensorframe.models.trees import fit_boosted_trees, fit_random_forest
 from sensorframe.operators.balance import class_counts
-from sensorframe.operators.scaling import Scaler
 from sensorframe.plans.inputs import StudyInputs
 from sensorframe.plans.scores import PRIMARY_MODEL, write_comparison
-from sensorframe.plans.stages import write_samples
+from sensorframe.plans.stages import stored_scaler, write_samples
 from sensorframe.schemas import BOOLEAN, DOUBLE, INT, SAMPLE_KEY, declare
 from sensorframe.sources.output import Output, as_records
 from sensorframe.sources.stores import PredictionStore, SampleStore
@@ -115,7 +114,7 @@ def run_network(samples: SampleStore, out: Output, epochs: int, settings: Fusion
         with fusion_learner(train, train if val.isEmpty() else val, settings) as learner:
             folder = _epochs_folder(out, PRIMARY_MODEL, samples, learner.settings)
             fit = fit_early_stopping(spark, learner, folder, epochs)
-        checkpoint = Checkpoint(fit.model.weights, Scaler.load(spark, out.path("scalers")))
+        checkpoint = Checkpoint(fit.model.weights, stored_scaler(out))
         save_checkpoint(spark, checkpoint, out.path(f"{PRIMARY_MODEL}/network_checkpoint.parquet"))
         out.parquet(f"{PRIMARY_MODEL}/losses", _loss_history(spark, fit).coalesce(1))
         scores = score_sequences(samples.load(), checkpoint.weights)
@@ -148,9 +147,11 @@ def _evaluate(name: str, scores: DataFrame, tuning: Tuning, out: Output) -> Data
 
 
 def _epochs_folder(out: Output, name: str, samples: SampleStore, settings: FusionSettings | None = None) -> str:
-    """A folder named after the samples and settings, so that only the very same training is ever resumed."""
-    digest = samples.load().agg(F.bit_xor(F.xxhash64(*SAMPLE_KEY, "anchor_ts", "split", "y"))).first()[0]
-    return out.path(f"{name}/epochs-{crc32(repr((digest, settings)).encode()):08x}")
+    """A folder named after the samples, their scaler and the settings, so that changed input starts a new training."""
+    keys = samples.load().agg(F.bit_xor(F.xxhash64(*SAMPLE_KEY, "anchor_ts", "split", "y"))).first()[0]
+    # Rounded, because the last digits of a distributed sum differ from run to run.
+    scales = sorted(f"{column} {scale:.6g}" for column, scale in stored_scaler(out).scale.items())
+    return out.path(f"{name}/epochs-{crc32(repr((keys, scales, settings)).encode()):08x}")
 
 
 def _loss_history(spark: SparkSession, fit: Fit) -> DataFrame:

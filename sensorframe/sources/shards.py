@@ -14,13 +14,14 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from sensorframe.operators.cleaning import computed_once
 from sensorframe.session import whole_file_bytes
 from sensorframe.sources import files
+from sensorframe.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _PIECE_LINES = 5000
@@ -49,8 +50,8 @@ def scan_shards(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     small = F.col("_metadata.file_size") <= whole_file_bytes(spark)
     whole = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(small)
     split = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~small)
-    uploads = whole.select(*_file_columns(), F.col("value").alias("content"))
-    return upload_lines(uploads).unionByName(_split_lines(split))
+    lines = upload_lines(whole.select(*_file_columns(), F.col("value").alias("content")))
+    return lines.unionByName(_split_lines(split)) if split.rdd.getNumPartitions() else lines
 
 
 def stream_shards(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -127,14 +128,16 @@ def _file_columns() -> list[Column]:
 
 
 def _split_lines(text: DataFrame) -> DataFrame:
-    # Both branches below scan the same splits in the same order, so they give a line the same place.
-    placed = text.select(
-        F.col("_metadata.file_path").alias("_path"),
-        *_file_columns(),
-        _place(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    ).where(F.col("line") != "")
-    first = placed.groupBy("_path").agg(F.min(F.struct("place", "line")).alias("_first"))
-    headers = first.select("_path", F.col("_first.place").alias("_top"), _header(F.col("_first.line")).alias("header"))
-    below = F.when(F.col("place") != F.col("_top"), F.col("line"))
-    return placed.join(headers, "_path").select("file_id", "file_name", "header", "place", below.alias("line"))
+    """Number the lines of every split, and give each split the header of its file."""
+    numbered = (
+        text.select(*_file_columns(), F.col("_metadata.file_block_start").alias("_block"), "value")
+        .withColumn("place", _place(F.col("_block"), F.monotonically_increasing_id()))
+        .withColumn("line", F.regexp_replace("value", r"\r\z", ""))
+    )
+    # Split sizes follow the number of live executors, so a second scan might number the lines differently.
+    placed, split = materialize(numbered.where(F.col("line") != "").drop("value"), "lines"), ["file_id", "_block"]
+    firsts = placed.groupBy(*split).agg(F.min(F.struct("place", "line")).alias("_top"))
+    tops = firsts.withColumn("_top", F.min("_top").over(Window.partitionBy("file_id")))
+    headers = tops.select(*split, F.col("_top.place").alias("_top"), _header(F.col("_top.line")).alias("header"))
+    below = F.when(F.col("place") != F.col("_top"), F.col("line")).alias("line")
+    return placed.join(materialize(headers, "headers"), split).select("file_id", "file_name", "header", "place", below)

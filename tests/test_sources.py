@@ -72,6 +72,9 @@ def test_a_large_shard_is_read_in_splits_that_all_know_its_header(spark, tmp_pat
     in_splits = spark.newSession()
     in_splits.conf.set("spark.sensorframe.wholeFileBytes", "100")
     in_splits.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    in_splits.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    in_splits.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    in_splits.conf.set("spark.sql.shuffle.partitions", "32")
     assert_same_rows(readings_in(in_splits, tmp_path), readings_in(spark, tmp_path))
     scanned = shards.scan_shards(in_splits, str(tmp_path)).withColumn("task", F.spark_partition_id())
     n_lines, n_tasks = scanned.agg(F.count("line"), F.count_distinct("task")).first()
