@@ -105,6 +105,8 @@ def _newton_pass(rows: DataFrame, state: DataFrame, by: list[str]) -> DataFrame:
         "slope_step": "if(taken, try_divide(curve * pull_x - curve_x * pull, determinant), slope_step / 2)",
         "level_step": "if(taken, try_divide(curve_xx * pull - curve_x * pull_x, determinant), level_step / 2)",
     }
-    moving = F.expr(f"abs(slope_step) + abs(level_step) > {_TOLERANCE} * (1 + abs(slope) + abs(level))")
     moved = judged.withColumns({name: F.expr(update) for name, update in updates.items()})
-    return moved.withColumn("searching", moving).select(*state.columns)
+    moving = F.expr(f"abs(slope_step) + abs(level_step) > {_TOLERANCE} * (1 + abs(slope) + abs(level))")
+    # Classes that overlap by next to nothing leave a long valley in which no step changes the likelihood measurably.
+    flat = F.expr("taken AND pull_x * slope_step + pull * level_step < 1e-15 * loss")
+    return moved.withColumn("searching", moving & ~flat).select(*state.columns)

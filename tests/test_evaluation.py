@@ -125,6 +125,7 @@ def test_calibration_converges_on_hard_cases(spark):
     grid = np.linspace(0, 1, 400)
     cases = {
         "nearly separable": (np.r_[grid, 0.5001, 0.4999], np.r_[grid > 0.5, 0, 1]),
+        "overlapping by a hair": (np.array([0, 0, 1e-300, 1]), np.array([0, 1, 1, 0])),
         "reversed and rare": (grid, np.isin(np.arange(400), [0, 9])),
         "one far outlier": (np.r_[grid * 1e-3, 1.0], np.r_[np.arange(400) % 7 < 6 * grid, 1]),
     }
