@@ -129,8 +129,8 @@ class _Search:
     def _list_shingles(self, batches: Batches) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
             sets = shingle_sets(chunk["text"], self.width)
-            owners = owners_of(sets.sizes)
-            yield {"node": chunk["node"].take(owners), "n_shingles": sets.sizes[owners], "shingle": sets.elements}
+            owners, shingles = owners_of(sets.sizes), sets.elements.view(np.int64)
+            yield {"node": chunk["node"].take(owners), "n_shingles": sets.sizes[owners], "shingle": shingles}
 
     def _verify_families(self, members: DataFrame) -> DataFrame:
         """The components of the true links. A family of near copies takes time in proportion to its size.
