@@ -175,10 +175,11 @@ class _Codec:
         word, place = np.repeat(numbers, lengths), places_in(lengths).astype(np.int32)
         return self._query(_UNTIL_FIXPOINT.format(step=step), word=word, place=place, token=token, follower=follower)
 
-    def _query(self, statement: str, **given: object) -> pa.Table:
+    def _query(self, statement: str, **given: object) -> pa.Table | None:
         self._database.register("given", pa.table(given))
         try:
-            return self._database.execute(statement).to_arrow_table()
+            result = self._database.sql(statement)
+            return None if result is None else result.to_arrow_table()
         finally:
             self._database.unregister("given")
 
