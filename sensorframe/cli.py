@@ -5,6 +5,7 @@ import ast
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,7 @@ from sensorframe.plans import (
     study,
     training,
 )
+from sensorframe.schemas import SampleDesign
 from sensorframe.session import start_session
 
 _JOB_MODULES = (
@@ -60,6 +62,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.out:
         options["out_dir"] = arguments.out
     accepted = list(inspect.signature(job).parameters)[2:]
+    if "design" in accepted:
+        accepted[-1:] = [field.name for field in fields(SampleDesign)]
     if unknown := sorted(set(options) - set(accepted)):
         parser.error(f"{arguments.job} takes no {', '.join(unknown)}; it takes: {', '.join(accepted) or 'nothing'}")
 

@@ -10,7 +10,7 @@ from sensorframe.functions.columns import ColumnOrName, column
 
 def measured(value: ColumnOrName) -> Column:
     """The value with NaN turned into null. Spark ranks NaN above every number and lets it poison sums."""
-    return F.when(~F.isnan(column(value)), column(value))
+    return F.nanvl(column(value), F.lit(None))
 
 
 def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

@@ -24,6 +24,11 @@ def is_clock(text: ColumnOrName) -> Column:
     return column(text).rlike(_CLOCK)
 
 
+def is_day_number(day: ColumnOrName) -> Column:
+    """Whether a day number lies near enough to day 0 to have a timestamp."""
+    return column(day).between(-_FARTHEST_DAY, _FARTHEST_DAY)
+
+
 def at_second(seconds: Column, base: str = DAY_ZERO) -> Column:
     """The timestamp that lies a whole number of seconds after the start of the ``base`` day."""
     return _midnight(base) + F.expr("INTERVAL 1 SECOND") * seconds
@@ -46,7 +51,7 @@ def timestamp_from_offset(day: ColumnOrName, clock: ColumnOrName, base: str = DA
     minutes = F.substring(text, -5, 2).try_cast("long")
     seconds = F.substring(text, -2, 2).try_cast("long")
     elapsed = day.cast("long") * SECONDS_PER_DAY + hours * 3600 + minutes * 60 + seconds
-    return F.when(day.between(-_FARTHEST_DAY, _FARTHEST_DAY) & is_clock(clock), at_second(elapsed, base))
+    return F.when(is_day_number(day) & is_clock(clock), at_second(elapsed, base))
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:

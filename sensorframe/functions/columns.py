@@ -1,5 +1,7 @@
 """Ways to name a column."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,11 @@ def column(value: ColumnOrName) -> Column:
 def named(columns: dict[str, Column]) -> list[Column]:
     """The columns of a mapping, each aliased to its key."""
     return [value.alias(name) for name, value in columns.items()]
+
+
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, prefixed if it is empty or differs from a ``taken`` one by no more than its case."""
+    lowered = {"", *(other.lower() for other in taken)}
+    while name.lower() in lowered:
+        name = f"further_{name}"
+    return name

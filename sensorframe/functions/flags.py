@@ -1,8 +1,9 @@
-"""0/1 flags. A comparison with a missing value never raises a flag."""
+"""0/1 flags. A comparison with a missing value, null or NaN, never raises a flag."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sensorframe.functions.arithmetic import measured
 from sensorframe.functions.columns import ColumnOrName, column
 
 # Sensor values often sit exactly on a limit, where rounding noise alone would decide a strict comparison.
@@ -16,12 +17,12 @@ def flag(condition: Column) -> Column:
 
 def clearly_above(value: ColumnOrName, limit: ColumnOrName) -> Column:
     """Whether ``value`` exceeds ``limit`` by more than rounding noise."""
-    return column(value) > column(limit) + ROUNDING_MARGIN
+    return measured(value) > column(limit) + ROUNDING_MARGIN
 
 
 def truthy(answer: ColumnOrName, missing: bool = True) -> Column:
     """A boolean or numeric answer as a boolean: anything but zero is yes, and a skipped answer is ``missing``."""
-    return F.coalesce(column(answer).cast("boolean"), F.lit(missing))
+    return F.coalesce(measured(column(answer).cast("double")) != 0, F.lit(missing))
 
 
 def spike_flag(peak: ColumnOrName, mean: ColumnOrName, margin: float = 10) -> Column:
@@ -31,9 +32,9 @@ def spike_flag(peak: ColumnOrName, mean: ColumnOrName, margin: float = 10) -> Co
 
 def event_flag(zscore: ColumnOrName, threshold: float = 1.3) -> Column:
     """1 where a z-score is unusually high. Unusually low values are not events."""
-    return flag(column(zscore) > threshold)
+    return flag(measured(zscore) > threshold)
 
 
 def apply_threshold(score: ColumnOrName, threshold: Column | float) -> Column:
     """The predicted class: 1 for a score strictly above the threshold."""
-    return flag(column(score) > threshold)
+    return flag(measured(score) > threshold)

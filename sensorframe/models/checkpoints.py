@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sensorframe.models import network
+from sensorframe.models.network import Network
 from sensorframe.operators.scaling import Scaler
-from sensorframe.schemas import CHANNELS, CONTEXT, TENSORS
+from sensorframe.schemas import STUDY_DESIGN, TENSORS, SampleDesign
 from sensorframe.sources import files
 
-_SCALERS = {"scaler_time": CHANNELS, "scaler_env": CONTEXT}
-_SCALER_SHAPES = {f"{name}.{part}": (len(columns),) for name, columns in _SCALERS.items() for part in ("mean", "scale")}
-
 
 class CheckpointError(ValueError):
     """A checkpoint does not fit the network."""
@@ -26,36 +23,63 @@ class CheckpointError(ValueError):
 
 @dataclass(frozen=True)
 class Checkpoint:
-    """All that scoring needs: the network's flat weights and the scaler of its inputs."""
+    """All that scoring needs: the network's flat weights, the scaler of its inputs and the design of its samples."""
 
     weights: np.ndarray
     scaler: Scaler
-
-
-def load_checkpoint(table: DataFrame) -> Checkpoint:
-    """Read a checkpoint, refusing absent, repeated, misshapen or impossible tensors."""
-    found = read_tensors(table, network.SHAPES | _SCALER_SHAPES)
+    design: SampleDesign = STUDY_DESIGN
+
+    @property
+    def network(self) -> Network:
+        """The network that the weights belong to."""
+        return _network_for(self.design)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the tensors and the design side by side."""
+        save_checkpoint(spark, self, f"{folder}/network_checkpoint.parquet")
+        files.write_json(spark, f"{folder}/design.json", asdict(self.design))
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "Checkpoint":
+        """What ``save`` wrote, from the folder alone."""
+        design = SampleDesign(**files.read_json(spark, f"{folder}/design.json"))
+        return load_checkpoint(spark.read.schema(TENSORS).parquet(f"{folder}/network_checkpoint.parquet"), design)
+
+
+def load_checkpoint(table: DataFrame, design: SampleDesign = STUDY_DESIGN) -> Checkpoint:
+    """Read a checkpoint's tensors, refusing absent, repeated, misshapen or impossible ones."""
+    shapes, scalers = _network_for(design).shapes, _scaler_columns(design)
+    scaler_shapes = {f"{name}.{part}": (len(own),) for name, own in scalers.items() for part in ("mean", "scale")}
+    found = read_tensors(table, shapes | scaler_shapes)
     for name, tensor in found.items():
         if name.endswith(".scale") and (tensor <= 0).any() or name.endswith(".running_var") and (tensor < 0).any():
             raise CheckpointError(f"{name} holds an impossible spread")
 
     def statistic(part: str) -> dict[str, float]:
-        values = np.concatenate([found[f"{name}.{part}"] for name in _SCALERS])
-        return dict(zip(CHANNELS + CONTEXT, values.tolist(), strict=True))
+        values = np.concatenate([found[f"{name}.{part}"] for name in scalers])
+        return dict(zip(design.inputs, values.tolist(), strict=True))
 
-    weights = np.concatenate([found[name].ravel() for name in network.SHAPES])
-    return Checkpoint(weights, Scaler(statistic("mean"), statistic("scale")))
+    weights = np.concatenate([found[name].ravel() for name in shapes])
+    return Checkpoint(weights, Scaler(statistic("mean"), statistic("scale"), context=design.context), design)
 
 
 def save_checkpoint(spark: SparkSession, checkpoint: Checkpoint, path: str) -> None:
-    """Write a checkpoint as one Parquet file."""
+    """Write a checkpoint's tensors as one Parquet file."""
     statistics = {"mean": checkpoint.scaler.mean, "scale": checkpoint.scaler.scale}
     scalers = {
         f"{name}.{part}": np.array([values[column] for column in columns])
-        for name, columns in _SCALERS.items()
+        for name, columns in _scaler_columns(checkpoint.design).items()
         for part, values in statistics.items()
     }
-    write_tensors(spark, network.tensors(checkpoint.weights) | scalers, path)
+    write_tensors(spark, checkpoint.network.tensors(checkpoint.weights) | scalers, path)
+
+
+def _network_for(design: SampleDesign) -> Network:
+    return Network(len(design.channels), len(design.context))
+
+
+def _scaler_columns(design: SampleDesign) -> dict[str, tuple[str, ...]]:
+    return {"scaler_time": design.channels, "scaler_env": design.context}
 
 
 def read_tensors(table: DataFrame, shapes: Mapping[str, tuple[int, ...]]) -> dict[str, np.ndarray]:

@@ -1,5 +1,6 @@
 """Laying samples out for training and scoring."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Transformer
@@ -10,18 +11,31 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.arithmetic import flatten_features
 from sensorframe.schemas import SAMPLE_KEY
-from sensorframe.session import SAMPLES_PER_TASK, tasks_for
 
+_PARTITION_BYTES = 256 * 1024 * 1024
+# Few samples are still dealt to some tasks, as long as each gets enough to be worth its overhead.
+_SMALL_FIT_TASKS, _FEWEST_TASK_SAMPLES = 8, 4_000
 
-def spread_samples(
-    samples: DataFrame, n_samples: int, keys: Sequence[str] = SAMPLE_KEY, most: int = SAMPLES_PER_TASK
-) -> DataFrame:
-    """Spread samples evenly over as many partitions as their number warrants.
+
+def deal_samples(samples: DataFrame, n_partitions: int, keys: Sequence[str] = SAMPLE_KEY) -> DataFrame:
+    """Deal samples evenly to so many partitions, and to two at least.
 
     Placement and order follow from the unique ``keys`` alone. Learners draw random numbers by position, so a partition
     that is recomputed after an executor's loss has to come back exactly as it was.
     """
-    return samples.repartition(tasks_for(samples.sparkSession, n_samples, most), *keys).sortWithinPartitions(*keys)
+    return samples.repartition(max(2, n_partitions), *keys).sortWithinPartitions(*keys)
+
+
+def spread_samples(
+    vectors: DataFrame, n_samples: int, keys: Sequence[str] = SAMPLE_KEY, further_bytes: int = 0
+) -> DataFrame:
+    """Deal vectorized samples to partitions of a bounded size, where a learner keeps ``further_bytes`` for each.
+
+    The number of partitions follows from the data alone, so a seeded fit is the same on every cluster.
+    """
+    sample_bytes = 8 * vectors.first().features.size + further_bytes
+    few = min(_SMALL_FIT_TASKS, n_samples // _FEWEST_TASK_SAMPLES)
+    return deal_samples(vectors, max(few, math.ceil(n_samples * sample_bytes / _PARTITION_BYTES)), keys)
 
 
 def modality(inputs: str) -> Column:

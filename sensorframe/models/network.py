@@ -6,29 +6,12 @@ layers fuse both into one logit. Only the newest position of the LSTM is used, s
 
 import math
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 
-# The shape of every tensor, under the name that it has in a checkpoint.
-# Convolutions are (out, in, k), dense layers (out, in), and LSTM rows hold the input, forget, cell and output gates.
 _NORM = ("weight", "bias", "running_mean", "running_var")
 _LSTM = {"weight_ih": (256, 128), "weight_hh": (256, 64), "bias_ih": (256,), "bias_hh": (256,)}
-SHAPES = {
-    "conv1.weight": (64, 7, 3),
-    "conv1.bias": (64,),
-    **{f"bn1.{part}": (64,) for part in _NORM},
-    "conv2.weight": (128, 64, 3),
-    "conv2.bias": (128,),
-    **{f"bn2.{part}": (128,) for part in _NORM},
-    **{f"lstm_{way}.{part}": shape for way in ("forward", "backward") for part, shape in _LSTM.items()},
-    "env.weight": (32, 8),
-    "env.bias": (32,),
-    "fc1.weight": (64, 160),
-    "fc1.bias": (64,),
-    "fc2.weight": (1, 64),
-    "fc2.bias": (1,),
-}
-SIZE = sum(math.prod(shape) for shape in SHAPES.values())
 # The share of activations dropped in training after the LSTMs, the context layer and the first fusion layer.
 _DROPOUT = {"lstm": 0.3, "env": 0.2, "fc1": 0.3}
 _NORM_EPSILON, _NORM_MOMENTUM = 1e-5, 0.1
@@ -37,39 +20,62 @@ _NORM_EPSILON, _NORM_MOMENTUM = 1e-5, 0.1
 Layer = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
 
 
-def tensors(weights: np.ndarray) -> dict[str, np.ndarray]:
-    """Named, shaped views into a flat vector of ``SIZE`` values."""
-    pieces = np.split(weights, np.cumsum([math.prod(shape) for shape in SHAPES.values()])[:-1])
-    return {name: piece.reshape(shape) for (name, shape), piece in zip(SHAPES.items(), pieces, strict=True)}
-
-
-def initial_weights(seed: int) -> np.ndarray:
-    """Fresh weights: uniform within one over the root of a layer's fan-in, and neutral batch normalisation."""
-    rng, weights = np.random.default_rng(seed), np.zeros(SIZE, np.float32)
-    for name, tensor in tensors(weights).items():
-        layer, part = name.split(".")
-        if layer.startswith("bn"):
-            tensor[:] = part in ("weight", "running_var")
-        else:
-            fan_in = math.prod(SHAPES[f"{layer}.weight_hh" if layer.startswith("lstm") else f"{layer}.weight"][1:])
-            tensor[:] = rng.uniform(-1, 1, tensor.shape) / math.sqrt(fan_in)
-    return weights
-
-
-def probabilities(weights: np.ndarray, samples: np.ndarray) -> np.ndarray:
-    """The probability of class 1 for each flattened sample."""
-    return _sigmoid(_Pass(weights).logits(samples)[0].astype(np.float64))
-
-
-def loss_and_gradient(
-    weights: np.ndarray, samples: np.ndarray, y: np.ndarray, pos_weight: float, rng: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The weighted log loss of a training batch and its gradient. Moves the running statistics inside ``weights``."""
-    training = _Pass(weights, rng)
-    logits, back = training.logits(samples)
-    importance = np.where(y == 1, pos_weight, 1.0) / len(y)
-    back((importance * (_sigmoid(logits) - y)).astype(weights.dtype))
-    return float(importance @ (np.logaddexp(0, logits) - y * logits)), training.gradient
+class Network:
+    """The network for samples of so many channels and context values. Its weights are one flat vector of ``size``."""
+
+    def __init__(self, n_channels: int, n_context: int) -> None:
+        # The shape of every tensor, under the name that it has in a checkpoint. Convolutions are (out, in, k), dense
+        # layers (out, in), and LSTM rows hold the input, forget, cell and output gates.
+        self.shapes = {
+            "conv1.weight": (64, n_channels, 3),
+            "conv1.bias": (64,),
+            **{f"bn1.{part}": (64,) for part in _NORM},
+            "conv2.weight": (128, 64, 3),
+            "conv2.bias": (128,),
+            **{f"bn2.{part}": (128,) for part in _NORM},
+            **{f"lstm_{way}.{part}": shape for way in ("forward", "backward") for part, shape in _LSTM.items()},
+            "env.weight": (32, n_context),
+            "env.bias": (32,),
+            "fc1.weight": (64, 160),
+            "fc1.bias": (64,),
+            "fc2.weight": (1, 64),
+            "fc2.bias": (1,),
+        }
+        *self._starts, self.size = accumulate(map(math.prod, self.shapes.values()))
+
+    def tensors(self, weights: np.ndarray) -> dict[str, np.ndarray]:
+        """Named, shaped views into the flat weights."""
+        pieces = np.split(weights, self._starts)
+        return {name: piece.reshape(shape) for (name, shape), piece in zip(self.shapes.items(), pieces, strict=True)}
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Fresh weights: uniform within one over the root of a layer's fan-in, and neutral batch normalisation."""
+        rng, weights = np.random.default_rng(seed), np.zeros(self.size, np.float32)
+        for name, tensor in self.tensors(weights).items():
+            layer, part = name.split(".")
+            if layer.startswith("bn"):
+                tensor[:] = part in ("weight", "running_var")
+            else:
+                inputs = self.shapes[f"{layer}.weight_hh" if layer.startswith("lstm") else f"{layer}.weight"][1:]
+                tensor[:] = rng.uniform(-1, 1, tensor.shape) / math.sqrt(math.prod(inputs))
+        return weights
+
+    def probabilities(self, weights: np.ndarray, samples: np.ndarray) -> np.ndarray:
+        """The probability of class 1 for each flattened sample."""
+        return _sigmoid(_Pass(self, weights).logits(samples)[0].astype(np.float64))
+
+    def loss_and_gradient(
+        self, weights: np.ndarray, samples: np.ndarray, y: np.ndarray, pos_weight: float, rng: np.random.Generator
+    ) -> tuple[float, np.ndarray]:
+        """The weighted log loss of a training batch and its gradient. Moves the running statistics in ``weights``."""
+        training = _Pass(self, weights, rng)
+        logits, back = training.logits(samples)
+        importance = np.where(y == 1, pos_weight, 1.0) / len(y)
+        back((importance * (_sigmoid(logits) - y)).astype(weights.dtype))
+        return float(importance @ (np.logaddexp(0, logits) - y * logits)), training.gradient
+
+
+STUDY_NETWORK = Network(n_channels=7, n_context=8)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -100,12 +106,12 @@ class _Pass:
     Sequences are laid out as (step, sample, channel).
     """
 
-    def __init__(self, weights: np.ndarray, rng: np.random.Generator | None = None) -> None:
+    def __init__(self, net: Network, weights: np.ndarray, rng: np.random.Generator | None = None) -> None:
         self.rng, self.gradient = rng, np.zeros_like(weights)
-        self.w, self.g = tensors(weights), tensors(self.gradient)
+        self.w, self.g = net.tensors(weights), net.tensors(self.gradient)
 
     def logits(self, samples: np.ndarray) -> Layer:
-        n_context, n_channels = SHAPES["env.weight"][1], SHAPES["conv1.weight"][1]
+        n_context, n_channels = self.w["env.weight"].shape[1], self.w["conv1.weight"].shape[1]
         history = samples[:, :-n_context].reshape(len(samples), -1, n_channels).transpose(1, 0, 2)
         convolutions = [step for n in "12" for step in ((self.conv, f"conv{n}"), (self.norm, f"bn{n}"), (_relu,))]
         sensed, sensed_back = _chain(history, *convolutions, (self.both_ways,), (self.dropout, "lstm"))
@@ -125,7 +131,7 @@ class _Pass:
 
         def back(d: np.ndarray) -> np.ndarray:
             d = d.reshape(len(rows), -1)
-            self.g[weight][:], self.g[bias][:] = (d.T @ rows).reshape(SHAPES[weight]), d.sum(axis=0)
+            self.g[weight][:], self.g[bias][:] = (d.T @ rows).reshape(self.g[weight].shape), d.sum(axis=0)
             return (d @ matrix).reshape(x.shape)
 
         out = rows @ matrix.T

@@ -1,33 +1,51 @@
 """From a stored feature table to scaled training samples."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from sensorframe.operators.scaling import Scaler, fit_scaler
-from sensorframe.operators.sequences import anchors, make_sequences
+from sensorframe.functions.columns import column
+from sensorframe.operators.scaling import UNSCALED, Scaler, fit_scaler
+from sensorframe.operators.sequences import anchors, make_sequences, summarise_splits
 from sensorframe.operators.series import Series
 from sensorframe.operators.splits import rows_for_split, split_entities
-from sensorframe.schemas import FEATURE_ORDER, SAMPLE_KEY
+from sensorframe.schemas import FEATURE_ORDER, SAMPLE_KEY, STUDY_DESIGN, SampleDesign
 from sensorframe.sources.scratch import materialize
 
 
+def require_design(features: DataFrame, design: SampleDesign) -> None:
+    """Refuse a design that names anything but numeric columns of ``features``, or whose target is not 0 or 1."""
+    numeric = {field.name for field in features.schema if isinstance(field.dataType, NumericType)}
+    if unknown := [name for name in (*design.inputs, design.target) if name not in numeric]:
+        raise ValueError(f"The feature table has no numeric columns called: {', '.join(unknown)}")
+    if not features.where(~column(design.target).isin(0, 1)).isEmpty():
+        raise ValueError(f"The target {design.target} holds values other than 0 and 1")
+
+
 class Cohort:
     """A stored feature table with its users split into train, val and test. Each part is computed on first use."""
 
-    def __init__(self, features: DataFrame, target: str = "event_attack_window") -> None:
-        self.features, self.target = features, target
+    def __init__(self, features: DataFrame, design: SampleDesign = STUDY_DESIGN) -> None:
+        self.features, self.design = features, design
+
+    @cached_property
+    def sizes(self) -> DataFrame:
+        """Each user's ``count`` of feature rows."""
+        return materialize(self.features.groupBy("user_key").count(), "sizes")
 
     @cached_property
     def assignment(self) -> DataFrame:
         """Each user's shuffled ``position`` and ``split``."""
-        return materialize(split_entities(self.features), "splits")
+        return materialize(split_entities(self.sizes), "splits")
 
     @cached_property
     def scaler(self) -> Scaler:
         """The statistics of the train users' rows."""
-        return fit_scaler(rows_for_split(self.features, self.assignment, "train"))
+        train = rows_for_split(self.features, self.assignment, "train")
+        return fit_scaler(train, self.design.inputs, self.design.context)
 
     @cached_property
     def _splits(self) -> DataFrame:
@@ -43,19 +61,31 @@ class Cohort:
     @cached_property
     def series(self) -> Series:
         """The same rows as a series per user."""
-        return Series.of(self.features, order=FEATURE_ORDER).lookup(self._splits)
+        return Series.of(self.features, order=FEATURE_ORDER, sizes=self.sizes).lookup(self._splits)
 
     def sample_keys(self) -> DataFrame:
         """The samples' keys, splits and targets, without the cost of their arrays."""
-        return anchors(self.series, self.target).where(F.col("y").isNotNull()).select(*SAMPLE_KEY, "split", "y")
+        rows = anchors(self.series, self.design.target, self.design.steps, self.design.shift)
+        return rows.where(F.col("y").isNotNull()).select(*SAMPLE_KEY, "split", "y")
 
-    def samples(self, scaler: Scaler | None = None, per_user: DataFrame | None = None) -> DataFrame:
+    def samples(
+        self, scaler: Scaler | None = None, per_user: DataFrame | None = None, shift: int | None = None
+    ) -> DataFrame:
         """The samples that have a target, scaled by the train statistics or by ``scaler``.
 
         ``per_user`` has one row for each user. Its columns are joined on before the samples grow their arrays.
+        ``shift`` replaces that of the design, and adds ``target_ts``, the moment that the target then comes from.
         """
-        series, keep = self.series, ["split"]
+        design, series, keep = self.design, self.series, ["split"]
+        if shift is not None:
+            design, keep = replace(design, shift=shift), [*keep, "target_ts"]
         if per_user is not None:
             series, keep = series.lookup(per_user), keep + per_user.drop("user_key").columns
-        scaled = series.with_columns((scaler or self.scaler).columns())
-        return make_sequences(scaled, target=self.target, keep=keep).where(F.col("y").isNotNull())
+        # The target is set aside unscaled, since it may be one of the inputs as well.
+        scaled = series.with_columns({"y": column(design.target).cast("int"), **(scaler or self.scaler).columns()})
+        samples = make_sequences(scaled, design.channels, design.context, "y", design.steps, design.shift, keep)
+        return samples.where(F.col("y").isNotNull())
+
+    def summary(self, samples: DataFrame | None = None) -> DataFrame:
+        """``summarise_splits`` of stored ``samples``, or of those that would be cut."""
+        return summarise_splits(self.assignment, self.sizes, self.samples(UNSCALED) if samples is None else samples)

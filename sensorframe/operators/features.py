@@ -9,7 +9,7 @@ from sensorframe.functions.columns import quoted
 from sensorframe.functions.flags import event_flag, spike_flag
 from sensorframe.operators import windows
 from sensorframe.operators.cleaning import fill_missing
-from sensorframe.operators.joins import attach_context
+from sensorframe.operators.joins import attach_context, rows_with_context
 from sensorframe.operators.series import Series
 from sensorframe.schemas import FEATURE_ORDER, FEATURES, declare
 
@@ -54,6 +54,6 @@ def feature_table(buckets: DataFrame, environment: DataFrame, day_mode: str = "d
 
     Missing numbers become 0 only at the very end, so a filled zero never enters a frame or a comparison.
     """
-    joined = attach_context(buckets, environment, day_mode)
-    features = derive_features(Series.of(joined, order=FEATURE_ORDER)).table()
+    joined, sizes = attach_context(buckets, environment, day_mode), rows_with_context(buckets, environment, day_mode)
+    features = derive_features(Series.of(joined, order=FEATURE_ORDER, sizes=sizes)).table()
     return fill_missing(features.select(*map(quoted, feature_schema(environment).names)))

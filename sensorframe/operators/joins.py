@@ -29,6 +29,13 @@ def attach_context(buckets: DataFrame, context: DataFrame, day_mode: str = "day_
     return spread_left_join(dated, context, DAY_KEY, _BUCKETS_PER_DAY)
 
 
+def rows_with_context(buckets: DataFrame, context: DataFrame, day_mode: str = "day_of_year") -> DataFrame:
+    """Each user's ``count`` of rows after ``attach_context``, from counts per day and so without running that join."""
+    days = buckets.groupBy("user_key", day_key("datetime", day_mode).alias("date")).agg(F.count("*").alias("buckets"))
+    matched = days.join(context.groupBy(*DAY_KEY).agg(F.count("*").alias("matches")), list(DAY_KEY), "left")
+    return matched.groupBy("user_key").agg(F.sum(F.col("buckets") * F.coalesce("matches", F.lit(1))).alias("count"))
+
+
 def attach_labels(
     rows: DataFrame,
     labels: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.functions.arithmetic import measured
-from sensorframe.functions.clock import is_clock
+from sensorframe.functions.clock import is_clock, is_day_number
 from sensorframe.functions.columns import column
 from sensorframe.operators.cleaning import drop_missing, nan_to_null
 from sensorframe.schemas import READINGS
@@ -70,11 +70,15 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], content: Sequence[str],
 
 
 def reading_status() -> Column:
-    """The first fault of a raw reading: ``no_user``, ``no_date``, ``bad_time`` or ``no_hr``; otherwise ``ok``."""
+    """A raw reading's first fault: ``no_user``, ``no_date``, ``bad_time``, ``bad_date`` or ``no_hr``; else ``ok``.
+
+    A date is bad if it lies some two thousand years or more from the study, where it has no timestamp.
+    """
     return (
         F.when(F.col("user_key").isNull(), "no_user")
         .when(F.col("date").isNull(), "no_date")
         .when(F.col("time").isNull() | ~is_clock("time"), "bad_time")
+        .when(~is_day_number("date"), "bad_date")
         .when(measured("hr").isNull(), "no_hr")
         .otherwise("ok")
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,12 @@ from sensorframe.sources.tables import local_table
 
 @dataclass(frozen=True)
 class Scaler:
-    """The mean and scale of each column, and the number of rows that they were fitted on."""
+    """The mean and scale of each column, the number of rows that they were fitted on, and which are ``context``."""
 
     mean: Mapping[str, float]
     scale: Mapping[str, float]
     n_rows: int | None = None
+    context: Sequence[str] = field(default=CONTEXT, compare=False)
 
     def columns(self) -> dict[str, Column]:
         """``(x - mean) / scale`` for each fitted column, under the column's own name."""
@@ -32,7 +33,7 @@ class Scaler:
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per column. Context columns form the ``env`` scaler, others ``time``."""
         rows = [
-            (name, "env" if name in CONTEXT else "time", self.n_rows, self.mean[name], self.scale[name])
+            (name, "env" if name in self.context else "time", self.n_rows, self.mean[name], self.scale[name])
             for name in self.mean
         ]
         return local_table(spark, rows, SCALER_STATISTICS)
@@ -45,8 +46,9 @@ class Scaler:
     def load(spark: SparkSession, path: str) -> Scaler:
         """The scaler that ``save`` wrote to ``path``."""
         rows = saved_statistics(spark, path).collect()
-        means, scales = ({row.column_name: row[field] for row in rows} for field in ("mean", "scale"))
-        return Scaler(means, scales, rows[0].n_rows if rows else 0)
+        means, scales = ({row.column_name: row[part] for row in rows} for part in ("mean", "scale"))
+        context = [row.column_name for row in rows if row.scaler == "env"]
+        return Scaler(means, scales, rows[0].n_rows if rows else 0, context)
 
 
 UNSCALED = Scaler({}, {})
@@ -57,14 +59,16 @@ def saved_statistics(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCALER_STATISTICS).parquet(path)
 
 
-def fit_scaler(train: DataFrame, columns: Sequence[str] = CHANNELS + CONTEXT) -> Scaler:
+def fit_scaler(
+    train: DataFrame, columns: Sequence[str] = CHANNELS + CONTEXT, context: Sequence[str] = CONTEXT
+) -> Scaler:
     """Fit the mean and population deviation of each column in one pass. Without rows, the scaler has no columns.
 
     A constant column gets scale 1. It is recognised by its extremes, since its deviation may be rounding noise.
     """
-    stacked = train.select(F.posexplode(F.array(*map(quoted, columns))).alias("index", "value"))
+    stacked = train.select(F.posexplode(F.array(*map(quoted, columns)).cast("array<double>")).alias("index", "value"))
     deviation = F.when(F.min("value") < F.max("value"), F.stddev_pop("value"))
     figures = sorted(stacked.groupBy("index").agg(F.count("*"), F.avg("value"), deviation).collect())
     means = {columns[index]: mean for index, _, mean, _ in figures}
     scales = {columns[index]: spread or 1.0 for index, _, _, spread in figures}
-    return Scaler(means, scales, n_rows=max((count for _, count, _, _ in figures), default=0))
+    return Scaler(means, scales, max((count for _, count, _, _ in figures), default=0), context)

@@ -16,12 +16,13 @@ def anchors(
 ) -> DataFrame:
     """The rows that have ``steps`` rows before them and ``shift`` rows after them, whatever the gaps in time.
 
-    Adds ``anchor_no``, the row's position in its series; ``anchor_ts``; and ``y``, the ``target`` of the row that
-    lies ``shift`` rows ahead.
+    Adds ``anchor_no``, the row's position in its series; ``anchor_ts``; and ``y`` and ``target_ts``, the ``target``
+    and the moment of the row that lies ``shift`` rows ahead.
     """
 
     def ahead(window: WindowSpec) -> dict[str, Column]:
-        return {"y": F.lead(target, shift).over(window), "last_no": F.lead("anchor_no", shift).over(window)}
+        sources = {"y": target, "target_ts": series.order[0], "last_no": "anchor_no"}
+        return {name: F.lead(source, shift).over(window) for name, source in sources.items()}
 
     rows = series.numbered("anchor_no").slide(ahead, ahead=shift).table()
     complete = rows.where((F.col("anchor_no") > steps) & F.col("last_no").isNotNull())
@@ -91,13 +92,15 @@ def sample_continuity(series: Series, minutes: int, steps: int = HISTORY_STEPS,
     return paused.slide(continuity, back=steps, ahead=shift)
 
 
-def summarise_splits(assignment: DataFrame, features: DataFrame, samples: DataFrame) -> DataFrame:
+def summarise_splits(assignment: DataFrame, sizes: DataFrame, samples: DataFrame) -> DataFrame:
     """Users, feature rows, samples, positive rate and sample shape per split. Always three rows.
 
-    Only complete samples are ever cut, so all have the same shape and their arrays need not be read.
+    ``sizes`` has each user's ``count`` of rows. Only complete samples are ever cut, so one shows the shape of all.
     """
-    shape = {"n_steps": F.lit(HISTORY_STEPS), "n_channels": F.lit(len(CHANNELS)), "n_context": F.lit(len(CONTEXT))}
-    users = assignment.join(features.groupBy("user_key").count(), "user_key", "left")
+    dimensions = {"n_steps": "size(x_time)", "n_channels": "size(x_time[0])", "n_context": "size(x_env)"}
+    measured = samples.selectExpr(*dimensions.values()).first() or [None] * len(dimensions)
+    shape = {name: F.lit(size).cast("int") for name, size in zip(dimensions, measured, strict=True)}
+    users = assignment.join(sizes, "user_key", "left")
     people = users.groupBy("split").agg(F.count("*").alias("n_users"), F.sum("count").alias("n_rows"))
     cut = samples.groupBy("split").agg(F.count("*").alias("n_samples"), F.avg("y").alias("positive_rate"))
     splits = local_table(samples.sparkSession, [(name,) for name in SPLITS], declare(split=STRING))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import named
-from sensorframe.operators.skew import group_sizes, running_sums
+from sensorframe.operators.skew import running_sums
 from sensorframe.session import max_group_rows, shuffle_width, tasks_for
 from sensorframe.sources.scratch import materialize
 
@@ -33,19 +33,34 @@ class Series:
     given: frozenset[str]
 
     @staticmethod
-    def of(rows: DataFrame, key: str = "user_key", order: Sequence[str] = ("datetime",)) -> Series:
+    def of(
+        rows: DataFrame, key: str = "user_key", order: Sequence[str] = ("datetime",), sizes: DataFrame | None = None
+    ) -> Series:
         """View ``rows`` as series. Keys must not be null, and ``order`` must be unique within a key.
 
-        This counts the rows per key, so ``rows`` should be cheap to read twice, as a stored table is. The counts say
-        whether the series need cutting into segments, and how many tasks they need. Adaptive execution would size the
-        tasks by their input, which windows can multiply many times over.
+        The rows per key say which series need cutting into segments, and how many tasks are needed. Adaptive execution
+        would size the tasks by their input, which windows can multiply many times over. They are counted here, so pass
+        each key's ``count`` as ``sizes`` unless ``rows`` is cheap to read twice, as a stored table is.
         """
-        spark = rows.sparkSession
-        longest, total = group_sizes(rows, [key])
-        tasks, limit = tasks_for(spark, total), max_group_rows(spark)
-        if longest > limit:
-            return SegmentedSeries.cut(rows, key, tuple(order), min(limit, _SEGMENT_ROWS), tasks)
-        return Series(rows.repartition(tasks, key), key, tuple(order), frozenset(rows.columns))
+        spark, order, given = rows.sparkSession, tuple(order), frozenset(rows.columns)
+        sizes, limit = rows.groupBy(key).count() if sizes is None else sizes, max_group_rows(spark)
+        is_long = F.col("count") > limit
+        totals = sizes.agg(*[F.sum(F.when(side, F.col("count"))) for side in (~is_long, is_long)]).first()
+        n_short, n_long = (total or 0 for total in totals)
+
+        def whole(part: DataFrame) -> Series:
+            return Series(part.repartition(tasks_for(spark, n_short), key), key, order, given)
+
+        def segmented(part: DataFrame) -> Series:
+            return SegmentedSeries.cut(part, key, order, min(limit, _SEGMENT_ROWS), tasks_for(spark, n_long))
+
+        if not n_long:
+            return whole(rows)
+        if not n_short:
+            return segmented(rows)
+        long_keys = materialize(sizes.where(is_long).select(key), "long")
+        short = whole(rows.join(long_keys, key, "left_anti"))
+        return MixedSeries(short.rows, key, order, given, segmented(rows.join(long_keys, key, "left_semi")))
 
     def slide(self, columns: WindowColumns, back: int = 0, ahead: int = 0) -> Series:
         """Add columns whose frames reach at most ``back`` rows before and ``ahead`` rows after the current one."""
@@ -148,5 +163,33 @@ class SegmentedSeries(Series):
         return rows.where(F.col("_host") == F.col("_segment")).drop("_host")
 
 
+@dataclass(frozen=True)
+class MixedSeries(Series):
+    """Whole series in ``rows`` beside the few ``long`` ones, so that only those bear the cost of segments."""
+
+    long: Series
+
+    def slide(self, columns: WindowColumns, back: int = 0, ahead: int = 0) -> Series:
+        return self._both(lambda part: part.slide(columns, back, ahead))
+
+    def numbered(self, name: str) -> Series:
+        return self._both(lambda part: part.numbered(name))
+
+    def lookup(self, per_key: DataFrame) -> Series:
+        return self._both(lambda part: part.lookup(per_key))
+
+    def totals(self, aggregates: dict[str, Column]) -> Series:
+        return self._both(lambda part: part.totals(aggregates))
+
+    def running_sums(self, values: dict[str, Column]) -> Series:
+        return self._both(lambda part: part.running_sums(values))
+
+    def _both(self, step: Callable[[Series], Series]) -> Series:
+        return replace(self, rows=step(Series(self.rows, self.key, self.order, self.given)).rows, long=step(self.long))
+
+    def _settled(self) -> DataFrame:
+        return self.rows.unionByName(self.long._settled(), allowMissingColumns=True)
+
+
 def _segment_of(position: Column, size: int) -> Column:
     return F.floor((position - 1) / size)

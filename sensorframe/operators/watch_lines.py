@@ -7,33 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorframe.functions.clock import is_clock, timestamp_from_offset
-from sensorframe.functions.columns import named
+from sensorframe.functions.columns import free_name, named
 from sensorframe.functions.parsing import field_text, parse_boolean, parse_decimal, parse_integer
 from sensorframe.operators.cleaning import computed_once
 from sensorframe.schemas import COMBINED_READINGS, MEASURES, READINGS
 from sensorframe.sources.csv_tables import require_columns
 
-MAX_FURTHER_COLUMNS = 200
-
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     return computed_once(lines, {"fields": F.split("line", ",")})
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line").isNull() | (F.col("place.row") == 0)).select("header")
-
-
 def _field(name: str) -> Column:
     return field_text(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
 
 
-def require_reading_columns(lines: DataFrame) -> None:
-    """Refuse exports if none of them has one of the columns without which there can be no bucket."""
+def header_names(lines: DataFrame) -> set[str]:
+    """Every column that a file names. A first line that names no column of a reading is data, and adds none."""
+    headers = lines.where(F.col("line").isNull() | (F.col("place.row") == 0))
+    names = headers.where(F.arrays_overlap("header", F.lit(READINGS.names))).select(F.explode("header"))
+    return {row[0] for row in names.distinct().collect()}
+
+
+def require_reading_columns(names: Iterable[str]) -> None:
+    """Refuse exports if their ``header_names`` lack one of the columns without which there can be no bucket."""
     needed = StructType([READINGS[name] for name in ("user_key", "date", "time", "hr")])
-    named_anywhere = [F.bool_or(F.array_contains("header", name)).alias(name) for name in needed.names]
-    present = _headers(lines).agg(*named_anywhere).first()
-    require_columns([name for name in needed.names if present[name] is not False], needed, "Every watch export")
+    require_columns(names, needed, "Every watch export")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -69,31 +68,14 @@ def accepted_readings(parsed: DataFrame, further: dict[str, Column] | None = Non
     return parsed.where(F.col("reason").isNull()).select("file_id", *READINGS.names, moment, *named(further or {}))
 
 
-def further_columns(lines: DataFrame) -> dict[str, Column]:
-    """Find the columns that files have beyond those of a reading, and give the expressions that keep them as text.
-
-    Files without a proper header can name any number of columns. Past ``MAX_FURTHER_COLUMNS`` the values go into one
-    JSON column, ``further_columns``.
-    """
-    names = _headers(lines).select(F.explode("header").alias("name")).distinct()
-    found = names.where(~F.col("name").isin(READINGS.names)).limit(MAX_FURTHER_COLUMNS + 1).collect()
-    if len(found) > MAX_FURTHER_COLUMNS:
-        pairs = F.zip_with("header", "fields", lambda name, field: F.struct(name.alias("name"), field_text(field)))
-        further = F.filter(pairs, lambda pair: ~pair["name"].isin(READINGS.names))
-        return {"further_columns": F.to_json(F.map_from_entries(further))}
+def further_columns(names: Iterable[str]) -> dict[str, Column]:
+    """The expressions that keep, as text, each of the ``header_names`` beyond the columns of a reading."""
     columns: dict[str, Column] = {}
-    for name in sorted(row.name for row in found):
-        columns[_free_name(name, [*COMBINED_READINGS.names, *columns])] = _field(name)
+    for name in sorted(set(names) - set(READINGS.names)):
+        columns[free_name(name, [*COMBINED_READINGS.names, *columns])] = _field(name)
     return columns
 
 
-def _free_name(name: str, taken: Iterable[str]) -> str:
-    lowered = {"", *(other.lower() for other in taken)}
-    while name.lower() in lowered:
-        name = f"further_{name}"
-    return name
-
-
 def file_columns(lines: DataFrame) -> DataFrame:
     """One row per file and header field, with the file's ``n_rows``, the field's ``n_values`` and its narrowest type.
 

@@ -1,21 +1,20 @@
 """Buckets, labels and the feature table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import column
-from sensorframe.operators.cleaning import fill_missing
+from sensorframe.operators.cleaning import fill_missing, union_shards
 from sensorframe.operators.joins import attach_context
 from sensorframe.operators.resampling import sensor_buckets_at_widths, timed_readings
-from sensorframe.plans import stages
 from sensorframe.plans.inputs import StudyInputs
-from sensorframe.schemas import CHANNELS, CONTEXT, FEATURE_KEY, FEATURES, LABELLED
-from sensorframe.sources.output import Output
-from sensorframe.sources.scratch import materialize
+from sensorframe.plans.stages import Stages
+from sensorframe.schemas import CHANNELS, CONTEXT, DAY_KEY, FEATURE_KEY, FEATURES, LABELLED
 
 
 def resample_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store heart-rate, step and intensity statistics for every quarter-hour in which a user had a heart rate."""
-    return stages.write_buckets(StudyInputs(spark, data_dir).readings, Output.at(spark, out_dir))
+    return Stages(spark, data_dir, out_dir).buckets.exported()
 
 
 def resample_several_widths(
@@ -27,22 +26,31 @@ def resample_several_widths(
 
 def label_symptom_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store for each questionnaire entry whether it describes an attack. A skipped symptom question counts as yes."""
-    return stages.write_labels(StudyInputs(spark, data_dir).questionnaire, Output.at(spark, out_dir))
+    return Stages(spark, data_dir, out_dir).labels.exported()
 
 
 def build_feature_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, day_mode: str = "day_of_year"
 ) -> DataFrame:
     """Store the buckets with their day's environment and all derived features, including the heart-rate target."""
-    inputs, out = StudyInputs(spark, data_dir), Output.at(spark, out_dir)
-    return stages.write_features(inputs.stored_buckets, inputs.environment, out, day_mode).select(*FEATURES.names)
+    return Stages(spark, data_dir, out_dir, day_mode).features.exported().select(*FEATURES.names)
 
 
 def build_labelled_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the feature rows once for every questionnaire label of their day, leaving out days without one."""
-    inputs, out = StudyInputs(spark, data_dir), Output.at(spark, out_dir)
-    labels = stages.write_labels(inputs.questionnaire, out)
-    return stages.write_labelled(materialize(inputs.features, "features"), labels, out).select(*LABELLED.names)
+    return Stages(spark, data_dir, out_dir).labelled.exported().select(*LABELLED.names)
+
+
+def same_day_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store feature and labelled tables in which each bucket meets the environment and symptoms of its own day.
+
+    Returns the labelled rows, and the feature rows of days without an entry with ``entry_id`` 0. The symptom jobs take
+    these tables with ``day_mode="offset"``.
+    """
+    stages = Stages(spark, data_dir, out_dir, day_mode="offset")
+    unlabelled = stages.features.exported().join(stages.labels.rows, list(DAY_KEY), "left_anti")
+    rows = union_shards(stages.labelled.exported(), unlabelled.withColumn("entry_id", F.lit(0)))
+    return rows.select(*LABELLED.names)
 
 
 def attach_same_day_context(spark: SparkSession, data_dir: str) -> DataFrame:

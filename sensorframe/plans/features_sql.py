@@ -32,12 +32,12 @@ def day_offset(moment: str) -> str:
     return f"({moment}::DATE - DATE '2020-01-01')::INTEGER"
 
 
-def features_of(buckets: str) -> str:
-    """The feature table of a statement that gives sensor buckets."""
+def features_of(buckets: str, date: str = "dayofyear(datetime)") -> str:
+    """The feature table of a statement that gives sensor buckets, which meet the environment of that ``date``."""
     filled = ", ".join(f"coalesce({f.name}, 0)::{f.dataType.simpleString()} AS {f.name}" for f in FEATURES[2:])
     return f"""
 WITH joined AS (
-    SELECT * FROM (SELECT *, dayofyear(datetime) AS date, hour(datetime) AS hour FROM ({buckets}))
+    SELECT * FROM (SELECT *, {date} AS date, hour(datetime) AS hour FROM ({buckets}))
     LEFT JOIN ({CLEAN_ENVIRONMENT}) USING (user_key, date)),
 framed AS (
     SELECT *, {LAGS},
@@ -85,6 +85,10 @@ FEATURE_TABLE = features_of(BUCKETS)
 
 LABELLED_TABLE = f"SELECT * FROM ({FEATURE_TABLE}) JOIN ({LABELS}) USING (user_key, date)"
 
+SAME_DAY_FEATURES = f"""
+SELECT * REPLACE (coalesce(entry_id, 0) AS entry_id)
+FROM ({features_of(BUCKETS, day_offset("datetime"))}) LEFT JOIN ({LABELS}) USING (user_key, date)"""
+
 SAME_DAY_CONTEXT = f"""
 SELECT user_key, datetime, coalesce(env_id, 0) AS env_id, date, {", ".join(CHANNELS + CONTEXT)}, pollen
 FROM (SELECT *, {day_offset("datetime")} AS date FROM ({BUCKETS}))

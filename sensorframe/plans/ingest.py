@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorframe.functions.columns import quoted
 from sensorframe.operators import profiling, watch_lines
 from sensorframe.operators.cleaning import union_tagged
 from sensorframe.operators.sketches import active_users, quantiles_per_key
 from sensorframe.plans.inputs import StudyInputs
-from sensorframe.plans.stages import write_readings
-from sensorframe.schemas import COMBINED_READINGS, CONTEXT, DAY_KEY, INHALER, SYMPTOMS
+from sensorframe.plans.stages import Stages
+from sensorframe.schemas import COMBINED_READINGS, CONTEXT, DAY_KEY, INHALER, RAW_TABLES, SYMPTOMS
 from sensorframe.sources.output import Output
+from sensorframe.sources.tables import read_export
 
 
 def profile_watch_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,9 +31,22 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combine_watch_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge watch exports of any layout into one typed, timestamped CSV table, and return it as it reads back."""
-    lines = StudyInputs(spark, data_dir).export_lines()
-    return write_readings(lines, Output.at(spark, out_dir)).select(*COMBINED_READINGS.names)
+    """Merge watch exports of any layout into one typed, timestamped and ordered table, and return it as stored."""
+    return Stages(spark, data_dir, out_dir).exported_readings().select(*COMBINED_READINGS.names)
+
+
+def import_csv_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the readings, environment and questionnaire from any tool's CSV exports into typed tables.
+
+    ``out_dir`` can then serve as the data folder of the other jobs. Returns the stored rows, each with its ``source``.
+    """
+    out, paths = Output.at(spark, out_dir), {name: f"{data_dir}/{name}.csv" for name in RAW_TABLES}
+    loaded = {name: read_export(spark, paths[name], schema) for name, schema in RAW_TABLES.items()}
+    for name, rows in loaded.items():
+        declared = RAW_TABLES[name].names
+        in_order = rows.select(*declared, *[quoted(other) for other in sorted(rows.columns) if other not in declared])
+        loaded[name] = out.parquet(f"{name}.parquet", in_order)
+    return union_tagged("source", loaded)
 
 
 def quarantine_watch_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,13 +12,13 @@ from sensorframe.models.checkpoints import Checkpoint, load_checkpoint
 from sensorframe.operators.cleaning import select_modalities
 from sensorframe.operators.cohort import Cohort
 from sensorframe.operators.features import feature_table
-from sensorframe.operators.labels import symptom_label, worst_label_per_day
+from sensorframe.operators.labels import symptom_label
 from sensorframe.operators.resampling import sensor_buckets, timed_readings
 from sensorframe.operators.series import Series
 from sensorframe.sources import files
 from sensorframe.sources.scratch import materialize, new_folder
 from sensorframe.sources.shards import scan_shards, spread_upload_lines, unpack_uploads
-from sensorframe.sources.tables import read_table
+from sensorframe.sources.tables import read_table, table_path
 
 
 class StudyInputs:
@@ -31,6 +31,12 @@ class StudyInputs:
         """A raw table, refused if it lacks a column of ``schema``."""
         return read_table(self.spark, self.folder, name, schema)
 
+    def state_of(self, name: str) -> files.Inventory:
+        """What tells whether a raw table, or the plain folder of that name, has changed since an earlier run."""
+        folder = f"{self.folder}/{name}"
+        is_plain = name == "watch_files" and files.is_folder(self.spark, folder)
+        return files.inventory(self.spark, folder if is_plain else table_path(self.spark, self.folder, name))
+
     @cached_property
     def readings(self) -> DataFrame:
         """Raw watch readings."""
@@ -120,10 +126,3 @@ class StudyInputs:
         """Stored model inputs with the heart-rate target."""
         inputs = select_modalities(self.features, keep=(*schemas.FEATURE_KEY, "event_attack"))
         return Cohort(materialize(inputs, "features"))
-
-    @cached_property
-    def symptom_cohort(self) -> Cohort:
-        """Stored model inputs whose target is the worst reported label of the row's day, or null."""
-        labels = materialize(worst_label_per_day(self.labels), "labels")
-        inputs = select_modalities(self.features.join(labels, list(schemas.DAY_KEY), "left"), target="asthma_attack")
-        return Cohort(materialize(inputs, "features"), target="asthma_attack")

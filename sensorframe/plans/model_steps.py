@@ -1,6 +1,6 @@
 """Single steps of modelling and evaluation, each run on its own.
 
-The fits here are small and skip tuning and reports, to show quickly whether the samples hold anything to learn.
+The fits here have the study's sizes. They skip tuning and reports, and score the train samples as well.
 """
 
 from collections.abc import Callable
@@ -74,22 +74,22 @@ def _try_out(inputs: StudyInputs, fit: Callable[[DataFrame, DataFrame], Transfor
     return score_samples(fit(samples.load("train"), samples.load("val")), samples.load())
 
 
-def quick_forest(spark: SparkSession, data_dir: str, trees: int = 20, depth: int = 8) -> DataFrame:
-    """Every sample's score under a small random forest."""
+def forest_scores(spark: SparkSession, data_dir: str, trees: int = 300, depth: int = 12) -> DataFrame:
+    """Every sample's score under the random forest."""
     return _try_out(StudyInputs(spark, data_dir), lambda train, _: fit_random_forest(train, trees, depth))
 
 
-def quick_boosting(spark: SparkSession, data_dir: str, trees: int = 10, depth: int = 4) -> DataFrame:
-    """Every sample's score under a few boosted trees."""
+def boosting_scores(spark: SparkSession, data_dir: str, trees: int = 300, depth: int = 6) -> DataFrame:
+    """Every sample's score under the boosted trees."""
     return _try_out(StudyInputs(spark, data_dir), lambda train, _: fit_boosted_trees(train, trees, depth))
 
 
-def quick_perceptron(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
-    """Every sample's score under a briefly trained perceptron."""
+def perceptron_scores(spark: SparkSession, data_dir: str, iterations: int = 30) -> DataFrame:
+    """Every sample's score under a perceptron that is fitted to a class-balanced draw."""
     return _try_out(StudyInputs(spark, data_dir), lambda train, _: fit_neural(train, iterations=iterations))
 
 
-def stopped_perceptron(spark: SparkSession, data_dir: str, epochs: int = 10, patience: int = 2) -> DataFrame:
+def stopped_perceptron(spark: SparkSession, data_dir: str, epochs: int = 30, patience: int = 5) -> DataFrame:
     """Every sample's score under the perceptron that early stopping keeps."""
 
     def fit(train: DataFrame, val: DataFrame) -> Transformer | None:
@@ -101,19 +101,21 @@ def stopped_perceptron(spark: SparkSession, data_dir: str, epochs: int = 10, pat
     return _try_out(StudyInputs(spark, data_dir), fit)
 
 
-def deployed_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save a small forest with its scalers as ``quick_forest``, and score freshly cut samples from that folder."""
-    inputs, store = StudyInputs(spark, data_dir), ModelStore(spark, Output.at(spark, out_dir).path("quick_forest"))
-    model, scaler = fit_random_forest(_stored_samples(inputs).load("train"), trees=20, depth=8), inputs.cohort.scaler
+def deployed_forest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = 300, depth: int = 12
+) -> DataFrame:
+    """Save the forest with its scalers as ``deployed_forest``, and score freshly cut samples from that folder."""
+    inputs, store = StudyInputs(spark, data_dir), ModelStore(spark, Output.at(spark, out_dir).path("deployed_forest"))
+    model, scaler = fit_random_forest(_stored_samples(inputs).load("train"), trees, depth), inputs.cohort.scaler
     if model is not None:
         store.save(model, scaler)
         model, scaler = store.load()
     return score_samples(model, inputs.cohort.samples(scaler))
 
 
-def score_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The small forest's mean score per split and class. A wider gap on train than elsewhere is overfitting."""
-    per_class = quick_forest(spark, data_dir).groupBy("split", "y")
+def score_separation(spark: SparkSession, data_dir: str, trees: int = 300, depth: int = 12) -> DataFrame:
+    """The forest's mean score per split and class. A wider gap on train than elsewhere is overfitting."""
+    per_class = forest_scores(spark, data_dir, trees, depth).groupBy("split", "y")
     return per_class.agg(F.count("*").alias("n_samples"), F.avg("score").alias("mean_score"))
 
 
@@ -128,7 +130,7 @@ def daily_network_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_test_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put an earlier study's test predictions into the prediction store, where new models are compared with them."""
     store = PredictionStore(spark, Output.at(spark, out_dir).path("predictions"))
-    store.save_each(StudyInputs(spark, data_dir).scores("test"))
+    store.save_each(StudyInputs(spark, data_dir).predictions.where(F.col("split") == "test"))
     return store.load()
 
 
@@ -138,8 +140,9 @@ def saved_split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_classes(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Every saved prediction with the class that ``threshold`` makes of its score."""
-    return StudyInputs(spark, data_dir).scores().withColumn("predicted", apply_threshold("score", threshold))
+    """Every saved prediction with the class that ``threshold`` makes of its score; null unless that is from 0 to 1."""
+    predicted = F.when(F.col("score").between(0, 1), apply_threshold("score", threshold))
+    return StudyInputs(spark, data_dir).predictions.withColumn("predicted", predicted)
 
 
 def confusion_by_model(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

@@ -26,9 +26,12 @@ HELD_OUT_SAMPLES = f"{SAMPLES} WHERE split <> 'train'"
 
 TEST_SCORES = f"SELECT * EXCLUDE (split) FROM ({USABLE}) WHERE split = 'test'"
 
+TEST_PREDICTIONS = "SELECT * EXCLUDE (split) FROM model_scores WHERE split = 'test'"
+
 SAVED_SPLIT_OVERLAP = overlap_in("model_scores")
 
-PREDICTED_CLASSES = f"SELECT *, (score > 0.5)::INTEGER AS predicted FROM ({USABLE})"
+PREDICTED_CLASSES = """
+SELECT *, CASE WHEN score BETWEEN 0 AND 1 THEN (score > 0.5)::INTEGER END AS predicted FROM model_scores"""
 
 MODEL_CONFUSION = f"SELECT model, {confusion('score > 0.5')} FROM ({USABLE}) GROUP BY model"
 

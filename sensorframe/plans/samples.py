@@ -7,12 +7,10 @@ from sensorframe.operators import balance
 from sensorframe.operators.cleaning import drop_missing, union_shards
 from sensorframe.operators.resampling import timed_readings
 from sensorframe.operators.scaling import saved_statistics
-from sensorframe.operators.sequences import summarise_splits
 from sensorframe.operators.splits import clean_assignment, split_entities, split_overlap
 from sensorframe.plans.inputs import StudyInputs
-from sensorframe.plans.stages import report_splits, write_samples
-from sensorframe.schemas import BUCKETS, SAMPLE_KEY, SPLITS
-from sensorframe.sources.output import Output
+from sensorframe.plans.stages import SYMPTOM_TARGET, Stages
+from sensorframe.schemas import BUCKETS, SAMPLE_KEY, SPLITS, SampleDesign
 from sensorframe.sources.scratch import materialize
 
 
@@ -34,35 +32,36 @@ def buckets_by_given_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_scalers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the mean and scale of every model input over the train users' rows, and return them as they load."""
-    path = Output.at(spark, out_dir).path("scalers")
-    StudyInputs(spark, data_dir).cohort.scaler.save(spark, path)
-    return saved_statistics(spark, path)
+    stages = Stages(spark, data_dir, out_dir)
+    stages.cohort().scaler.save(spark, stages.out.path("scalers"))
+    return saved_statistics(spark, stages.out.path("scalers"))
 
 
-def prepare_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store scaled samples by split: 20 buckets of history, the next bucket's context, and the target after that."""
-    cohort, out = StudyInputs(spark, data_dir).cohort, Output.at(spark, out_dir)
-    store = write_samples(cohort, out)
-    report_splits(cohort, store, out)
-    return store.load()
+def prepare_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None, **design: object) -> DataFrame:
+    """Store scaled samples by split: 20 buckets of history, the next bucket's context, and the target after that.
 
+    ``design`` takes other ``steps``, ``shift``, ``target``, ``channels`` or ``context``, as ``SampleDesign`` does.
+    """
+    return Stages(spark, data_dir, out_dir).samples(SampleDesign(**design)).load()
 
-def symptom_target_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def symptom_target_samples(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day_mode: str = "day_of_year"
+) -> DataFrame:
     """Store the same samples with reported symptoms as their target, for the days on which the user answered."""
-    return write_samples(StudyInputs(spark, data_dir).symptom_cohort, Output.at(spark, out_dir)).load()
+    return Stages(spark, data_dir, out_dir, day_mode).samples(SampleDesign(target=SYMPTOM_TARGET)).load()
 
 
 def load_flat_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each split from the sample store and lay every sample out as the 148 values that the tree models take."""
-    store = write_samples(StudyInputs(spark, data_dir).cohort, Output.at(spark, out_dir))
+    store = Stages(spark, data_dir, out_dir).samples()
     samples = union_shards(*[store.load(split) for split in SPLITS])
     return samples.select(*SAMPLE_KEY, "split", flatten_features().alias("features"), "y")
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, feature rows, samples, positive rate and sample shape of each split."""
-    cohort = StudyInputs(spark, data_dir).cohort
-    return summarise_splits(cohort.assignment, cohort.features, cohort.sample_keys())
+    return StudyInputs(spark, data_dir).cohort.summary()
 
 
 def _train_keys(spark: SparkSession, data_dir: str) -> DataFrame:

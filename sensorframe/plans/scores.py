@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorframe.evaluation import comparison, metrics, roc
+from sensorframe.evaluation.alarms import warning_quality
 from sensorframe.evaluation.bootstrap import bootstrap_auc
 from sensorframe.evaluation.calibration import brier_scores, fit_calibration
 from sensorframe.evaluation.metrics import CONFUSION
@@ -56,6 +57,14 @@ def tuned_threshold_report(spark: SparkSession, data_dir: str, out_dir: str | No
     return Output.at(spark, out_dir).parquet("report", report)
 
 
+def evaluate_early_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model as a warning system at its tuned threshold: what it catches, how early, and its false alarms."""
+    scores = StudyInputs(spark, data_dir).scores()
+    tuned = comparison.tuned_metrics(scores.where(F.col("split") == "val"), BY_F1, {PRIMARY_MODEL: BY_ACCURACY})
+    judged = scores.join(materialize(tuned.select("model", "threshold"), "thresholds"), "model", "left")
+    return warning_quality(judged.fillna(metrics.DEFAULT_THRESHOLD, ["threshold"]), [*_MODEL_SPLIT, "threshold"])
+
+
 def f1_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's test precision, recall and F1 change as the threshold goes from 0.10 to 0.85."""
     curve = threshold_curve(StudyInputs(spark, data_dir).scores("test"), by=_MODEL)

@@ -75,6 +75,31 @@ FROM (SELECT model, split, threshold, {confusion("score > threshold")},
       GROUP BY model, split, threshold) m
 JOIN ({ROC_AREAS}) USING (model, split)"""
 
+EARLY_WARNINGS = f"""
+WITH points AS (
+    SELECT model, split, threshold, user_key, anchor_ts, max(y) = 1 AS sick, max(score) > threshold AS warned
+    FROM ({USABLE}) JOIN (SELECT DISTINCT model, threshold FROM ({TUNED_REPORT})) USING (model)
+    GROUP BY model, split, threshold, user_key, anchor_ts),
+edges AS (
+    SELECT *, coalesce(anchor_ts - lag(anchor_ts) OVER w <= INTERVAL 15 MINUTE, false) AS follows,
+           sick AND NOT (follows AND lag(sick) OVER w) AS falls_sick,
+           warned AND NOT (follows AND lag(warned) OVER w) AS rings
+    FROM points WINDOW w AS (PARTITION BY model, split, user_key ORDER BY anchor_ts)),
+runs AS (
+    SELECT *, CASE WHEN sick THEN max(CASE WHEN falls_sick THEN anchor_ts END) OVER w END AS sick_since,
+           CASE WHEN warned THEN max(CASE WHEN rings THEN anchor_ts END) OVER w END AS warned_since
+    FROM edges WINDOW w AS (PARTITION BY model, split, user_key ORDER BY anchor_ts)),
+judged AS (
+    SELECT *, rings AND NOT bool_or(sick) OVER (PARTITION BY model, split, user_key, warned_since) AS is_false,
+           min(warned_since) OVER (PARTITION BY model, split, user_key, sick_since) AS first_warning,
+           CASE WHEN falls_sick THEN epoch(sick_since - first_warning) / 60 END AS lead_minutes
+    FROM runs)
+SELECT model, split, threshold, count(*) FILTER (falls_sick) AS n_episodes, count(*) FILTER (rings) AS n_alarms,
+       count(lead_minutes) AS n_caught, count(*) FILTER (lead_minutes > 0) AS n_early,
+       avg(lead_minutes) AS mean_lead_minutes, count(*) FILTER (is_false) AS n_false_alarms,
+       n_false_alarms / count(DISTINCT (user_key, anchor_ts::DATE)) AS false_alarms_per_day
+FROM judged GROUP BY model, split, threshold"""
+
 F1_CURVE = f"""
 SELECT model, threshold_pct, tp + fp AS n_predicted, "precision", recall, f1
 FROM ({CURVES}) WHERE split = 'test' AND threshold_pct % 5 = 0"""

@@ -1,79 +1,196 @@
-"""The preparation stages of a study. Each stores its result with its reports, and returns it as stored."""
+"""The preparation stages of a study as stored tables, each of which is made from the stored tables before it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import quoted
+from sensorframe.operators import watch_lines
 from sensorframe.operators.balance import class_counts
-from sensorframe.operators.cleaning import drop_missing, order_series
-from sensorframe.operators.cohort import Cohort
+from sensorframe.operators.cleaning import order_series
+from sensorframe.operators.cohort import Cohort, require_design
 from sensorframe.operators.features import feature_table
 from sensorframe.operators.joins import attach_labels
-from sensorframe.operators.labels import symptom_label
+from sensorframe.operators.labels import worst_label_per_day
 from sensorframe.operators.resampling import sensor_buckets, timed_readings
 from sensorframe.operators.scaling import Scaler
-from sensorframe.operators.sequences import summarise_splits
 from sensorframe.operators.splits import require_disjoint
-from sensorframe.operators.watch_lines import accepted_readings, further_columns, parse_lines
-from sensorframe.schemas import LABELS
+from sensorframe.plans.inputs import StudyInputs
+from sensorframe.schemas import DAY_KEY, FEATURE_KEY, STUDY_DESIGN, SampleDesign
+from sensorframe.sources.csv_tables import write_csv
 from sensorframe.sources.output import Output, as_records
-from sensorframe.sources.scratch import materialize
+from sensorframe.sources.scratch import materialize, scratch_scope
 from sensorframe.sources.stores import SampleStore
+from sensorframe.sources.tables import has_table
 
+SYMPTOM_TARGET = "asthma_attack"
 
-def write_readings(lines: DataFrame, out: Output) -> DataFrame:
-    """Combine the well-formed lines of watch exports into ``readings``, ordered by user and time."""
-    readings = accepted_readings(parse_lines(lines), further_columns(lines))
-    # A sort reads its input twice, first to sample it, so the parsed rows are stored in between.
-    return out.csv("readings", order_series(materialize(readings, "readings")))
-
-
-def write_buckets(readings: DataFrame, out: Output) -> DataFrame:
-    """Resample raw readings into ``buckets``."""
-    return out.csv("buckets", sensor_buckets(timed_readings(readings)))
-
-
-def write_labels(questionnaire: DataFrame, out: Output) -> DataFrame:
-    """Label every questionnaire entry, into ``labels``."""
-    return out.csv("labels", symptom_label(questionnaire).select(*LABELS.names))
-
-
-def write_features(buckets: DataFrame, environment: DataFrame, out: Output, day_mode: str = "day_of_year") -> DataFrame:
-    """Derive ``features`` from stored buckets, and report the table's size and the balance of its target."""
-    stored = out.csv("features", feature_table(buckets, environment, day_mode))
-    counts = class_counts(stored, "event_attack_window")
-    n_rows = sum(counts)
-    shares = {value: count / n_rows for value, count in enumerate(counts) if count}
-    out.report("features", {"n_rows": n_rows, "n_columns": len(stored.columns), "event_attack_window": shares})
-    return stored
-
-
-def write_labelled(features: DataFrame, labels: DataFrame, out: Output) -> DataFrame:
-    """Keep the feature rows whose day has a label, as ``labelled``, and report what that dropped."""
-    joined = attach_labels(features, labels, keep_unlabelled=True)
-    columns = [*features.columns, "entry_id", "asthma_attack"]
-    stored = out.csv("labelled", drop_missing(joined, ["asthma_attack"]).select(*map(quoted, columns)))
-    counts = dict(joined.groupBy("asthma_attack").count().collect())
-    n_missing, n_kept = counts.pop(None, 0), sum(counts.values())
-    before = {"n_rows": n_kept + n_missing, "n_missing_labels": n_missing}
-    after = {"n_rows": n_kept, "n_missing_labels": 0}
-    out.report("labelled", {"before_drop": before, "after_drop": after, "asthma_attack": counts})
-    return stored
+_PREFIXES = {"day_of_year": "", "offset": "same_day_"}
 
 
-def write_samples(cohort: Cohort, out: Output) -> SampleStore:
-    """Store a cohort's ``samples`` and ``scalers``, after checking that its splits are disjoint."""
-    require_disjoint(cohort.assignment)
-    cohort.scaler.save(out.spark, out.path("scalers"))
-    store = SampleStore(out.spark, out.path("samples"))
-    store.save(cohort.samples())
-    return store
+@dataclass(frozen=True)
+class StageTable:
+    """A stage's Parquet table. Its ``edition`` changes whenever it is written anew."""
 
+    out: Output
+    name: str
+    edition: str
 
-def stored_scaler(out: Output) -> Scaler:
-    """The scaler of the samples that ``write_samples`` stored."""
-    return Scaler.load(out.spark, out.path("scalers"))
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The stored rows."""
+        return self.out.spark.read.parquet(self.out.path(f"{self.name}.parquet"))
 
+    def exported(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The stored rows, after bringing the CSV table of the stage's name up to date for other tools."""
+        self.out.once(self.name, lambda: write_csv(arrange(self.rows), self.out.path(self.name)), self.edition)
+        return self.rows
+
+
+@dataclass(frozen=True)
+class StageSamples(SampleStore):
+    """Stored samples with the design that they were cut by and the scaler of their values."""
 
-def report_splits(cohort: Cohort, store: SampleStore, out: Output) -> None:
-    """Report each split's users, samples, sample shape and positive rate."""
-    out.report("splits", as_records(summarise_splits(cohort.assignment, cohort.features, store.load())))
+    design: SampleDesign
+    scaler_path: str
+    edition: str
+
+    @cached_property
+    def scaler(self) -> Scaler:
+        """The saved statistics of the train users' rows."""
+        return Scaler.load(self.spark, self.scaler_path)
+
+
+class Stages:
+    """The stage tables in ``out_dir``. Asking for one builds it, and those before it, only if absent or out of date.
+
+    A table is out of date once a file of its raw input has changed or a table that it was made from has been rebuilt.
+    Buckets come from the watch exports if ``from_exports`` is set or the study has no ``watch_readings``. Tables that
+    match days by ``day_mode="offset"`` have names of their own, which start with ``same_day_``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        day_mode: str = "day_of_year",
+        from_exports: bool = False,
+    ) -> None:
+        if day_mode not in _PREFIXES:
+            raise ValueError(f"day_mode must be one of {list(_PREFIXES)}, not {day_mode!r}")
+        self.inputs, self.out = StudyInputs(spark, data_dir), Output.at(spark, out_dir)
+        self.day_mode, self.prefix = day_mode, _PREFIXES[day_mode]
+        self._needs_exports = from_exports
+        self._from_exports = from_exports or not has_table(spark, data_dir, "watch_readings")
+
+    @cached_property
+    def readings(self) -> StageTable:
+        """The well-formed lines of the watch exports."""
+
+        def build() -> DataFrame:
+            lines = self.inputs.export_lines()
+            names = watch_lines.header_names(lines)
+            if self._needs_exports and (names or not lines.isEmpty()):
+                watch_lines.require_reading_columns(names)
+            return watch_lines.accepted_readings(watch_lines.parse_lines(lines), watch_lines.further_columns(names))
+
+        return self._table("readings", build, [self.inputs.state_of("watch_files")])
+
+    def exported_readings(self) -> DataFrame:
+        """The same, exported in the order of user and time."""
+        return self.readings.exported(order_series)
+
+    @cached_property
+    def buckets(self) -> StageTable:
+        """The quarter-hour sensor buckets."""
+        source = self.readings.edition if self._from_exports else self.inputs.state_of("watch_readings")
+
+        def build() -> DataFrame:
+            return sensor_buckets(timed_readings(self.readings.rows if self._from_exports else self.inputs.readings))
+
+        return self._table("buckets", build, [source])
+
+    @cached_property
+    def labels(self) -> StageTable:
+        """The label of every questionnaire entry."""
+        return self._table("labels", lambda: self.inputs.labels, [self.inputs.state_of("daily_questionnaire")])
+
+    @cached_property
+    def features(self) -> StageTable:
+        """The feature table, with a report of its size and the balance of its target."""
+
+        def build() -> DataFrame:
+            return feature_table(self.buckets.rows, self.inputs.environment, self.day_mode)
+
+        def report(stored: DataFrame) -> Mapping:
+            counts = class_counts(stored, "event_attack_window")
+            shares = {value: count / sum(counts) for value, count in enumerate(counts) if count}
+            return {"n_rows": sum(counts), "n_columns": len(stored.columns), "event_attack_window": shares}
+
+        sources = [self.inputs.state_of("daily_environment"), self.buckets.edition]
+        return self._table(f"{self.prefix}features", build, sources, report)
+
+    @cached_property
+    def labelled(self) -> StageTable:
+        """The feature rows once for each label of their day, with a report of what that dropped."""
+        features, labels = self.features, self.labels
+
+        def build() -> DataFrame:
+            columns = [*features.rows.columns, "entry_id", SYMPTOM_TARGET]
+            return attach_labels(features.rows, labels.rows).select(*map(quoted, columns))
+
+        def report(stored: DataFrame) -> Mapping:
+            unlabelled_days = features.rows.groupBy(*DAY_KEY).count().join(labels.rows, list(DAY_KEY), "left_anti")
+            n_missing = unlabelled_days.agg(F.sum("count")).first()[0] or 0
+            counts = {value: count for value, count in enumerate(class_counts(stored, SYMPTOM_TARGET)) if count}
+            before = {"n_rows": sum(counts.values()) + n_missing, "n_missing_labels": n_missing}
+            after = {"n_rows": sum(counts.values()), "n_missing_labels": 0}
+            return {"before_drop": before, "after_drop": after, SYMPTOM_TARGET: counts}
+
+        return self._table(f"{self.prefix}labelled", build, [features.edition, labels.edition], report)
+
+    def cohort(self, design: SampleDesign = STUDY_DESIGN) -> Cohort:
+        """The stored features for a design. The symptom target is the worst label of a row's day, or null."""
+        features = self.features.rows
+        if design.target != SYMPTOM_TARGET:
+            require_design(features, design)
+            return Cohort(features, design)
+        require_design(features, replace(design, target=STUDY_DESIGN.target))
+        labelled = features.join(materialize(worst_label_per_day(self.labels.rows), "labels"), list(DAY_KEY), "left")
+        return Cohort(materialize(labelled.select(*FEATURE_KEY, *design.inputs, design.target), "features"), design)
+
+    def samples(self, design: SampleDesign = STUDY_DESIGN, name: str | None = None) -> StageSamples:
+        """Scaled samples as ``<name>samples``, with ``<name>scalers`` and a report on the splits.
+
+        By default the name tells designs apart, so that the samples of one never replace those of another.
+        """
+        name = f"{self.prefix}{design.label}" if name is None else name
+        store = SampleStore(self.out.spark, self.out.path(f"{name}samples"))
+        scaler_path = self.out.path(f"{name}scalers")
+
+        def write() -> None:
+            with scratch_scope(self.out.spark):
+                cohort = self.cohort(design)
+                require_disjoint(cohort.assignment)
+                cohort.scaler.save(self.out.spark, scaler_path)
+                store.save(cohort.samples())
+                self.out.report(f"{name}splits", as_records(cohort.summary(store.load())))
+
+        sources = [self.features.edition, self.labels.edition if design.target == SYMPTOM_TARGET else None]
+        edition = self.out.once(f"{name}samples", write, design, *sources)
+        return StageSamples(store.spark, store.path, design, scaler_path, edition)
+
+    def _table(
+        self, name: str, build: Callable[[], DataFrame], sources: list, report: Callable[..., Mapping] | None = None
+    ) -> StageTable:
+        def write() -> None:
+            with scratch_scope(self.out.spark):
+                stored = self.out.parquet(f"{name}.parquet", build())
+            if report:
+                self.out.report(name, report(stored))
+
+        return StageTable(self.out, name, self.out.once(f"{name}.parquet", write, *sources))

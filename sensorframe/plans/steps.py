@@ -16,7 +16,7 @@ from sensorframe.operators.resampling import sensor_buckets, timed_readings
 from sensorframe.operators.series import Series
 from sensorframe.operators.watch_lines import accepted_readings, parse_lines
 from sensorframe.plans.inputs import StudyInputs
-from sensorframe.plans.stages import write_buckets
+from sensorframe.plans.stages import Stages
 from sensorframe.schemas import (
     BUCKET_KEY,
     BUCKETS,
@@ -104,9 +104,9 @@ def first_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_bucket_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The timestamps of the CSV bucket table as they are written there, and as they parse."""
-    out = Output.at(spark, out_dir)
-    write_buckets(StudyInputs(spark, data_dir).readings, out)
-    texts = scan_csv(spark, out.path("buckets"), declare(user_key=LONG, datetime=STRING))
+    stages = Stages(spark, data_dir, out_dir)
+    stages.buckets.exported()
+    texts = scan_csv(spark, stages.out.path("buckets"), declare(user_key=LONG, datetime=STRING))
     parsed = clock.parse_timestamp("datetime").alias("parsed")
     return texts.select("user_key", F.col("datetime").alias("written"), parsed)
 

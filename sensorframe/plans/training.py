@@ -1,10 +1,12 @@
 """Training the study's models, and scoring with a saved network.
 
 A training job fits on the train users, tunes its decision threshold on the validation users and reports on the test
-users. It returns the scored validation and test samples, or no rows if the train samples lack a class.
+users. It returns the scored validation and test samples, or no rows if the train samples lack a class. It starts from
+the samples in its ``out_dir`` if they are up to date. ``design`` takes the fields of ``SampleDesign``; what is trained
+on other samples than the study's goes to a subfolder of its own.
 """
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from zlib import crc32
 
 from pyspark.ml import Transformer
@@ -12,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.evaluation import roc
-from sensorframe.evaluation.metrics import classification_metrics
+from sensorframe.evaluation.metrics import classification_metrics, usable
 from sensorframe.evaluation.thresholds import BY_ACCURACY, BY_F1, Tuning, best_threshold, threshold_curve
 from sensorframe.functions.flags import apply_threshold
-from sensorframe.models.checkpoints import Checkpoint, save_checkpoint
+from sensorframe.models.checkpoints import Checkpoint
 from sensorframe.models.early_stopping import Fit, fit_early_stopping
 from sensorframe.models.fusion import FusionSettings, fusion_learner, score_sequences
 from sensorframe.models.layout import score_samples
@@ -24,59 +26,88 @@ from sensorframe.models.trees import fit_boosted_trees, fit_random_forest
 from sensorframe.operators.balance import class_counts
 from sensorframe.plans.inputs import StudyInputs
 from sensorframe.plans.scores import PRIMARY_MODEL, write_comparison
-from sensorframe.plans.stages import stored_scaler, write_samples
-from sensorframe.schemas import BOOLEAN, DOUBLE, INT, SAMPLE_KEY, declare
+from sensorframe.plans.stages import SYMPTOM_TARGET, Stages, StageSamples
+from sensorframe.schemas import BOOLEAN, DOUBLE, INT, SAMPLE_KEY, SampleDesign, declare
 from sensorframe.sources.output import Output, as_records
 from sensorframe.sources.stores import PredictionStore, SampleStore
 from sensorframe.sources.tables import local_table
 
 LOSS_HISTORY = declare(round=INT, train_loss=DOUBLE, val_loss=DOUBLE, is_best=BOOLEAN)
+EVENT_FORECAST = SampleDesign(
+    steps=8,
+    shift=12,
+    target="event_attack",
+    channels=("hr_zscore", "hr_diff", "hr_std", "steps_sum", "intensity_mean", "activity_level"),
+    context=("hour", "temperature", "humidity", "pm2_5", "no2"),
+)
 
 
 def train_random_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = 300, depth: int = 12
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = 300, depth: int = 12, **design: object
 ) -> DataFrame:
     """Train the random forest baseline on the heart-rate target, and save its test scores as ``forest``."""
-    out = Output.at(spark, out_dir)
-    return run_forest(write_samples(StudyInputs(spark, data_dir).cohort, out), out, trees, depth)
+    return run_forest(*_prepared(spark, data_dir, out_dir, design), trees, depth)
 
 
 def train_symptom_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = 300, depth: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trees: int = 300,
+    depth: int = 12,
+    day_mode: str = "day_of_year",
 ) -> DataFrame:
     """Train the same forest on reported symptoms, and save its test scores as ``symptom_forest``."""
-    out = Output.at(spark, out_dir)
-    samples = write_samples(StudyInputs(spark, data_dir).symptom_cohort, out)
-    return run_forest(samples, out, trees, depth, name="symptom_forest")
+    stages = Stages(spark, data_dir, out_dir, day_mode)
+    samples = stages.samples(SampleDesign(target=SYMPTOM_TARGET))
+    return run_forest(samples, stages.out, trees, depth, name=f"{stages.prefix}symptom_forest")
 
 
 def train_boosted_trees(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = 300, depth: int = 6
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = 300, depth: int = 6, **design: object
 ) -> DataFrame:
     """Train the boosted-tree baseline, and save its test scores as ``boosted``."""
-    out = Output.at(spark, out_dir)
-    return run_boosted(write_samples(StudyInputs(spark, data_dir).cohort, out), out, trees, depth)
+    return run_boosted(*_prepared(spark, data_dir, out_dir, design), trees, depth)
 
 
-def train_perceptron(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_perceptron(spark: SparkSession, data_dir: str, out_dir: str | None = None, **design: object) -> DataFrame:
     """Train a perceptron with one hidden layer on a class-balanced draw, and save its test scores as ``perceptron``."""
-    out = Output.at(spark, out_dir)
-    samples = write_samples(StudyInputs(spark, data_dir).cohort, out)
+    samples, out = _prepared(spark, data_dir, out_dir, design)
     return _evaluate("perceptron", _held_out_scores(fit_neural(samples.load("train")), samples), BY_ACCURACY, out)
 
 
-def train_fusion_network(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 30) -> DataFrame:
+def train_fusion_network(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 30, **design: object
+) -> DataFrame:
     """Train the convolutional and recurrent network, and compare it with any baselines in the same ``out_dir``."""
-    out = Output.at(spark, out_dir)
-    return run_network(write_samples(StudyInputs(spark, data_dir).cohort, out), out, epochs)
+    return run_network(*_prepared(spark, data_dir, out_dir, design), epochs)
+
+
+def run_configured_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    name: str = "experiment",
+    epochs: int = 30,
+    **design: object,
+) -> DataFrame:
+    """Cut samples of your own design, train a network that is sized to them, and keep both in the folder ``name``.
+
+    By default it forecasts a heart-rate event three hours ahead. The result shows each sample's inputs as well.
+    """
+    stages = Stages(spark, data_dir, out_dir)
+    samples, out = stages.samples(replace(EVENT_FORECAST, **design), f"{name}/"), stages.out.within(name)
+    held_out = samples.load("val", "test").withColumn("inputs", F.struct("x_time", "x_env"))
+    scores = _network_scores(samples, held_out, out, epochs)
+    scores = scores.select(*SAMPLE_KEY, "anchor_ts", "split", "inputs.*", "y", "score")
+    return _evaluate(PRIMARY_MODEL, scores, BY_ACCURACY, out)
 
 
 def early_stopping_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 30, patience: int = 5
 ) -> DataFrame:
     """The loss curve of a small perceptron under early stopping. Run again on the same ``out_dir``, it resumes."""
-    out = Output.at(spark, out_dir)
-    samples = write_samples(StudyInputs(spark, data_dir).cohort, out)
+    samples, out = _prepared(spark, data_dir, out_dir, {})
     train, val = samples.load("train"), samples.load("val")
     if not all(class_counts(train)) or val.isEmpty():
         return local_table(spark, [], LOSS_HISTORY)
@@ -106,30 +137,37 @@ def run_boosted(samples: SampleStore, out: Output, trees: int, depth: int = 6) -
     return _evaluate("boosted", _held_out_scores(model, samples), BY_F1, out)
 
 
-def run_network(samples: SampleStore, out: Output, epochs: int, settings: FusionSettings | None = None) -> DataFrame:
+def run_network(samples: StageSamples, out: Output, epochs: int) -> DataFrame:
     """Fit, tune and evaluate the fusion network on stored samples, and store the data behind its charts."""
-    spark, train, val = out.spark, samples.load("train"), samples.load("val")
-    if all(class_counts(train)):
-        # A cohort too small for validation samples has only the train samples to choose its best epoch by.
-        with fusion_learner(train, train if val.isEmpty() else val, settings) as learner:
-            folder = _epochs_folder(out, PRIMARY_MODEL, samples, learner.settings)
-            fit = fit_early_stopping(spark, learner, folder, epochs)
-        checkpoint = Checkpoint(fit.model.weights, stored_scaler(out))
-        save_checkpoint(spark, checkpoint, out.path(f"{PRIMARY_MODEL}/network_checkpoint.parquet"))
-        out.parquet(f"{PRIMARY_MODEL}/losses", _loss_history(spark, fit).coalesce(1))
-        scores = score_sequences(samples.load(), checkpoint.weights)
-    else:
-        scores = _held_out_scores(None, samples)
-    held_out = _evaluate(PRIMARY_MODEL, scores, BY_ACCURACY, out)
-
+    held_out = _evaluate(PRIMARY_MODEL, _network_scores(samples, samples.load(), out, epochs), BY_ACCURACY, out)
     test, by = held_out.where(F.col("split") == "test"), ["split"]
     out.report(f"{PRIMARY_MODEL}_shuffled", as_records(roc.permutation_auc(test, by)))
     out.parquet(f"{PRIMARY_MODEL}/roc", roc.roc_points(test, by))
     out.parquet(f"{PRIMARY_MODEL}/threshold_curve", threshold_curve(test))
-    write_comparison(PredictionStore(spark, out.path("predictions")).load(), out)
+    write_comparison(usable(PredictionStore(out.spark, out.path("predictions")).load()), out)
     return held_out
 
 
+def _prepared(spark: SparkSession, data_dir: str, out_dir: str | None, design: dict) -> tuple[StageSamples, Output]:
+    """The stored samples of a design, and the output for the models that learn from them."""
+    stages, chosen = Stages(spark, data_dir, out_dir), SampleDesign(**design)
+    return stages.samples(chosen), stages.out.within(f"{chosen.label}models") if chosen.label else stages.out
+
+
+def _network_scores(samples: StageSamples, scored: DataFrame, out: Output, epochs: int) -> DataFrame:
+    """Fit and save the network, and score the rows of ``scored`` with the saved copy."""
+    spark, train, val = out.spark, samples.load("train"), samples.load("val")
+    if not all(class_counts(train)):
+        return score_samples(None, scored).limit(0)
+    # A cohort too small for validation samples has only the train samples to choose its best epoch by.
+    with fusion_learner(train, train if val.isEmpty() else val) as learner:
+        fit = fit_early_stopping(spark, learner, _epochs_folder(out, PRIMARY_MODEL, samples, learner.settings), epochs)
+    Checkpoint(fit.model.weights, samples.scaler, samples.design).save(spark, out.path(PRIMARY_MODEL))
+    out.parquet(f"{PRIMARY_MODEL}/losses", _loss_history(spark, fit).coalesce(1))
+    saved = Checkpoint.load(spark, out.path(PRIMARY_MODEL))
+    return score_sequences(scored, saved.weights, saved.network)
+
+
 def _held_out_scores(model: Transformer | None, samples: SampleStore) -> DataFrame:
     scores = score_samples(model, samples.load("val", "test"))
     return scores if model else scores.limit(0)
@@ -137,21 +175,19 @@ def _held_out_scores(model: Transformer | None, samples: SampleStore) -> DataFra
 
 def _evaluate(name: str, scores: DataFrame, tuning: Tuning, out: Output) -> DataFrame:
     """Store a model's scores, tune its threshold, report each scored split and save the test predictions."""
+    out.retract(name)
     scores, split = out.parquet(f"{name}/scores", scores), F.col("split")
     threshold = best_threshold(scores.where(split == "val"), tuning).first().threshold
     figures = classification_metrics(scores, threshold, ["split"]).join(roc.roc_auc(scores, ["split"]), "split")
     out.report(name, {"threshold": threshold, "splits": as_records(figures)})
     PredictionStore(out.spark, out.path("predictions")).save(name, scores.where(split == "test"))
     decided = {"threshold": F.lit(threshold), "predicted": apply_threshold("score", threshold)}
-    return scores.where(split != "train").select(*SAMPLE_KEY, "split", "y", "score").withColumns(decided)
+    return scores.where(split != "train").drop("anchor_ts").withColumns(decided)
 
 
-def _epochs_folder(out: Output, name: str, samples: SampleStore, settings: FusionSettings | None = None) -> str:
-    """A folder named after the samples, their scaler and the settings, so that changed input starts a new training."""
-    keys = samples.load().agg(F.bit_xor(F.xxhash64(*SAMPLE_KEY, "anchor_ts", "split", "y"))).first()[0]
-    # Rounded, because the last digits of a distributed sum differ from run to run.
-    scales = sorted(f"{column} {scale:.6g}" for column, scale in stored_scaler(out).scale.items())
-    return out.path(f"{name}/epochs-{crc32(repr((keys, scales, settings)).encode()):08x}")
+def _epochs_folder(out: Output, name: str, samples: StageSamples, settings: FusionSettings | None = None) -> str:
+    """A folder named after the samples and the settings, so that a change of either starts a new training."""
+    return out.path(f"{name}/epochs-{crc32(repr((samples.edition, settings)).encode()):08x}")
 
 
 def _loss_history(spark: SparkSession, fit: Fit) -> DataFrame:

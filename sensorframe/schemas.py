@@ -1,5 +1,8 @@
 """Column groups and the declared schema of every table that is read or stored."""
 
+from dataclasses import dataclass
+from zlib import crc32
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -42,6 +45,43 @@ FEATURE_KEY = ("user_key", *FEATURE_ORDER)
 SAMPLE_KEY = ("user_key", "anchor_no")
 
 
+@dataclass(frozen=True)
+class SampleDesign:
+    """What a sample holds: ``steps`` rows of ``channels``, the next row's ``context``, and a later row's ``target``.
+
+    The target lies ``shift`` rows after the row of the context. The defaults are those of the study.
+    """
+
+    steps: int = HISTORY_STEPS
+    shift: int = 1
+    target: str = "event_attack_window"
+    channels: tuple[str, ...] = CHANNELS
+    context: tuple[str, ...] = CONTEXT
+
+    def __post_init__(self) -> None:
+        for name in ("channels", "context"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
+        if self.steps < 2 or self.shift < 0 or not self.channels or not self.context:
+            raise ValueError("A sample needs two steps, a shift of 0 or more, a channel and a context column")
+        if len({*self.inputs, *FEATURE_KEY}) < len(self.inputs) + len(FEATURE_KEY):
+            raise ValueError("A column can be an input only once, and a key column not at all")
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The channels and then the context columns."""
+        return self.channels + self.context
+
+    @property
+    def label(self) -> str:
+        """A prefix for the names of what is stored under this design; empty for the study's own."""
+        reshaped = self != SampleDesign(target=self.target)
+        target = "" if self.target == SampleDesign.target else f"{self.target}_"
+        return target + (f"{crc32(repr(self).encode()):08x}_" if reshaped else "")
+
+
+STUDY_DESIGN = SampleDesign()
+
+
 def declare(*bases: StructType, **columns: DataType) -> StructType:
     """A schema of the fields of ``bases`` followed by the named, nullable ``columns``."""
     inherited = [field for base in bases for field in base]
@@ -54,6 +94,11 @@ UPLOADS = declare(file_id=LONG, file_name=STRING, content=STRING)
 ENVIRONMENT = declare(env_id=LONG, user_key=LONG, date=INT, **dict.fromkeys(CONTEXT, DOUBLE))
 QUESTIONNAIRE = declare(entry_id=LONG, user_key=LONG, date=INT, **dict.fromkeys(SYMPTOMS, BOOLEAN), **{INHALER: DOUBLE})
 SUBMITTED_QUESTIONNAIRE = declare(QUESTIONNAIRE, submitted_at=TIMESTAMP)
+RAW_TABLES = {
+    "watch_readings": SYNCED_READINGS,
+    "daily_environment": ENVIRONMENT,
+    "daily_questionnaire": SUBMITTED_QUESTIONNAIRE,
+}
 ASSIGNMENT = declare(user_key=LONG, split=STRING)
 PREDICTIONS = declare(model=STRING, split=STRING, user_key=LONG, anchor_ts=TIMESTAMP, y=INT, score=DOUBLE)
 TENSORS = declare(tensor_name=STRING, dims=ArrayType(INT), weights=ArrayType(FloatType()))

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.sensorframe.maxGroupRows"
+MAX_BATCH_BYTES = "spark.sensorframe.maxBatchBytes"
 WHOLE_FILE_BYTES = "spark.sensorframe.wholeFileBytes"
 
 # With fewer rows than this, a task's overhead outweighs its work.
@@ -36,6 +37,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    """The most input that one batch of a stream takes, unless a single file is larger."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, str(256 * 1024**3)))
+
+
 def whole_file_bytes(spark: SparkSession) -> int:
     """The largest CSV shard that one task reads whole; larger shards are read in splits."""
     return int(spark.conf.get(WHOLE_FILE_BYTES, str(32 * 1024 * 1024)))

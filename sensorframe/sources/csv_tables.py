@@ -1,9 +1,23 @@
-"""Stage tables as CSV with a header, written so that they read back to exactly the same values."""
+"""CSV tables with a header: written so that they read back exactly, and read however another tool has written them.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampType
+Spark lines the files of one read up by position, and can split a file only if no value in it holds a line break. So
+one pass over the plain lines first finds each part's layout, and the parts of each layout are then read together.
+"""
 
-from sensorframe.schemas import STRING, TIMESTAMP
+import csv
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
+
+from sensorframe.functions.columns import column, free_name
+from sensorframe.functions.parsing import field_text, parse_boolean, parse_decimal, parse_integer
+from sensorframe.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP
+from sensorframe.sources import files
 
 _DIALECT = {
     "header": True,
@@ -12,15 +26,22 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 class MissingColumnsError(ValueError):
     """An input lacks a column that the job needs."""
 
 
-def require_columns(found: list[str], schema: StructType, source: str) -> None:
+class _Layout(NamedTuple):
+    names: list[str]
+    has_line_breaks: bool
+    paths: list[str]
+
+
+def require_columns(found: Iterable[str], schema: StructType, source: str) -> None:
     """Refuse a source that lacks any declared column."""
-    absent = [name for name in schema.names if name not in found]
+    absent = [name for name in schema.names if name not in set(found)]
     if absent:
         raise MissingColumnsError(f"{source} lacks the required columns: {', '.join(absent)}")
 
@@ -33,28 +54,94 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def store_csv(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the table at ``path`` and return it as it reads back."""
     write_csv(rows, path)
-    return _read_as(rows.sparkSession, path, rows.schema)
+    return scan_csv(rows.sparkSession, path, rows.schema)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV table whose parts share one header.
+    """Read a CSV file, or a folder of parts, with types. A value that does not fit its type is an error.
+
+    With a ``schema``, its columns are required and any others are read as text. Without one, types are inferred,
+    which costs another pass; a clock reading stays text. Outside text columns, ``NA`` and ``null`` are missing values.
+    """
+    texts = scan_texts(spark, path, schema.names if schema else ()).drop("_split")
+    schema = schema or _infer_types(texts)
+    require_columns(texts.columns, schema, path)
+    return texts.withColumns({field.name: _typed(column(field.name), field.dataType) for field in schema})
+
+
+def scan_texts(spark: SparkSession, path: str, expected: Iterable[str] = ()) -> DataFrame:
+    """Every column of the parts as text, matched by name, and ``_split``: the file and the start of a row's split.
 
-    With a ``schema``, its columns are required and matched by name, and any others are read as text. Without one,
-    types are inferred, which costs an extra pass over the data.
+    Parts may differ in their columns and in the order of those, in quoting, line ends and byte order marks. A part
+    whose header names none of the ``expected`` columns is refused.
     """
-    if schema is None:
-        inferred = spark.read.options(**_DIALECT, inferSchema=True, multiLine=True).csv(path).schema
-        zoneless = [StructField(f.name, TIMESTAMP) if f.dataType == TimestampType() else f for f in inferred]
-        return _read_as(spark, path, StructType(zoneless))
-    header = spark.read.options(**_DIALECT).csv(path).columns
-    require_columns(header, schema, path)
-    fields = [schema[name] if name in schema.names else StructField(name, STRING) for name in header]
-    return _read_as(spark, path, StructType(fields))
-
-
-def _read_as(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    # Only text can hold line breaks, and allowing for them makes a part unsplittable. A null marker that never
-    # occurs keeps a quoted empty text apart from an empty field.
-    has_text = any(field.dataType == STRING for field in schema)
-    reader = spark.read.schema(schema).options(**_DIALECT, mode="FAILFAST", nullValue="\0")
-    return (reader.options(multiLine=True, lineSep="\n") if has_text else reader).csv(path)
+    expected, tables = list(expected), []
+    for layout in _layouts(spark, path):
+        if expected and not set(expected) & set(layout.names):
+            raise MissingColumnsError(f"The header of {layout.paths[0]} names none of: {', '.join(expected)}")
+        tables.append(_read_layout(spark, layout))
+    if not tables:
+        return _read_layout(spark, _Layout(expected, False, [path]))
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def _layouts(spark: SparkSession, path: str) -> Iterator[_Layout]:
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
+    lines = lines.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    lines = lines.withColumn("row", F.monotonically_increasing_id())
+    # A line with an odd number of quotes ends inside a value.
+    is_open = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+    parts = lines.groupBy("file_path").agg(
+        F.min(F.struct("file_block_start", "row", "value"))["value"].alias("header"),
+        F.array_contains(F.collect_set(is_open), True).alias("has_line_breaks"),
+    )
+    layouts = parts.groupBy("header", "has_line_breaks").agg(F.array_sort(F.collect_list("file_path")).alias("paths"))
+    for header, has_line_breaks, paths in sorted(layouts.collect(), key=lambda layout: layout.paths[0]):
+        names: list[str] = []
+        for name in next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")], skipinitialspace=True)):
+            names.append(free_name(name.strip(" "), names))
+        yield _Layout(names, has_line_breaks, [unquote(uri) for uri in paths])
+
+
+def _read_layout(spark: SparkSession, layout: _Layout) -> DataFrame:
+    # A null marker that never occurs keeps a quoted empty text apart from an empty field.
+    reader = spark.read.options(**_DIALECT, nullValue="\0")
+    if layout.has_line_breaks:
+        # With any other separator the parser would rewrite the line breaks inside values.
+        reader = reader.options(multiLine=True, lineSep="\n")
+    schema = StructType([StructField(name, STRING) for name in layout.names])
+    rows = reader.csv([files.literal(path) for path in layout.paths], schema)
+    rows = rows.withColumn("_split", F.struct("_metadata.file_path", "_metadata.file_block_start"))
+    if not layout.has_line_breaks:
+        return rows
+    last = column(layout.names[-1])
+    return rows.withColumn(layout.names[-1], F.when(last != "\r", F.regexp_replace(last, r"\r\z", "")))
+
+
+def _typed(field: Column, kind: DataType) -> Column:
+    if kind == STRING:
+        return field
+    return F.when(F.lit(kind == DOUBLE) & (field == "NaN"), field).otherwise(field_text(field)).cast(kind)
+
+
+def _infer_types(texts: DataFrame) -> StructType:
+    """For each column, the first type that all of its values fit."""
+
+    def readers(text: Column) -> dict[DataType, Column]:
+        return {
+            INT: parse_integer(text, "int"),
+            LONG: parse_integer(text),
+            DOUBLE: parse_decimal(text),
+            BOOLEAN: parse_boolean(text),
+            DATE: F.when(text.rlike(_ISO_DATE + r"\z"), text.try_cast(DATE)),
+            TIMESTAMP: F.when(text.rlike(_ISO_DATE), text.try_cast(TIMESTAMP)),
+        }
+
+    def narrowest(text: Column) -> Column:
+        choice = F.when(F.count(text) == 0, STRING.simpleString())
+        for kind, value in readers(text).items():
+            choice = choice.when(F.count(value) == F.count(text), kind.simpleString())
+        return choice.otherwise(STRING.simpleString())
+
+    kinds = texts.select([narrowest(field_text(column(name))) for name in texts.columns]).first() or ()
+    return StructType([StructField(n, DataType.fromDDL(kind)) for n, kind in zip(texts.columns, kinds, strict=True)])

@@ -2,10 +2,23 @@
 
 import json
 import posixpath
+import re
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+# For ``maxFileAge``. By default a stream ignores a new file that is dated a week before the newest that it has seen.
+ANY_FILE_AGE = "36500d"
+
+
+class Inventory(NamedTuple):
+    """The data files at or below a path. The ``stamp`` changes with any file's name, size or time."""
+
+    n_files: int
+    n_bytes: int
+    stamp: str
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -26,11 +39,39 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(located) and system.getFileStatus(located).isDirectory()
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """The operating system's name for ``path`` if it lies on a mounted file system, else None."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, so that it means the same on every machine."""
+    system, located = locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
+def arrow_uri(uri: str) -> str:
+    """A ``full_uri`` as Arrow's file systems take it, through which tasks reach shared files."""
+    scheme, _, rest = uri.partition(":")
+    return {"file": rest, "s3a": f"s3:{rest}"}.get(scheme, uri)
+
+
+def literal(path: str) -> str:
+    """``path`` escaped so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes at or below ``path``."""
+    system, located = locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
+def inventory(spark: SparkSession, path: str) -> Inventory:
+    """Take stock of a file or folder without opening any file."""
     system, located = locate(spark, path)
-    uri = system.makeQualified(located).toUri()
-    return uri.getPath() if uri.getScheme() == "file" else None
+    status = system.getFileStatus(located)
+    if status.isFile():
+        return Inventory(1, status.getLen(), f"{status.getPath()}@{status.getModificationTime()}")
+    listed = spark.read.format("binaryFile").load(literal(path), recursiveFileLookup=True)
+    stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    n_files, n_bytes, stamp = listed.agg(F.count("*"), F.sum("length"), stamp).first()
+    return Inventory(n_files, n_bytes or 0, str(stamp))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -45,19 +46,29 @@ class Output:
         writer.parquet(self.path(name), partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def once(self, name: str, write: Callable[[], object], *settings: object) -> None:
-        """Call ``write`` to fill the folder ``name``, unless an earlier run has finished it with the same settings.
+    def once(self, name: str, write: Callable[[], object], *sources: object) -> str:
+        """Call ``write`` to fill the folder ``name``, unless an earlier run has finished it from the same ``sources``.
 
-        The mark is made last and lies inside the folder, so a half-written or removed folder is never taken as done.
+        Sources are settings, inventories of raw tables, and what this method returned for other folders. That changes
+        whenever a folder is written, so all that was made from the folder is redone too. The mark is made last and
+        lies inside the folder, so a half-written or removed folder is never taken as done.
         """
-        marker, mark = self.path(f"{name}/_FINISHED"), repr(settings).encode()
+        marker, origin = self.path(f"{name}/_FINISHED"), repr(sources)
         if files.exists(self.spark, marker):
-            if files.read_bytes(self.spark, marker) == mark:
-                logger.info("%s is finished already", name)
-                return
-            files.write_bytes(self.spark, marker, b"being redone")
+            edition, _, made_from = files.read_bytes(self.spark, marker).decode().partition("\n")
+            if made_from == origin:
+                logger.info("%s is up to date", name)
+                return edition
+        self.retract(name)
         write()
-        files.write_bytes(self.spark, marker, mark)
+        edition = uuid.uuid4().hex
+        files.write_bytes(self.spark, marker, f"{edition}\n{origin}".encode())
+        return edition
+
+    def retract(self, name: str) -> None:
+        """Withdraw the mark that ``once`` may have left in the folder ``name``, before writing there anew."""
+        if files.exists(self.spark, marker := self.path(f"{name}/_FINISHED")):
+            files.write_bytes(self.spark, marker, b"being redone")
 
     def report(self, name: str, figures: Mapping | list) -> None:
         """Log a handful of figures and keep them as ``reports/<name>.json``."""

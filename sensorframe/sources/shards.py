@@ -8,12 +8,11 @@ here turn files into *lines* that carry their file's header:
 A row whose ``line`` is null stands for no line. It keeps the header of a file that may have nothing else.
 """
 
-import re
+import uuid
 from collections.abc import Iterator, Sequence
-from pathlib import Path
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -61,7 +60,8 @@ def stream_shards(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
     """
 
     def reader() -> DataStreamReader:
-        return spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        pace = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": files.ANY_FILE_AGE}
+        return spark.readStream.options(**pace, recursiveFileLookup=True)
 
     small = F.col("_metadata.file_size") <= whole_file_bytes(spark)
     whole = reader().text(folder, wholetext=True).where(small).select(*_file_columns(), F.col("value").alias("content"))
@@ -72,30 +72,32 @@ def stream_shards(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
 def arrived_lines(batch: DataFrame) -> DataFrame:
     """The lines of one batch of ``stream_shards``, which holds no more paths than files per batch."""
     lines = upload_lines(batch.where(F.col("path").isNull()))
-    large = [row.path for row in batch.select("path").dropna().collect()]
-    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in large]
-    return lines.unionByName(scan_shards(batch.sparkSession, literal)) if large else lines
+    large = [files.literal(row.path) for row in batch.select("path").dropna().collect()]
+    return lines.unionByName(scan_shards(batch.sparkSession, large)) if large else lines
 
 
 def unpack_uploads(uploads: DataFrame, folder: str) -> None:
-    """Have the executors write each upload's content below ``folder``, where ``scan_shards`` finds it."""
-    spark, contents = uploads.sparkSession, uploads.select("file_id", "content")
-    mount = files.mounted_path(spark, folder)
-    if mount is None:
-        contents.write.mode("append").partitionBy("file_id").text(folder)
-        return
-
-    # On a mounted file system, plain files in one folder are many times cheaper to write and list than partitions.
+    """Have the executors write each upload as a file in the shared ``folder``, where ``scan_shards`` finds it.
+
+    A file is named after its upload and appears whole, so unpacking the same uploads again adds nothing.
+    """
+    spark = uploads.sparkSession
+    uri = files.arrow_uri(files.full_uri(spark, folder))
+
+    # Spark's own writer would need a folder for each upload, which is many times slower to write and to list.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draft = Path(mount, f".attempt-{TaskContext.get().taskAttemptId()}")
+        store, root = FileSystem.from_uri(uri)
+        draft = f"{root}/.attempt-{uuid.uuid4().hex}"
         for batch in batches:
             for file_id, content in zip(*batch.columns, strict=True):
-                draft.write_bytes(content.as_buffer())
-                draft.replace(Path(mount, f"file_id={file_id}.csv"))
+                with store.open_output_stream(draft) as stream:
+                    stream.write(content.as_buffer())
+                store.move(draft, f"{root}/file_id={file_id}.csv")
         return iter(())
 
+    # Tasks do not make the folder, so they fail if it is one that only this machine sees.
     files.make_folder(spark, folder)
-    contents.mapInArrow(write, "file_id long").write.format("noop").mode("append").save()
+    uploads.select("file_id", "content").mapInArrow(write, "file_id long").write.format("noop").mode("append").save()
 
 
 def _pieces(uploads: DataFrame) -> DataFrame:
@@ -114,7 +116,8 @@ def _lines_of(pieces: DataFrame) -> DataFrame:
 
 
 def _header(line: Column) -> Column:
-    return F.split(F.trim(line), " *, *")
+    """The names in a header line, without the quotes that some tools put around them."""
+    return F.split(F.trim(F.regexp_replace(line, r'(?<=\A|,) *"([^",]*)" *(?=,|\z)', "$1")), " *, *")
 
 
 def _place(block: Column, row: Column) -> Column:

@@ -1,34 +1,45 @@
-"""A Parquet table that can be updated in place without ever being half-written."""
+"""Parquet tables that take updates without ever being half-written, at a cost that follows the size of the update."""
 
 import uuid
-from collections import Counter
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorframe.functions.columns import quoted
+from sensorframe.schemas import BOOLEAN, LONG, declare
 from sensorframe.sources import files
 from sensorframe.sources.tables import empty_table
 
+Transform = Callable[[DataFrame], DataFrame]
+
 _MAX_FOLDERS = 16
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class SnapshotTable:
-    """A partitioned Parquet table whose updates rewrite only the partitions that they touch.
+    """A partitioned Parquet table to which each update adds a folder.
 
-    An update writes its partitions to a new folder and then publishes a small commit file that names the current
-    folders of every partition. Readers follow the newest commit, so a stop at any moment leaves the previous table
-    readable. The commit also records the ``position`` in the input that the table has reached, and an update whose
-    position has been reached already is ignored. That makes repeated batches harmless. One writer at a time.
+    An update writes its rows and then publishes a small commit file that names the current folders. Readers follow
+    the newest commit, so a stop at any moment leaves the previous table readable. The commit also records the
+    ``position`` in the input that the table has reached, and an update whose position has been reached already is
+    ignored. That makes repeated batches harmless. One writer at a time.
 
-    ``partition`` is a non-null integer expression with few values, such as a calendar period.
+    ``partition`` is a non-null integer expression with few values, such as a calendar period. ``merge`` folds rows of
+    several updates together, and must give the same in any grouping of them. It is applied on reading, and to the
+    newer folders of a partition once those are many.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition: Column, merge: Transform = _unchanged
+    ) -> None:
         self.spark, self.path, self.schema = spark, path, schema
-        self.partition = partition.cast("long")
+        self.partition, self._merge = partition.cast("long"), merge
         self._written: set[str] = set()
         names = files.list_names(spark, f"{path}/commits")
         self._version = len(names)
@@ -45,57 +56,86 @@ class SnapshotTable:
 
     def history(self) -> list[int | None]:
         """The position after every update so far, oldest first."""
-        return [self._load(name)["position"] for name in files.list_names(self.spark, f"{self.path}/commits")]
+        return [commit["position"] for commit in self._commits()]
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all. The result stays valid through one more update."""
-        folders = [f for f in self._commit["folders"] if partitions is None or _partition_in(f) in partitions]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+    def superseded(self) -> list[str]:
+        """The folders that neither of the last two commits names, which a retention job may remove.
+
+        A run removes such folders by itself only if it has written them.
+        """
+        named = [set(commit["folders"]) for commit in self._commits()]
+        paths = (f"{self.path}/{folder}" for folder in set().union(*named[:-2]).difference(*named[-2:]))
+        return sorted(path for path in paths if files.exists(self.spark, path))
+
+    def partitions(self) -> set[int]:
+        """The partitions that hold rows."""
+        return set(map(_partition_in, self._commit["folders"]))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions into which ``rows`` fall."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
-    def rewrite(self, partitions: Collection[int], rows: DataFrame, position: int | None = None) -> None:
+    def read(self, partitions: Collection[int] | None = None, narrow: Transform = _unchanged) -> DataFrame:
+        """The current rows of the given partitions, or of all. The result stays valid through one more update.
+
+        ``narrow`` filters by columns of the key before anything is merged, so that only those rows are shuffled.
+        """
+        folders = [f for f in self._commit["folders"] if partitions is None or _partition_in(f) in partitions]
+        return self._merge(narrow(self._scan(folders))).select(*map(quoted, self.schema.names))
+
+    def append(self, rows: DataFrame, position: int | None = None) -> None:
+        """Add ``rows``."""
+        if not self.has_reached(position):
+            crowded = list(self._crowded_folders())
+            rows = rows.select(*map(quoted, self.schema.names))
+            self._publish(self._merge(self._scan(crowded).unionByName(rows)) if crowded else rows, crowded, position)
+
+    def rewrite(self, partitions: Collection[int], rows: DataFrame) -> None:
         """In one commit, empty ``partitions`` and add ``rows``."""
-        if self.has_reached(position):
-            return
+        self._publish(rows, [f for f in self._commit["folders"] if _partition_in(f) in partitions], None)
+
+    def _crowded_folders(self) -> Iterator[str]:
+        """In each partition with too many folders: the newest ones, up to one that is larger than they are together."""
+        by_partition = defaultdict(list)
+        for folder in reversed(self._commit["folders"]):
+            by_partition[_partition_in(folder)].append(folder)
+        for folders in (folders for folders in by_partition.values() if len(folders) >= _MAX_FOLDERS):
+            total = 0
+            for age, folder in enumerate(folders):
+                size = files.size(self.spark, f"{self.path}/{folder}")
+                if age >= _MAX_FOLDERS // 2 and size > total:
+                    break
+                total += size
+                yield folder
+
+    def _publish(self, rows: DataFrame, replaced: Collection[str], position: int | None) -> None:
         fresh, previous = self._write(rows), self._commit["folders"]
-        kept = [folder for folder in previous if _partition_in(folder) not in partitions]
+        kept = [folder for folder in previous if folder not in replaced]
         commit = {"position": self.position if position is None else position, "folders": kept + fresh}
         files.publish_json(self.spark, f"{self.path}/commits/{self._version:012d}.json", commit)
         self._version, self._commit = self._version + 1, commit
         self._expire(still_read=set(previous))
         self._written.update(fresh)
 
-    def append(self, rows: DataFrame, position: int | None = None) -> None:
-        """Add ``rows``. Stored rows are rewritten only in partitions that have gathered too many folders."""
-        folders = Counter(map(_partition_in, self._commit["folders"]))
-        crowded = {partition for partition, count in folders.items() if count >= _MAX_FOLDERS}
-        self.rewrite(crowded, self.read(crowded).unionByName(rows.select(*self.schema.names)), position)
-
-    def replace(self, scope: DataFrame, keys: Sequence[str], rows: DataFrame, position: int | None = None) -> None:
-        """Delete the stored rows that share a partition and non-null ``keys`` with ``scope``, and add ``rows``."""
-        if not self.has_reached(position):
-            touched = self.partitions_of(scope)
-            others = self.read(touched).join(scope.select(*keys), list(keys), "left_anti")
-            self.rewrite(touched, others.unionByName(rows), position)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], position: int | None = None) -> None:
-        """Insert ``rows``, each in place of any stored row with the same ``keys``."""
-        self.replace(rows, keys, rows, position)
-
     def _load(self, name: str) -> dict:
         return files.read_json(self.spark, f"{self.path}/commits/{name}")
 
+    def _commits(self) -> Iterator[dict]:
+        return map(self._load, files.list_names(self.spark, f"{self.path}/commits"))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"data/{self._version:012d}-{uuid.uuid4().hex}"
         typed = [f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self.schema]
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         placed = rows.selectExpr(*typed).withColumn("partition", self.partition).hint("rebalance", F.col("partition"))
-        placed.write.partitionBy("partition").parquet(f"{self.path}/{folder}")
+        # Order by the leading column lets a narrowed read skip most pages.
+        ordered = placed.sortWithinPartitions("partition", quoted(self.schema.names[0]))
+        ordered.write.partitionBy("partition").parquet(f"{self.path}/{folder}")
         return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}")]
 
     def _expire(self, still_read: set[str]) -> None:
@@ -106,5 +146,35 @@ class SnapshotTable:
         self._written &= still_read
 
 
+class KeyedTable(SnapshotTable):
+    """A table in which an update replaces all rows of some ``keys``, which must decide the partition.
+
+    The update appends its rows and one mark for each of its keys. A mark hides the older rows of its key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column, keys: Sequence[str]):
+        super().__init__(spark, path, declare(schema, _version=LONG, _is_mark=BOOLEAN), partition, self._drop_hidden)
+        self.keys = list(keys)
+
+    def read(self, partitions: Collection[int] | None = None, narrow: Transform = _unchanged) -> DataFrame:
+        return super().read(partitions, narrow).where("_is_mark IS NULL").drop("_version", "_is_mark")
+
+    def replace(self, scope: DataFrame, rows: DataFrame, position: int | None = None) -> None:
+        """Delete the stored rows that share non-null keys with ``scope``, and add ``rows``."""
+        marks = scope.select(*self.keys).distinct().withColumn("_is_mark", F.lit(True))
+        marked = rows.unionByName(marks, allowMissingColumns=True)
+        self.append(marked.withColumn("_version", F.lit(self._version)), position)
+
+    def upsert(self, rows: DataFrame, position: int | None = None) -> None:
+        """Insert ``rows``, each in place of any stored rows with the same keys."""
+        self.replace(rows, rows, position)
+
+    def _drop_hidden(self, rows: DataFrame) -> DataFrame:
+        marks = rows.where("_is_mark").select(*self.keys, "_version").alias("mark")
+        same_key = [F.col(f"row.{key}") == F.col(f"mark.{key}") for key in self.keys]
+        is_newer = F.col("mark._version") > F.coalesce("row._version", F.lit(-1))
+        return rows.alias("row").join(marks, [*same_key, is_newer], "left_anti")
+
+
 def _partition_in(folder: str) -> int:
     return int(folder.rpartition("=")[2])

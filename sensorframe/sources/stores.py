@@ -46,13 +46,18 @@ class PredictionStore:
 
     def save_each(self, scores: DataFrame) -> None:
         """Save every model in the ``model`` column of ``scores`` to its own partition, in one pass."""
-        rows = scores.select(*SAVED_SCORES.names)
-        self._table().replace(rows.select("model").distinct(), ["model"], rows)
+        table, rows, models = self._table(), scores.select(*SAVED_SCORES.names), scores.select("model").distinct()
+        partitions = table.partitions_of(models)
+        table.rewrite(partitions, rows.unionByName(table.read(partitions).join(models, "model", "left_anti")))
 
     def load(self) -> DataFrame:
         """The stored rows of all models."""
         return self._table().read()
 
+    def superseded(self) -> list[str]:
+        """The folders of replaced scores, which a retention job may remove."""
+        return self._table().superseded()
+
     def _table(self) -> SnapshotTable:
         # A checksum names the partition because not every model name survives as a folder name.
         return SnapshotTable(self.spark, self.path, SAVED_SCORES, F.crc32(F.col("model").cast("binary")))

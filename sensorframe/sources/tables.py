@@ -9,29 +9,39 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from sensorframe.functions.columns import column, quoted
-from sensorframe.functions.parsing import field_text, parse_boolean, parse_decimal, parse_integer
-from sensorframe.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING
+from sensorframe.functions.parsing import MISSING_TEXTS, field_text, parse_boolean, parse_decimal, parse_integer
+from sensorframe.operators.skew import running_sums
+from sensorframe.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, declare
 from sensorframe.sources import files
-from sensorframe.sources.csv_tables import require_columns
+from sensorframe.sources.csv_tables import require_columns, scan_texts
+from sensorframe.sources.scratch import materialize
 
 # Columns that only record a row's place in an export, and can therefore be supplied when a CSV file has none.
 _ROW_IDS = ("env_id", "entry_id")
-_ARRIVAL_TIMES = ("synced_at", "submitted_at")
+_ARRIVAL_TIMES = declare(synced_at=TIMESTAMP, submitted_at=TIMESTAMP)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    """Read ``<name>.parquet`` from ``folder``, or else ``<name>.csv``.
-
-    The columns of ``schema`` are required and get their declared types. Further columns pass through.
-    """
-    parquet, csv = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
-    if files.exists(spark, parquet):
-        return conform(spark.read.parquet(parquet), schema, parquet)
-    if files.exists(spark, csv):
-        return _read_export(spark, csv, schema)
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where ``folder`` holds a table: at ``<name>.parquet``, or else at ``<name>.csv``."""
+    for path in (f"{folder}/{name}.parquet", f"{folder}/{name}.csv"):
+        if files.exists(spark, path):
+            return path
     raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``folder`` holds a table in either format."""
+    return any(files.exists(spark, f"{folder}/{name}.{ending}") for ending in ("parquet", "csv"))
+
+
+def read_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """Read a table of ``folder``. The columns of ``schema`` are required and typed; further columns pass through."""
+    path = table_path(spark, folder, name)
+    if path.endswith(".csv"):
+        return read_export(spark, path, schema)
+    return conform(spark.read.parquet(path), schema, path)
+
+
 def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
     """Refuse ``rows`` if a declared column is absent, and cast those whose type differs."""
     require_columns(rows.columns, schema, source)
@@ -51,20 +61,27 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def _read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    rows = spark.read.csv(path, header=True, escape='"')
-    # An unknown column may hold text with line breaks. Allowing for those keeps a file from being read in splits.
-    if set(rows.columns) - {*schema.names, *_ARRIVAL_TIMES}:
-        rows = spark.read.csv(path, rows.schema, header=True, escape='"', multiLine=True)
-    absent_ids = [name for name in _ROW_IDS if name in schema.names and name not in rows.columns]
-    require_columns(rows.columns + absent_ids, schema, path)
-    typed = {f.name: _from_text(column(f.name), f.dataType) for f in schema if f.name not in absent_ids}
-    return rows.withColumns(typed | {name: F.monotonically_increasing_id() + 1 for name in absent_ids})
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV file, or a folder of parts of any layouts, that another tool has exported.
+
+    The spellings of a missing value become null in every column, as does a value that does not fit its declared type.
+    Other text is kept as it is. An export without its table's row id is numbered in the order of its files and lines.
+    """
+    texts = scan_texts(spark, path, schema.names)
+    absent_ids = [name for name in _ROW_IDS if name in schema.names and name not in texts.columns]
+    require_columns(texts.columns + absent_ids, schema, path)
+    kinds = {field.name: field.dataType for field in (*_ARRIVAL_TIMES, *schema)}
+    names = texts.drop("_split").columns
+    rows = texts.withColumns({name: _from_text(column(name), kinds.get(name, STRING)) for name in names})
+    for name in absent_ids:
+        placed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "export")
+        rows = running_sums(placed, [], "_split", ["_row"], {name: F.lit(1)}).drop("_row", f"{name}_total")
+    return rows.drop("_split")
 
 
 def _from_text(field: Column, kind: DataType) -> Column:
     if kind == STRING:
-        return field
+        return F.when(~field.isin(*MISSING_TEXTS), field)
     text = field_text(field)
     if kind == DOUBLE:
         return parse_decimal(text)

@@ -1,5 +1,6 @@
 """Feeding maintained tables, from a Structured Streaming source or from instalments of a stored table."""
 
+import math
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,11 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from sensorframe.functions.clock import day_key, microseconds_since
+from sensorframe.schemas import LONG, TIMESTAMP, declare
+from sensorframe.session import max_batch_bytes, tasks_for
 from sensorframe.sources import files
-from sensorframe.sources.scratch import scratch_scope
-from sensorframe.sources.tables import conform, read_table
+from sensorframe.sources.output import Output
+from sensorframe.sources.scratch import materialize, scratch_scope
+from sensorframe.sources.snapshots import SnapshotTable
+from sensorframe.sources.tables import conform, read_table, table_path
 
 _REPLAY_FILES_PER_BATCH = 4
+_REPLAY_FILE_ROWS = 10_000_000
+_IDS_PER_SLICE = 100_000
 
 
 class MaintainedTable(Protocol):
@@ -44,43 +52,82 @@ def catch_up(stream: DataFrame, table: MaintainedTable, progress: str, mode: str
     return table.read()
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, schema: StructType, arrival: str, replay: str, batches: int
-) -> DataFrame:
-    """A raw table as a stream with the declared ``schema``, in about so many ``batches``.
+def stream_table(out: Output, folder: str, name: str, schema: StructType, arrival: str, batches: int) -> DataFrame:
+    """A raw table as a stream with the declared ``schema``: in about so many ``batches``, or more if they get large.
 
-    A folder of Parquet files is watched where it lies. A table in a single file cannot arrive piecemeal, so it is
-    first replayed into the ``replay`` folder, cut by its ``arrival`` column.
+    A folder of Parquet files is watched where it lies, and must only gain files. Any other table can grow in ways that
+    a file stream cannot follow, so the rows that it has gained are replayed into ``out``, cut by ``arrival``.
     """
-    rows, source = read_table(spark, folder, name, schema), f"{folder}/{name}.parquet"
-    if not files.is_folder(spark, source):
-        source, marker = replay, f"{replay}/_REPLAYED"
-        if not files.exists(spark, marker):
-            pieces = rows.select(*schema.names).repartitionByRange(batches * _REPLAY_FILES_PER_BATCH, arrival)
-            pieces.write.mode("overwrite").parquet(replay)
-            files.publish_json(spark, marker, name)
-    stored = spark.read.parquet(source)
-    per_batch = max(1, -(-len(stored._jdf.inputFiles()) // batches))
-    stream = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", per_batch).parquet(source)
-    return conform(stream, schema, source).select(*schema.names)
-
-
-def load_in_instalments(
-    rows: DataFrame, arrival: Column, table: MaintainedTable, reached: int | None, instalments: int = 3
-) -> DataFrame:
-    """Fold the rows whose integer ``arrival`` lies beyond ``reached`` into ``table``, in instalments of similar size.
-
-    An instalment's position is its last arrival. Passing the table's own position as ``reached`` therefore resumes
-    a stopped load, wherever the new cuts happen to fall.
+    spark, source = out.spark, table_path(out.spark, folder, name)
+    if not (source.endswith(".parquet") and files.is_folder(spark, source)):
+        state, source = files.inventory(spark, source), out.path(f"replay/{name}")
+
+        def replay() -> None:
+            _replay(read_table(spark, folder, name, schema).select(*schema.names), source, arrival, batches)
+
+        out.once(f"replay/{name}", replay, state)
+
+    held, limit = files.inventory(spark, source), max_batch_bytes(spark)
+    by_count = {"maxFilesPerTrigger": max(1, math.ceil(held.n_files / batches))}
+    pace = by_count if held.n_bytes <= limit else {"maxBytesPerTrigger": min(limit, math.ceil(held.n_bytes / batches))}
+    reader = spark.readStream.schema(spark.read.parquet(source).schema).options(**pace, maxFileAge=files.ANY_FILE_AGE)
+    return conform(reader.parquet(source), schema, source).select(*schema.names)
+
+
+def gained_rows(rows: DataFrame, known: DataFrame, arrival: str) -> DataFrame:
+    """The ``rows`` beyond those ``known``, counting repeats, wherever their ``arrival`` lies.
+
+    Both are first summed up by day, or by block of ids, of their arrival. Only slices that differ are shuffled.
+    """
+    is_moment = rows.schema[arrival].dataType == TIMESTAMP
+    part = F.coalesce(day_key(arrival, "offset") if is_moment else F.floor(F.col(arrival) / _IDS_PER_SLICE), F.lit(0))
+    checksum = F.sum(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20)"))
+    sides = [side.select(*rows.columns, part.alias("_slice")) for side in (rows, known)]
+    now, before = (side.groupBy("_slice").agg(F.count("*"), checksum) for side in sides)
+    changed = materialize(now.subtract(before).select("_slice"), "slices")
+    now, before = (side.join(changed, "_slice", "left_semi") for side in sides)
+    return materialize(now.exceptAll(before), "gained").select(*rows.columns)
+
+
+def _replay(rows: DataFrame, folder: str, arrival: str, batches: int) -> None:
+    """Append the rows that ``folder`` lacks. If that is cut short, the next call appends the rest."""
+    spark = rows.sparkSession
+    with scratch_scope(spark):
+        if files.list_names(spark, folder):
+            rows = gained_rows(rows, spark.read.schema(rows.schema).parquet(folder), arrival)
+        n_files = max(batches * _REPLAY_FILES_PER_BATCH, tasks_for(spark, rows.count(), _REPLAY_FILE_ROWS))
+        rows.repartitionByRange(n_files, arrival).write.mode("append").parquet(folder)
+
+
+class Instalments:
+    """The rows of a growing table as numbered instalments, which never change once they are recorded.
+
+    A single mark of the latest arrival would lose rows that tie with it or come out of order.
     """
 
-    def after(position: int | None) -> DataFrame:
-        return rows if position is None else rows.where(arrival > position)
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, arrival: str) -> None:
+        self.stored = SnapshotTable(spark, f"{folder}/instalments", declare(schema, _number=LONG), F.col("_number"))
+        self._names, self._arrival = schema.names, arrival
+        self._order = microseconds_since(arrival) if schema[arrival].dataType == TIMESTAMP else F.col(arrival)
 
-    shares = [i / instalments for i in range(1, instalments + 1)]
-    cuts, last = after(reached).agg(F.percentile_approx(arrival, shares, 100), F.max(arrival)).first()
-    for cut in sorted({min(cut, last) for cut in cuts[:-1]} | {last}) if cuts else []:
+    def record(self, rows: DataFrame, instalments: int) -> None:
+        """Cut the ``rows`` that are not recorded yet into about so many instalments of rising arrival."""
+        rows, recorded = rows.select(*self._names), self.stored.partitions()
         with scratch_scope(rows.sparkSession):
-            table.apply(after(reached).where(arrival <= cut), cut)
-        reached = cut
-    return table.read()
+            if recorded:
+                rows = gained_rows(rows, self.stored.read(), self._arrival)
+            shares = [i / instalments for i in range(1, instalments + 1)]
+            cuts, n_rows = rows.agg(F.percentile_approx(self._order, shares, 100), F.count("*")).first()
+            if n_rows:
+                self.stored.append(rows.withColumn("_number", self._number(cuts or [], max(recorded, default=-1) + 1)))
+
+    def feed(self, table: MaintainedTable, reached: int | None) -> DataFrame:
+        """Fold the instalments after the one ``reached`` into ``table`` in order, and return the table."""
+        for number in sorted(self.stored.partitions()):
+            if reached is None or number > reached:
+                with scratch_scope(self.stored.spark):
+                    table.apply(self.stored.read({number}).drop("_number"), number)
+        return table.read()
+
+    def _number(self, cuts: list[int], first: int) -> Column:
+        return sum((F.when(self._order > cut, 1).otherwise(0) for cut in set(cuts[:-1])), F.lit(first))

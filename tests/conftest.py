@@ -36,14 +36,20 @@ def cramped_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+def sample_study(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_study() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_study("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def real_study() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_study("sf0.01")
 
 
 @pytest.fixture(scope="session")

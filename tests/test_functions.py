@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions import arithmetic, clock, flags, parsing
 from sensorframe.operators.labels import symptom_label
+from sensorframe.operators.profiling import reading_status
 from tests.helpers import table_of, values
 
 
@@ -55,6 +56,19 @@ def test_flags_are_strict_and_never_null(spark):
     assert evaluate(spark, flags.event_flag("z"), "z double", [(1.3,), (1.31,), (-5.0,), (None,)]) == [0, 1, 0, 0]
 
 
+def test_nan_is_missing_and_raises_no_flag(spark):
+    nan = [(float("nan"),)]
+    for raised in (flags.event_flag("x"), flags.spike_flag("x", F.lit(1.0)), flags.apply_threshold("x", 0.5)):
+        assert evaluate(spark, raised, "x double", nan) == [0]
+    assert evaluate(spark, flags.truthy("x", missing=False), "x double", nan) == [False]
+
+
+def test_a_day_that_has_no_timestamp_is_reported(spark):
+    rows = [(1, day, "10:00:00", 60.0) for day in (700_000, 700_001, -(2**31))]
+    statuses = evaluate(spark, reading_status(), "user_key long, date int, time string, hr double", rows)
+    assert statuses == ["ok", "bad_date", "bad_date"]
+
+
 def test_any_nonzero_answer_is_yes(spark):
     answers = [(0.0,), (2.0,), (None,), (float("nan"),)]
     assert evaluate(spark, flags.truthy("answer"), "answer double", answers) == [False, True, True, True]

@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorframe.models import network
 from sensorframe.models.checkpoints import CheckpointError, load_checkpoint, save_checkpoint
 from sensorframe.models.early_stopping import fit_early_stopping
-from sensorframe.models.fusion import FusionSettings, fusion_learner
+from sensorframe.models.fusion import FusionSettings, fusion_learner, score_sequences
+from sensorframe.models.network import STUDY_NETWORK as network
 from tests import plain_network
 
 
@@ -17,11 +17,11 @@ def checkpoint_table(spark, small_study):
 
 
 def test_the_network_has_the_expected_number_of_trainable_weights():
-    assert sum(math.prod(shape) for name, shape in network.SHAPES.items() if "running" not in name) == 136_481
+    assert sum(math.prod(shape) for name, shape in network.shapes.items() if "running" not in name) == 136_481
 
 
 def test_only_the_last_bias_counts_when_all_weights_are_zero():
-    weights = np.zeros(network.SIZE, np.float32)
+    weights = np.zeros(network.size, np.float32)
     network.tensors(weights)["fc2.bias"][:] = math.log(3)
     assert network.probabilities(weights, np.ones((3, 148), np.float32)) == pytest.approx([0.75] * 3)
 
@@ -34,13 +34,13 @@ def test_batched_scoring_equals_the_definition(checkpoint_table, small_study, ba
     assert scores == pytest.approx(expected, abs=1e-5)
 
 
-@pytest.mark.parametrize("name", network.SHAPES)
+@pytest.mark.parametrize("name", network.shapes)
 def test_the_gradient_matches_finite_differences(name):
     rng = np.random.default_rng(3)
-    weights = network.initial_weights(1) + rng.normal(0, 0.05, network.SIZE)
+    weights = network.initial_weights(1) + rng.normal(0, 0.05, network.size)
     samples, y = rng.normal(size=(4, 148)), np.array([1, 0, 0, 1])
-    nudge = np.zeros(network.SIZE)
-    network.tensors(nudge)[name][:] = 1e-8 * rng.normal(size=network.SHAPES[name])
+    nudge = np.zeros(network.size)
+    network.tensors(nudge)[name][:] = 1e-8 * rng.normal(size=network.shapes[name])
 
     def at(point):
         return network.loss_and_gradient(point.copy(), samples, y, 2.5, np.random.default_rng(0))
@@ -73,7 +73,13 @@ def test_a_damaged_checkpoint_is_refused(checkpoint_table, column, damage, compl
         load_checkpoint(damaged)
 
 
-def test_an_epoch_depends_neither_on_partitioning_nor_on_how_shards_are_averaged(spark):
+def test_huge_inputs_are_scored_as_they_are(spark, checkpoint_table, small_study):
+    sample = spark.range(1).select(F.lit([[0.5] * 7] * 20).alias("x_time"), F.lit([1e90] * 8).alias("x_env"))
+    score = score_sequences(sample, load_checkpoint(checkpoint_table).weights).first().score
+    assert score in (0.0, 1.0)
+
+
+def test_an_epoch_depends_neither_on_the_cluster_nor_on_how_shards_are_averaged(spark, monkeypatch):
     samples = spark.range(6500).selectExpr(
         "id % 3 AS user_key",
         "id AS anchor_no",
@@ -82,14 +88,16 @@ def test_an_epoch_depends_neither_on_partitioning_nor_on_how_shards_are_averaged
         "int(sin(id) > 0.5) AS y",
     )
 
-    def one_epoch(train, fan_in):
-        with fusion_learner(train, samples.where("anchor_no < 200"), FusionSettings(fan_in=fan_in)) as learner:
+    def one_epoch(cores, **settings):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        train, val = samples.repartition(cores), samples.where("anchor_no < 200")
+        with fusion_learner(train, val, FusionSettings(shard_samples=2500, **settings)) as learner:
             state, _ = learner.advance(None, 1)
-            return state.weights, learner.validation_loss(state)
+            assert state.steps == pytest.approx(6500 / 3 / 64, abs=3) and learner.validation_loss(state) < 0.8
+            return state.weights
 
-    (flat, loss), (in_a_tree, _) = one_epoch(samples, 16), one_epoch(samples.repartition(5), 2)
-    assert in_a_tree == pytest.approx(flat, abs=1e-6)
-    assert loss < 0.8
+    assert np.array_equal(one_epoch(2, steps_apart=12), one_epoch(48, steps_apart=12))
+    assert one_epoch(5, fan_in=2) == pytest.approx(one_epoch(5, fan_in=16), abs=1e-6)
 
 
 class ScriptedLearner:

@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorframe.operators.balance import balanced_resample, class_weights
-from sensorframe.operators.cohort import Cohort
+from sensorframe.operators.cohort import Cohort, require_design
 from sensorframe.operators.scaling import UNSCALED, Scaler, fit_scaler
 from sensorframe.operators.sequences import scale_samples
 from sensorframe.operators.splits import LeakageError, require_disjoint, split_entities, stable_split
 from sensorframe.plans import samples as sample_jobs
 from sensorframe.plans.samples_sql import SAMPLES
-from sensorframe.schemas import CHANNELS, CONTEXT, SPLITS
+from sensorframe.schemas import CHANNELS, CONTEXT, SPLITS, SampleDesign
 from tests.helpers import assert_same_rows, run_sql, table_of, values
 
 
@@ -65,6 +65,26 @@ def test_scaling_before_or_after_cutting_gives_the_same_samples(spark):
     assert_same_rows(scale_samples(cohort.samples(UNSCALED), cohort.scaler), cohort.samples(), tolerance=0)
 
 
+def test_another_design_on_a_worked_example(spark):
+    design = SampleDesign(steps=8, shift=12, target="flag", channels=("a", "b", "c", "d", "e", "flag"), context=("f",))
+    inputs = [f"int(id div 2) * {10**power} AS {name}" for power, name in enumerate("abcdef")]
+    keys = ["id % 2 AS user_key", "id div 2 AS datetime", "0L AS env_id", "int(id div 2 = 21) AS flag"]
+    cohort = Cohort(spark.range(2 * 22).selectExpr(*keys, *inputs), design)
+    unscaled = cohort.samples(UNSCALED).where("user_key = 0").orderBy("anchor_no")
+    assert values(unscaled, "anchor_no", "x_time", "x_env", "y") == [
+        (9, [[i, i * 10, i * 100, i * 1000, i * 10_000, 0] for i in range(8)], [800_000], 0),
+        (10, [[i, i * 10, i * 100, i * 1000, i * 10_000, 0] for i in range(1, 9)], [900_000], 1),
+    ]
+    assert sorted(values(cohort.samples(), "y")) == [0, 0, 1, 1]
+    assert values(cohort.summary().where("split = 'train'"), "n_steps", "n_channels", "n_context") == [(8, 6, 1)]
+
+
+@pytest.mark.parametrize(("change", "complaint"), [({"context": ["mood"]}, "mood"), ({"target": "o3"}, "0 and 1")])
+def test_a_design_that_the_features_cannot_serve_is_refused(spark, change, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        require_design(features_for(spark, 2), SampleDesign(**change))
+
+
 def test_without_train_users_there_are_no_samples(spark):
     assert Cohort(features_for(spark, 1)).samples().count() == 0
 

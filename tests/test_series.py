@@ -56,6 +56,7 @@ def test_only_a_long_series_is_cut_and_no_window_then_holds_all_of_it(cramped_sp
     assert not isinstance(Series.of(rows.where("user_key > 0")), SegmentedSeries)
     sized = Series.of(rows).slide(lambda w: {"held": F.count("*").over(w.rowsBetween(-999, 999))}, back=3, ahead=1)
     assert sized.table().agg(F.count("*"), F.max("held")).first() == (300, 17 + 3 + 1)
+    assert set(values(Series.of(rows).long.rows, "user_key")) == {0}
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from sensorframe import schemas
 from sensorframe.operators import watch_lines
 from sensorframe.plans import features, ingest
+from sensorframe.plans.features_sql import LABELLED_TABLE
 from sensorframe.sources import files, shards
 from sensorframe.sources.csv_tables import MissingColumnsError, scan_csv, store_csv
 from sensorframe.sources.scratch import materialize, new_folder, scratch_scope, shared_folder
 from sensorframe.sources.tables import read_table
-from tests.helpers import assert_same_rows, read_report, table_of, values
+from tests.helpers import assert_same_rows, read_report, run_sql, table_of, values
 
 
 def readings_in(spark, folder):
@@ -81,20 +82,62 @@ def test_a_large_shard_is_read_in_splits_that_all_know_its_header(spark, tmp_pat
     assert n_lines == len(lines) + 1 and n_tasks > 8
 
 
-def test_uploads_unpack_on_file_systems_that_are_not_mounted(spark, awkward_study, tmp_path, monkeypatch):
+def test_uploads_that_are_unpacked_twice_count_once(spark, awkward_study, tmp_path):
     uploads = spark.read.parquet(f"{awkward_study}/watch_files.parquet")
-    monkeypatch.setattr(files, "mounted_path", lambda *_: None)
-    shards.unpack_uploads(uploads, str(tmp_path))
+    for _ in range(2):
+        shards.unpack_uploads(uploads, str(tmp_path))
     expected = watch_lines.accepted_readings(watch_lines.parse_lines(shards.upload_lines(uploads)))
     assert_same_rows(readings_in(spark, tmp_path), expected)
 
 
-def test_very_many_further_columns_are_kept_as_json(spark, tmp_path, monkeypatch):
-    (tmp_path / "wide.csv").write_text("hr,a,b,c\n70,x,NA,z\n")
-    monkeypatch.setattr(watch_lines, "MAX_FURTHER_COLUMNS", 2)
-    lines = shards.scan_shards(spark, str(tmp_path))
-    readings = watch_lines.accepted_readings(watch_lines.parse_lines(lines), watch_lines.further_columns(lines))
-    assert values(readings, "hr", "further_columns") == [(70, '{"a":"x","b":null,"c":"z"}')]
+def test_files_without_a_header_do_not_cost_a_further_column(spark):
+    contents = ['"hr" , "battery"\n70,88\n'] + [f"{i},{i}.5\n" for i in range(1000)]
+    uploads = table_of(spark, [(i, "", text) for i, text in enumerate(contents)], schemas.UPLOADS.toDDL())
+    lines = shards.upload_lines(uploads)
+    further = watch_lines.further_columns(watch_lines.header_names(lines))
+    assert list(further) == ["battery"]
+    readings = watch_lines.accepted_readings(watch_lines.parse_lines(lines), further)
+    assert values(readings, "hr", "battery") == [(70, "88")]
+
+
+def test_the_parts_of_a_raw_table_are_matched_by_name(spark, tmp_path):
+    folder = tmp_path / "watch_readings.csv"
+    folder.mkdir()
+    (folder / "a [1].csv").write_text("user_key,date,time,hr,steps,intensity\n1,0,10:00:00,70,5,NA\n")
+    reordered = '\N{BYTE ORDER MARK}"steps","hr","time","date","user_key"\r\n5,70,"10:01:00",0,1\r\n'
+    (folder / "b %20.csv").write_text(reordered)
+    assert values(features.resample_readings(spark, tmp_path), "hr_mean", "steps_sum") == [(70, 10)]
+    (folder / "c.csv").write_text("1,0,10:02:00,70,5,1\n")
+    with pytest.raises(MissingColumnsError, match="c.csv names none"):
+        features.resample_readings(spark, tmp_path)
+
+
+@pytest.mark.parametrize("note", ["plain", 'two\r\n""lines""\n'])
+def test_ordinary_csv_is_read_with_or_without_a_schema(spark, tmp_path, note):
+    path = tmp_path / "export.csv"
+    path.write_text(f'"time",hr,note,split\r\n10:00:00,NA,"{note}",train\r\n24:10:00,7.5,,"val"\r\n,,,\r\n', newline="")
+    expected = [("10:00:00", None, note.replace('""', '"'), "train"), ("24:10:00", 7.5, None, "val"), (None,) * 4]
+    for schema in (None, schemas.declare(hr=schemas.DOUBLE)):
+        assert scan_csv(spark, str(path), schema).collect() == expected
+
+
+def test_a_raw_table_with_a_further_column_is_still_read_in_splits(spark, tmp_path):
+    lines = ["user_key,date,time,hr,steps,intensity,battery", *[f'{i},0,1:00:00,70,1,1,"8,5"' for i in range(2000)]]
+    (tmp_path / "watch_readings.csv").write_text("\n".join(lines))
+    in_splits = spark.newSession()
+    in_splits.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    table = read_table(in_splits, str(tmp_path), "watch_readings", schemas.READINGS)
+    assert table.rdd.getNumPartitions() > 8 and table.where("battery = '8,5'").count() == 2000
+
+
+def test_imported_exports_serve_as_a_data_folder(spark, awkward_study, tmp_path):
+    for name in schemas.RAW_TABLES:
+        rows = run_sql(f"SELECT * FROM {name}", awkward_study).to_pandas(integer_object_nulls=True)
+        rows.iloc[:, ::-1].to_csv(tmp_path / f"{name}.csv", index=False, na_rep="NA", lineterminator="\r\n")
+    ingest.import_csv_exports(spark, tmp_path, tmp_path / "typed")
+    assert_same_rows(run_sql(LABELLED_TABLE, str(tmp_path / "typed")), run_sql(LABELLED_TABLE, awkward_study))
+    notes = "SELECT entry_id, nullif(note, '') AS note, submitted_at FROM daily_questionnaire"
+    assert_same_rows(run_sql(notes, str(tmp_path / "typed")), run_sql(notes, awkward_study))
 
 
 def test_the_combined_table_is_ordered_and_keeps_further_columns(spark, awkward_study, tmp_path):
@@ -152,10 +195,13 @@ def test_features_come_out_the_same_from_a_csv_environment(spark, awkward_study,
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
-    lasting = Path(files.mounted_path(spark, new_folder(spark, "lasting")))
+    def on_disk(path):
+        return Path(files.arrow_uri(files.full_uri(spark, path)))
+
+    lasting = on_disk(new_folder(spark, "lasting"))
     with scratch_scope(spark):
-        part = Path(files.mounted_path(spark, materialize(spark.range(3), "brief").inputFiles()[0]))
-        assert part.exists() and part.is_relative_to(files.mounted_path(spark, shared_folder(spark)))
+        part = on_disk(materialize(spark.range(3), "brief").inputFiles()[0])
+        assert part.exists() and part.is_relative_to(on_disk(shared_folder(spark)))
     assert lasting.exists() and not part.exists()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.schemas import LONG, SAMPLES, SAVED_SCORES, SPLITS, STRING, declare
 from sensorframe.sources import snapshots
-from sensorframe.sources.snapshots import SnapshotTable
+from sensorframe.sources.snapshots import KeyedTable, SnapshotTable
 from sensorframe.sources.stores import PredictionStore, SampleStore
 from sensorframe.sources.tables import local_table
 from tests.helpers import values
@@ -19,17 +19,34 @@ def open_table(spark, tmp_path):
     return lambda: SnapshotTable(spark, str(tmp_path), PAIRS, F.floor(F.col("key") / 10))
 
 
+@pytest.fixture
+def open_keyed(spark, tmp_path):
+    return lambda: KeyedTable(spark, str(tmp_path), PAIRS, F.floor(F.col("key") / 10), ["key"])
+
+
 def pairs(spark, content):
     return local_table(spark, content.items(), PAIRS)
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, open_table):
-    table = open_table()
-    table.upsert(pairs(spark, {1: "a", 2: "b", -11: "c"}), ["key"])
-    untouched = table.read({-2}).inputFiles()
-    table.upsert(pairs(spark, {2: "B", 21: "d"}), ["key"])
-    assert sorted(open_table().read().collect()) == [(-11, "c"), (1, "a"), (2, "B"), (21, "d")]
-    assert open_table().read({-2}).inputFiles() == untouched
+def test_an_upsert_adds_only_its_own_rows(spark, open_keyed):
+    table = open_keyed()
+    table.upsert(pairs(spark, {1: "a", 2: "b", -11: "c"}))
+    earlier = set(table.read().inputFiles())
+    table.upsert(pairs(spark, {2: "B", 21: "d"}))
+    assert sorted(open_keyed().read().collect()) == [(-11, "c"), (1, "a"), (2, "B"), (21, "d")]
+    assert earlier < set(open_keyed().read().inputFiles())
+
+
+def test_compaction_spares_a_large_old_folder_and_deleted_rows_stay_deleted(spark, open_keyed, monkeypatch):
+    monkeypatch.setattr(snapshots, "_MAX_FOLDERS", 3)
+    table = open_keyed()
+    table.upsert(spark.range(3000).selectExpr("id % 3 AS key", "sha2(string(id), 256) AS value"))
+    oldest = set(table.read().inputFiles())
+    table.replace(pairs(spark, {0: None, 1: None}), pairs(spark, {}))
+    for turn in range(4):
+        table.upsert(pairs(spark, {2: f"turn {turn}"}))
+    assert table.read().collect() == [(2, "turn 3")]
+    assert oldest < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 3
 
 
 def test_a_position_is_applied_once_also_after_reopening(spark, open_table):
@@ -38,13 +55,13 @@ def test_a_position_is_applied_once_also_after_reopening(spark, open_table):
     assert sorted(values(open_table().read(), "key")) == open_table().history() == [0, 5]
 
 
-def test_a_failed_update_leaves_the_previous_table(spark, open_table):
-    table = open_table()
-    table.upsert(pairs(spark, {1: "a"}), ["key"], 0)
+def test_a_failed_update_leaves_the_previous_table(spark, open_keyed):
+    table = open_keyed()
+    table.upsert(pairs(spark, {1: "a"}), 0)
     failing = spark.range(30).selectExpr("id AS key", "if(id = 29, raise_error('disk full'), 'new') AS value")
     with pytest.raises(Exception, match="disk full"):
-        table.upsert(failing, ["key"], 1)
-    assert (open_table().read().collect(), open_table().position) == ([(1, "a")], 0)
+        table.upsert(failing, 1)
+    assert (open_keyed().read().collect(), open_keyed().position) == ([(1, "a")], 0)
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, open_table):
@@ -66,7 +83,7 @@ def test_appends_are_compacted_and_only_own_superseded_files_are_removed(spark,
         assert before.count() == key
     assert sorted(values(table.read(), "key")) == list(range(7))
     remaining = set(tmp_path.rglob("*.parquet"))
-    assert inherited < remaining and len(remaining) <= 4
+    assert inherited < remaining and len(remaining) <= 5
 
 
 def test_saving_a_model_replaces_only_that_model(spark, tmp_path):
@@ -78,6 +95,7 @@ def test_saving_a_model_replaces_only_that_model(spark, tmp_path):
     store.save("forest", scores.limit(0))
     store.save("a/b=ü", scores.limit(1))
     assert dict(store.load().groupBy("model").count().collect()) == {"Forest": 2, "007": 2, "": 2, "a/b=ü": 1}
+    assert values(spark.read.parquet(*store.superseded()), "model") == ["forest"] * 2
 
 
 def test_saving_samples_replaces_all_splits_and_a_split_loads_alone(spark, tmp_path):

@@ -1,12 +1,14 @@
 """The whole study from a folder of plain CSV files, and the command line."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
 from sensorframe import cli
-from sensorframe.plans import stages, study
+from sensorframe.plans import features, ingest, samples, stages, study, training
 from sensorframe.plans.study_sql import STAGE_MANIFEST
-from sensorframe.sources.csv_tables import MissingColumnsError
+from sensorframe.sources.csv_tables import MissingColumnsError, scan_csv, write_csv
 from tests.helpers import assert_same_rows, read_report, run_sql, values
 
 TINY = {"forest_trees": 3, "boosted_trees": 2, "epochs": 1}
@@ -28,25 +30,42 @@ def csv_study(awkward_study, tmp_path):
 def test_a_restart_skips_finished_stages_and_redoes_a_half_written_one(spark, csv_study, awkward_study, monkeypatch):
     out = csv_study.parent / "out"
 
-    def killed_while_writing(questionnaire, output):
-        output.csv("labels", questionnaire.limit(1))
-        raise InterruptedError
+    def killed_while_writing(rows, path):
+        write_csv(rows.limit(1) if path.endswith("labels") else rows, path)
+        if path.endswith("labels"):
+            raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(stages, "write_labels", killed_while_writing)
+        patch.setattr(stages, "write_csv", killed_while_writing)
         study.run_whole_study(spark, csv_study, out, **TINY)
     finished = {part for stage in ("readings", "buckets", "features") for part in (out / stage).glob("part-*")}
 
     expected = run_sql(STAGE_MANIFEST, awkward_study)
     assert_same_rows(study.run_whole_study(spark, csv_study, out, **TINY), expected)
     written = set(out.rglob("part-*"))
-    assert finished < written
+    assert finished < written and scan_csv(spark, str(out / "labels")).count() > 1
     assert set(values(spark.read.parquet(str(out / "comparison")), "status")) == {"compared"}
     assert {figures["split"]: figures["n_steps"] for figures in read_report(out, "splits")}["train"] == 20
 
     assert_same_rows(study.run_whole_study(spark, csv_study, out, **TINY), expected)
     assert set(out.rglob("part-*")) == written
 
+    labels = set(out.glob("labels*/part-*"))
+    (csv_study / "watch_files" / "later.csv").write_text("user_key,date,time,hr\n7,380,1:00:00,70\n")
+    grown = dict(values(study.run_whole_study(spark, csv_study, out, **TINY), "stage", "n_rows"))
+    before = {row["stage"]: row["n_rows"] for row in expected.to_pylist()}
+    assert [grown[stage] - before[stage] for stage in ("readings", "buckets", "features", "samples")] == [1] * 4
+    assert set(out.glob("labels*/part-*")) == labels and not written & set(out.glob("forest/**/part-*"))
+
+
+def test_jobs_chain_through_one_folder_and_build_each_table_once(spark, csv_study):
+    out, written = csv_study.parent / "out", set()
+    chain = [ingest.combine_watch_files, features.resample_readings, features.build_feature_table]
+    side_lines = [features.same_day_feature_table, partial(samples.symptom_target_samples, day_mode="offset")]
+    for job in [*chain, samples.prepare_samples, *side_lines, partial(training.train_random_forest, trees=2, depth=2)]:
+        assert not job(spark, csv_study, out).isEmpty()
+        assert written < (written := set(out.rglob("part-*")))
+
 
 @pytest.mark.parametrize(("pattern", "column"), [("daily_environment.csv", "pm10"), ("watch_files/*.csv", "time")])
 def test_nothing_is_written_if_an_input_lacks_a_column(spark, csv_study, pattern, column):
@@ -66,4 +85,4 @@ def test_the_command_line_runs_a_job_with_options(spark, small_study, tmp_path):
 def test_the_command_line_names_the_options_that_a_job_takes(capsys):
     with pytest.raises(SystemExit):
         cli.main(["train_random_forest", "anywhere", "--option", "epochs=3"])
-    assert "it takes: out_dir, trees, depth" in capsys.readouterr().err
+    assert "it takes: out_dir, trees, depth, steps, shift, target" in capsys.readouterr().err

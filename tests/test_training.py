@@ -1,19 +1,22 @@
 """The jobs that fit or apply models, with few trees and epochs, judged on held-out users and by plain recomputation."""
 
+import shutil
 from functools import partial
 from types import SimpleNamespace
 
+import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from sensorframe.models.checkpoints import load_checkpoint
+from sensorframe.models.checkpoints import Checkpoint, load_checkpoint
 from sensorframe.plans import experiments, live, model_steps, training
 from sensorframe.plans.features_sql import FEATURE_TABLE
 from sensorframe.plans.model_steps_sql import UNSCALED_SAMPLES
 from sensorframe.plans.samples_sql import SAMPLES, SYMPTOM_SAMPLES, USER_SPLITS
 from sensorframe.schemas import CHANNELS, CONTEXT
 from sensorframe.sources.stores import ModelStore, PredictionStore
-from tests import plain_network
+from tests import awkward, plain_network
 from tests.helpers import in_background, pairwise_auc, read_report, run_sql, values
 
 KEY = ["user_key", "anchor_no"]
@@ -24,7 +27,11 @@ SMALL = {"trees": 12, "depth": 6}
 def finished(spark, real_study, awkward_study, empty_study, tmp_path_factory):
     """Gives a job's rows and output folder by name."""
     root = tmp_path_factory.mktemp("training")
+    steady = [(*row[:3], 70.0, *row[4:]) for row in awkward.rows()["watch_readings"]]
+    calm_study = awkward.write_study(tmp_path_factory.mktemp("calm"), real_study, {"watch_readings": steady})
     jobs = {
+        "experiment": partial(training.run_configured_experiment, spark, real_study, root / "experiment", epochs=2),
+        "horizons": partial(experiments.forecast_horizon_sweep, spark, real_study, root / "horizons", (1, 24), **SMALL),
         "network": partial(training.train_fusion_network, spark, real_study, root / "network", epochs=3),
         "updates": partial(live.stream_model_updates, spark, real_study, root / "updates"),
         "folds": partial(experiments.cross_validate_by_user, spark, real_study, root / "folds", **SMALL),
@@ -40,11 +47,15 @@ def finished(spark, real_study, awkward_study, empty_study, tmp_path_factory):
         "checkpoint": partial(training.score_with_checkpoint, spark, awkward_study),
         "daily_risk": partial(model_steps.daily_network_risk, spark, awkward_study),
         "latest_risk": partial(live.stream_latest_risk, spark, awkward_study),
-        "quick_boosting": partial(model_steps.quick_boosting, spark, awkward_study),
-        "quick_perceptron": partial(model_steps.quick_perceptron, spark, awkward_study),
-        "stopped_perceptron": partial(model_steps.stopped_perceptron, spark, awkward_study),
-        "deployed_forest": partial(model_steps.deployed_forest, spark, awkward_study),
-        "separation": partial(model_steps.score_separation, spark, awkward_study),
+        "boosting_scores": partial(model_steps.boosting_scores, spark, awkward_study, trees=10, depth=4),
+        "perceptron_scores": partial(model_steps.perceptron_scores, spark, awkward_study, iterations=10),
+        "stopped_perceptron": partial(model_steps.stopped_perceptron, spark, awkward_study, epochs=10, patience=2),
+        "deployed_forest": partial(model_steps.deployed_forest, spark, awkward_study, trees=20, depth=8),
+        "separation": partial(model_steps.score_separation, spark, awkward_study, trees=20, depth=8),
+        "chance": partial(model_steps.chance_levels, spark, real_study),
+        "calm_forest": partial(training.train_random_forest, spark, calm_study),
+        "calm_experiment": partial(training.run_configured_experiment, spark, calm_study),
+        "calm_horizons": partial(experiments.forecast_horizon_sweep, spark, calm_study, shifts=(1,)),
         "nothing": partial(training.train_perceptron, spark, empty_study),
     }
     with in_background(lambda name: jobs[name]().toArrow().to_pandas(), jobs) as running:
@@ -102,6 +113,54 @@ def test_the_symptom_forest_scores_the_labelled_samples(finished, awkward_study)
     assert_covers(finished("symptom_forest").rows, SYMPTOM_SAMPLES, awkward_study, ["val", "test"])
 
 
+def test_the_symptom_forest_learns_symptoms_that_follow_the_air(spark, real_study, tmp_path):
+    for name in ("watch_readings", "daily_environment"):
+        shutil.copy(f"{real_study}/{name}.parquet", tmp_path)
+    diaries = """
+        SELECT env_id AS entry_id, user_key, date, o3 > median(o3) OVER () AS daily_night_symp, false AS daily_day_symp,
+               false AS daily_limit_activity, 0.0 AS daily_relief_inhaler
+        FROM daily_environment WHERE isfinite(o3)"""
+    pq.write_table(run_sql(diaries, real_study), tmp_path / "daily_questionnaire.parquet")
+    rows = training.train_symptom_model(spark, tmp_path, trees=30, depth=6).toArrow().to_pandas()
+    assert pairwise_auc(rows.y, rows.score) > 0.85
+
+
+def test_skill_fades_as_the_target_moves_away(finished, real_study):
+    rows, features = finished("horizons").rows, run_sql(FEATURE_TABLE, real_study).to_pandas()
+    features = features.sort_values(["datetime", "env_id"]).merge(run_sql(USER_SPLITS, real_study).to_pandas())
+    test = features[features.split == "test"].assign(number=lambda rows: rows.groupby("user_key").cumcount() + 1)
+    areas = {}
+    for shift, scored in rows.groupby("shift_rows"):
+        targets = test[test.number > 20 + shift].assign(anchor_no=test.number - shift)
+        expected = targets[[*KEY, "datetime", "event_attack_window"]].to_numpy().tolist()
+        assert sorted(scored[[*KEY, "target_ts", "y"]].to_numpy().tolist()) == sorted(expected)
+        areas[shift] = pairwise_auc(scored.y, scored.score)
+        assert scored.test_auc.unique() == pytest.approx([areas[shift]])
+    assert areas[1] > max(0.75, areas[24])
+
+
+def test_an_experiment_is_scored_by_a_saved_network_of_its_own_size(spark, finished):
+    rows, folder = finished("experiment").rows, finished("experiment").out / "experiment"
+    assert list(rows) == [*KEY, "split", "x_time", "x_env", "y", "score", "threshold", "predicted"]
+    assert Checkpoint.load(spark, str(folder / "network")).design == training.EVENT_FORECAST
+    assert (folder / "samples").exists() and not (folder.parent / "samples").exists()
+    tensors = plain_network.saved_tensors(folder / "network")
+    for sample in rows[::500].itertuples():
+        history = np.array([*sample.x_time])
+        assert (history.shape, len(sample.x_env)) == ((8, 6), 5)
+        assert sample.score == pytest.approx(plain_network.score(tensors, history, sample.x_env), abs=1e-4)
+
+
+def test_shuffled_labels_leave_every_model_at_chance(finished):
+    areas = finished("chance").rows.shuffled_auc
+    assert len(areas) == 14 and areas.between(0.4, 0.6).all() and areas.nunique() == 14
+
+
+@pytest.mark.parametrize("name", ["calm_forest", "calm_experiment", "calm_horizons"])
+def test_there_are_no_rows_if_all_train_samples_are_of_one_class(finished, name):
+    assert finished(name).rows.empty and list(finished(name).rows) == list(finished(name[5:]).rows)
+
+
 def test_there_are_no_rows_without_both_classes(finished):
     rows = finished("nothing").rows
     assert rows.empty and list(rows) == [*KEY, "split", "y", "score", "threshold", "predicted"]
@@ -158,8 +217,8 @@ def test_a_reloaded_model_scores_like_the_original(finished, awkward_study):
     assert pairwise_auc(held_out.y, held_out.score_loaded) > 0.75
 
 
-@pytest.mark.parametrize("name", ["quick_boosting", "quick_perceptron", "stopped_perceptron", "deployed_forest"])
-def test_a_quick_fit_beats_chance_on_held_out_users(finished, awkward_study, name):
+@pytest.mark.parametrize("name", ["boosting_scores", "perceptron_scores", "stopped_perceptron", "deployed_forest"])
+def test_a_plain_fit_beats_chance_on_held_out_users(finished, awkward_study, name):
     rows = finished(name).rows
     assert_covers(rows, SAMPLES, awkward_study)
     held_out = rows[rows.split != "train"]
