@@ -27,8 +27,15 @@ from pyspark.sql.types import StructType
 
 from sensorframe.llm.arrays import text_chunks
 from sensorframe.llm.documents import text_key, texts_of
-from sensorframe.llm.runtime import Batches, Columns, full_uri, map_batches, open_store, short_lived_shuffles
-from sensorframe.llm.runtime import stored, stored_alone
+from sensorframe.llm.runtime import (
+    Batches,
+    Columns,
+    map_batches,
+    open_store,
+    short_lived_shuffles,
+    stored,
+    stored_alone,
+)
 from sensorframe.session import shuffle_width
 from sensorframe.sources import files
 from sensorframe.sources.scratch import new_folder
@@ -98,7 +105,7 @@ class HashIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str, bucket_bytes: int = BUCKET_BYTES, key_bits: int = _KEY_BITS):
-        self._spark, self._folder, self._bucket_bytes = spark, full_uri(spark, folder), bucket_bytes
+        self._spark, self._folder, self._bucket_bytes = spark, files.full_uri(spark, folder), bucket_bytes
         state = {"key_bits": key_bits, "generations": [], "local_depths": [_FIRST_DEPTH] * (1 << _FIRST_DEPTH)}
         if versions := files.list_names(spark, f"{folder}/directory"):
             state = files.read_json(spark, f"{folder}/directory/{versions[-1]}")
@@ -126,7 +133,8 @@ class HashIndex:
             paged.withColumn("entry", F.monotonically_increasing_id()).write.parquet(
                 f"{self._folder}/generation={generations[-1]}", partitionBy="bucket"
             )
-        state = {"key_bits": self._key_bits, "generations": generations, "local_depths": directory.local_depths.tolist()}
+        depths = directory.local_depths.tolist()
+        state = {"key_bits": self._key_bits, "generations": generations, "local_depths": depths}
         files.publish_json(self._spark, f"{self._folder}/directory/{len(generations):08d}.json", state)
         self._generations, self.directory = generations, directory
 

@@ -20,8 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import ColumnOrName, column
-from sensorframe.llm.arrays import CHUNK_BYTES, GOLDEN_GAMMA, byte_lengths, cuts, offsets_of, owners_of, places_in
-from sensorframe.llm.arrays import text_chunks
+from sensorframe.llm.arrays import (
+    CHUNK_BYTES,
+    GOLDEN_GAMMA,
+    byte_lengths,
+    cuts,
+    offsets_of,
+    owners_of,
+    places_in,
+    text_chunks,
+)
 from sensorframe.llm.documents import text_or_empty
 from sensorframe.llm.runtime import Batches, Columns, arrow_schema, map_batches, ship_library
 

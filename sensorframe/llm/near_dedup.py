@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,7 +100,8 @@ class _Search:
         for batch in batches:
             lengths = batch["members"].value_lengths().to_numpy()
             for part in cuts(lengths, _SCREEN_ROWS):
-                nodes, sizes, registers = (field.to_numpy(False) for field in batch["members"][part].flatten().flatten())
+                members = batch["members"][part].flatten()
+                nodes, sizes, registers = (field.to_numpy(False) for field in members.flatten())
                 registers = np.frombuffer(b"".join(registers), REGISTER_TYPE).reshape(-1, REGISTERS)
                 forest, buckets = Forest(nodes), owners_of(lengths[part])
                 for distance in range(1, lengths[part].max()):
@@ -204,6 +204,5 @@ def _decisions(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     keepers = stored(sets.groupBy("component").agg(F.min("identity").alias("keeper")), "keepers")
     by_set = stored(sets.join(keepers, "component").select("set_key", "keeper"), "keepers")
     keeper = F.coalesce("keeper", _identity())
-    return sketches.join(by_set, "set_key", "left").select(
-        "doc_id", "text_key", "n_shingles", keeper["doc_id"].alias("component_id"), (keeper == _identity()).alias("kept")
-    )
+    decided = keeper["doc_id"].alias("component_id"), (keeper == _identity()).alias("kept")
+    return sketches.join(by_set, "set_key", "left").select("doc_id", "text_key", "n_shingles", *decided)

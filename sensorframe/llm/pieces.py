@@ -9,8 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from sensorframe.llm.arrays import WordCache, byte_lengths, cuts, offsets_of, owners_of, places_in
-from sensorframe.llm.arrays import split_words, text_chunks
+from sensorframe.llm.arrays import (
+    WordCache,
+    byte_lengths,
+    cuts,
+    offsets_of,
+    owners_of,
+    places_in,
+    split_words,
+    text_chunks,
+)
 from sensorframe.llm.documents import texts_of
 from sensorframe.llm.runtime import Batches, Columns, map_batches
 

@@ -36,7 +36,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for source in package.rglob("*.py"):
                 archive.write(source, source.relative_to(package.parent))
-        path = full_uri(spark, f"{shared_folder(spark)}/sensorframe-{uuid.uuid4().hex}.zip")
+        path = files.full_uri(spark, f"{shared_folder(spark)}/sensorframe-{uuid.uuid4().hex}.zip")
         files.write_bytes(spark, path, content.getvalue())
         system, located = files.locate(spark, path)
         system.deleteOnExit(located)
@@ -44,16 +44,9 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme and host, so that it means the same on every machine."""
-    system, located = files.locate(spark, path)
-    return system.makeQualified(located).toString()
-
-
 def open_store(uri: str) -> tuple[FileSystem, str]:
     """Within a task: the file system that holds a ``full_uri``, and the path as that file system takes it."""
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri({"file": rest, "s3a": f"s3:{rest}"}.get(scheme, uri))
+    return FileSystem.from_uri(files.arrow_uri(uri))
 
 
 def arrow_schema(columns: str) -> pa.Schema:

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.llm import zip_ranges
-from sensorframe.llm.runtime import Batches, Columns, full_uri, map_batches, open_store, stored
+from sensorframe.llm.runtime import Batches, Columns, map_batches, open_store, stored
 from sensorframe.llm.warc_records import parse_record, sha1_base32
 from sensorframe.llm.zip_ranges import BrokenArchive
 from sensorframe.session import shuffle_width
+from sensorframe.sources.files import full_uri
 
 PAGE_ID_HEADER = "WARC-Page-ID"
 
@@ -59,8 +60,8 @@ def read_records(index: DataFrame) -> DataFrame:
     The columns are ``page_id`` (null without that header), ``url``, ``record_type``, ``record_id``, ``refers_to_id``,
     ``date``, ``payload`` and ``payload_digest``. The digest is computed from the payload; a revisit has neither.
     """
-    split = F.floor(F.col("offset") / _SPLIT_BYTES)
-    ranges = index.select("package", "offset", "length").repartition(shuffle_width(index.sparkSession), "package", split)
+    split, width = F.floor(F.col("offset") / _SPLIT_BYTES), shuffle_width(index.sparkSession)
+    ranges = index.select("package", "offset", "length").repartition(width, "package", split)
     return map_batches(ranges.sortWithinPartitions("package", "offset"), _read_ranges, _RECORDS)
 
 
@@ -72,7 +73,7 @@ def resolve_revisits(records: DataFrame, inherited: Iterable[str] = ("payload",
     records, inherited = stored(records.drop("refers_to"), "records"), list(inherited)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = records.where(~is_revisit)
-    targets = responses.select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), *inherited)
+    targets = responses.selectExpr("record_id AS refers_to_id", "page_id AS refers_to", *inherited)
     revisits = records.where(is_revisit).drop(*inherited).join(targets, "refers_to_id", "left")
     return responses.unionByName(revisits, allowMissingColumns=True)
 

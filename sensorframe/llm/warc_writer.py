@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.llm.arrays import CHUNK_BYTES, byte_lengths, cuts
-from sensorframe.llm.runtime import Batches, Columns, full_uri, map_batches, open_store, short_lived_shuffles, stored
+from sensorframe.llm.runtime import Batches, Columns, map_batches, open_store, short_lived_shuffles, stored
 from sensorframe.llm.warc_reader import PAGE_ID_HEADER, list_packages
 from sensorframe.llm.warc_records import format_record
+from sensorframe.sources.files import full_uri
 from sensorframe.sources.scratch import scratch_scope
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
