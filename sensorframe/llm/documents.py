@@ -42,5 +42,5 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     )
     others = [F.col("row")[name].cast("string").asc_nulls_last() for name in docs.columns if name != "text"]
     copy = F.row_number().over(Window.partitionBy("key").orderBy(*others))
-    kept = decisions.where("kept").select(F.struct("doc_id", "text_key").alias("key"))
+    kept = decisions.where("kept").select(F.struct("doc_id", "text_key").alias("key")).distinct()
     return keyed.withColumn("copy", copy).where("copy = 1").join(kept, "key", "left_semi").select("row.*")

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from sensorframe.functions.columns import column
 from sensorframe.llm.documents import unpack_row, whole_row
 from sensorframe.llm.runtime import stored
-from sensorframe.operators.skew import shuffled_sums
+from sensorframe.operators.skew import number_copies, shuffled_sums
 from sensorframe.sources.tables import local_table
 
 _PLACES = "size long, first_rank long, n_items long, per_sequence long, first_sequence long, first_offset long"
@@ -39,7 +39,9 @@ def pack(items: DataFrame, size: str = "length", capacity: int = 2048) -> DataFr
     not between 1 and ``capacity`` is refused with a ``ValueError``.
     """
     spark = items.sparkSession
-    sized = stored(items.select(column(size).cast("long").alias("size"), whole_row(items).alias("item")), "items")
+    sized = items.select(column(size).cast("long").alias("size"), whole_row(items).alias("item"))
+    # Once numbered, the copies of a much-repeated row spread over many tasks.
+    sized = stored(number_copies(stored(sized, "items"), "copy"), "items")
     valid_size = F.when(F.col("size").between(1, capacity), F.col("size"))
     counts = dict(sized.groupBy(valid_size).count().collect())
     if None in counts:
@@ -49,7 +51,7 @@ def pack(items: DataFrame, size: str = "length", capacity: int = 2048) -> DataFr
     # Each size starts a bounded number of patterns, so the size of this table depends on the capacity alone.
     places = local_table(spark, _places(fixed + best_fit(remainder, capacity)), StructType.fromDDL(_PLACES))
 
-    ranked = shuffled_sums(sized, ["size"], ["item"], 0, {"rank": F.lit(1)})
+    ranked = shuffled_sums(sized, ["size"], ["item", "copy"], 0, {"rank": F.lit(1)})
     dealt = ranked.join(F.broadcast(places), "size").withColumn("turn", F.col("rank") - 1 - F.col("first_rank"))
     added = {
         "sequence_id": F.expr("first_sequence + turn div per_sequence"),
