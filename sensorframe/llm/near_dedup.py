@@ -24,10 +24,12 @@ from sensorframe.llm.documents import text_key, texts_of
 from sensorframe.llm.runtime import Batches, Columns, map_batches, stored, stored_alone
 from sensorframe.llm.setsketch import REGISTER_TYPE, REGISTERS, JointLikelihood, sketch_sets
 from sensorframe.llm.shingles import ShingleSets, shingle_sets, similar_pairs
+from sensorframe.session import shuffle_width
 
 _SKETCHES = "doc_id long, text_key long, n_shingles long, set_key binary, registers binary"
 _BLOCK_SHINGLES = 500_000
 _SCREEN_ROWS = 20_000
+_VISITS_PER_ROW = 256
 
 
 def near_duplicates(
@@ -160,13 +162,20 @@ class _Search:
 
     def _compare(self, hosts: DataFrame, guests: DataFrame) -> DataFrame:
         """Verify links in tiles, each of which holds one block of ``hosts`` and one party of their ``guests``."""
-        parties = stored(guests.groupBy("family").agg(F.max("party").alias("last")), "parties")
-        party = F.explode(F.sequence(F.lit(0), F.coalesce("last", F.lit(0))))
-        at_home = hosts.join(parties, "family", "left").select("family", "block", party.alias("party"), "node", "text")
-        visits = F.explode(F.array_remove(F.sequence(F.lit(0), F.col("n_blocks") - 1), F.col("block")))
-        visiting = guests.select("family", visits.alias("block"), "party", "node", "text")
-        tiles = at_home.union(visiting).groupBy("family", "block", "party")
-        tiles = tiles.agg(F.collect_list(F.struct("node", "text")).alias("members"))
+        parties = stored(guests.groupBy("family").agg((F.max("party") + 1).alias("n_parties")), "parties")
+        hosting = hosts.join(parties, "family", "left").fillna(1, ["n_parties"])
+        at_home = hosting.withColumn("party", F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)))
+
+        # A guest may have very many blocks to visit, so its copies are made by many tasks.
+        starts = F.sequence(F.lit(0), F.col("n_blocks") - 1, F.lit(_VISITS_PER_ROW))
+        tours = guests.where("n_blocks > 1").withColumn("start", F.explode(starts))
+        tours = tours.repartition(shuffle_width(guests.sparkSession), "node", "start")
+        visits = F.sequence("start", F.least(F.col("start") + _VISITS_PER_ROW, "n_blocks") - 1)
+        visiting = tours.withColumn("block", F.explode(F.array_remove(visits, F.col("block"))))
+
+        tile = ["family", "block", "party"]
+        tiles = at_home.select(*tile, "node", "text").union(visiting.select(*tile, "node", "text")).repartition(*tile)
+        tiles = tiles.groupBy(*tile).agg(F.collect_list(F.struct("node", "text")).alias("members"))
         return map_batches(tiles.select("members").where("size(members) > 1"), self._verify, EDGES)
 
     def _verify(self, batches: Batches) -> Iterator[Columns]:
