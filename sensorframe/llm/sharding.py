@@ -25,6 +25,8 @@ from sensorframe.sources.tables import local_table
 # One sample cuts a range into so many parts at most, with so many draws for each.
 _MOST_PARTS = 256
 _DRAWS_PER_PART = 16
+# This bounds the splitters and the layout, which are broadcast. On still larger inputs the ranges grow instead.
+_MOST_FULL_RANGES = 250_000
 
 
 class _Range(NamedTuple):
@@ -65,7 +67,6 @@ def shard(
             break
         splitters = sorted({*splitters, *_sample_splitters(ranged, overfull, seed)})
 
-    # One row for each range: a few for each shard, and a few for each ``range_load`` of records.
     layout = StructType.fromDDL("range int, shard int, first_slot long")
     placed = ranged.join(F.broadcast(local_table(records.sparkSession, _place(ranges, n_shards), layout)), "range")
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("range").orderBy("position")) - 1
@@ -96,6 +97,7 @@ def _with_range(rows: DataFrame, splitters: list[tuple]) -> DataFrame:
 def _overfull(ranges: list[_Range], n_shards: int, tolerance: float, range_load: int) -> Iterator[tuple[int, int, int]]:
     """The ranges that overfill a task or the rest of their shard, each with its load and the parts that it needs."""
     total, before = sum(load for _, _, load in ranges), 0
+    range_load = max(range_load, total // _MOST_FULL_RANGES)
     for number, n_rows, load in ranges:
         crosses_shards = before * n_shards // total != ((before + load) * n_shards - 1) // total
         most = max(1, min(range_load, tolerance * total / n_shards)) if crosses_shards else range_load
