@@ -62,6 +62,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with its inverse, several times faster for evenly spread unsigned 64-bit values."""
+    # Sorting values is much faster than sorting places, so each value carries its place in its lowest bits.
+    place_bits, lowest = len(hashes).bit_length(), hashes.min()
+    spread = (hashes - lowest) << (64 - max(1, int(hashes.max() - lowest).bit_length()))
+    tagged = spread >> place_bits << place_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = tagged.view(np.int64) & ((1 << place_bits) - 1)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    is_first, inverse = np.append(True, ordered[1:] != ordered[:-1]), np.empty_like(order)
+    inverse[order] = np.cumsum(is_first) - 1
+    return ordered[is_first], inverse
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_numpy(False)), np.uint64)

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.llm.documents import text_key, texts_of
-from sensorframe.llm.ngram_counts import Chunk, CountedCorpus, Role, count_ngrams
+from sensorframe.llm.key_totals import Exchange
+from sensorframe.llm.ngram_counts import Chunk, CountedCorpus, Role, Totals, count_ngrams
 from sensorframe.llm.runtime import Columns, stored, stored_alone
 
 BASE_PSEUDOCOUNT = 0.1
@@ -26,7 +27,6 @@ BASE_PSEUDOCOUNT = 0.1
 # Bucket 0 is for unseen contexts, bucket b for those seen from 2^(b-1) to 2^b - 1 times.
 _N_BUCKETS = 64
 _BINS_PER_DOUBLING = 16
-_TRAINING, _RETAINED = 0, 1
 _SCORES = "doc_id long, trained_on boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -39,7 +39,9 @@ class ScoredCorpus:
     train_tokens: int
 
 
-def score_corpus(docs: DataFrame, training: Column, order: int = 3, tuning_percent: int = 10) -> ScoredCorpus:
+def score_corpus(
+    docs: DataFrame, training: Column, order: int = 3, tuning_percent: int = 10, exchange: Exchange | None = None
+) -> ScoredCorpus:
     """Learn a model from the rows where ``training`` is true, and score every row with it.
 
     Tokens are the words between white space, with A to Z in lower case, and then one end token; a null or empty text
@@ -47,6 +49,7 @@ def score_corpus(docs: DataFrame, training: Column, order: int = 3, tuning_perce
     training), ``score`` (the text's log10 probability) and ``base_score`` (the same under additively smoothed
     unigrams). A repeated row is counted again, ``doc_id`` may be null, and other columns are ignored. Without training
     rows every token is the one unknown word and both scores are 0. Without tuning texts the weights are one half.
+    N-grams are told apart by 64-bit hashes. ``exchange`` sizes the counting tasks and has no effect on the result.
     """
     # Going by the text keeps copies on one side, where they would otherwise make long contexts look reliable.
     role = F.when(F.pmod(text_key(), F.lit(100)) < tuning_percent, int(Role.TUNING)).otherwise(int(Role.RETAINED))
@@ -54,10 +57,9 @@ def score_corpus(docs: DataFrame, training: Column, order: int = 3, tuning_perce
     learned = {}
 
     def score() -> DataFrame:
-        corpus = count_ngrams(texts, order)
-        learned.update(weights=_learn_weights(corpus), train_tokens=corpus.n_tokens[_TRAINING])
-        task = partial(_score_chunk, totals=_Totals.of(corpus, _TRAINING), weights=learned["weights"])
-        return corpus.map_chunks(task, _TRAINING, _SCORES)
+        corpus = count_ngrams(texts, order, exchange or Exchange())
+        learned.update(weights=_learn_weights(corpus), train_tokens=corpus.training.n_tokens)
+        return corpus.map_all(partial(_score_chunk, weights=learned["weights"]), _SCORES)
 
     scores = stored_alone(docs.sparkSession, "scores", score)
     return ScoredCorpus(scores, **learned)
@@ -82,18 +84,7 @@ def maximise_weights(buckets: np.ndarray, ratios: np.ndarray, n_events: np.ndarr
     return weights
 
 
-@dataclass(frozen=True)
-class _Totals:
-    n_texts: int
-    n_tokens: int
-    n_distinct: int
-
-    @staticmethod
-    def of(corpus: CountedCorpus, row: int) -> "_Totals":
-        return _Totals(corpus.n_texts[row], corpus.n_tokens[row], corpus.n_distinct)
-
-
-def _estimates(chunk: Chunk, counts: list[np.ndarray], totals: _Totals) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _estimates(chunk: Chunk, counts: list[np.ndarray], totals: Totals) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order: every token's maximum-likelihood estimate, and the bucket of its context."""
     yield counts[0] / max(totals.n_tokens, 1), np.full(len(counts[0]), min(totals.n_tokens, 1), np.int32)
     for shorter, own in zip(counts, counts[1:], strict=False):
@@ -103,7 +94,7 @@ def _estimates(chunk: Chunk, counts: list[np.ndarray], totals: _Totals) -> Itera
         yield own / np.maximum(contexts, 1), np.frexp(contexts)[1]
 
 
-def _tuning_events(chunk: Chunk, counts: list[np.ndarray], totals: _Totals) -> Columns:
+def _tuning_events(chunk: Chunk, counts: list[np.ndarray], totals: Totals) -> Columns:
     tuning, events = np.repeat(chunk.roles == Role.TUNING, chunk.lengths), {}
     for order, (estimates, buckets) in enumerate(_estimates(chunk, counts, totals), 1):
         events |= {f"estimate_{order}": estimates[tuning].astype(np.float32), f"bucket_{order}": buckets[tuning]}
@@ -112,12 +103,11 @@ def _tuning_events(chunk: Chunk, counts: list[np.ndarray], totals: _Totals) -> C
 
 def _learn_weights(corpus: CountedCorpus) -> np.ndarray:
     """Fit one order after another. Spark counts all tuning tokens into a histogram of bounded size for each."""
-    orders = range(1, corpus.order + 1)
+    orders = range(1, len(corpus.answers) + 1)
     columns = ", ".join(f"estimate_{order} float, bucket_{order} int" for order in orders)
-    task = partial(_tuning_events, totals=_Totals.of(corpus, _RETAINED))
-    events = stored(corpus.map_chunks(task, _RETAINED, columns), "tuning")
+    events = stored(corpus.map_tuning(_tuning_events, columns), "tuning")
 
-    weights, below = [], F.lit(1 / (corpus.n_distinct + 1))
+    weights, below = [], F.lit(1 / (corpus.training.n_distinct + 1))
     for order in orders:
         estimate, bucket = F.col(f"estimate_{order}"), F.col(f"bucket_{order}")
         ratios = events.where(bucket > 0).select(bucket.alias("bucket"), (estimate / below).alias("ratio"))
@@ -129,7 +119,7 @@ def _learn_weights(corpus: CountedCorpus) -> np.ndarray:
     return np.array(weights)
 
 
-def _score_chunk(chunk: Chunk, counts: list[np.ndarray], totals: _Totals, weights: np.ndarray) -> Columns:
+def _score_chunk(chunk: Chunk, counts: list[np.ndarray], totals: Totals, weights: np.ndarray) -> Columns:
     probabilities = 1 / (totals.n_distinct + 1)
     for by_bucket, (estimates, buckets) in zip(weights, _estimates(chunk, counts, totals), strict=True):
         probabilities = probabilities + by_bucket[buckets] * (estimates - probabilities)

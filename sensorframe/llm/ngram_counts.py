@@ -1,14 +1,11 @@
 """Exact corpus-wide counts for the n-gram at every position of a corpus, without a table that has a row per n-gram.
 
 The corpus is stored as chunks of about a million tokens. For one order at a time, each chunk counts its own distinct
-n-grams, sorts them by a 64-bit hash, and sends each range of hashes to a shard as one packed cell. The shard adds up
-its cells and answers each with the totals, in the same order. An n-gram takes one place in a cell however frequent it
-is, so neither a common word nor a much-copied text makes a shard large.
+n-grams by their 64-bit hashes, and ``key_totals`` tells it their totals over all chunks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
@@ -17,29 +14,35 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.llm.arrays import CHUNK_BYTES, hash_strings, mix, offsets_of, split_words, text_chunks
-from sensorframe.llm.runtime import Batches, Columns, arrow_schema, map_batches, stored, to_batch
+from sensorframe.llm.arrays import CHUNK_BYTES, distinct_hashes, hash_strings, mix, offsets_of, split_words, text_chunks
+from sensorframe.llm.key_totals import Exchange, Tally, pack, totals_in, unpack
+from sensorframe.llm.runtime import Batches, Columns, map_batches, map_groups, stored
 
-_SHARD_KEYS = 1_500_000
 # No word holds a space, so this one can mark the end of a text.
 _END_WORD = " "
 _CHUNKS = "doc_ids array<long>, roles array<byte>, lengths array<long>, vocabulary binary, tokens binary"
-_CELLS = "chunk long, shard int, keys binary, counts binary"
-_ANSWERS = "chunk long, shard int, counts binary, n_seen long"
 
 
 class Role(IntEnum):
-    """What a text is used for. Counts come in two rows: over all training texts, and over the retained ones."""
+    """What a text is used for. Tuning texts and retained ones together are the training texts."""
 
     SCORED_ONLY = 0
     TUNING = 1
     RETAINED = 2
 
 
+@dataclass(frozen=True)
+class Totals:
+    """How many texts and tokens some counts were taken from, and how many distinct tokens all training texts have."""
+
+    n_texts: int
+    n_tokens: int
+    n_distinct: int
+
+
 class Chunk:
     """The tokens of some whole texts laid end to end, each text closed by an end token."""
 
@@ -48,67 +51,70 @@ class Chunk:
         self.roles, self.lengths = (row[name][0].values.to_numpy() for name in ("roles", "lengths"))
         self.starts = offsets_of(self.lengths)[:-1]
         vocabulary = np.frombuffer(row["vocabulary"][0].as_py(), "<u8")
-        self._words = vocabulary[_unpack(row["tokens"][0].as_py())]
+        self._words = vocabulary[unpack(row["tokens"][0].as_py())]
 
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of the distinct n-grams, and which of them ends at each token."""
-        keys = np.zeros_like(self._words)
-        for _ in range(order):
+        keys = mix(self._words)
+        for _ in range(order - 1):
             history = np.roll(keys, 1)
             history[self.starts] = 0
             keys = mix(history + self._words)
-        return np.unique(keys, return_inverse=True)
+        return distinct_hashes(keys)
+
+
+ChunkTask = Callable[[Chunk, list[np.ndarray], Totals], Columns]
 
 
 @dataclass(frozen=True)
 class CountedCorpus:
-    """A tokenised corpus with its counts. ``n_texts`` and ``n_tokens`` are for training texts, then retained ones."""
+    """A tokenised corpus with its counts: one row of them over all ``training`` texts, one over the ``retained``."""
 
     chunks: DataFrame
-    answers: DataFrame
-    order: int
-    n_texts: tuple[int, int]
-    n_tokens: tuple[int, int]
-    n_distinct: int
+    answers: list[DataFrame]
+    training: Totals
+    retained: Totals
+
+    def map_all(self, task: ChunkTask, columns: str) -> DataFrame:
+        """Call ``task`` with each chunk and, for each order, the training count of the n-gram at each of its tokens."""
+        return self._map(lambda rows: rows, 0, self.training, task, columns)
+
+    def map_tuning(self, task: ChunkTask, columns: str) -> DataFrame:
+        """The same for the tuning texts alone, with counts from which they are deleted."""
+        return self._map(lambda rows: rows.where("source % 2 = 1"), 1, self.retained, task, columns)
 
-    def map_chunks(self, function: Callable[[Chunk, list[np.ndarray]], Columns], row: int, columns: str) -> DataFrame:
-        """Call ``function`` with each chunk and, for each order, that ``row`` of the counts at each of its tokens."""
-        schema, orders = arrow_schema(columns), range(1, self.order + 1)
+    def _map(self, choose: Callable, row: int, totals: Totals, task: ChunkTask, columns: str) -> DataFrame:
+        orders = range(1, len(self.answers) + 1)
 
-        def assemble(stored_chunk: pa.Table, answers: pa.Table) -> pa.Table:
-            chunk, counts = Chunk(stored_chunk), []
-            for order in orders:
-                cells = answers.filter(pc.field("order") == order).sort_by("shard")["counts"].to_pylist()
-                totals = np.concatenate([_unpack(cell).reshape(2, -1)[row] for cell in cells]).view(np.int64)
-                counts.append(totals[chunk.ngrams(order)[1]])
-            return pa.Table.from_batches([to_batch(function(chunk, counts), schema)])
+        def assemble(stored_chunk: pa.Table, answers: pa.Table) -> Columns:
+            chunk = Chunk(stored_chunk)
+            counts = [totals_in(answers.filter(pc.field("order") == n))[row][chunk.ngrams(n)[1]] for n in orders]
+            return task(chunk, counts, totals)
 
-        return self.chunks.groupBy("chunk").cogroup(self.answers.groupBy("chunk")).applyInArrow(assemble, columns)
+        answers = reduce(DataFrame.union, [self.answers[n - 1].withColumn("order", F.lit(n)) for n in orders])
+        return map_groups(assemble, columns, choose(self.chunks).groupBy("source"), choose(answers).groupBy("source"))
 
 
-def count_ngrams(texts: DataFrame, order: int, chunk_bytes: int = 2 * CHUNK_BYTES) -> CountedCorpus:
+def count_ngrams(texts: DataFrame, order: int, exchange: Exchange) -> CountedCorpus:
     """Count the n-grams up to ``order`` in a table of ``doc_id``, ``text`` and ``role``, with A to Z in lower case."""
-    tokenised = map_batches(texts, partial(_tokenise, chunk_bytes=chunk_bytes), _CHUNKS)
-    chunks = stored(tokenised.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
-    by_text = chunks.select(F.inline(F.arrays_zip("roles", "lengths")))
+    # Tuning texts lie in chunks of their own, which get odd numbers.
+    number = 2 * F.monotonically_increasing_id() + (F.col("roles")[0] == int(Role.TUNING)).cast("long")
+    chunks = stored(map_batches(texts, _tokenise, _CHUNKS).withColumn("source", number), "chunks")
     sizes = np.zeros((len(Role), 2), np.int64)
-    for role, n_texts, n_tokens in by_text.groupBy("roles").agg(F.count("*"), F.sum("lengths")).collect():
+    by_role = chunks.select(F.inline(F.arrays_zip("roles", "lengths"))).groupBy("roles")
+    for role, n_texts, n_tokens in by_role.agg(F.count("*"), F.sum("lengths")).collect():
         sizes[role] = n_texts, n_tokens
-    n_shards = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(sizes[:, 1].sum() / _SHARD_KEYS))
 
-    answers, add_up = [], partial(_add_up, schema=arrow_schema(_ANSWERS))
-    for size in range(1, order + 1):
-        cells = map_batches(chunks, partial(_cells, order=size, n_shards=n_shards), _CELLS)
-        totals = cells.groupBy("shard").applyInArrow(lambda shard: add_up(shard), _ANSWERS)
-        answers.append(stored(totals, "counts").withColumn("order", F.lit(size)))
+    answers = [exchange.totals(chunks, partial(_tally, order=n), sizes[:, 1].sum()) for n in range(1, order + 1)]
+    n_distinct = answers[0].agg(F.sum("n_counted")).first()[0] or 0
+    training, retained = sizes[Role.TUNING :].sum(axis=0).tolist(), sizes[Role.RETAINED].tolist()
+    return CountedCorpus(chunks, answers, Totals(*training, n_distinct), Totals(*retained, n_distinct))
 
-    n_texts, n_tokens = zip(sizes[Role.TUNING :].sum(axis=0).tolist(), sizes[Role.RETAINED].tolist(), strict=True)
-    n_distinct = answers[0].agg(F.sum("n_seen")).first()[0] or 0
-    return CountedCorpus(chunks, reduce(DataFrame.union, answers), order, n_texts, n_tokens, n_distinct)
 
-
-def _tokenise(batches: Batches, chunk_bytes: int) -> Iterator[Columns]:
-    for chunk in text_chunks(batches, chunk_bytes):
+def _tokenise(batches: Batches) -> Iterator[Columns]:
+    is_tuning = pc.field("role") == int(Role.TUNING)
+    parts = (part for batch in batches for side in (is_tuning, ~is_tuning) for part in _matching(batch, side))
+    for chunk in text_chunks(parts, 2 * CHUNK_BYTES):
         words = split_words(pc.ascii_lower(chunk["text"]))
         vocabulary = np.append(hash_strings(words.vocabulary), hash_strings(pa.array([_END_WORD])))
         tokens = np.insert(words.numbers, np.cumsum(words.counts), len(words.vocabulary))
@@ -117,53 +123,17 @@ def _tokenise(batches: Batches, chunk_bytes: int) -> Iterator[Columns]:
             "roles": [chunk["role"].to_pylist()],
             "lengths": [words.counts + 1],
             "vocabulary": [vocabulary.astype("<u8").tobytes()],
-            "tokens": [_pack(tokens)],
+            "tokens": [pack(tokens)],
         }
 
 
-def _cells(batches: Batches, order: int, n_shards: int) -> Iterator[Columns]:
-    firsts = np.arange(n_shards, dtype=np.uint64) * np.uint64((2**64 - 1) // n_shards)
-    for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-        chunk = Chunk(row)
-        keys, numbers = chunk.ngrams(order)
-        roles = np.repeat(chunk.roles, chunk.lengths)
-        used = roles >= Role.TUNING, roles == Role.RETAINED
-        counts = np.stack([np.bincount(numbers[chosen], minlength=len(keys)) for chosen in used])
-        bounds = np.append(np.searchsorted(keys, firsts), len(keys))
-        shards = np.flatnonzero(np.diff(bounds))
-        parts = [slice(bounds[shard], bounds[shard + 1]) for shard in shards]
-        yield {
-            "chunk": [row["chunk"][0].as_py()] * len(shards),
-            "shard": shards,
-            "keys": [_pack(keys[part]) for part in parts],
-            "counts": [_pack(counts[:, part]) for part in parts],
-        }
+def _matching(batch: pa.RecordBatch, condition: pc.Expression) -> list[pa.RecordBatch]:
+    return pa.table(batch).filter(condition).to_batches()
 
 
-def _add_up(cells: pa.Table, schema: pa.Schema) -> pa.Table:
-    keys = [_unpack(cell) for cell in cells["keys"].to_pylist()]
-    _, numbers = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.hstack([_unpack(cell).reshape(2, -1) for cell in cells["counts"].to_pylist()])
-    totals = np.stack([np.bincount(numbers, row) for row in counts]).astype(np.int64)
-    answers = {
-        "chunk": cells["chunk"].combine_chunks(),
-        "shard": cells["shard"].combine_chunks(),
-        "counts": [_pack(totals[:, own]) for own in np.split(numbers, np.cumsum(list(map(len, keys)))[:-1])],
-        "n_seen": [np.count_nonzero(totals[0])] + [0] * (len(keys) - 1),
-    }
-    return pa.Table.from_batches([to_batch(answers, schema)])
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Non-negative integers, compressed one byte position after another, since their high bytes hardly vary."""
-    width = max(1, math.ceil(int(values.max()).bit_length() / 8))
-    planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(content: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(content[1:]), np.uint8).reshape(content[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        values[:, place] = plane
-    return values.view("<u8").ravel()
+def _tally(row: pa.RecordBatch, order: int) -> Tally:
+    chunk = Chunk(row)
+    keys, numbers = chunk.ngrams(order)
+    roles = np.repeat(chunk.roles, chunk.lengths)
+    used = roles >= Role.TUNING, roles == Role.RETAINED
+    return Tally(keys, np.stack([np.bincount(numbers[chosen], minlength=len(keys)) for chosen in used]))

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,6 +70,18 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterator[Columns]
     return rows.mapInArrow(lambda batches: (to_batch(made, schema) for made in function(batches)), columns)
 
 
+def map_groups(
+    function: Callable[..., Columns], columns: str, groups: GroupedData, others: GroupedData | None = None
+) -> DataFrame:
+    """``applyInArrow`` likewise, to each of the bounded ``groups`` and to the one of ``others`` with the same key."""
+    ship_library(groups.session)
+    schema = arrow_schema(columns)
+    if others is None:
+        return groups.applyInArrow(lambda group: pa.table(to_batch(function(group), schema)), columns)
+    both = groups.cogroup(others)
+    return both.applyInArrow(lambda one, other: pa.table(to_batch(function(one, other), schema)), columns)
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of each write inside the block when it ends, not at some later garbage collection."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import ColumnOrName, column
 from sensorframe.llm.arrays import owners_of, places_in
-from sensorframe.llm.runtime import ship_library, stored
+from sensorframe.llm.runtime import Columns, map_groups, stored
 
 _LEADERS = "query_id long, query_key long, vec_id long, score long"
 _BOUND_CELLS = 1_000_000
@@ -44,7 +44,6 @@ def top_k(
     repeated query is answered once, while a repeated candidate can take several ranks. Arithmetic is exact at any
     magnitude, but a leading score that does not fit in 64 bits fails with an ``OverflowError``.
     """
-    ship_library(queries.sparkSession)
     queries, candidates = stored(_usable(queries).distinct(), "queries"), _usable(candidates)
     # More than k copies of a row cannot matter, so a much-repeated row shrinks before it is shuffled.
     counted = candidates.groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(k)).alias("copies"))
@@ -60,8 +59,7 @@ def top_k(
 
     asking = tiled(queries, "query_block", n_query_blocks, "block", n_blocks).groupBy("query_block", "block")
     answering = tiled(candidates, "block", n_blocks, "query_block", n_query_blocks).groupBy("query_block", "block")
-    search = partial(_search_tile, k=k)
-    leaders = asking.cogroup(answering).applyInArrow(lambda left, right: search(left, right), _LEADERS)
+    leaders = map_groups(partial(_search_tile, k=k), _LEADERS, asking, answering)
     rank = F.row_number().over(Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id"))
     return leaders.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -113,7 +111,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> Columns:
     found = [np.empty((4, 0), np.int64)]
     if len(queries) and len(candidates):
         candidates = candidates.sort_by("vec_id")
@@ -126,7 +124,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
             query, row = (side[query_ids[query] != ids[row]] for side in (query, row))
             scores = (asked[query] * vectors[row]).sum(axis=1).astype(np.int64)
             found.append(np.stack([query_ids[query], keys[query], ids[row], scores]))
-    return pa.table(list(np.hstack(found)), ["query_id", "query_key", "vec_id", "score"])
+    return dict(zip(["query_id", "query_key", "vec_id", "score"], np.hstack(found), strict=True))
 
 
 def _matrices(queries: pa.ListArray, candidates: pa.ListArray) -> list[np.ndarray]:

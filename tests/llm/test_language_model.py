@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sensorframe.llm.arrays import distinct_hashes
+from sensorframe.llm.key_totals import Exchange
 from sensorframe.llm.language_model import maximise_weights, score_corpus
+from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, tuples, words_of
 
 
@@ -61,6 +64,19 @@ def test_scores_equal_those_of_a_plain_model_that_sums_to_one(scored):
         assert sum(model.probability((*context, word)) for word in [*model.vocabulary, "new word"]) == pytest.approx(1)
 
 
+def test_merging_in_several_steps_gives_the_same_scores(spark, scored):
+    stepwise = score_corpus(documents(spark, ROWS, 5), F.col("doc_id") % 4 != 0, exchange=Exchange(2000, step_bits=2))
+    assert_same_rows(stepwise.scores, scored.scores)
+
+
+@pytest.mark.parametrize("spread", [1, 2**10, 2**64 - 1])
+def test_distinct_hashes_equal_those_of_numpy(spread):
+    hashes = np.random.default_rng(1).integers(0, spread, 3000, np.uint64)
+    hashes = np.concatenate([hashes ^ np.uint64(1), hashes, hashes[::3]])
+    for found, expected in zip(distinct_hashes(hashes), np.unique(hashes, return_inverse=True), strict=True):
+        assert np.array_equal(found, expected)
+
+
 def test_the_model_beats_unigrams_on_held_out_texts(scored):
     held_out = scored.scores.where("NOT trained_on AND doc_id BETWEEN 100 AND 400")
     score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
