@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.llm.arrays import CHUNK_BYTES, byte_lengths, cuts, offsets_of, owners_of, text_chunks
+from sensorframe.llm.bloom import bloom_filter
 from sensorframe.llm.components import EDGES, Forest, connected_components, with_root
 from sensorframe.llm.documents import text_key, texts_of
 from sensorframe.llm.runtime import Batches, Columns, map_batches, stored, stored_alone
@@ -204,7 +205,8 @@ def _suspects(texts: DataFrame, sets: DataFrame, plausible: DataFrame, crowded:
     ends = plausible.select(F.explode(F.array("node", "root")).alias("node"), F.lit(False).alias("crowded"))
     nodes = ends.union(crowded.select("node", "crowded")).groupBy("node").agg(F.max("crowded").alias("crowded"))
     wanted = stored(nodes.join(sets.select("node", "identity", "n_shingles"), "node"), "wanted")
-    found = texts.select(_identity().alias("identity"), "text").join(wanted, "identity")
+    likely = texts.where(bloom_filter(wanted, "identity")(_identity()))
+    found = likely.select(_identity().alias("identity"), "text").join(wanted, "identity")
     return found.drop("identity").dropDuplicates(["node"])
 
 
