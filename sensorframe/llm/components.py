@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.llm.runtime import Columns, stored
+from sensorframe.llm.runtime import Columns, splittable, stored
 
 EDGES = "node long, root long"
 
@@ -14,19 +14,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step a node keeps only its least neighbour, hands its other lesser neighbours over to that one, and jumps
     on to that neighbour's own least. Paths halve, so the steps are few. They consist of pre-aggregated minima and
-    joins on stored tables, which adaptive execution splits where one node has a large share of the edges.
+    joins that adaptive execution splits where one node has a large share of the edges.
     """
-    edges = stored(_downward(edges, F.col("node"), F.col("root")), "edges")
+    edges = _with_parents(edges, F.col("node"), F.col("root"))
     while True:
-        ends = edges.unionByName(edges.select(F.col("root").alias("node")), allowMissingColumns=True)
-        least = ends.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("degree"))
-        parents = stored(least.where("parent IS NOT NULL"), "parents")
-        if parents.where("degree > 1").isEmpty():
-            return edges
-        onward = parents.where("degree > 1").select(F.col("node").alias("root"), F.col("parent").alias("onward"))
-        joined = edges.join(parents, "node").join(onward, "root", "left")
+        onward = edges.where("root = parent").select(F.col("node").alias("root"), F.col("parent").alias("onward"))
+        joined = edges.join(onward, "root", "left")
+        if joined.where("root <> parent OR onward IS NOT NULL").isEmpty():
+            return edges.drop("parent")
         start = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
-        edges = stored(_downward(joined, start, F.coalesce("onward", "root")), "edges")
+        edges = _with_parents(joined, start, F.coalesce("onward", "root"))
 
 
 def with_root(nodes: DataFrame, stars: DataFrame, name: str) -> DataFrame:
@@ -34,9 +31,11 @@ def with_root(nodes: DataFrame, stars: DataFrame, name: str) -> DataFrame:
     return nodes.join(stars, "node", "left").withColumn(name, F.coalesce("root", "node")).drop("root")
 
 
-def _downward(edges: DataFrame, one: Column, other: Column) -> DataFrame:
-    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-    return edges.where(one != other).select(*ends).distinct()
+def _with_parents(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    """The distinct edges from the greater to the lesser end, each with the least neighbour of the greater end."""
+    edges = rows.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    edges = edges.distinct()
+    return stored(edges.join(splittable(edges.groupBy("node").agg(F.min("root").alias("parent"))), "node"), "edges")
 
 
 class Forest:

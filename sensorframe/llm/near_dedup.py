@@ -22,7 +22,7 @@ from sensorframe.llm.arrays import CHUNK_BYTES, byte_lengths, cuts, offsets_of,
 from sensorframe.llm.bloom import bloom_filter
 from sensorframe.llm.components import EDGES, Forest, connected_components, with_root
 from sensorframe.llm.documents import text_key, texts_of
-from sensorframe.llm.runtime import Batches, Columns, map_batches, stored, stored_alone
+from sensorframe.llm.runtime import Batches, Columns, map_batches, splittable, stored, stored_alone
 from sensorframe.llm.setsketch import REGISTER_TYPE, REGISTERS, JointLikelihood, sketch_sets
 from sensorframe.llm.shingles import ShingleSets, shingle_sets, similar_pairs
 from sensorframe.session import shuffle_width
@@ -63,12 +63,11 @@ class _Search:
         distinct = distinct.agg(F.min(_identity()).alias("identity"), F.any_value("registers").alias("registers"))
         sets = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "sets")
 
-        members = stored(self._bucket_members(sets), "buckets")
-        plausible = stored(self._screen_buckets(members.where("NOT crowded"), sets), "plausible")
-        suspects = stored(_suspects(texts, sets, plausible, members.where("crowded")), "suspects")
-        families = connected_components(plausible.union(self._share_rare_shingles(suspects.where("crowded"))))
-        links = self._verify_families(with_root(suspects.drop("crowded"), families, "family"))
-        return _decisions(sketches, with_root(sets.select("node", "set_key", "identity"), links, "component"))
+        screened = stored(map_batches(self._buckets(sets), self._screen, EDGES), "screened")
+        suspects = stored(_suspects(texts, sets, screened), "suspects")
+        families = connected_components(screened.union(self._share_rare_shingles(suspects.where("crowded"))))
+        links = self._verify_families(with_root(suspects, families, "family"))
+        return _decisions(sketches, sets, with_root(suspects, connected_components(links), "component"))
 
     def _sketch(self, batches: Batches) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
@@ -81,25 +80,22 @@ class _Search:
                 "registers": [registers.tobytes() for registers in sketch_sets(*sets)],
             }
 
-    def _bucket_members(self, sets: DataFrame) -> DataFrame:
-        """The nodes of each bucket that has several, and whether it has more than one block of them."""
+    def _buckets(self, sets: DataFrame) -> DataFrame:
+        """The ``members`` of each bucket that has several. Those of a crowded bucket each come alone."""
         band_bytes = self.band_registers * REGISTER_TYPE.itemsize
         starts = F.lit([1 + band * band_bytes for band in range(REGISTERS // self.band_registers)])
         bucket = F.xxhash64("start", F.substring("registers", F.col("start"), band_bytes))
         banded = sets.withColumn("start", F.explode(starts)).select("node", bucket.alias("bucket"))
-        shared = banded.groupBy("bucket").count().where("count > 1")
-        shared = stored(shared.select("bucket", (F.col("count") > self.block_texts).alias("crowded")), "shared")
-        return banded.join(shared, "bucket")
-
-    def _screen_buckets(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        shared = banded.join(stored(banded.groupBy("bucket").count().where("count > 1"), "shared"), "bucket")
+        buckets = shared.groupBy(F.struct("bucket", F.when(F.col("count") > self.block_texts, F.col("node"))))
         # Similar texts meet in many bands, so buckets with the same members are screened only once.
-        buckets = members.groupBy("bucket").agg(F.array_sort(F.collect_list("node")).alias("nodes"))
-        members = buckets.select("nodes").distinct().select(F.xxhash64("nodes").alias("bucket"), F.explode("nodes"))
-        sketched = members.withColumnRenamed("col", "node").join(sets, "node").groupBy("bucket")
-        groups = sketched.agg(F.collect_list(F.struct("node", "n_shingles", "registers")).alias("members"))
-        return map_batches(groups.select("members"), self._screen, EDGES)
+        distinct = buckets.agg(F.array_sort(F.collect_list("node")).alias("nodes")).select("nodes").distinct()
+        members = distinct.select(F.xxhash64("nodes").alias("bucket"), F.explode("nodes").alias("node"))
+        sketched = members.join(sets, "node").groupBy("bucket")
+        return sketched.agg(F.collect_list(F.struct("node", "n_shingles", "registers")).alias("members"))
 
     def _screen(self, batches: Batches) -> Iterator[Columns]:
+        """Edges that span the plausible links, and an edge without a root for each text of a crowded bucket."""
         for batch in batches:
             lengths = batch["members"].value_lengths().to_numpy()
             for part in cuts(lengths, _SCREEN_ROWS):
@@ -115,6 +111,7 @@ class _Search:
                         plausible = likelihood.may_reach(self.percent / 100)
                         forest.connect(rows[plausible], others[plausible])
                 yield forest.edges()
+                yield _unsettled(nodes[lengths[part][buckets] == 1])
 
     def _share_rare_shingles(self, crowded: DataFrame) -> DataFrame:
         """Edges that connect every linked pair of these texts, but not texts that merely share a popular passage.
@@ -124,7 +121,7 @@ class _Search:
         """
         shingles = stored(map_batches(crowded, self._list_shingles, "node long, n_shingles long, shingle long"), "runs")
         counted = shingles.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min("node").alias("root"))
-        shared = shingles.join(stored(counted.where("n_holders > 1"), "holders"), "shingle")
+        shared = shingles.join(splittable(counted.where("n_holders > 1")), "shingle")
         place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_holders"), "shingle")).cast("long")
         rare = shared.withColumn("rare", 100 * place >= self.percent * F.col("n_shingles")).where("rare")
         return rare.select("node", "root")
@@ -136,36 +133,33 @@ class _Search:
             yield {"node": chunk["node"].take(owners), "n_shingles": sets.sizes[owners], "shingle": shingles}
 
     def _verify_families(self, members: DataFrame) -> DataFrame:
-        """The components of the true links. A family of near copies takes time in proportion to its size.
+        """Edges that span the true links. A family of near copies takes time in proportion to its size.
 
-        Every block of a family is first compared with the family's block 0, which gathers most of its texts in one
-        component. Only the texts outside the largest component then have to meet the remaining blocks.
+        Every block of a family is first visited by the family's block 0, which connects most of its texts with one of
+        those guests. Only the others, the strays, then have to visit the remaining blocks.
         """
-        members = stored(self._deal(stored(members, "members"), "block", "n_blocks"), "blocks")
-        links = connected_components(self._compare(members, members.where("block = 0").withColumn("party", F.lit(0))))
-
-        unsettled = members.where("n_blocks > 2 AND block > 0")
-        classes = stored(with_root(unsettled.select("node", "family"), links, "component"), "classes")
-        sizes = classes.groupBy("family", "component").count()
-        largest = sizes.groupBy("family").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-        outside = classes.join(stored(largest, "largest"), ["family", "component"], "left_anti")
-        strays = stored(unsettled.join(outside, "node", "left_semi"), "strays")
+        members = self._deal(members.select("family", "node", "n_shingles", "text"), "block", "n_blocks")
+        first_guests = members.where("block = 0").withColumn("party", F.lit(0))
+        links = stored(self._compare(members.withColumn("n_parties", F.lit(1)), first_guests), "links")
+
+        hosts = members.where("n_blocks > 2 AND block > 0")
+        strays = hosts.join(links.where("root IS NULL"), "node", "left_semi")
         if strays.isEmpty():
             return links
-        return connected_components(links.union(self._compare(unsettled, self._deal(strays, "party", "n_parties"))))
+        guests = self._deal(strays, "party", "n_parties")
+        hosts = hosts.join(splittable(guests.select("family", "n_parties").distinct()), "family")
+        return links.union(self._compare(hosts, guests))
 
     def _deal(self, members: DataFrame, name: str, count_name: str) -> DataFrame:
         """Deal each family's texts to numbered blocks of a bounded number of texts and shingles."""
         weight = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / self.block_texts))
         counts = members.groupBy("family").agg(F.ceil(F.sum(F.least(weight, F.lit(1)))).cast("int").alias(count_name))
-        dealt = members.join(stored(counts, "counts"), "family")
-        return dealt.withColumn(name, F.pmod(F.hash("node"), F.col(count_name)))
+        dealt = members.join(splittable(counts), "family").withColumn(name, F.pmod(F.hash("node"), F.col(count_name)))
+        return stored(dealt, name)
 
     def _compare(self, hosts: DataFrame, guests: DataFrame) -> DataFrame:
         """Verify links in tiles, each of which holds one block of ``hosts`` and one party of their ``guests``."""
-        parties = stored(guests.groupBy("family").agg((F.max("party") + 1).alias("n_parties")), "parties")
-        hosting = hosts.join(parties, "family", "left").fillna(1, ["n_parties"])
-        at_home = hosting.withColumn("party", F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)))
+        at_home = hosts.withColumn("party", F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)))
 
         # A guest may have very many blocks to visit, so its copies are made by many tasks.
         starts = F.sequence(F.lit(0), F.col("n_blocks") - 1, F.lit(_VISITS_PER_ROW))
@@ -175,9 +169,12 @@ class _Search:
         visiting = tours.withColumn("block", F.explode(F.array_remove(visits, F.col("block"))))
 
         tile = ["family", "block", "party"]
-        tiles = at_home.select(*tile, "node", "text").union(visiting.select(*tile, "node", "text")).repartition(*tile)
-        tiles = tiles.groupBy(*tile).agg(F.collect_list(F.struct("node", "text")).alias("members"))
-        return map_batches(tiles.select("members").where("size(members) > 1"), self._verify, EDGES)
+        own, visitors = (
+            side.select(*tile, F.struct("node", "text", F.lit(is_guest).alias("is_guest")).alias("member"))
+            for side, is_guest in ((at_home, False), (visiting, True))
+        )
+        tiles = own.union(visitors).repartition(*tile).groupBy(*tile).agg(F.collect_list("member").alias("members"))
+        return map_batches(tiles.select("members"), self._verify, EDGES)
 
     def _verify(self, batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -185,14 +182,28 @@ class _Search:
             lengths = tiles.value_lengths().to_numpy()
             tile_bytes = np.add.reduceat(byte_lengths(tiles.flatten().field("text")), offsets_of(lengths)[:-1])
             for part in cuts(tile_bytes, CHUNK_BYTES):
-                nodes, texts = tiles[part].flatten().flatten()
-                sets, forest = shingle_sets(texts, self.width), Forest(nodes.to_numpy())
-                rows, bounds = offsets_of(lengths[part]), offsets_of(sets.sizes)
-                for start, stop in zip(rows[:-1], rows[1:], strict=True):
-                    tile = ShingleSets(sets.elements[bounds[start] : bounds[stop]], sets.sizes[start:stop])
-                    one, other = similar_pairs(tile, self.percent)
-                    forest.connect(start + one, start + other)
-                yield forest.edges()
+                nodes, texts, is_guest = tiles[part].flatten().flatten()
+                sets, rows = shingle_sets(texts, self.width), np.cumsum(lengths[part])[:-1]
+                by_tile = sets.split(rows), np.split(nodes.to_numpy(), rows), np.split(is_guest.to_numpy(False), rows)
+                found = [edges for own in map(self._verify_tile, *by_tile) for edges in own]
+                yield {end: [value for edges in found for value in edges[end]] for end in ("node", "root")}
+
+    def _verify_tile(self, sets: ShingleSets, nodes: np.ndarray, is_guest: np.ndarray) -> list[Columns]:
+        """The tile's components and strays. They do not depend on the order of rows, so a retried task repeats them."""
+        forest, (one, other) = Forest(nodes), similar_pairs(sets, self.percent)
+        forest.connect(one, other)
+        is_stray = ~is_guest
+        if is_guest.any():
+            # The guest with most links to other guests is the same one in every tile that they visit.
+            among_guests = is_guest[one] & is_guest[other]
+            n_links = np.bincount(np.append(one[among_guests], other[among_guests]), minlength=len(nodes))
+            anchor = np.lexsort((nodes, n_links, is_guest))[-1]
+            is_stray &= forest.apart(np.arange(len(nodes)), anchor)
+        return [forest.edges(), _unsettled(nodes[is_stray])]
+
+
+def _unsettled(nodes: np.ndarray) -> Columns:
+    return {"node": nodes, "root": [None] * len(nodes)}
 
 
 def _identity() -> Column:
@@ -200,20 +211,20 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
 
 
-def _suspects(texts: DataFrame, sets: DataFrame, plausible: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The texts of the nodes that have a plausible link or lie in a crowded bucket."""
-    ends = plausible.select(F.explode(F.array("node", "root")).alias("node"), F.lit(False).alias("crowded"))
-    nodes = ends.union(crowded.select("node", "crowded")).groupBy("node").agg(F.max("crowded").alias("crowded"))
-    wanted = stored(nodes.join(sets.select("node", "identity", "n_shingles"), "node"), "wanted")
-    likely = texts.where(bloom_filter(wanted, "identity")(_identity()))
-    found = likely.select(_identity().alias("identity"), "text").join(wanted, "identity")
-    return found.drop("identity").dropDuplicates(["node"])
+def _suspects(texts: DataFrame, sets: DataFrame, screened: DataFrame) -> DataFrame:
+    """The sets that have a plausible link or lie in a ``crowded`` bucket, each with its text."""
+    ends = screened.select(F.explode(F.array_compact(F.array("node", "root"))).alias("node"), "root")
+    nodes = ends.groupBy("node").agg(F.bool_or(F.col("root").isNull()).alias("crowded"))
+    wanted = stored(nodes.join(sets.drop("registers"), "node"), "wanted")
+    likely = texts.where(bloom_filter(wanted, "identity")(_identity())).select(_identity().alias("identity"), "text")
+    return likely.dropDuplicates(["identity"]).join(wanted, "identity")
 
 
-def _decisions(sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    sets = stored(sets, "components")
-    keepers = stored(sets.groupBy("component").agg(F.min("identity").alias("keeper")), "keepers")
-    by_set = stored(sets.join(keepers, "component").select("set_key", "keeper"), "keepers")
-    keeper = F.coalesce("keeper", _identity())
+def _decisions(sketches: DataFrame, sets: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Judge every row by the keeper of its set's component, or else by the row that stands for its set."""
+    keepers = splittable(suspects.groupBy("component").agg(F.min("identity").alias("keeper")))
+    linked = suspects.join(keepers, "component").select("node", "keeper")
+    by_set = sets.join(linked, "node", "left").select("set_key", "keeper", "identity")
+    keeper = F.coalesce("keeper", "identity", _identity())
     decided = keeper["doc_id"].alias("component_id"), (keeper == _identity()).alias("kept")
     return sketches.join(by_set, "set_key", "left").select("doc_id", "text_key", "n_shingles", *decided)

@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -82,6 +83,11 @@ def map_groups(
     return both.applyInArrow(lambda one, other: pa.table(to_batch(function(one, other), schema)), columns)
 
 
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """An aggregate fit to be joined on its key. As it is, it would keep adaptive execution from splitting a hot key."""
+    return aggregated.hint("rebalance", *map(F.col, aggregated.columns))
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of each write inside the block when it ends, not at some later garbage collection."""

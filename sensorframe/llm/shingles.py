@@ -17,6 +17,10 @@ class ShingleSets(NamedTuple):
     elements: np.ndarray
     sizes: np.ndarray
 
+    def split(self, rows: np.ndarray) -> list["ShingleSets"]:
+        """The sets before, between and after these ``rows``."""
+        return list(map(ShingleSets, np.split(self.elements, offsets_of(self.sizes)[rows]), np.split(self.sizes, rows)))
+
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     """The distinct runs of ``width`` words in each text, with A to Z in lower case. A shorter text is one run."""
