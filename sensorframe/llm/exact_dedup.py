@@ -49,8 +49,9 @@ _FIRST_DEPTH = 3
 # This bounds the directory, which is broadcast, at four million slots. Beyond it buckets grow instead of splitting.
 _MAX_DEPTH = 22
 _KEY_BITS = 63
-# No split can part the copies of one text. Entries with so many are spread over overflow files of their bucket.
-_OVERFLOW_COPIES = 32
+# No split can part the copies of one text, so a key that many rows have is spread over overflow files of its bucket.
+# Such a key has at least one in so many of the rows, which bounds their number.
+_HOT_SHARE, _FEWEST_HOT_ROWS = 1000, 100
 
 _MEMBER = "struct<n_chars: long, doc_id: long, text_key: long>"
 _ENTRIES = f"key long, size long, body binary, n_members long, best {_MEMBER}, members array<{_MEMBER}>"
@@ -116,18 +117,19 @@ class HashIndex:
         """Add every row of ``docs``. They count only once the new directory is published, so all of them or none."""
         texts = texts_of(docs, text_key=text_key())
         gather = partial(_gather_entries, key_bits=self._key_bits)
-        sizes = map_batches(texts, gather, "key long, size long").union(self._entries().select("key", "size"))
-        directory = self.directory.split_overfull(self._loads(sizes), self._bucket_bytes)
+        sizes = map_batches(texts, gather, "key long, size long, n_members long")
+        loads, hot_keys = self._measure(sizes.union(self._entries().select(*sizes.columns)))
+        directory = self.directory.split_overfull(loads, self._bucket_bytes)
 
         split = np.setdiff1d(self.directory.buckets(), directory.buckets())
         new = map_batches(texts, gather, _ENTRIES)
         entries = new.unionByName(self._entries(split).select(*new.columns))
+        entries = entries.withColumn("overflow", F.when(F.col("key").isin(hot_keys), F.spark_partition_id()))
         slots = self._table(slot=np.arange(1 << directory.depth), bucket=directory.buckets())
         routed = entries.withColumn("slot", _leading_bits(directory.depth)).join(F.broadcast(slots), "slot")
 
         width = max(shuffle_width(self._spark), len(np.unique(directory.buckets())) // 4)
-        overflow = F.when(F.col("n_members") >= _OVERFLOW_COPIES, F.pmod(F.hash("members"), F.lit(width)))
-        paged = routed.drop("slot").repartition(width, "bucket", overflow)
+        paged = routed.repartition(width, "bucket", "overflow").drop("slot", "overflow")
         generations = [*self._generations, f"g{uuid.uuid4().hex}"]
         with short_lived_shuffles(self._spark):
             paged.withColumn("entry", F.monotonically_increasing_id()).write.parquet(
@@ -170,15 +172,17 @@ class HashIndex:
         entries = reader.parquet(*[f"{self._folder}/generation={name}" for name in self._generations])
         return entries.join(F.broadcast(self._table(bucket=buckets)), "bucket", "left_semi")
 
-    def _loads(self, sizes: DataFrame) -> np.ndarray:
-        """The bytes of distinct text in equal key ranges, each a fraction of a bucket."""
-        sizes = stored(sizes.distinct(), "sizes")
-        n_buckets = (sizes.agg(F.sum("size")).first()[0] or 0) / self._bucket_bytes
+    def _measure(self, sizes: DataFrame) -> tuple[np.ndarray, list[int]]:
+        """The bytes of distinct text in equal key ranges, each a fraction of a bucket; and the hot keys."""
+        sizes = stored(sizes.groupBy("key", "size").agg(F.sum("n_members").alias("n_rows")), "sizes")
+        n_bytes, n_rows = (total or 0 for total in sizes.agg(F.sum("size"), F.sum("n_rows")).first())
+        hot = sizes.where(F.col("n_rows") > max(_FEWEST_HOT_ROWS, n_rows // _HOT_SHARE)).select("key").collect()
+        n_buckets = n_bytes / self._bucket_bytes
         resolution = max(self.directory.depth, min(math.ceil(n_buckets).bit_length() + 3, _MAX_DEPTH))
         ranges = sizes.groupBy(_leading_bits(resolution).alias("range")).agg(F.sum("size").alias("load")).toArrow()
         loads = np.zeros(1 << resolution, np.int64)
         loads[ranges["range"].to_numpy()] = ranges["load"].to_numpy()
-        return loads
+        return loads, [row.key for row in hot]
 
     def _table(self, **columns: np.ndarray) -> DataFrame:
         return self._spark.createDataFrame(pa.table(columns))
