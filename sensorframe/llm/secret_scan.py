@@ -15,15 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.llm.arrays import text_chunks
+from sensorframe.llm.bloom import bloom_filter
 from sensorframe.llm.documents import text_or_empty, unpack_row, whole_row
 from sensorframe.llm.runtime import Batches, Columns, map_batches, short_lived_shuffles, stored
+from sensorframe.operators.cleaning import computed_once
 from sensorframe.sources import files
 from sensorframe.sources.scratch import new_folder
 
 _SPAN = "start: long, end: long"
 _LEDGER = f"blob binary, versions array<string>, findings array<struct<version: string, {_SPAN}>>"
-# So few unscanned blobs (3 MB of addresses) are picked out before the shuffle, which then moves only their texts.
-_FEW_BLOBS = 100_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ class SecretLedger:
         except any of those two names. Repeated rows stay repeated.
         """
         others = versions.drop("text")
-        paths = stored(versions.select(blob_address().alias("blob"), whole_row(others).alias("path")), "paths")
+        paths = stored(versions.select(_blob_address().alias("blob"), whole_row(others).alias("path")), "paths")
         current = F.lit([rule.version for rule in rules]).cast("array<string>")
         self._scan_unseen(versions, paths.select("blob").distinct(), rules, current)
 
@@ -107,22 +107,38 @@ class SecretLedger:
         joined = paths.join(stored(found, "findings"), "blob", "left")
         return unpack_row(joined, "path", {"blob": F.col("blob"), "spans": spans})
 
+    def redact_documents(self, docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+        """``docs`` with a mark in place of each secret in ``text``, and with any ``n_chars`` of those rows recounted.
+
+        Rows without a secret stay as they are, and are not shuffled.
+        """
+        scanned = self.scan(docs.select("doc_id", "text"), rules)
+        findings = stored(scanned.where("size(spans) > 0").select("blob", "spans").distinct(), "secrets")
+        in_doubt = bloom_filter(findings, "blob")(F.col("blob"))
+        addressed = computed_once(docs.select(whole_row(docs).alias("row"), "text"), {"blob": _blob_address()})
+        suspects = addressed.where(in_doubt).drop("text").join(findings, "blob", "left")
+
+        clean = redact(F.col("row.text"), F.col("spans"))
+        changed = F.col("row").withField("text", clean)
+        if "n_chars" in docs.columns:
+            changed = changed.withField("n_chars", F.length(clean).cast(docs.schema["n_chars"].dataType))
+        redacted = suspects.select(F.when(F.col("spans").isNull(), F.col("row")).otherwise(changed).alias("row"))
+        return addressed.where(~in_doubt).select("row").union(redacted).select("row.*")
+
     def _scan_unseen(self, versions: DataFrame, blobs: DataFrame, rules: Sequence[Rule], current: Column) -> None:
         seen = self.records().groupBy("blob").agg(_union_of("versions").alias("seen"))
         unseen = F.array_except(current, F.coalesce("seen", F.array())).alias("versions")
         pending = stored(blobs.join(seen, "blob", "left").select("blob", unseen).where("size(versions) > 0"), "pending")
-        if not (n_pending := pending.count()):
+        if pending.isEmpty():
             return
-        texts = versions.select(blob_address().alias("blob"), text_or_empty().alias("text"))
-        if n_pending <= _FEW_BLOBS:
-            texts = texts.join(F.broadcast(pending.select("blob")), "blob", "left_semi")
-        work = texts.dropDuplicates(["blob"]).join(pending, "blob")
+        texts = computed_once(versions.select(text_or_empty().alias("text")), {"blob": _blob_address()})
+        work = texts.where(bloom_filter(pending, "blob")(F.col("blob"))).dropDuplicates(["blob"]).join(pending, "blob")
         scanned = map_batches(work, partial(_apply_rules, rules={rule.version: rule for rule in rules}), _LEDGER)
         with short_lived_shuffles(self._spark):
             scanned.write.parquet(self._folder, mode="append")
 
 
-def blob_address() -> Column:
+def _blob_address() -> Column:
     """The address of the ``text`` column's content."""
     return F.unhex(F.sha2(text_or_empty(), 256))
 
