@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.llm.documents import keep_rows, texts_of, whole_row
+from sensorframe.llm.documents import keep_rows, whole_row
 from sensorframe.llm.exact_dedup import exact_duplicates
 from sensorframe.llm.language import fit_language_identifier
 from sensorframe.llm.near_dedup import near_duplicates
 from sensorframe.llm.queries import pack_documents, read_documents
-from sensorframe.llm.runtime import stored, stored_alone
-from sensorframe.llm.secret_scan import SecretLedger, blob_address, redact
+from sensorframe.llm.runtime import stored_alone
+from sensorframe.llm.secret_scan import SecretLedger
 
 # Low enough for a text that is half in one language and half in another.
 LEAST_LANGUAGE_SCORE = 0.4
@@ -46,15 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mark and bring ``n_chars`` up to date. Rows without a secret stay as they are."""
-    findings = SecretLedger(spark).scan(texts_of(docs)).where("size(spans) > 0")
-    findings = stored(findings.select("blob", "spans").distinct(), "secrets")
-    joined = docs.select(whole_row(docs).alias("row"), blob_address().alias("blob")).join(findings, "blob", "left")
-    redacted = joined.withColumn("clean", redact(F.col("row.text"), F.col("spans")))
-    changed = {"text": F.col("clean"), "n_chars": F.length("clean")}
-    columns = {name: F.col("row")[name] for name in docs.columns}
-    for name in changed.keys() & columns.keys():
-        columns[name] = F.when(F.col("spans").isNull(), columns[name]).otherwise(changed[name])
-    return redacted.select(*[value.alias(name) for name, value in columns.items()])
+    return SecretLedger(spark).redact_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
