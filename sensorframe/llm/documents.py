@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import column
+from sensorframe.llm.bloom import bloom_filter
+from sensorframe.llm.runtime import stored
 
 
 def text_or_empty() -> Column:
@@ -35,12 +37,19 @@ def unpack_row(rows: DataFrame, name: str, added: dict[str, Column]) -> DataFram
 
 
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``doc_id`` and ``text_key`` that ``decisions`` marks as ``kept``."""
-    keyed = docs.select(
-        F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key")).alias("key"),
-        whole_row(docs).alias("row"),
-    )
+    """One whole row of ``docs`` for each ``doc_id`` and ``text_key`` that is ``kept``, given a decision on every row.
+
+    Rows that are neither dropped nor repeated, which are most, are not shuffled.
+    """
+    keys = decisions.groupBy(F.struct("doc_id", "text_key").alias("key"))
+    keys = keys.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    affected = stored(keys.where("n_rows > 1 OR NOT kept"), "affected")
+    in_doubt = bloom_filter(affected, "key")(F.col("key"))
+
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"))
+    keyed = docs.select(key.alias("key"), whole_row(docs).alias("row"))
     others = [F.col("row")[name].cast("string").asc_nulls_last() for name in docs.columns if name != "text"]
     copy = F.row_number().over(Window.partitionBy("key").orderBy(*others))
-    kept = decisions.where("kept").select(F.struct("doc_id", "text_key").alias("key")).distinct()
-    return keyed.withColumn("copy", copy).where("copy = 1").join(kept, "key", "left_semi").select("row.*")
+    firsts = keyed.where(in_doubt).withColumn("copy", copy).where("copy = 1")
+    cleared = firsts.join(affected.where("NOT kept"), "key", "left_anti")
+    return keyed.where(~in_doubt).select("row.*").union(cleared.select("row.*"))
