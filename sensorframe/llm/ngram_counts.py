@@ -50,16 +50,19 @@ class Chunk:
         self.doc_ids = row["doc_ids"][0].values
         self.roles, self.lengths = (row[name][0].values.to_numpy() for name in ("roles", "lengths"))
         self.starts = offsets_of(self.lengths)[:-1]
-        vocabulary = np.frombuffer(row["vocabulary"][0].as_py(), "<u8")
-        self._words = vocabulary[unpack(row["tokens"][0].as_py())]
+        self._vocabulary = np.frombuffer(row["vocabulary"][0].as_py(), "<u8")
+        self._tokens = unpack(row["tokens"][0].as_py())
 
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of the distinct n-grams, and which of them ends at each token."""
-        keys = mix(self._words)
+        if order == 1:
+            keys, numbers = distinct_hashes(self._vocabulary)
+            return keys, numbers.take(self._tokens)
+        keys = words = self._vocabulary.take(self._tokens)
         for _ in range(order - 1):
-            history = np.roll(keys, 1)
-            history[self.starts] = 0
-            keys = mix(history + self._words)
+            keys = mix(np.roll(keys, 1))
+            keys[self.starts] = 0
+            keys += words
         return distinct_hashes(keys)
 
 
@@ -87,8 +90,8 @@ class CountedCorpus:
         orders = range(1, len(self.answers) + 1)
 
         def assemble(stored_chunk: pa.Table, answers: pa.Table) -> Columns:
-            chunk = Chunk(stored_chunk)
-            counts = [totals_in(answers.filter(pc.field("order") == n))[row][chunk.ngrams(n)[1]] for n in orders]
+            chunk, sizes = Chunk(stored_chunk), answers["order"].to_numpy()
+            counts = [totals_in(answers.filter(sizes == n))[row][chunk.ngrams(n)[1]] for n in orders]
             return task(chunk, counts, totals)
 
         answers = reduce(DataFrame.union, [self.answers[n - 1].withColumn("order", F.lit(n)) for n in orders])
@@ -112,9 +115,7 @@ def count_ngrams(texts: DataFrame, order: int, exchange: Exchange) -> CountedCor
 
 
 def _tokenise(batches: Batches) -> Iterator[Columns]:
-    is_tuning = pc.field("role") == int(Role.TUNING)
-    parts = (part for batch in batches for side in (is_tuning, ~is_tuning) for part in _matching(batch, side))
-    for chunk in text_chunks(parts, 2 * CHUNK_BYTES):
+    for chunk in text_chunks(_tuning_apart(batches), 2 * CHUNK_BYTES):
         words = split_words(pc.ascii_lower(chunk["text"]))
         vocabulary = np.append(hash_strings(words.vocabulary), hash_strings(pa.array([_END_WORD])))
         tokens = np.insert(words.numbers, np.cumsum(words.counts), len(words.vocabulary))
@@ -127,8 +128,11 @@ def _tokenise(batches: Batches) -> Iterator[Columns]:
         }
 
 
-def _matching(batch: pa.RecordBatch, condition: pc.Expression) -> list[pa.RecordBatch]:
-    return pa.table(batch).filter(condition).to_batches()
+def _tuning_apart(batches: Batches) -> Batches:
+    for batch in batches:
+        is_tuning = batch["role"].to_numpy() == Role.TUNING
+        yield batch.filter(is_tuning)
+        yield batch.filter(~is_tuning)
 
 
 def _tally(row: pa.RecordBatch, order: int) -> Tally:
