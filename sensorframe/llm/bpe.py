@@ -6,9 +6,10 @@ row per byte, and lets a recursive query join those rows with the merge table un
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
+import ahocorasick
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -42,29 +43,33 @@ _CONTRACT_LEFTMOST_PAIR = """
     WHERE NOT finished AND place IS DISTINCT FROM spot
 """
 
-# One contraction per step takes time with the square of a word's length. In a trained vocabulary a contraction only
-# enables higher ranks, so all the consecutive steps of one rank can be taken at once: every other pair of each run.
-_CONTRACT_ONE_RANK = """
+# One contraction per step takes time with the square of a word's length. But in a trained vocabulary a contraction
+# only enables higher ranks, and no token in a word is longer than the word's ``reach``. So a pair with no lower rank
+# within reach is certain to have its turn, and all such pairs can be contracted at once. In a run of equal pairs that
+# is every other one, as soon as the run's first pair is certain.
+_CONTRACT_CERTAIN_PAIRS = """
     WITH pairs AS (
-        SELECT word, place, token, rank, min(rank) OVER (PARTITION BY word) AS lowest
+        SELECT word, place, token, reach, rank, (rank = min(rank) OVER within_reach) IS TRUE AS is_lowest,
+               (rank = lag(rank) OVER within_reach) IS TRUE AS repeats
         FROM tokens LEFT JOIN merges USING (token, follower)
         WHERE NOT finished
+        WINDOW within_reach AS (PARTITION BY word ORDER BY place ROWS BETWEEN reach PRECEDING AND reach FOLLOWING)
     ), marked AS (
-        SELECT *, (place - max(CASE WHEN rank = lowest THEN -1 ELSE place END) OVER in_word) % 2 = 1 AS contracts
-        FROM pairs WINDOW in_word AS (PARTITION BY word ORDER BY place)
+        SELECT *, max(CASE WHEN repeats THEN -1 ELSE place END) OVER so_far AS run_start,
+               max(CASE WHEN is_lowest THEN -1 ELSE place END) OVER so_far < run_start
+                   AND (place - run_start) % 2 = 0 AS contracts,
+               count(rank) OVER (PARTITION BY word) = 0 AS finished
+        FROM pairs WINDOW so_far AS (PARTITION BY word ORDER BY place ROWS UNBOUNDED PRECEDING)
     ), contracted AS (
-        SELECT word, place, CASE WHEN contracts THEN rank ELSE token END AS token, lowest IS NULL AS finished
+        SELECT word, place, CASE WHEN contracts THEN rank ELSE token END AS token, reach, finished
         FROM marked QUALIFY NOT lag(contracts, 1, false) OVER (PARTITION BY word ORDER BY place)
     )
-    SELECT word, (row_number() OVER in_word - 1)::INTEGER, token, lead(token, 1, -1) OVER in_word, finished
+    SELECT word, (row_number() OVER in_word - 1)::INTEGER, token, lead(token, 1, -1) OVER in_word, reach, finished
     FROM contracted WINDOW in_word AS (PARTITION BY word ORDER BY place)
 """
 
 _UNTIL_FIXPOINT = """
-    WITH RECURSIVE tokens (word, place, token, follower, finished) AS (
-        SELECT word, place, token, follower, false FROM given
-        UNION ALL ({step})
-    )
+    WITH RECURSIVE tokens AS (SELECT *, false AS finished FROM given UNION ALL ({step}))
     SELECT word, place, token FROM tokens WHERE finished
 """
 
@@ -158,22 +163,39 @@ class _Codec:
         found = [self._query(_WHOLE_TOKENS, word=numbers, bytes=words)]
         rest = np.setdiff1d(numbers[lengths > 0], found[0]["word"].to_numpy(), assume_unique=True)
         is_long = lengths[rest] > _LONG_WORD_BYTES
-        for step, chosen in ((_CONTRACT_LEFTMOST_PAIR, rest[~is_long]), (_CONTRACT_ONE_RANK, rest[is_long])):
-            found += [self._contract(step, words, chosen[part]) for part in cuts(lengths[chosen], _QUERY_ROWS)]
+        for contract, chosen in ((self._contract_short, rest[~is_long]), (self._contract_long, rest[is_long])):
+            found += [contract(words.take(chosen[part]), chosen[part]) for part in cuts(lengths[chosen], _QUERY_ROWS)]
 
         word, place, token = (values.to_numpy() for values in pa.concat_tables(found).columns)
         offsets, ids = offsets_of(np.bincount(word, minlength=len(words))), np.empty_like(token)
         ids[offsets[word] + place] = token
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
-    def _contract(self, step: str, words: pa.Array, numbers: np.ndarray) -> pa.Table:
-        words = words.take(numbers)
+    def _contract_short(self, words: pa.Array, numbers: np.ndarray) -> pa.Table:
+        return self._query(_UNTIL_FIXPOINT.format(step=_CONTRACT_LEFTMOST_PAIR), **self._spell(words, numbers))
+
+    def _contract_long(self, words: pa.Array, numbers: np.ndarray) -> pa.Table:
+        occurrences = (self._token_finder.iter(word.decode("latin-1")) for word in words.to_pylist())
+        longest = np.array([max(length for _, length in found) for found in occurrences], np.int32)
+        rows = self._spell(words, numbers) | {"reach": np.repeat(longest, byte_lengths(words))}
+        return self._query(_UNTIL_FIXPOINT.format(step=_CONTRACT_CERTAIN_PAIRS), **rows)
+
+    def _spell(self, words: pa.Array, numbers: np.ndarray) -> dict[str, np.ndarray]:
+        """One row for each byte of these words."""
         lengths = byte_lengths(words)
         token = self._byte_tokens[np.frombuffer(words.buffers()[2], np.uint8, lengths.sum())]
         follower = np.roll(token, -1)
         follower[np.cumsum(lengths) - 1] = -1
         word, place = np.repeat(numbers, lengths), places_in(lengths).astype(np.int32)
-        return self._query(_UNTIL_FIXPOINT.format(step=step), word=word, place=place, token=token, follower=follower)
+        return {"word": word, "place": place, "token": token, "follower": follower}
+
+    @cached_property
+    def _token_finder(self) -> ahocorasick.Automaton:
+        finder = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for (token,) in self._database.sql("SELECT bytes FROM vocabulary").fetchall():
+            finder.add_word(token.decode("latin-1"))
+        finder.make_automaton()
+        return finder
 
     def _query(self, statement: str, **given: object) -> pa.Table | None:
         self._database.register("given", pa.table(given))

@@ -16,6 +16,9 @@ def hard_texts() -> list[tuple[int, str]]:
     texts = [unit * n for unit in ("a", "ab", "aab", " ", "\n", "=-", "0", "é", "the") for n in (3, 7, 64, 129, 1001)]
     texts += ["".join(rng.choices(letters, k=n)) for letters in (string.ascii_letters, "aeht") for n in (127, 128, 900)]
     texts += ["".join(chr(rng.randrange(1, 0x3000)) for _ in range(80)) for _ in range(40)]
+    texts += ["".join(rng.choices(letters, k=30_000)) for letters in (string.ascii_lowercase, string.digits)]
+    for units in (["a", "b", "e", "ab"], "-=*._", "01", " \n", "\0!"):
+        texts += ["".join(rng.choice(units) * rng.choice([1, 2, 3, 9, 41]) for _ in range(30)) for _ in range(5)]
     return list(enumerate([*texts, prose(5, 300).replace(" ", "")], 100))
 
 
