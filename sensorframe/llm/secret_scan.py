@@ -90,7 +90,7 @@ class SecretLedger:
         others = versions.drop("text")
         paths = stored(versions.select(_blob_address().alias("blob"), whole_row(others).alias("path")), "paths")
         current = F.lit([rule.version for rule in rules]).cast("array<string>")
-        self._scan_unseen(versions, paths.select("blob").distinct(), rules, current)
+        self._scan_unseen(versions, self._unseen(paths, current), rules)
 
         def rule_number(finding: Column) -> Column:
             return F.array_position(current, finding["version"]).cast("int")
@@ -125,14 +125,31 @@ class SecretLedger:
         redacted = suspects.select(F.when(F.col("spans").isNull(), F.col("row")).otherwise(changed).alias("row"))
         return addressed.where(~in_doubt).select("row").union(redacted).select("row.*")
 
-    def _scan_unseen(self, versions: DataFrame, blobs: DataFrame, rules: Sequence[Rule], current: Column) -> None:
+    def _unseen(self, paths: DataFrame, current: Column) -> DataFrame:
+        """Each ``blob`` with its ``n_paths`` and those ``versions`` of the ``current`` ones that it has not met."""
         seen = self.records().groupBy("blob").agg(_union_of("versions").alias("seen"))
         unseen = F.array_except(current, F.coalesce("seen", F.array())).alias("versions")
-        pending = stored(blobs.join(seen, "blob", "left").select("blob", unseen).where("size(versions) > 0"), "pending")
-        if pending.isEmpty():
+        blobs = paths.groupBy("blob").agg(F.count("*").alias("n_paths"))
+        return stored(blobs.join(seen, "blob", "left").select("blob", "n_paths", unseen), "blobs")
+
+    def _scan_unseen(self, versions: DataFrame, blobs: DataFrame, rules: Sequence[Rule]) -> None:
+        """Add the missing pairs of blob and rule version to the ledger, each once.
+
+        Most blobs lack the same versions: all on a first scan, one after a rule's change, and none otherwise. Those
+        are scanned where they lie. Only texts that lack others, or that have copies, are shuffled.
+        """
+        if blobs.where("size(versions) > 0").isEmpty():
             return
+        commonest = blobs.groupBy("versions").count().orderBy(F.desc("count"), "versions").first().versions
+        usual = F.lit(commonest).cast("array<string>")
+        exceptions = blobs.where((F.col("versions") != usual) | F.expr("n_paths > 1 AND size(versions) > 0"))
+        in_doubt = bloom_filter(exceptions, "blob")(F.col("blob"))
+
         texts = computed_once(versions.select(text_or_empty().alias("text")), {"blob": _blob_address()})
-        work = texts.where(bloom_filter(pending, "blob")(F.col("blob"))).dropDuplicates(["blob"]).join(pending, "blob")
+        work = texts.where(in_doubt).dropDuplicates(["blob"]).join(exceptions, "blob", "left")
+        work = work.select("blob", "text", F.coalesce("versions", usual).alias("versions")).where("size(versions) > 0")
+        if commonest:
+            work = work.unionByName(texts.where(~in_doubt).withColumn("versions", usual))
         scanned = map_batches(work, partial(_apply_rules, rules={rule.version: rule for rule in rules}), _LEDGER)
         with short_lived_shuffles(self._spark):
             scanned.write.parquet(self._folder, mode="append")

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from sensorframe.llm.secret_scan import BASE_RULES, Rule, SecretLedger, redact
@@ -49,6 +50,17 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert scan(history, stricter) == ([(*row[:2], ["hex"] if row[2] == HEX else []) for row in history], 3 * 3 + 3)
 
 
+@pytest.mark.parametrize("n_known", [20, 380])
+def test_new_known_and_copied_texts_in_one_scan_each_meet_every_rule_once(spark, tmp_path, n_known):
+    rows = [(number, f"{number % 400} {ACCESS if number % 2 else HEX}") for number in range(450)]
+    ledger = SecretLedger(spark, str(tmp_path))
+    ledger.scan(documents(spark, rows[:n_known]), BASE_RULES[:2])
+    scanned = ledger.scan(documents(spark, rows), BASE_RULES)
+    assert tuples(scanned, "doc_id", "spans.kind") == in_order([(n, ["access" if n % 2 else "hex"]) for n, _ in rows])
+    pairs = ledger.records().select("blob", F.explode("versions"))
+    assert pairs.count() == pairs.distinct().count() == 400 * 3
+
+
 def test_redaction_covers_overlapping_and_touching_spans(spark):
     rows = [
         ("😀bcdefgh", [(1, 3), (2, 5), (3, 4), (5, 6)], "😀##gh"),
