@@ -1,9 +1,10 @@
 """Keeping bulky rows out of a shuffle when few of them have a partner in the join."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,27 +14,48 @@ _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
 
 
-def bloom_filter(keys: DataFrame, name: str) -> Callable[[Column], Column]:
-    """A test that holds for every value in the column ``name`` of a stored table, and for few others of its type."""
-    n_words = min(_MOST_WORDS, keys.count() // _KEYS_PER_WORD + 1)
+@dataclass(frozen=True)
+class BloomFilter:
+    """A test that holds for all of some keys and for few other values of their type. Call it on a column."""
 
-    def word(key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(n_words))
+    words: Broadcast
+    n_words: int
 
-    def bits(key: Column) -> Column:
-        places, mask = F.hash(key), F.lit(0).cast("long")
-        for number in range(_BITS_PER_KEY):
-            place = F.shiftright(places, 6 * number).bitwiseAND(63)
-            mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-        return mask
+    def __call__(self, key: Column) -> Column:
+        words = self.words
 
-    used = keys.groupBy(word(F.col(name)).alias("word")).agg(F.bit_or(bits(F.col(name))).alias("bits")).toArrow()
+        @F.arrow_udf("long")
+        def look_up(numbers: pa.Array) -> pa.Array:
+            return pa.array(words.value[numbers.to_numpy()])
+
+        return F.bitwise_not(look_up(_word(key, self.n_words))).bitwiseAND(_bits(key)) == 0
+
+    def probe(self, key: Column) -> Column:
+        """What ``admits`` has to know of a key."""
+        return F.struct(_word(key, self.n_words).alias("word"), _bits(key).alias("bits"))
+
+    def admits(self, probes: pa.StructArray) -> np.ndarray:
+        """The same test within a task that runs Python anyway, which saves it a second worker."""
+        numbers, bits = (field.to_numpy() for field in probes.flatten())
+        return (~self.words.value[numbers] & bits) == 0
+
+
+def bloom_filter(keys: DataFrame, name: str) -> BloomFilter:
+    """The filter for the values in the column ``name`` of a stored table."""
+    n_words, key = min(_MOST_WORDS, keys.count() // _KEYS_PER_WORD + 1), F.col(name)
+    used = keys.groupBy(_word(key, n_words).alias("word")).agg(F.bit_or(_bits(key)).alias("bits")).toArrow()
     words = np.zeros(n_words, np.int64)
     words[used["word"].to_numpy()] = used["bits"].to_numpy()
-    shared = keys.sparkSession.sparkContext.broadcast(words)
+    return BloomFilter(keys.sparkSession.sparkContext.broadcast(words), n_words)
+
+
+def _word(key: Column, n_words: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_words))
 
-    @F.arrow_udf("long")
-    def look_up(numbers: pa.Array) -> pa.Array:
-        return pa.array(shared.value[numbers.to_numpy()])
 
-    return lambda key: F.bitwise_not(look_up(word(key))).bitwiseAND(bits(key)) == 0
+def _bits(key: Column) -> Column:
+    places, mask = F.hash(key), F.lit(0).cast("long")
+    for number in range(_BITS_PER_KEY):
+        place = F.shiftright(places, 6 * number).bitwiseAND(63)
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    return mask

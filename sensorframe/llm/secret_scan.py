@@ -143,14 +143,19 @@ class SecretLedger:
         commonest = blobs.groupBy("versions").count().orderBy(F.desc("count"), "versions").first().versions
         usual = F.lit(commonest).cast("array<string>")
         exceptions = blobs.where((F.col("versions") != usual) | F.expr("n_paths > 1 AND size(versions) > 0"))
-        in_doubt = bloom_filter(exceptions, "blob")(F.col("blob"))
+        in_doubt = bloom_filter(exceptions, "blob")
+        apply_rules = partial(_apply_rules, rules={rule.version: rule for rule in rules})
+
+        def apply_in_place(batches: Batches) -> Iterator[Columns]:
+            return apply_rules(batch.filter(~in_doubt.admits(batch["probe"])) for batch in batches)
 
         texts = computed_once(versions.select(text_or_empty().alias("text")), {"blob": _blob_address()})
-        work = texts.where(in_doubt).dropDuplicates(["blob"]).join(exceptions, "blob", "left")
+        work = texts.where(in_doubt(F.col("blob"))).dropDuplicates(["blob"]).join(exceptions, "blob", "left")
         work = work.select("blob", "text", F.coalesce("versions", usual).alias("versions")).where("size(versions) > 0")
+        scanned = map_batches(work, apply_rules, _LEDGER)
         if commonest:
-            work = work.unionByName(texts.where(~in_doubt).withColumn("versions", usual))
-        scanned = map_batches(work, partial(_apply_rules, rules={rule.version: rule for rule in rules}), _LEDGER)
+            probed = texts.withColumns({"versions": usual, "probe": in_doubt.probe(F.col("blob"))})
+            scanned = scanned.union(map_batches(probed, apply_in_place, _LEDGER))
         with short_lived_shuffles(self._spark):
             scanned.write.parquet(self._folder, mode="append")
 
