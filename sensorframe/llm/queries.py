@@ -1,6 +1,7 @@
 """Each corpus operator applied to a whole table of a data folder, with digests in place of its bulky output."""
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from sensorframe.llm.language_model import score_corpus
 from sensorframe.llm.near_dedup import near_duplicates
 from sensorframe.llm.packing import pack
 from sensorframe.llm.pieces import token_pieces
-from sensorframe.llm.secret_scan import BASE_RULES, SecretLedger
+from sensorframe.llm.secret_scan import BASE_RULES, DEFAULT_RULES, SecretLedger
 from sensorframe.llm.sharding import shard
 from sensorframe.llm.top_k import quantize, top_k
 from sensorframe.llm.warc_reader import read_index, read_records, resolve_revisits
@@ -83,8 +84,12 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str, ledger_dir: str | None = None) -> DataFrame:
-    """For each document, its secrets as ``kind:start:end``, with counts and a digest of those of the base rules."""
-    scanned = SecretLedger(spark, ledger_dir).scan(texts_of(read_documents(spark, folder)))
+    """For each document, its secrets as ``kind:start:end``, with counts and a digest of those of the base rules.
+
+    A base rule's span is its whole match, so that of an assignment starts at the secret's name.
+    """
+    rules = [replace(rule, whole_match=True) if rule in BASE_RULES and rule.group else rule for rule in DEFAULT_RULES]
+    scanned = SecretLedger(spark, ledger_dir).scan(texts_of(read_documents(spark, folder)), rules)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

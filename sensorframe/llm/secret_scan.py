@@ -28,12 +28,16 @@ _LEDGER = f"blob binary, versions array<string>, findings array<struct<version:
 
 @dataclass(frozen=True)
 class Rule:
-    """The secret is ``group`` of each leftmost non-overlapping match, if it has ``min_length`` characters."""
+    """The secret is ``group`` of each leftmost non-overlapping match, if it has ``min_length`` characters.
+
+    Its span is that of the group or, with ``whole_match``, that of the match around it.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -42,8 +46,11 @@ class Rule:
 
     def find(self, text: str) -> list[tuple[int, int]]:
         """The start and exclusive end of each secret, in code points."""
-        spans = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in spans if end - start >= self.min_length]
+        return [
+            match.span(0 if self.whole_match else self.group)
+            for match in re.finditer(self.pattern, text, re.ASCII)
+            if match.end(self.group) - match.start(self.group) >= self.min_length
+        ]
 
 
 # Values assigned to a secret's name, cloud access key ids and long hexadecimal keys.

@@ -1,6 +1,9 @@
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
+from sensorframe.llm.queries import secret_findings
 from sensorframe.llm.secret_scan import BASE_RULES, Rule, SecretLedger, redact
 from tests.helpers import table_of
 from tests.llm.corpora import ODD_ROWS, documents, in_order, tuples
@@ -32,6 +35,20 @@ def test_each_rule_finds_its_secrets_and_nothing_in_clean_texts(spark):
     assert scanned.first()["a.b"] == "extra"
 
 
+def test_a_reported_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    expected = {
+        "😀 PassWord = 'made.up.value' end": "assign:2:27",
+        "password = short": "",
+        f"api_key={HEX}": "assign:0:40,hex:8:40",
+        f"token:{ACCESS}": "assign:0:22,access:6:22",
+    }
+    docs = table_of(spark, list(enumerate(expected)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in rows] == list(expected.values())
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(row.spans.encode()).hexdigest() for row in rows]
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     def scan(rows, rules):
         ledger = SecretLedger(spark, str(tmp_path))
