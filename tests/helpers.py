@@ -1,6 +1,7 @@
 """Comparing tables, and other things that several test modules need."""
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,18 @@ def table_of(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     return local_table(spark, rows, StructType.fromDDL(columns))
 
 
+def noisy_samples(spark: SparkSession, n_samples: int) -> DataFrame:
+    """Made-up samples of six small whole numbers, whose class follows two of those and some noise."""
+    draws = [f"double(pmod(xxhash64(id, {number}), 10) - 5)" for number in range(7)]
+    return spark.range(0, n_samples, 1, 3).selectExpr(
+        "id % 5 AS user_key",
+        "id AS anchor_no",
+        "array(array({}, {}), array({}, {})) AS x_time".format(*draws),
+        f"array({draws[4]}, {draws[5]}) AS x_env",
+        f"int({draws[2]} + {draws[4]} + {draws[6]} > 2) AS y",
+    )
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a DuckDB statement with the folder's Parquet files as views."""
     with duckdb.connect() as connection:
@@ -78,6 +91,18 @@ def in_background(run: Callable[[str], object], cases: Iterable[str]) -> Iterato
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def jobs_of(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the Spark jobs that this thread started in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def read_report(folder: Path, name: str):
     """A report that a job left in its output folder."""
     return json.loads((folder / "reports" / f"{name}.json").read_text())
