@@ -1,24 +1,48 @@
-"""A plain neural classifier on MLlib, as a light alternative to the fusion network."""
+"""A plain neural classifier, as a light alternative to the fusion network.
 
+It is trained by full-batch L-BFGS. Each evaluation of the loss and its gradient is one Spark job over cached blocks.
+"""
+
+import math
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel as Perceptron
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
-
-from sensorframe.evaluation.metrics import weighted_log_loss
-from sensorframe.models.layout import fit, spread_samples, vectorize
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, cloudpickle
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sensorframe.functions.arithmetic import flatten_features
+from sensorframe.models import dense
+from sensorframe.models.blocks import blocks_of, kept, sum_over
+from sensorframe.models.fitted import ArrayModel
+from sensorframe.models.layout import RUN_ORDER, deal_runs
 from sensorframe.operators.balance import balanced_resample, class_counts
 from sensorframe.schemas import SAMPLE_KEY
-from sensorframe.sources.scratch import cached
 
+# Executors get this module with the tasks and need not have the package installed.
+cloudpickle.register_pickle_by_value(dense)
+
+_REMEMBERED_STEPS, _TOLERANCE = 10, 1e-6
+# A step must lower the loss and flatten the slope by these shares: the Wolfe conditions.
+_DECREASE, _CURVATURE, _MOST_TRIALS = 1e-4, 0.9, 20
+
+
+class Perceptron(ArrayModel):
+    """The ``sizes`` of a perceptron's layers and its flat ``weights``."""
+
+    def probability(self, features: Column) -> Column:
+        sizes, weights = self.arrays["sizes"], self.arrays["weights"]
 
-def _estimator(rows: DataFrame, hidden: Sequence[int], iterations: int, seed: int) -> MultilayerPerceptronClassifier:
-    layers = [rows.first().features.size, *hidden, 2]
-    return MultilayerPerceptronClassifier(labelCol="y", layers=layers, maxIter=iterations, seed=seed)
+        @F.arrow_udf("double")
+        def perceptron(samples: pa.Array) -> pa.Array:
+            return dense.score(sizes, weights, samples)
+
+        return perceptron(features)
 
 
 def fit_neural(
@@ -28,32 +52,40 @@ def fit_neural(
     counts = class_counts(train)
     if not all(counts):
         return None
-    draws = balanced_resample(train.select(*SAMPLE_KEY, "y"), seed=seed).drop("y")
-    drawn = spread_samples(vectorize(train).join(draws, list(SAMPLE_KEY)), sum(counts), keys=["draw_no"])
-    with cached(drawn.select("features", "y")) as rows:
-        return fit(_estimator(rows, hidden, iterations, seed), rows)
+    with kept(blocks_of(drawn_samples(train, sum(counts), seed), dense.to_block)) as blocks:
+        return _descend(_untrained(train, hidden, seed), blocks, iterations)[0]
+
+
+def drawn_samples(train: DataFrame, n_samples: int, seed: int) -> DataFrame:
+    """The flattened samples that ``balanced_resample`` draws, each once, with its number of ``copies``.
+
+    A draw is a row with nothing but its key, which the samples' only shuffle puts next to its sample.
+    """
+    draws = balanced_resample(train.select(*SAMPLE_KEY, "y"), seed=seed).select(*SAMPLE_KEY)
+    both = deal_runs(_flat(train).unionByName(draws, allowMissingColumns=True), n_samples)
+    copies = F.count_if(F.isnull("copies")).over(Window.partitionBy(*RUN_ORDER))
+    return both.withColumn("copies", copies).where("copies > 0 AND y IS NOT NULL")
 
 
 @dataclass(frozen=True)
 class PerceptronLearner:
     """Trains a perceptron a few full-batch iterations at a time. Get one from ``perceptron_learner``."""
 
-    estimator: MultilayerPerceptronClassifier
-    train: DataFrame
-    val: DataFrame
+    untrained: Perceptron
+    iterations: int
+    train: RDD
+    val: RDD
 
     def advance(self, model: Perceptron | None, epoch: int) -> tuple[Perceptron, float]:
         """Continue from the model's weights. The loss is the plain log loss over all train samples."""
-        start = {self.estimator.initialWeights: model.weights} if model else None
-        fitted = fit(self.estimator, self.train, start)
-        return fitted, _log_loss(fitted, self.train)
+        return _descend(model or self.untrained, self.train, self.iterations)
 
     def validation_loss(self, model: Perceptron) -> float:
         """The plain log loss over all validation samples."""
-        return _log_loss(model, self.val)
+        return _mean_loss(self.val, **model.arrays, with_gradient=False)[0]
 
     def save(self, model: Perceptron, path: str) -> None:
-        """Write the model in MLlib's format."""
+        """Write the model as a stage of an ML pipeline."""
         model.write().overwrite().save(path)
 
     def load(self, path: str) -> Perceptron:
@@ -66,11 +98,60 @@ def perceptron_learner(
     train: DataFrame, val: DataFrame, hidden: Sequence[int] = (16,), iterations: int = 5, seed: int = 42
 ) -> Iterator[PerceptronLearner]:
     """A learner over scaled samples, which stay cached until the block ends."""
-    spread = spread_samples(vectorize(train), train.count())
-    with cached(spread.select("features", "y")) as rows, cached(vectorize(val).select("features", "y")) as held_out:
-        yield PerceptronLearner(_estimator(rows, hidden, iterations, seed), rows, held_out)
-
-
-def _log_loss(model: Perceptron, rows: DataFrame) -> float:
-    scores = model.transform(rows).select("y", vector_to_array("probability")[1].alias("score"))
-    return weighted_log_loss(scores).first().log_loss
+    dealt = deal_runs(_flat(train), train.count())
+    with kept(blocks_of(dealt, dense.to_block)) as rows, kept(blocks_of(_flat(val), dense.to_block)) as held_out:
+        yield PerceptronLearner(_untrained(train, hidden, seed), iterations, rows, held_out)
+
+
+def _flat(samples: DataFrame) -> DataFrame:
+    return samples.select(*SAMPLE_KEY, flatten_features().alias("features"), "y", F.lit(1).alias("copies"))
+
+
+def _untrained(train: DataFrame, hidden: Sequence[int], seed: int) -> Perceptron:
+    sizes = np.array([train.select(F.size(flatten_features())).first()[0], *hidden, 1])
+    return Perceptron(sizes=sizes, weights=dense.initial_weights(sizes, seed))
+
+
+def _mean_loss(blocks: RDD, sizes: np.ndarray, weights: np.ndarray, with_gradient: bool) -> tuple[float, np.ndarray]:
+    sums = sum_over(blocks, partial(dense.loss_sums, sizes=sizes, weights=weights, with_gradient=with_gradient))
+    return float(sums[1] / sums[0]), sums[2:] / sums[0]
+
+
+def _descend(model: Perceptron, blocks: RDD, iterations: int) -> tuple[Perceptron, float]:
+    """The model after so many steps, or fewer if no step helps any more, and its loss."""
+    sizes, weights, steps = model.arrays["sizes"], model.arrays["weights"], deque(maxlen=_REMEMBERED_STEPS)
+    loss, gradient = _mean_loss(blocks, sizes, weights, with_gradient=True)
+    for _ in range(iterations):
+        if np.linalg.norm(gradient) <= _TOLERANCE * loss:
+            break
+        direction, low, high, length = _direction(gradient, steps), 0.0, math.inf, 1.0
+        slope = gradient @ direction
+        for _ in range(_MOST_TRIALS):
+            new_loss, new_gradient = _mean_loss(blocks, sizes, weights + length * direction, with_gradient=True)
+            if not new_loss <= loss + _DECREASE * length * slope:
+                high = length
+            elif new_gradient @ direction < _CURVATURE * slope:
+                low = length
+            else:
+                break
+            length = min(2 * length, (low + high) / 2)
+        else:
+            break
+        steps.append((length * direction, new_gradient - gradient))
+        weights, loss, gradient = weights + length * direction, new_loss, new_gradient
+    return Perceptron(sizes=sizes, weights=weights), loss
+
+
+def _direction(gradient: np.ndarray, steps: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The way down, corrected for the curvature that shows in recent ``steps`` and their changes of the gradient."""
+    if not steps:
+        return -gradient / np.linalg.norm(gradient)
+    direction, shares = -gradient, []
+    for move, change in reversed(steps):
+        shares.append(move @ direction / (move @ change))
+        direction -= shares[-1] * change
+    move, change = steps[-1]
+    direction *= move @ change / (change @ change)
+    for (move, change), share in zip(steps, reversed(shares), strict=True):
+        direction += (share - change @ direction / (move @ change)) * move
+    return direction
