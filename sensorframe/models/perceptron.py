@@ -76,6 +76,11 @@ class PerceptronLearner:
     train: RDD
     val: RDD
 
+    @property
+    def settings(self) -> tuple[list[int], int]:
+        """The sizes of the layers and the iterations of a round, which a resumed training has to share."""
+        return self.untrained.arrays["sizes"].tolist(), self.iterations
+
     def advance(self, model: Perceptron | None, epoch: int) -> tuple[Perceptron, float]:
         """Continue from the model's weights. The loss is the plain log loss over all train samples."""
         return _descend(model or self.untrained, self.train, self.iterations)
