@@ -1 +1 @@
-"""Classifiers over sample tables: MLlib trees and perceptron, and the fusion network."""
+"""Classifiers over sample tables: tree ensembles, a perceptron and the fusion network."""
