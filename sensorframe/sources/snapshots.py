@@ -88,11 +88,18 @@ class SnapshotTable:
         if not self.has_reached(position):
             crowded = list(self._crowded_folders())
             rows = rows.select(*map(quoted, self.schema.names))
-            self._publish(self._merge(self._scan(crowded).unionByName(rows)) if crowded else rows, crowded, position)
+            rows = self._merge(self._scan(crowded).unionByName(rows)) if crowded else rows
+            self._publish(self._write(rows), crowded, position)
+
+    def add_partition(self, number: int, rows: DataFrame) -> None:
+        """Add ``rows`` that make up one partition. They are written where they lie, with no shuffle and in no order."""
+        folder = f"{self._new_folder()}/partition={number}"
+        self._typed(rows).write.parquet(f"{self.path}/{folder}")
+        self._publish([folder], [], None)
 
     def rewrite(self, partitions: Collection[int], rows: DataFrame) -> None:
         """In one commit, empty ``partitions`` and add ``rows``."""
-        self._publish(rows, [f for f in self._commit["folders"] if _partition_in(f) in partitions], None)
+        self._publish(self._write(rows), [f for f in self._commit["folders"] if _partition_in(f) in partitions], None)
 
     def _crowded_folders(self) -> Iterator[str]:
         """In each partition with too many folders: the newest ones, up to one that is larger than they are together."""
@@ -108,8 +115,8 @@ class SnapshotTable:
                 total += size
                 yield folder
 
-    def _publish(self, rows: DataFrame, replaced: Collection[str], position: int | None) -> None:
-        fresh, previous = self._write(rows), self._commit["folders"]
+    def _publish(self, fresh: list[str], replaced: Collection[str], position: int | None) -> None:
+        previous = self._commit["folders"]
         kept = [folder for folder in previous if folder not in replaced]
         commit = {"position": self.position if position is None else position, "folders": kept + fresh}
         files.publish_json(self.spark, f"{self.path}/commits/{self._version:012d}.json", commit)
@@ -128,11 +135,17 @@ class SnapshotTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"data/{self._version:012d}-{uuid.uuid4().hex}"
+    def _new_folder(self) -> str:
+        return f"data/{self._version:012d}-{uuid.uuid4().hex}"
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
         typed = [f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self.schema]
+        return rows.selectExpr(*typed)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = self._new_folder()
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        placed = rows.selectExpr(*typed).withColumn("partition", self.partition).hint("rebalance", F.col("partition"))
+        placed = self._typed(rows).withColumn("partition", self.partition).hint("rebalance", F.col("partition"))
         # Order by the leading column lets a narrowed read skip most pages.
         ordered = placed.sortWithinPartitions("partition", quoted(self.schema.names[0]))
         ordered.write.partitionBy("partition").parquet(f"{self.path}/{folder}")

@@ -1,7 +1,8 @@
 from types import SimpleNamespace
 
 from sensorframe.sources.shards import stream_shards
-from sensorframe.streaming.feeds import catch_up
+from sensorframe.streaming.feeds import Instalments, catch_up
+from tests.helpers import assert_same_rows, table_of
 
 
 def test_a_batch_of_many_files_does_not_take_a_task_for_each(spark, tmp_path):
@@ -19,3 +20,18 @@ def test_a_batch_of_many_files_does_not_take_a_task_for_each(spark, tmp_path):
     stages = [stage for job in tracker.getJobIdsForGroup(seen["group"]) for stage in tracker.getJobInfo(job).stageIds]
     assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < seen["n_files"] == 150
     assert session.conf.getAll == settings
+
+
+def test_a_single_instalment_stays_spread_out_and_the_next_holds_only_what_was_gained(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id AS entry_id", "id % 7 AS answer")
+    instalments = Instalments(spark, str(tmp_path), rows.schema, "entry_id")
+    instalments.record(rows.limit(0), 1)
+    instalments.record(rows, 1)
+    assert len(instalments.stored.read().inputFiles()) == 4
+
+    gained = table_of(spark, [(3, 3), (3, None), (None, 3), (900_000, 1)], "entry_id long, answer long")
+    for _ in range(2):
+        instalments.record(rows.union(gained), 1)
+    assert instalments.stored.partitions() == {0, 1}
+    for number, expected in enumerate([rows, gained]):
+        assert_same_rows(instalments.stored.read({number}).drop("_number"), expected)
