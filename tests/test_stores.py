@@ -1,14 +1,16 @@
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sensorframe.schemas import LONG, SAMPLES, SAVED_SCORES, SPLITS, STRING, declare
 from sensorframe.sources import snapshots
+from sensorframe.sources.scratch import materialize
 from sensorframe.sources.snapshots import KeyedTable, SnapshotTable
 from sensorframe.sources.stores import PredictionStore, SampleStore
 from sensorframe.sources.tables import local_table
-from tests.helpers import values
+from tests.helpers import assert_same_rows, noisy_samples, values
 
 PAIRS = declare(key=LONG, value=STRING)
 NOON = datetime(2020, 1, 1, 12)
@@ -108,3 +110,15 @@ def test_saving_samples_replaces_all_splits_and_a_split_loads_alone(spark, tmp_p
     for part in (tmp_path / "split=train").glob("*.parquet"):
         part.write_bytes(b"unreadable")
     assert (store.load("test").count(), store.load("val").count()) == (1, 0)
+
+
+def test_the_arrays_of_stored_samples_have_neither_dictionary_nor_statistics(spark, tmp_path):
+    placed = {"split": F.lit("train"), "anchor_ts": F.lit(NOON).cast("timestamp_ntz")}
+    samples = noisy_samples(spark, 600).withColumns(placed).select(*SAMPLES.names)
+    store = SampleStore(spark, str(tmp_path / "samples"))
+    store.save(samples)
+    for stored in (store.load(), materialize(samples, "samples")):
+        assert_same_rows(stored, samples, tolerance=0)
+        for chunk in pq.read_metadata(stored.inputFiles()[0]).row_group(0).to_dict()["columns"]:
+            is_array = chunk["path_in_schema"].startswith("x_")
+            assert (chunk["has_dictionary_page"] or chunk["is_stats_set"]) != is_array
