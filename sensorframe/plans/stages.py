@@ -20,7 +20,7 @@ from sensorframe.operators.scaling import Scaler
 from sensorframe.operators.splits import require_disjoint
 from sensorframe.plans.inputs import StudyInputs
 from sensorframe.schemas import DAY_KEY, FEATURE_KEY, STUDY_DESIGN, SampleDesign
-from sensorframe.sources.csv_tables import write_csv
+from sensorframe.sources.csv_tables import write_compressed_csv, write_csv
 from sensorframe.sources.output import Output, as_records
 from sensorframe.sources.scratch import materialize, scratch_scope
 from sensorframe.sources.stores import SampleStore
@@ -38,6 +38,7 @@ class StageTable:
     out: Output
     name: str
     edition: str
+    compresses_export: bool = False
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -46,7 +47,8 @@ class StageTable:
 
     def exported(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The stored rows, after bringing the CSV table of the stage's name up to date for other tools."""
-        self.out.once(self.name, lambda: write_csv(arrange(self.rows), self.out.path(self.name)), self.edition)
+        write = write_compressed_csv if self.compresses_export else write_csv
+        self.out.once(self.name, lambda: write(arrange(self.rows), self.out.path(self.name)), self.edition)
         return self.rows
 
 
@@ -69,7 +71,8 @@ class Stages:
 
     A table is out of date once a file of its raw input has changed or a table that it was made from has been rebuilt.
     Buckets come from the watch exports if ``from_exports`` is set or the study has no ``watch_readings``. Tables that
-    match days by ``day_mode="offset"`` have names of their own, which start with ``same_day_``.
+    match days by ``day_mode="offset"`` have names of their own, which start with ``same_day_``. Their CSV exports are
+    compressed, as their many numbers take five times the space as text.
     """
 
     def __init__(
@@ -193,4 +196,5 @@ class Stages:
             if report:
                 self.out.report(name, report(stored))
 
-        return StageTable(self.out, name, self.out.once(f"{name}.parquet", write, *sources))
+        edition = self.out.once(f"{name}.parquet", write, *sources)
+        return StageTable(self.out, name, edition, compresses_export=name.startswith(_PREFIXES["offset"]))

@@ -1,7 +1,7 @@
 import pandas as pd
 
 from sensorframe.plans.features import same_day_feature_table
-from sensorframe.sources.csv_tables import scan_csv, write_csv
+from sensorframe.sources.csv_tables import scan_csv, write_compressed_csv
 from tests.helpers import assert_same_rows
 
 
@@ -18,5 +18,5 @@ def test_the_same_day_exports_hold_every_value_in_less_than_half_their_text(spar
 def test_a_session_can_ask_for_plain_text(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sensorframe.csvCompression", "none")
-    write_csv(session.range(0, 2, 1, 1), str(tmp_path / "plain"))
+    write_compressed_csv(session.range(0, 2, 1, 1), str(tmp_path / "plain"))
     assert [part.read_text() for part in (tmp_path / "plain").glob("part-*.csv")] == ["id\n0\n1\n"]
