@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sensorframe.functions.arithmetic import flatten_features
 from sensorframe.models.checkpoints import CheckpointError, load_checkpoint, save_checkpoint
 from sensorframe.models.early_stopping import fit_early_stopping
 from sensorframe.models.fusion import FusionSettings, fusion_learner, score_sequences
 from sensorframe.models.network import STUDY_NETWORK as network
 from tests import plain_network
+from tests.helpers import noisy_samples, values
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +102,17 @@ def test_an_epoch_depends_neither_on_the_cluster_nor_on_how_shards_are_averaged(
     assert one_epoch(5, fan_in=2) == pytest.approx(one_epoch(5, fan_in=16), abs=1e-6)
 
 
+def test_shards_are_cached_as_a_few_blocks_that_hold_every_sample(spark):
+    samples = noisy_samples(spark, 900)
+    with fusion_learner(samples, samples, FusionSettings(shard_samples=300)) as learner:
+        blocks = learner.shards.collect()
+    assert [block.shard for block in blocks] == [0, 1, 2]
+    assert learner.sizes.tolist() == [np.bincount(block.y).tolist() for block in blocks]
+    features = np.frombuffer(b"".join(block.features for block in blocks), np.float32).reshape(900, 6)
+    held = zip(features.tolist(), [y for block in blocks for y in block.y], strict=True)
+    assert sorted(held) == sorted(values(samples.withColumn("features", flatten_features()), "features", "y"))
+
+
 class ScriptedLearner:
     """A learner whose model is just the epoch number, with losses that are made up for the test."""
 
