@@ -103,6 +103,12 @@ def jobs_of(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The files of shuffled data that a local session has on disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+
 def read_report(folder: Path, name: str):
     """A report that a job left in its output folder."""
     return json.loads((folder / "reports" / f"{name}.json").read_text())

@@ -10,7 +10,7 @@ from sensorframe.models.early_stopping import fit_early_stopping
 from sensorframe.models.fusion import FusionSettings, fusion_learner, score_sequences
 from sensorframe.models.network import STUDY_NETWORK as network
 from tests import plain_network
-from tests.helpers import noisy_samples, values
+from tests.helpers import noisy_samples, shuffle_files, values
 
 
 @pytest.fixture(scope="module")
@@ -113,6 +113,14 @@ def test_shards_are_cached_as_a_few_blocks_that_hold_every_sample(spark):
     assert sorted(held) == sorted(values(samples.withColumn("features", flatten_features()), "features", "y"))
 
 
+def test_the_weights_of_shards_leave_the_disk_once_they_are_averaged(spark):
+    samples = noisy_samples(spark, 900)
+    with fusion_learner(samples, samples, FusionSettings(shard_samples=200, steps_apart=2, fan_in=2)) as learner:
+        before = shuffle_files(spark)
+        state, _ = learner.advance(None, 1)
+        assert state.steps > 2 and before and shuffle_files(spark) <= before
+
+
 class ScriptedLearner:
     """A learner whose model is just the epoch number, with losses that are made up for the test."""
 
