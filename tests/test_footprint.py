@@ -3,7 +3,9 @@
 import time
 from threading import Barrier
 
+import numpy as np
 import pytest
+from pyspark import RDD
 
 from sensorframe.models import trees
 from sensorframe.plans import experiments
@@ -42,3 +44,20 @@ def test_a_fold_is_read_without_the_files_of_the_others(samples):
     fold = materialize(folded, "samples", partition_by="fold").where("fold = 2")
     assert "PartitionFilters: [isnotnull(fold" in physical_plan(fold)
     assert_same_rows(fold, folded.where("fold = 2"), tolerance=0)
+
+
+def test_only_a_part_of_a_wide_levels_counts_is_on_disk_at_a_time(spark, samples, monkeypatch):
+    whole = trees.fit_random_forest(samples, trees=4, depth=3)
+    collect, n_files = RDD.collectAsMap, []
+
+    def watched(rdd):
+        before, found = shuffle_files(spark), collect(rdd)
+        n_files.append(len(shuffle_files(spark) - before))
+        return found
+
+    monkeypatch.setattr(RDD, "collectAsMap", watched)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(trees, "_TASK_NODES", 1)
+    parted = trees.fit_random_forest(samples, trees=4, depth=3)
+    assert max(n_files) == 4 * 2
+    assert all(np.array_equal(parted.arrays[name], array) for name, array in whole.arrays.items())
