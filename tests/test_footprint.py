@@ -8,8 +8,11 @@ import pytest
 from pyspark import RDD
 
 from sensorframe.models import trees
+from sensorframe.operators.cohort import Cohort
 from sensorframe.plans import experiments
+from sensorframe.schemas import STUDY_DESIGN
 from sensorframe.sources.scratch import materialize
+from sensorframe.sources.stores import SampleStore
 from tests.helpers import assert_same_rows, noisy_samples, physical_plan, shuffle_files
 
 
@@ -61,3 +64,28 @@ def test_only_a_part_of_a_wide_levels_counts_is_on_disk_at_a_time(spark, samples
     parted = trees.fit_random_forest(samples, trees=4, depth=3)
     assert max(n_files) == 4 * 2
     assert all(np.array_equal(parted.arrays[name], array) for name, array in whole.arrays.items())
+
+
+@pytest.fixture(scope="module")
+def cohort(spark):
+    features = spark.range(8000).selectExpr(
+        "id % 8 AS user_key",
+        "timestamp_ntz'2020-01-01' + INTERVAL 15 MINUTES * id AS datetime",
+        "id AS env_id",
+        "int(id % 3 = 0) AS event_attack_window",
+        *[f"sin(xxhash64(id, '{name}')) AS {name}" for name in STUDY_DESIGN.inputs],
+    )
+    return Cohort(materialize(features, "features"))
+
+
+def test_stored_samples_take_little_more_room_than_their_values_without_the_overlap(spark, cohort, tmp_path):
+    store = SampleStore(spark, str(tmp_path / "samples"))
+    store.save(cohort.samples())
+    assert_same_rows(store.load(), cohort.samples().select(store.load().columns), tolerance=0)
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 1.25 * 8000 * 8 * len(STUDY_DESIGN.inputs)
+
+
+def test_samples_come_in_the_order_of_their_split_or_fold_without_a_sort_of_their_arrays(cohort):
+    folds = cohort.assignment.selectExpr("user_key", "position % 5 AS fold")
+    for name, samples in {"split": cohort.samples(), "fold": cohort.samples(per_user=folds)}.items():
+        assert "Sort " not in physical_plan(samples.sortWithinPartitions(name)).partition("collect_list")[0]
